@@ -25,8 +25,12 @@ def is_plain_number(cell: str) -> Column:
 
 
 def parse_date(cell: str) -> Column:
-    """A real date written month/day/year, with or without leading zeros."""
-    return _if_matches(cell, _MONTH_DAY_YEAR, f"try_to_date({cell}, 'M/d/yyyy')")
+    """A real date written month/day/year, with or without leading zeros.
+
+    A cast is faster than a date pattern, and depends on neither time zone nor parser policy.
+    """
+    year_first = f"right({cell}, 4) || '-' || replace(substring_index({cell}, '/', 2), '/', '-')"
+    return _if_matches(cell, _MONTH_DAY_YEAR, f"try_cast({year_first} AS date)")
 
 
 def parse_decimal(cell: str, data_type: DataType) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model import StarTable
+from starmart.operators.joins import narrow_to
 from starmart.sources.warehouse import Snapshot
 
 
@@ -64,21 +65,23 @@ def offered_keys(star: Snapshot, references: Mapping[str, StarTable]) -> DataFra
     )
 
 
-def enforce(table: StarTable, written: DataFrame, loaded: DataFrame, star: Snapshot) -> None:
-    """Raise ConstraintError unless freshly written rows obey the rules of their table.
+def enforce(star: Snapshot, table: StarTable, loaded: DataFrame, count: int) -> None:
+    """Raise ConstraintError unless ``count`` rows just ``loaded`` into a table obey its rules.
 
-    Nulls and keys are checked on all ``written`` rows. Folders that a merge keeps need no second
-    look: it matched natural keys against the whole table and drew new keys above the highest.
-    References are checked on the ``loaded`` values only, so an old orphan does not block new data.
+    Keys are checked on the table as it was written. Nulls and references are checked on the loaded
+    values only, so that an old orphan does not block new data.
     """
     findings = [
-        null_counts(written).selectExpr(
+        null_counts(loaded).selectExpr(
             "'null' AS rule", "column_name AS columns", "null_rows AS found"
         )
     ]
-    for key in ([table.primary_key], table.natural_key):
+    written = star.read(table)
+    for key in ([table.primary_key], list(table.natural_key)):
+        # The partitioned fact is too large to shuffle for the sake of a small batch.
+        rivals = narrow_to(written, loaded.select(key), count) if table.partitioning else written
         findings.append(
-            repeated_keys(written, key).selectExpr(
+            repeated_keys(rivals, key).selectExpr(
                 "'repeated' AS rule", f"'{', '.join(key)}' AS columns", "copies AS found"
             )
         )

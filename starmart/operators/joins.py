@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 4_000_000
 
 
+def are_few(count: int) -> bool:
+    """Whether so many 64-bit keys may be broadcast."""
+    return count <= MAX_BROADCAST_KEYS
+
+
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """Mark a single column of ``count`` 64-bit keys for broadcast, unless they are too many."""
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if are_few(count) else keys
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
@@ -20,9 +25,7 @@ def narrow_to(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
     ``keys`` is a single column of at most ``count`` 64-bit keys. A small batch then filters a huge
     table while it is scanned. For a large batch all rows are returned, and the join sorts them out.
     """
-    if count > MAX_BROADCAST_KEYS:
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if are_few(count) else rows
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:

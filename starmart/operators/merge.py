@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model import StarTable
+from starmart.operators.concurrency import run_together
 from starmart.operators.dedup import FIRST_ARRIVAL, VERSION, VERSION_FIELD
 from starmart.operators.joins import broadcast_if_few
-from starmart.operators.numbering import number_rows
+from starmart.operators.numbering import POSITION, RANGE, sort_into_ranges, sum_of_earlier_ranges
 from starmart.sources.scratch import Scratch
 
 ACTION = "_action"
@@ -26,9 +28,13 @@ class MergeCounts:
     changed: int = 0
     unchanged: int = 0
 
+    @property
+    def written(self) -> int:
+        return self.inserted + self.changed
+
     @property
     def submitted(self) -> int:
-        return self.inserted + self.changed + self.unchanged
+        return self.written + self.unchanged
 
 
 @dataclass(frozen=True)
@@ -40,13 +46,13 @@ class Changes:
     counts: MergeCounts
     stale_partitions: list[int]
 
-    def apply_to(self, stored: DataFrame) -> DataFrame:
-        """The given stored rows without those that were changed, plus all of these rows."""
-        key, columns = self.table.primary_key, [*self.table.columns, VERSION]
-        if self.counts.changed:
-            replaced = self.rows.where(f"{ACTION} = 'changed'").select(key)
-            stored = stored.join(broadcast_if_few(replaced, self.counts.changed), key, "left_anti")
-        return stored.select(columns).unionByName(self.rows.select(columns))
+    def untouched(self, stored: DataFrame) -> DataFrame:
+        """The given stored rows without those that these changes replace."""
+        if not self.counts.changed:
+            return stored
+        key = self.table.primary_key
+        replaced = self.rows.where(f"{ACTION} = 'changed'").select(key)
+        return stored.join(broadcast_if_few(replaced, self.counts.changed), key, "left_anti")
 
 
 def compare(
@@ -87,29 +93,26 @@ def compare(
     )
 
 
-def highest_key(stored: DataFrame, table: StarTable) -> int:
-    """The highest primary key in use, or 0 for an empty table."""
-    return stored.selectExpr(f"coalesce(max({table.primary_key}), 0)").first()[0]
-
-
 def settle(compared: DataFrame, stored: DataFrame, table: StarTable, scratch: Scratch) -> Changes:
     """Fix the outcome of ``compare``: write it once, key the new rows and count the actions.
 
     New surrogate keys continue from the highest one in ``stored``, without gaps, by first arrival.
     """
-    if table.generated_key:
-        key = table.primary_key
-        new_rows_first = [F.col(key).asc_nulls_first(), FIRST_ARRIVAL]
-        numbered = number_rows(compared, new_rows_first, "_number", scratch)
-        new_key = f"coalesce({key}, {highest_key(stored, table)}L + _number)"
-        settled = numbered.withColumn(key, F.expr(new_key)).drop("_number")
-    else:
-        settled = scratch.materialize(compared)
-
-    counts, stale = Counter(), []
-    for action, partition, rows in settled.groupBy(ACTION, OLD_PARTITION).count().collect():
+    key = table.primary_key
+    new_rows_first = [F.asc_nulls_first(key), FIRST_ARRIVAL] if table.generated_key else [key]
+    ranged, (highest,) = run_together(
+        compared.sparkSession,
+        [
+            partial(sort_into_ranges, compared, new_rows_first, scratch),
+            stored.selectExpr(f"coalesce(max({key}), 0)").first,
+        ],
+    )
+    sizes, counts, stale = Counter(), Counter(), set()
+    for index, action, partition, rows in ranged.groupBy(RANGE, ACTION, OLD_PARTITION).count().collect():
+        sizes[index] += rows
         counts[action] += rows
         if action == "changed" and partition is not None:
-            stale.append(partition)
-    effective = settled.where(f"{ACTION} != 'unchanged'")
-    return Changes(table, effective, MergeCounts(**counts), sorted(stale))
+            stale.add(partition)
+    new_key = highest + F.col(POSITION) + sum_of_earlier_ranges(sizes)
+    rows = ranged.where(f"{ACTION} != 'unchanged'").withColumn(key, F.coalesce(key, new_key))
+    return Changes(table, rows, MergeCounts(**counts), sorted(stale))

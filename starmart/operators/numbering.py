@@ -1,4 +1,8 @@
-"""Row numbers and running sums over a whole table, without moving it into one task."""
+"""Row numbers and running sums over a whole table, without moving it into one task.
+
+The rows are sorted into ranges of similar size and written once, which fixes each row's place even
+if tasks are retried. Only one total per range is collected, to offset the ranges after it.
+"""
 
 from __future__ import annotations
 
@@ -11,10 +15,30 @@ from pyspark.sql import functions as F
 
 from starmart.sources.scratch import Scratch
 
+RANGE, POSITION = "_range", "_position"
+
 # monotonically_increasing_id() keeps a row's position within its partition in these low bits.
 _POSITION_MASK = (1 << 33) - 1
 
 
+def sort_into_ranges(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
+    """Write rows with their ``RANGE`` in ``order``, from 0, and their ``POSITION`` in it, from 1."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return scratch.materialize(
+        ranged.selectExpr(
+            "*",
+            f"spark_partition_id() AS {RANGE}",
+            f"(monotonically_increasing_id() & {_POSITION_MASK}) + 1 AS {POSITION}",
+        )
+    )
+
+
+def sum_of_earlier_ranges(totals: Mapping[int, int | Decimal]) -> Column:
+    """For a row, the sum of the given totals of all ranges before its own."""
+    ordered = (totals.get(index) or 0 for index in range(max(totals, default=0)))
+    return F.expr(f"array({', '.join(map(str, accumulate(ordered, initial=0)))})[{RANGE}]")
+
+
 def number_rows(
     rows: DataFrame,
     order: Sequence[Column | str],
@@ -25,34 +49,17 @@ def number_rows(
     """Number rows from 1 in ``order``, which must be free of ties.
 
     ``running_sums`` maps names of further result columns to the column that each accumulates.
-
-    The rows are sorted into ranges of similar size and written once, which fixes each row's place
-    even if tasks are retried. Only one total per range is collected, to offset the next range.
     """
     running_sums = running_sums or {}
-    ranged = scratch.materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr(
-            "*",
-            "spark_partition_id() AS _range",
-            f"monotonically_increasing_id() & {_POSITION_MASK} AS _position",
-        )
-    )
+    ranged = sort_into_ranges(rows, order, scratch)
     sums = [F.sum(source).alias(result) for result, source in running_sums.items()]
-    totals = ranged.groupBy("_range").agg(F.count("*").alias(name), *sums).collect()
+    totals = ranged.groupBy(RANGE).agg(F.count("*").alias(name), *sums).collect()
 
-    def earlier_ranges(total: str) -> Column:
-        return _offsets({row["_range"]: row[total] for row in totals})
+    def offset(total: str) -> Column:
+        return sum_of_earlier_ranges({row[RANGE]: row[total] for row in totals})
 
-    so_far = Window.partitionBy("_range").orderBy("_position")
-    added = {name: earlier_ranges(name) + F.expr("_position + 1")}
+    so_far = Window.partitionBy(RANGE).orderBy(POSITION)
+    added = {name: offset(name) + F.col(POSITION)}
     for result, source in running_sums.items():
-        added[result] = earlier_ranges(result) + F.sum(source).over(so_far)
-    return ranged.withColumns(added).drop("_range", "_position")
-
-
-def _offsets(totals: Mapping[int, int | Decimal]) -> Column:
-    """For a row, the sum of the totals of all ranges before its own."""
-    ordered = (totals.get(index) or 0 for index in range(max(totals, default=0)))
-    return F.expr(f"array({', '.join(map(str, accumulate(ordered, initial=0)))})[_range]")
+        added[result] = offset(result) + F.sum(source).over(so_far)
+    return ranged.withColumns(added).drop(RANGE, POSITION)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from starmart.model import StarTable, Table
 from starmart.operators.concurrency import run_together
 from starmart.operators.constraints import enforce
-from starmart.operators.dedup import VERSION_FIELD
+from starmart.operators.dedup import VERSION, VERSION_FIELD
+from starmart.operators.joins import are_few
 from starmart.operators.merge import Changes, MergeCounts, compare, settle
 from starmart.sources.scratch import Scratch
 from starmart.sources.warehouse import Warehouse
@@ -54,24 +55,30 @@ class Load:
         stored = self.draft.scan(table, VERSION_FIELD)
         compared = compare(narrow(stored) if narrow else stored, incoming, table, self.out_of_order)
         changes = settle(compared, stored, table, self.scratch)
-        written = self._write(stored, changes)
-        if written is not None:
-            loaded = changes.rows.select([name for name in table.columns if name in incoming.columns])
-            self._checks.append(partial(enforce, table, written, loaded, self.draft))
+        if changes.counts.written or self.draft.borrows(table):
+            self._write(stored, changes)
+            supplied = {table.primary_key, *incoming.columns}
+            loaded = changes.rows.select([name for name in table.columns if name in supplied])
+            self._checks.append(partial(enforce, self.draft, table, loaded, changes.counts.written))
         self.counts[table.name] = changes.counts
         log.info("%s: %s", table.name, changes.counts)
         return changes
 
-    def _write(self, stored: DataFrame, changes: Changes) -> DataFrame | None:
+    def _write(self, stored: DataFrame, changes: Changes) -> None:
         table, stale = changes.table, changes.stale_partitions
+        columns = [*table.columns, VERSION]
+        rows = changes.rows.select(columns)
         if self.draft.borrows(table) or (changes.counts.changed and not table.partitioning):
-            return self.draft.replace(table, changes.apply_to(stored))
-        if stale:
+            self.draft.replace(table, changes.untouched(stored).select(columns).union(rows))
+        elif not stale:
+            self.draft.append(table, rows)
+        else:
             affected = stored.where(stored[table.partitioning.column].isin(stale))
-            return self.draft.replace_partitions(table, changes.apply_to(affected), stale)
-        if changes.counts.inserted:
-            return self.draft.append(table, changes.apply_to(stored.limit(0)))
-        return None
+            kept = changes.untouched(affected).select(columns)
+            if are_few(changes.counts.changed):
+                self.draft.replace_partitions(table, stale, rows, still_clustered=kept)
+            else:
+                self.draft.replace_partitions(table, stale, kept.union(rows))
 
     def record(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a log table such as a quarantine, except those that it already holds."""

@@ -7,7 +7,7 @@ included, and each file's own header then picks the cells by name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import parse_bigint
@@ -48,17 +48,22 @@ def parse_order_files(files: DataFrame) -> DataFrame:
     texts = F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD), 1)
     return (
         files.select("file_id", F.array_remove(texts, "").alias("texts"))
-        .withColumn("cells", F.from_csv(F.get("texts", 0), _POSITIONAL_SCHEMA, _DIALECT))
+        .withColumn("cells", _split_cells(F.get("texts", 0)))
         .selectExpr("file_id", "texts", "array(cells.*) AS header")
         .transform(_find_columns)
         .selectExpr("file_id", "positions", "posexplode_outer(texts) AS (record_no, text)")
         .where("record_no > 0")
-        .withColumn("cells", F.from_csv("text", _POSITIONAL_SCHEMA, _DIALECT))
+        .withColumn("cells", _split_cells(F.col("text")))
         .selectExpr("*", "string(NULL) AS file_path", "array(cells.*) AS record")
         .transform(_bind_cells, "{}")
     )
 
 
+def _split_cells(record: Column) -> Column:
+    # Spark handles every cell that a record lacks as an error, which is slow. Padding avoids that.
+    return F.from_csv(F.concat(record, F.lit("," * MAX_COLUMNS)), _POSITIONAL_SCHEMA, _DIALECT)
+
+
 def read_order_folder(
     spark: SparkSession, folder: str, scratch: Scratch, multi_line: bool = True
 ) -> DataFrame:
@@ -67,9 +72,10 @@ def read_order_folder(
     A file that may have line breaks inside cells must be read by one task. If none has, pass
     ``multi_line=False`` and large files are split.
     """
-    scan = spark.read.options(**_DIALECT).csv(
+    # With one column pruned, the parser itself pads short records, and much faster than Spark would.
+    scan = spark.read.options(**_DIALECT, columnPruning=True).csv(
         str(folder),
-        schema=_POSITIONAL_SCHEMA,
+        schema=f"{_POSITIONAL_SCHEMA}, pruned string",
         encoding=ENCODING,
         multiLine=multi_line,
         lineSep="\n",
@@ -79,7 +85,7 @@ def read_order_folder(
     not_blank = r"c0 IS DISTINCT FROM '\r' OR c1 IS NOT NULL"
     without_cr = r"nullif(trim(TRAILING '\r' FROM {}), '')"
     return (
-        locate_records(scan, "array(*)", scratch, keep=not_blank)
+        locate_records(scan.drop("pruned"), "array(*)", scratch, keep=not_blank)
         .where("record_no > 1")
         .withColumn("record_no", F.col("record_no") - 1)
         .withColumn("header", F.expr(f"transform(first_record, x -> {without_cr.format('x')})"))

@@ -1,4 +1,4 @@
-"""Plain Parquet tables: reading them with a declared schema, and writing them clustered."""
+"""Plain Parquet tables, read with their declared schema."""
 
 from __future__ import annotations
 
@@ -21,22 +21,18 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(table_path(folder, table))
 
 
+def read_for_parsing(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Like ``read_table``, for raw input that is costly per row.
+
+    Input too small to give every core a split is dealt out to all of them first. Larger input is
+    never shuffled.
+    """
+    rows, cores = read_table(spark, folder, table), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, table.columns[0]) if rows.rdd.getNumPartitions() < cores / 2 else rows
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few literal rows as a DataFrame. Passed through Arrow, they need no Python worker."""
     schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def write_clustered(
-    rows: DataFrame, path: str, folders: Sequence[str] = (), order: Sequence[str] = ()
-) -> None:
-    """Write rows into folders by ``folders``, in files that cover disjoint ranges of ``order``.
-
-    Filters on the leading order column then skip files by their statistics. Ending the order with
-    a unique column spreads a very frequent value over as many files as it needs.
-    """
-    if order:
-        keys = [*folders, *order]
-        rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    rows.write.partitionBy(*folders).parquet(path)

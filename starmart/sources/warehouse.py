@@ -25,7 +25,7 @@ from pyspark.sql.types import StructField, StructType
 from starmart.model import INT, STAR_TABLES, Table, column
 from starmart.sources import files
 from starmart.sources.scratch import output_folder
-from starmart.sources.tables import small_table, table_path, write_clustered
+from starmart.sources.tables import small_table, table_path
 
 _MANIFESTS = "_manifests"
 
@@ -176,36 +176,51 @@ class Warehouse(Snapshot):
 
 
 class Draft(Snapshot):
-    """Unpublished changes. Reading a draft shows them; each write returns its rows as read back."""
+    """Unpublished changes. Reading a draft shows the tables with them."""
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        return self.replace_partitions(table, rows, ())
+        self.replace_partitions(table, (), rows)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame) -> None:
         """Let ``rows`` be the whole table."""
-        return self._write(table, rows, kept=[])
+        self.entries[table.name] = _Entry.of(table, self._write(table, rows))
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Collection[int]
-    ) -> DataFrame:
-        """Drop the given partitions and add ``rows``, which may belong to any partition."""
+        self,
+        table: Table,
+        partitions: Collection[int],
+        rows: DataFrame,
+        still_clustered: DataFrame | None = None,
+    ) -> None:
+        """Drop the given partitions and add ``rows``, which may belong to any partition.
+
+        Rows that are carried over in the order of their old files can be passed as
+        ``still_clustered``, and are then copied without a shuffle.
+        """
         if self.borrows(table):
             raise ValueError(f"{table.name} is borrowed and can only be replaced as a whole")
         dropped = tuple(f"/{table.partitioning.column}={value}" for value in partitions)
         kept = [folder for folder in self._entry(table).folders if not folder.endswith(dropped)]
-        return self._write(table, rows, kept)
+        self.entries[table.name] = _Entry.of(table, kept + self._write(table, rows, still_clustered))
+
+    def _write(self, table: Table, rows: DataFrame, clustered: DataFrame | None = None) -> list[str]:
+        """Write files that each cover a narrow range of the sort order; return their folders.
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
+        Filters on the leading sort column then skip files by their statistics. The order ends with
+        a unique column, which spreads a very frequent value over as many files as it needs.
+        """
         name, layout = f"write=w{uuid.uuid4().hex}", table.partitioning
         path = f"{self._root(table)}/{name}"
-        if layout:
-            rows = rows.withColumn(layout.column, F.expr(layout.expression))
-            write_clustered(rows, path, [layout.column], table.sort_order)
-            children = files.list_names(self.spark, path)
-            added = [f"{name}/{child}" for child in children if child.startswith(layout.column)]
-        else:
-            write_clustered(rows, path, order=table.sort_order)
-            added = [name]
-        self.entries[table.name] = _Entry.of(table, kept + added)
-        return self.spark.read.schema(table.schema).parquet(path).select(table.columns)
+        if table.sort_order:
+            rows = rows.repartitionByRange(*table.sort_order)
+        if clustered is not None:
+            rows = rows.unionByName(clustered)
+        if not layout:
+            (rows.sortWithinPartitions(*table.sort_order) if table.sort_order else rows).write.parquet(path)
+            return [name]
+        rows = rows.withColumn(layout.column, F.expr(layout.expression))
+        rows = rows.sortWithinPartitions(layout.column, *table.sort_order)
+        rows.write.partitionBy(layout.column).parquet(path)
+        children = files.list_names(self.spark, path)
+        return [f"{name}/{child}" for child in children if child.startswith(layout.column)]
