@@ -2,33 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.metrics import metrics
+from starmart.operators.kmeans import fit_centres, nearest_centre
 from starmart.operators.star import order_lines
 from starmart.sources.scratch import save
 from starmart.sources.warehouse import Warehouse
 
-_COORDINATES = ("ln(orders)", "avg_discount", "avg_quantity")
-_POINTS_PER_TASK = 250_000
+_BEHAVIOUR = {"frequency": "ln(orders)", "thrift": "avg_discount", "volume": "avg_quantity"}
 
 
-def _standardized(customers: DataFrame) -> tuple[DataFrame, int]:
-    """Add ``point``, the coordinates scaled to mean 0 and variance 1; also return the row count."""
-    spreads = [f"array(avg({each}), if(min({each}) < max({each}), stddev_pop({each}), 0))" for each in _COORDINATES]
-    count, *statistics = customers.selectExpr("count(*)", *spreads).first()
-    # Nine digits hide the noise that the order of summation leaves in the statistics.
-    scaled = [
-        F.expr(f"({each} - {mean:.9e}) / {deviation:.9e}" if deviation else "0D")
-        for each, (mean, deviation) in zip(_COORDINATES, statistics)
-    ]
-    return customers.withColumn("point", array_to_vector(F.array(*scaled))), count
+def _standardized(customers: DataFrame) -> DataFrame:
+    """Add each trait of behaviour, scaled to mean 0 and variance 1, or 0 if it is constant."""
+    moments = customers.selectExpr(
+        *(
+            f"array(avg({trait}), if(min({trait}) < max({trait}), stddev_pop({trait}), 0))"
+            for trait in _BEHAVIOUR.values()
+        )
+    ).first()
+    return customers.withColumns(
+        {
+            name: (F.expr(trait) - mean) / deviation if deviation else F.lit(0.0)
+            for (name, trait), (mean, deviation) in zip(_BEHAVIOUR.items(), moments)
+        }
+    )
 
 
-def customer_clusters(spark: SparkSession, source: str, clusters: int = 4, seed: int = 1) -> DataFrame:
+def customer_clusters(spark: SparkSession, source: str, clusters: int = 4) -> DataFrame:
     """Cluster customers with k-means by number of orders, mean discount and mean quantity."""
     customers = save(
         order_lines(Warehouse.open(spark, source))
@@ -39,11 +41,6 @@ def customer_clusters(spark: SparkSession, source: str, clusters: int = 4, seed:
             F.expr("sum(quantity) / count(*) AS avg_quantity"),
         )
     )
-    points, count = _standardized(customers)
-    if not count:
-        return customers.withColumn("cluster_no", F.lit(1))
-    # Seeding samples per partition, so the layout is made to depend on nothing but the data.
-    laid_out = points.repartition(2 + count // _POINTS_PER_TASK, "customer_key")
-    means = KMeans(featuresCol="point", k=clusters, seed=seed, maxIter=50, tol=0.005)
-    model = means.fit(laid_out.sortWithinPartitions("customer_key"))
-    return model.transform(points).selectExpr(*customers.columns, "prediction + 1 AS cluster_no")
+    points, traits = _standardized(customers), list(_BEHAVIOUR)
+    cluster = nearest_centre(traits, fit_centres(points, traits, clusters))
+    return points.select(*customers.columns, cluster.alias("cluster_no"))

@@ -28,14 +28,16 @@ from starmart.operators.star import (
 from starmart.reports.questions import PRODUCT
 from starmart.sources.warehouse import Snapshot, Warehouse
 
+_COUNT = "((how many|number of|distinct) )"
+
 # What people call each metric and each way of breaking it down. Longer terms come first.
 METRIC_TERMS = {
     r"(profit )?margins?": "profit_margin_pct",
     r"(average |mean )?discounts?( percentage| rate)?": "avg_discount_pct",
-    r"line items|order lines|lines": "lines",
-    r"order counts?|orders": "orders",
-    r"(how many|number of|distinct) customers": "customers",
-    r"units|quantity": "units",
+    rf"{_COUNT}?(line items|order lines|lines)": "lines",
+    rf"order counts?|{_COUNT}?orders": "orders",
+    rf"{_COUNT}customers": "customers",
+    rf"{_COUNT}?units|quantity": "units",
     r"revenue|sales|selling|sellers?": "total_sales",
     r"profits?|profitable": "total_profit",
 }
@@ -56,10 +58,11 @@ BREAKDOWN_TERMS = {
 }
 _DATE_ROLES = {r"placed|ordered": "Placed", r"shipped": "Shipped"}
 _LOSS_TERMS = r"negative (total )?profit|loss.making|los(e|t|ing) money|unprofitable"
-_NUMBERS = "one two three four five six seven eight nine ten".split()
+_RANKINGS = {r"top|best|highest|most": "top", r"bottom|worst|lowest|least": "bottom"}
+_NUMBERS = dict(zip("one two three four five six seven eight nine ten".split(), range(1, 11)))
 _FILLER = frozenset(
     "a across all an and are break by compare developed did do does down each for from had has have"
-    " how in is list made make many me much number of our over per sell show sold the to total"
+    " how in is list made make me much of our over per sell show sold the to total"
     " trended versus vs was we were what which who with".split()
 )
 
@@ -89,44 +92,54 @@ class Request:
     phrases: list[str] = field(default_factory=list)
 
 
-def interpret(question: str) -> Request:
-    """Match a question against the glossary. Text in double quotes is always taken as a value."""
-    text = question.lower()
-
-    def take(pattern: str) -> list[re.Match]:
-        """Find a term and blank it out, keeping the positions of the others."""
-        nonlocal text
-        whole_words = re.compile(rf"(?<!\w)(?:{pattern})(?!\w)")
-        found = list(whole_words.finditer(text))
-        text = whole_words.sub(lambda match: "," * len(match[0]), text)
+class _Words:
+    """The words of a question that no term has explained yet."""
+
+    def __init__(self, question: str):
+        self.text = question.lower()
+
+    def take(self, term: str) -> list[re.Match]:
+        """Find a term and blank it out, keeping the positions of the other words."""
+        whole_words = re.compile(rf"(?<!\w)(?:{term})(?!\w)")
+        found = list(whole_words.finditer(self.text))
+        self.text = whole_words.sub(lambda match: "," * len(match[0]), self.text)
         return found
 
-    def meanings(terms: dict) -> list:
-        found = [(match.start(), value) for term, value in terms.items() for match in take(term)]
+    def meanings(self, terms: dict) -> list:
+        """Take all terms of a glossary; return their distinct meanings in order of mention."""
+        found = [(each.start(), value) for term, value in terms.items() for each in self.take(term)]
         return list(dict.fromkeys(value for _, value in sorted(found)))
 
-    request = Request(phrases=[match[0].strip('"') for match in take(r'"[^"]+"')])
-    for span in take(r"(?:between|from) (\d{4}) (?:and|to) (\d{4})"):
-        request.years += range(int(span[1]), int(span[2]) + 1)
-    request.years = sorted({*request.years, *(int(year[0]) for year in take(r"(?:19|20)\d\d"))})
-    number = rf"\d+|{'|'.join(_NUMBERS)}"
-    for match in take(rf"(?:({number}) )?(?:top|best|highest|most|(bottom|worst|lowest|least))(?: ({number}))?"):
-        count = match[1] or match[3] or str(request.limit or 1)
-        request.limit = int(count) if count.isdigit() else _NUMBERS.index(count) + 1
-        request.lowest_first = bool(match[2])
-    request.only_losses = bool(take(_LOSS_TERMS))
-    implied = ["total_profit"] if request.only_losses else []
-    request.metrics = list(dict.fromkeys(implied + meanings(METRIC_TERMS)))
-    request.by = list(dict.fromkeys(name for names in meanings(BREAKDOWN_TERMS) for name in names))
-    request.roles = meanings(_DATE_ROLES) or ["Placed"]
-    take("|".join(_FILLER))
-    request.phrases += filter(None, (words.strip(" -.") for words in re.split(r"[,?!]", text)))
-    if request.limit and not request.metrics:
-        request.metrics = ["total_sales"]
-    if not request.metrics:
+    def rest(self) -> list[str]:
+        return list(filter(None, (each.strip(" -.") for each in re.split("[,?!]", self.text))))
+
+
+def interpret(question: str) -> Request:
+    """Match a question against the glossary. Text in double quotes is always taken as a value."""
+    words = _Words(question)
+    request = Request(phrases=[match[0].strip('"') for match in words.take('"[^"]+"')])
+    spans = words.take(r"(?:between|from) (\d{4}) (?:and|to) (\d{4})")
+    years = {year for span in spans for year in range(int(span[1]), int(span[2]) + 1)}
+    request.years = sorted(years | {int(match[0]) for match in words.take(r"(19|20)\d\d")})
+    if ends := words.meanings(_RANKINGS):
+        counts = [int(match[0]) for match in words.take(r"[1-9]\d*")] + words.meanings(_NUMBERS)
+        if len(ends) > 1 or len(counts) > 1:
+            raise UnclearQuestion(f"More than one ranking in: {question}")
+        request.limit, request.lowest_first = (counts or [1])[0], ends == ["bottom"]
+
+    request.only_losses = bool(words.take(_LOSS_TERMS))
+    named = (["total_profit"] if request.only_losses else []) + words.meanings(METRIC_TERMS)
+    if not named and not request.limit:
         raise UnclearQuestion(f"No known metric in: {question}")
-    if request.limit and not request.by:
-        raise UnclearQuestion(f"Nothing to rank in: {question}")
+    request.metrics = list(dict.fromkeys(named or ["total_sales"]))
+
+    breakdowns = words.meanings(BREAKDOWN_TERMS)
+    if request.limit and len(breakdowns) != 1:
+        raise UnclearQuestion(f"A ranking needs exactly one kind of thing to rank: {question}")
+    request.by = list(dict.fromkeys(name for names in breakdowns for name in names))
+    request.roles = words.meanings(_DATE_ROLES) or ["Placed"]
+    words.take("|".join(_FILLER))
+    request.phrases += words.rest()
     return request
 
 

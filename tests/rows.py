@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from starmart import model
 from starmart.model import NOTE_FILES, ORDER_FEED, ORDER_FILES, PRODUCT_NOTES, STAR_TABLES, Table
 
 JANUARY, FEBRUARY, MARCH = (date(2020, month, 1) for month in (1, 2, 3))
@@ -45,6 +48,13 @@ def line(row_id: int | None, **cells) -> dict:
     }
 
 
+def as_csv(*lines: dict) -> bytes:
+    text = io.StringIO()
+    writer = csv.DictWriter(text, model.ORDER_CELLS, extrasaction="ignore")
+    writer.writerows([model.ORDER_HEADERS, *lines])
+    return text.getvalue().encode("latin-1")
+
+
 def fact_row(key: int, **values) -> dict:
     """A stored fact row, with the given values replaced. Amounts may be given as text."""
     row = {
