@@ -31,7 +31,9 @@ def monthly_sketches(star: Snapshot) -> DataFrame:
     )
 
 
-def approx_distinct_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def approx_distinct_orders(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Store monthly sketches, and from them alone estimate distinct orders and customers.
 
     There is a row per year and category, per year, per category and overall; null means all.
@@ -68,7 +70,7 @@ def approx_heavy_keys(spark: SparkSession, source: str, min_share: float = 0.007
     keys = read_table(spark, source, ORDER_FEED).select(*HEAVY_KEY_COLUMNS).fillna("")
     candidates = keys.freqItems(HEAVY_KEY_COLUMNS, min_share).first()
     only_candidates = {
-        name: F.when(F.array_contains(F.lit(values).cast("array<string>"), F.col(name)), F.col(name))
+        name: F.when(F.col(name).isin(values), F.col(name))
         for name, values in zip(HEAVY_KEY_COLUMNS, candidates)
     }
     return (

@@ -1,4 +1,9 @@
-"""A year's forecast of monthly sales from trend and season."""
+"""A year's forecast of monthly sales from trend and season.
+
+Each calendar month of a sub-category gets a weighted mean and a slope over the years since sales
+began. The forecast is that seasonal level, grown by the relative slope. All of it runs on one row
+per sub-category and month, however many lines there were.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.metrics import money
+from starmart.model import CATEGORY_PATH
 from starmart.operators.star import summarize
 from starmart.sources.scratch import save
 from starmart.sources.warehouse import Warehouse
 
-_GROUP = ("category", "sub_category")
+_GROUP_MONTH = [*CATEGORY_PATH, "month_num"]
 
 # A sub-category's own season and growth are noisy, so most weight goes to those of all sales.
 _OWN_SEASON, _OWN_GROWTH = 0.2, 0.3
@@ -19,61 +25,73 @@ _OWN_SEASON, _OWN_GROWTH = 0.2, 0.3
 _YEARLY_DECAY = 0.8
 
 
-def _blend(own: Column, pooled: Column, own_weight: float) -> Column:
-    pooled = F.coalesce(pooled, own, F.lit(0.0))
-    return own_weight * F.coalesce(own, pooled) + (1 - own_weight) * pooled
-
-
-def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
-    """Twelve rows of ``forecast_sales`` per sub-category, from its ``monthly`` totals before ``year``.
-
-    Each calendar month gets a weighted mean and a slope over the years since sales began, with 0 for
-    months without lines. The forecast is that seasonal level, grown by the relative slope. All this
-    runs on one row per sub-category and month, however many lines there were.
-    """
-    history = monthly.where(F.col("year") < year).withColumn("month", F.expr("year * 12 + month_num - 1"))
+def _past_months(history: DataFrame, year: int) -> DataFrame:
+    """Every month from the first sale up to ``year``, with its ``age`` in years and its sales."""
+    history = history.withColumn("month", F.expr("year * 12 + month_num - 1"))
     first_month = history.agg(F.min("month")).scalar()
-    months = (
-        history.select(*_GROUP)
+    return (
+        history.select(*CATEGORY_PATH)
         .distinct()
         .withColumn("month", F.explode(F.sequence(first_month, F.lit(year * 12 - 1))))
-        .join(history, [*_GROUP, "month"], "left")
+        .join(history, [*CATEGORY_PATH, "month"], "left")
         .selectExpr(
-            *_GROUP,
+            *CATEGORY_PATH,
             "smallint(pmod(month, 12) + 1) AS month_num",
             f"double({year} - floor(month / 12)) AS age",
             f"pow({_YEARLY_DECAY}, age) AS weight",
             "double(coalesce(total_sales, 0)) AS sales",
         )
     )
-    moments = months.groupBy(*_GROUP, "month_num").agg(
-        F.expr("sum(weight * sales) / sum(weight) AS level"),
-        F.expr("sum(weight * age) / sum(weight) AS mean_age"),
-        F.expr("if(count(*) > 1, level * sum(weight * age) - sum(weight * age * sales), 0) AS rise"),
-        F.expr("if(count(*) > 1, sum(weight * age * age) - mean_age * sum(weight * age), 0) AS run"),
-    )
-    calendar = history.select(*_GROUP).distinct().withColumn("month_num", F.expr("explode(sequence(1S, 12S))"))
-
-    own, same_month, pooled = (Window.partitionBy(*keys) for keys in (_GROUP, ["month_num"], []))
-    season = F.try_divide(F.avg("level").over(same_month), F.avg("level").over(pooled))
-    typical = F.avg("level").over(own) * F.coalesce(season, F.lit(1.0))
-    own_growth, pooled_growth = (
-        F.try_divide(F.sum("rise").over(rows), F.sum(F.expr("run * abs(level)")).over(rows))
-        for rows in (own, pooled)
+
+
+def _fit_lines(history: DataFrame, year: int) -> DataFrame:
+    """Per calendar month, a weighted least-squares line: ``level`` and slope ``rise / run``."""
+    rise = "level * sum(weight * age) - sum(weight * age * sales)"
+    run = "sum(weight * age * age) - mean_age * sum(weight * age)"
+    fitted = (
+        _past_months(history, year)
+        .groupBy(_GROUP_MONTH)
+        .agg(
+            F.expr("sum(weight * sales) / sum(weight) AS level"),
+            F.expr("sum(weight * age) / sum(weight) AS mean_age"),
+            F.expr(f"if(count(*) > 1, {rise}, 0) AS rise"),
+            F.expr(f"if(count(*) > 1, {run}, 0) AS run"),
+        )
     )
+    groups = history.select(*CATEGORY_PATH).distinct()
+    all_months = groups.withColumn("month_num", F.expr("explode(sequence(1S, 12S))"))
+    return all_months.join(fitted, _GROUP_MONTH, "left")
+
+
+def _blend(own: Column, pooled: Column, own_weight: float) -> Column:
+    pooled = F.coalesce(pooled, own, F.lit(0.0))
+    return own_weight * F.coalesce(own, pooled) + (1 - own_weight) * pooled
+
+
+def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
+    """Twelve rows of ``forecast_sales`` per sub-category, from its totals before ``year``."""
+    fitted = save(_fit_lines(monthly.where(F.col("year") < year), year))
+    own, same_month = Window.partitionBy(*CATEGORY_PATH), Window.partitionBy("month_num")
+    mean_level, rise, base = F.avg("level"), F.sum("rise"), F.sum(F.expr("run * abs(level)"))
+
+    pooled_season = F.try_divide(mean_level.over(same_month), fitted.agg(mean_level).scalar())
+    typical = mean_level.over(own) * F.coalesce(pooled_season, F.lit(1.0))
+    level = _blend(F.col("level"), typical, _OWN_SEASON)
+
+    own_growth = F.try_divide(rise.over(own), base.over(own))
+    pooled_growth = fitted.agg(F.try_divide(rise, base)).scalar()
     growth = _blend(own_growth, pooled_growth, _OWN_GROWTH) * F.expr("coalesce(mean_age, 1)")
-    forecast = _blend(F.col("level"), typical, _OWN_SEASON) * F.greatest(1 + growth, F.lit(0.0))
-    return calendar.join(moments, [*_GROUP, "month_num"], "left").select(
-        *_GROUP, "month_num", F.round(forecast, 4).alias("forecast_sales")
-    )
+
+    forecast = level * F.greatest(1 + growth, F.lit(0.0))
+    return fitted.select(*_GROUP_MONTH, F.round(forecast, 4).alias("forecast_sales"))
 
 
 def monthly_sales_forecast(spark: SparkSession, source: str, year: int = 2017) -> DataFrame:
     """Each sub-category's forecast for the months of ``year``, beside what it really sold."""
     star = Warehouse.open(spark, source)
-    monthly = save(summarize(star, [*_GROUP, "year", "month_num"], ["total_sales"]))
+    monthly = save(summarize(star, [*_GROUP_MONTH, "year"], ["total_sales"]))
     return (
         forecast_year(monthly, year)
-        .join(monthly.where(F.col("year") == year), [*_GROUP, "month_num"], "left")
-        .select(*_GROUP, "month_num", money("total_sales").alias("actual_sales"), "forecast_sales")
+        .join(monthly.where(F.col("year") == year), _GROUP_MONTH, "left")
+        .select(*_GROUP_MONTH, money("total_sales").alias("actual_sales"), "forecast_sales")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import key_of
+from starmart.model import CATEGORY_PATH
 from starmart.operators.star import order_lines, with_attributes
 from starmart.sources.scratch import output_folder, save
 from starmart.sources.warehouse import Warehouse
@@ -18,14 +19,14 @@ log = logging.getLogger(__name__)
 
 
 def discount_margin_regression(spark: SparkSession, source: str) -> DataFrame:
-    """Per sub-category, the least-squares line of margin against discount, and where it hits zero."""
-    star, group = Warehouse.open(spark, source), ["category", "sub_category"]
+    """Per sub-category, the least-squares line of margin on discount, and where it hits zero."""
+    star = Warehouse.open(spark, source)
     varies = "min(discount) < max(discount)"
     return (
-        with_attributes(order_lines(star).where("sales > 0"), star, group)
+        with_attributes(order_lines(star).where("sales > 0"), star, CATEGORY_PATH)
         # Whole numbers convert to doubles exactly, so equal margins stay equal and have no slope.
         .withColumn("margin", F.expr("double(profit * 10000) / double(sales * 10000)"))
-        .groupBy(*group)
+        .groupBy(*CATEGORY_PATH)
         .agg(
             F.expr("count(*) AS lines"),
             F.expr(f"if({varies}, regr_intercept(margin, discount), NULL) AS intercept"),
@@ -85,10 +86,11 @@ class LossModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LossModel:
+        """Read a model that ``train`` saved."""
         return cls(spark.read.parquet(f"{folder}/costs"), spark.read.parquet(f"{folder}/rates"))
 
     def score(self, lines: DataFrame) -> DataFrame:
-        """Add ``loss_probability``, and as ``baseline`` the plain loss rate at the line's discount."""
+        """Add ``loss_probability``, and as ``baseline`` the loss rate at the line's discount."""
         band = _markup_band("try_divide(double(total_cost), total_units)")
         scored = lines.join(self.costs, "product_key", "left").withColumn("markup_band", band)
         overall = self.rates.where("depth = 0").selectExpr("lost / seen").first()
@@ -123,9 +125,8 @@ def loss_line_classifier(
 
     later = lines.where(~is_past).withColumn("is_loss", F.expr("profit < 0")).drop("profit")
     scored = LossModel.load(spark, f"{folder}/model").score(later)
-    scores = save(
-        scored.select("order_line_key", "is_loss", "loss_probability", "baseline"), f"{folder}/scores"
-    )
+    columns = ["order_line_key", "is_loss", "loss_probability", "baseline"]
+    scores = save(scored.select(columns), f"{folder}/scores")
     errors = scores.selectExpr(
         "avg(pow(loss_probability - int(is_loss), 2)) AS model_error",
         "avg(pow(baseline - int(is_loss), 2)) AS baseline_error",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions.metrics import money
 from starmart.model import DIM_PRODUCT, FACT_ORDER_LINES
 from starmart.operators.baskets import Baskets, frequent_pairs, frequent_sets, neighbour_counts
+from starmart.operators.centrality import centrality
 from starmart.operators.components import lowest_connected
 from starmart.operators.concurrency import run_together
 from starmart.operators.joins import splittable
@@ -73,29 +74,6 @@ def frequent_product_sets(
     )
 
 
-def centrality(items: DataFrame, steps: int, damping: float, scratch: Scratch) -> DataFrame:
-    """PageRank of products, where two are linked once for every order that holds both.
-
-    The links are never built. Each product pays the same amount per link into each of its orders,
-    and draws from each what the others paid in, so a step costs one pass over the order lines.
-    """
-    products = scratch.materialize(
-        items.groupBy("product_key").agg(
-            F.count("*").alias("orders"), F.expr("sum(basket_size - 1) AS links")
-        )
-    )
-    even_share = 1 / max(products.count(), 1)
-    scores = products.withColumn("score", F.lit(even_share))
-    for _ in range(steps):
-        pots = items.join(scores, "product_key").groupBy("order_id").agg(F.expr("sum(score / links) AS pot"))
-        drawn = items.join(splittable(pots), "order_id").groupBy("product_key").agg(F.sum("pot").alias("drawn"))
-        score = (1 - damping) * even_share + damping * F.expr("drawn - orders * score / links")
-        scores = scratch.materialize(
-            scores.join(drawn, "product_key").withColumn("score", score).drop("drawn")
-        )
-    return scores.select("product_key", "score")
-
-
 def copurchase_rank(
     spark: SparkSession, source: str, steps: int = 10, damping: float = 0.85
 ) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import key_of
 from starmart.model import FACT_ORDER_LINES
 from starmart.operators.concurrency import run_together
-from starmart.operators.constraints import stack
 from starmart.operators.joins import splittable
 from starmart.operators.numbering import number_rows
+from starmart.operators.unions import union_all
 from starmart.sources.scratch import Scratch, output_folder, save
 from starmart.sources.warehouse import Warehouse
 
@@ -65,23 +65,27 @@ def taste_groups(purchases: DataFrame, products: DataFrame, scratch: Scratch) ->
 
 def _ranks(customers: DataFrame, first: str, last: str) -> DataFrame:
     """One row per ``customer_key`` and ``rank`` from ``first`` to ``last``."""
-    return customers.selectExpr(
-        "customer_key", f"{last} AS last", f"explode(sequence({first}, {last}, {_BLOCK})) AS block"
-    ).selectExpr("customer_key", f"explode(sequence(block, least(block + {_BLOCK} - 1, last))) AS rank")
+    starts = f"explode(sequence({first}, {last}, {_BLOCK})) AS start"
+    ranks = f"explode(sequence(start, least(start + {_BLOCK} - 1, {last}))) AS rank"
+    return customers.selectExpr("*", starts).selectExpr("customer_key", ranks)
 
 
 def _best_unbought(candidates: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+    """Each task keeps only its own ``count`` best per customer ahead of the window's shuffle."""
     best_first = Window.partitionBy("customer_key").orderBy(F.desc("score"), "product_key")
     return (
         candidates.groupBy(*_PAIR)
         .agg(F.max("score").alias("score"))
         .join(purchases, _PAIR, "left_anti")
-        .select("customer_key", F.row_number().over(best_first).alias("suggestion_no"), "product_key", "score")
+        .withColumn("suggestion_no", F.row_number().over(best_first))
         .where(F.col("suggestion_no") <= count)
+        .select("customer_key", "suggestion_no", "product_key", "score")
     )
 
 
-def _group_candidates(purchases: DataFrame, products: DataFrame, count: int, scratch: Scratch) -> DataFrame:
+def _group_candidates(
+    purchases: DataFrame, products: DataFrame, count: int, scratch: Scratch
+) -> DataFrame:
     """Each customer with the head of their taste group's product ranking."""
     members = taste_groups(purchases, products, scratch)
     sizes = members.groupBy("taste").agg(F.count("*").alias("members"))
@@ -122,7 +126,7 @@ def suggest(lines: DataFrame, count: int, scratch: Scratch) -> tuple[DataFrame,
             lambda: _group_candidates(purchases, products, count, scratch),
         ],
     )
-    return _best_unbought(stack([popular, by_taste]), purchases, count), popular
+    return _best_unbought(union_all([popular, by_taste]), purchases, count), popular
 
 
 def customer_product_suggestions(
@@ -137,13 +141,15 @@ def customer_product_suggestions(
     ``target`` receives ``suggestions``, and in ``evaluation`` how many of them were ordered from
     ``cutoff`` on, beside the same figure for plain popularity.
     """
-    fact, folder = Warehouse.open(spark, source).read(FACT_ORDER_LINES), output_folder(spark, target)
+    fact = Warehouse.open(spark, source).read(FACT_ORDER_LINES)
+    folder = output_folder(spark, target)
     is_past = F.col("order_date_key") < key_of(cutoff)
     with Scratch(spark) as scratch:
         suggestions, popular = suggest(fact.where(is_past), count, scratch)
         suggestions = save(suggestions, f"{folder}/suggestions")
+        offers = {"model": suggestions, "baseline": popular}
         hits = (
-            stack([suggestions.withColumn("model", F.lit(1)), popular.withColumn("baseline", F.lit(1))])
+            union_all(rows.withColumn(name, F.lit(True)) for name, rows in offers.items())
             .join(fact.where(~is_past).select(_PAIR).distinct(), _PAIR)
             .selectExpr("count(model) AS model_hits", "count(baseline) AS baseline_hits")
         )

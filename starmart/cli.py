@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import ORDER_FEED, PRODUCT_NOTES, Table
+from starmart import catalog
+from starmart.model import ORDER_FEED, PRODUCT_NOTES
 from starmart.operators.constraints import ConstraintError
-from starmart.plans.orders import load_order_exports, load_orders
+from starmart.plans.facts import apply_corrections, load_ready_lines, release_held_lines
+from starmart.plans.orders import load_dimensions, load_new_batches, load_order_exports, load_orders
 from starmart.plans.recommendations import load_note_exports, load_recommendations
-from starmart.plans.refresh import copy_star
 from starmart.plans.strict import load_orders_strictly, load_recommendations_strictly
+from starmart.plans.upkeep import compact, copy_star
 from starmart.reports.inventory import column_inventory
 from starmart.reports.plain_language import UnclearQuestion, plain_language_question
 from starmart.reports.question_suite import question_suite_reconcile, run_sql
+from starmart.reports.questions import COMPARED_YEAR
 from starmart.session import build_session
 from starmart.sources.scratch import save
 from starmart.sources.warehouse import ConcurrentLoadError, Warehouse
@@ -27,68 +31,108 @@ from starmart.streaming.inbox import Inbox
 from starmart.streaming.loads import follow_orders, follow_recommendations
 from starmart.streaming.monitors import follow_daily_region_sales, follow_feed_lateness
 
+_ORDER_LOADS = {
+    "merge": load_orders,
+    "new-batches": load_new_batches,
+    "strict": load_orders_strictly,
+    "dimensions": load_dimensions,
+    "fact": load_ready_lines,
+    "corrections": apply_corrections,
+}
+_NOTE_LOADS = {"merge": load_recommendations, "strict": load_recommendations_strictly}
 _STREAMS = {
     "orders": follow_orders,
     "notes": follow_recommendations,
     "daily-sales": follow_daily_region_sales,
     "lateness": follow_feed_lateness,
 }
+_EXPECTED_FAILURES = (
+    ConcurrentLoadError,
+    ConstraintError,
+    FileExistsError,
+    PySparkException,
+    UnclearQuestion,
+)
+_SHOWN_ROWS = 100
 
 
-def _read(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(path)
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
 
 
-def _create(spark: SparkSession, args: argparse.Namespace) -> object:
+def _create(args: argparse.Namespace) -> object:
     """Create the star's tables, empty or with the rows of another star."""
-    warehouse = Warehouse.create(spark, args.warehouse)
+    warehouse = Warehouse.create(_spark(), args.warehouse)
     if args.copy_from:
-        copy_star(Warehouse.open(spark, args.copy_from), warehouse)
+        copy_star(Warehouse.open(_spark(), args.copy_from), warehouse)
     return column_inventory(warehouse)
 
 
-def _load_csv(spark: SparkSession, args: argparse.Namespace) -> object:
+def _load_csv(args: argparse.Namespace) -> object:
     """Load order exports: a CSV file, a folder of them, or a Parquet archive."""
-    return load_order_exports(spark, args.input, args.warehouse, not args.single_line)
+    return load_order_exports(_spark(), args.input, args.warehouse, not args.single_line)
 
 
-def _load_json(spark: SparkSession, args: argparse.Namespace) -> object:
+def _load_json(args: argparse.Namespace) -> object:
     """Load product documents: a JSON file, a folder of them, or a Parquet archive."""
-    return load_note_exports(spark, args.input, args.warehouse, args.load_date)
+    return load_note_exports(_spark(), args.input, args.warehouse, args.load_date)
 
 
-def _load_feed(spark: SparkSession, args: argparse.Namespace) -> object:
+def _load_feed(args: argparse.Namespace) -> object:
     """Load batches of order lines from Parquet."""
-    load = load_orders_strictly if args.strict else load_orders
-    return load(_read(spark, args.input, ORDER_FEED), Warehouse.create(spark, args.warehouse))
+    feed = _spark().read.schema(ORDER_FEED.schema).parquet(args.input)
+    return _ORDER_LOADS[args.mode](feed, Warehouse.create(_spark(), args.warehouse))
 
 
-def _load_notes(spark: SparkSession, args: argparse.Namespace) -> object:
+def _load_notes(args: argparse.Namespace) -> object:
     """Load runs of product documents from Parquet."""
-    load = load_recommendations_strictly if args.strict else load_recommendations
-    return load(_read(spark, args.input, PRODUCT_NOTES), Warehouse.open(spark, args.warehouse))
+    documents = _spark().read.schema(PRODUCT_NOTES.schema).parquet(args.input)
+    return _NOTE_LOADS[args.mode](documents, Warehouse.open(_spark(), args.warehouse))
+
+
+def _release(args: argparse.Namespace) -> object:
+    """Load the held order lines whose dimension rows have arrived since."""
+    return release_held_lines(Warehouse.open(_spark(), args.warehouse))
+
+
+def _compact(args: argparse.Namespace) -> object:
+    """Rewrite what loads have scattered into few, clustered files."""
+    warehouse = Warehouse.open(_spark(), args.warehouse)
+    compact(warehouse, args.years)
+    return "\n".join(["Folders that are no longer in use:", *warehouse.retired_paths()])
 
 
-def _follow(spark: SparkSession, args: argparse.Namespace) -> object:
+def _follow(args: argparse.Namespace) -> object:
     """Follow a folder of Parquet deliveries as a stream."""
-    inbox, warehouse = Inbox(args.input, args.every), Warehouse.create(spark, args.warehouse)
+    inbox, warehouse = Inbox(args.input, args.every), Warehouse.create(_spark(), args.warehouse)
     _STREAMS[args.stream](inbox, warehouse).awaitTermination()
     return "The inbox is worked off."
 
 
-def _questions(spark: SparkSession, args: argparse.Namespace) -> object:
+def _questions(args: argparse.Namespace) -> object:
     """Save the answers to the standing business questions and cross-check them."""
-    return question_suite_reconcile(spark, args.warehouse, args.answers, args.year)
+    return question_suite_reconcile(_spark(), args.warehouse, args.answers, args.year)
 
 
-def _sql(spark: SparkSession, args: argparse.Namespace) -> object:
+def _sql(args: argparse.Namespace) -> object:
     """Run Spark SQL over the star's tables."""
-    return run_sql(spark, args.warehouse, args.text)
+    return run_sql(_spark(), args.warehouse, args.text)
 
 
-def _ask(spark: SparkSession, args: argparse.Namespace) -> object:
+def _ask(args: argparse.Namespace) -> object:
     """Answer a question in plain English."""
-    return plain_language_question(spark, args.warehouse, args.text)
+    return plain_language_question(_spark(), args.warehouse, args.text)
+
+
+def _run(args: argparse.Namespace) -> object:
+    """Run a report, check, model or load rehearsal by name."""
+    return catalog.jobs()[args.job](_spark(), args.source)
+
+
+def _list(_: argparse.Namespace) -> object:
+    """List what `run` can run."""
+    summaries = {name: inspect.getdoc(job).split("\n")[0] for name, job in catalog.jobs().items()}
+    return "\n".join(f"{name:32}{summary}" for name, summary in summaries.items())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -96,44 +140,52 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--output", help="also write a resulting table to this new folder")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, *arguments: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *arguments: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        for argument in ("warehouse", *arguments):
+        for argument in arguments:
             added.add_argument(argument)
         return added
 
-    command("create", _create).add_argument("--copy-from", help="a star to copy the rows of")
-    command("load-csv", _load_csv, "input").add_argument(
+    create = command("create", _create, "warehouse")
+    create.add_argument("--copy-from", help="a star to copy the rows of")
+    load_csv = command("load-csv", _load_csv, "warehouse", "input")
+    load_csv.add_argument(
         "--single-line", action="store_true", help="no cell has a line break, so files can be split"
     )
-    command("load-json", _load_json, "input").add_argument(
-        "--load-date", type=date.fromisoformat, help="YYYY-MM-DD; today by default"
-    )
-    for name, run in (("load-feed", _load_feed), ("load-notes", _load_notes)):
-        command(name, run, "input").add_argument(
-            "--strict", action="store_true", help="refuse a whole batch if part of it is bad"
-        )
-    follow = command("follow", _follow, "input")
+    load_json = command("load-json", _load_json, "warehouse", "input")
+    load_json.add_argument("--load-date", type=date.fromisoformat, help="YYYY-MM-DD; else today")
+    load_feed = command("load-feed", _load_feed, "warehouse", "input")
+    load_feed.add_argument("--mode", choices=_ORDER_LOADS, default="merge")
+    load_notes = command("load-notes", _load_notes, "warehouse", "input")
+    load_notes.add_argument("--mode", choices=_NOTE_LOADS, default="merge")
+    command("release", _release, "warehouse")
+    compaction = command("compact", _compact, "warehouse")
+    compaction.add_argument("--years", type=int, nargs="+", help="else those with several folders")
+    follow = command("follow", _follow, "warehouse", "input")
     follow.add_argument("stream", choices=_STREAMS)
     follow.add_argument("--every", help="keep running at an interval such as '5 minutes'")
-    command("questions", _questions, "answers").add_argument("--year", type=int, default=2016)
-    command("sql", _sql, "text")
-    command("ask", _ask, "text")
+    questions = command("questions", _questions, "warehouse", "answers")
+    questions.add_argument("--year", type=int, default=COMPARED_YEAR, help="for placed and shipped")
+    command("sql", _sql, "warehouse", "text")
+    command("ask", _ask, "warehouse", "text")
+    command("run", _run, "source").add_argument("job", choices=catalog.jobs(), metavar="job")
+    command("list", _list)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, print its result and return the exit status."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
     try:
-        result = args.run(SparkSession.getActiveSession() or build_session(), args)
+        result = args.run(args)
         if isinstance(result, DataFrame):
-            (save(result, args.output) if args.output else result).show(100, truncate=False)
+            (save(result, args.output) if args.output else result).show(_SHOWN_ROWS, truncate=False)
         else:
             print(result)
-    except (ConstraintError, ConcurrentLoadError, UnclearQuestion, PySparkException) as error:
+    except _EXPECTED_FAILURES as error:
         print(f"starmart: {error}", file=sys.stderr)
         return 1
     return 0

@@ -32,8 +32,9 @@ METRICS = {
     "profit_margin_pct": percent_sql("sum(profit)", "sum(sales)"),
 }
 
-# The metrics that cannot be added up from subtotals, and the columns that can.
-DISTINCT_METRICS = ("orders", "customers")
+# The metrics that cannot be added up from subtotals, with what each counts; then the columns of a
+# line that can.
+DISTINCT_METRICS = {"orders": "order_id", "customers": "customer_key"}
 ADDITIVE_COLUMNS = ("lines", "loss_lines", "quantity", "sales", "profit", "discount")
 
 

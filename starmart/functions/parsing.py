@@ -10,20 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-_MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
-_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
+PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _INTEGER = r"\A-?[0-9]+\z"
+_MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
 def _if_matches(cell: str, pattern: str, value: str) -> Column:
     return F.expr(f"CASE WHEN {cell} RLIKE r'{pattern}' THEN {value} END")
 
 
-def is_plain_number(cell: str) -> Column:
-    """Whether a cell is an optional minus, digits, and optionally a point with more digits."""
-    return F.expr(f"{cell} RLIKE r'{_NUMBER}'")
-
-
 def parse_date(cell: str) -> Column:
     """A real date written month/day/year, with or without leading zeros.
 
@@ -35,13 +30,13 @@ def parse_date(cell: str) -> Column:
 
 def parse_decimal(cell: str, data_type: DataType) -> Column:
     """A plain number, rounded half away from zero to the scale of ``data_type``."""
-    return _if_matches(cell, _NUMBER, f"try_cast({cell} AS {data_type.simpleString()})")
+    return _if_matches(cell, PLAIN_NUMBER, f"try_cast({cell} AS {data_type.simpleString()})")
 
 
 def parse_whole_part(cell: str, data_type: DataType) -> Column:
     """A plain number without its fraction."""
     whole = f"substring_index({cell}, '.', 1)"
-    return _if_matches(cell, _NUMBER, f"try_cast({whole} AS {data_type.simpleString()})")
+    return _if_matches(cell, PLAIN_NUMBER, f"try_cast({whole} AS {data_type.simpleString()})")
 
 
 def parse_bigint(cell: str) -> Column:

@@ -71,13 +71,15 @@ class StarTable(Table):
     """A table of the star. Its first column is the primary key, and no column may be null.
 
     ``generated_key`` says that loads assign the primary key. ``overwrites`` says that a later load
-    replaces the other columns of a stored row; without it the stored row stays as it is.
+    replaces the other columns of a stored row; without it the stored row stays as it is. ``grows``
+    says that the table grows with the business, so that no plan may count on it being small.
     """
 
     natural_key: tuple[str, ...]
     references: Mapping[str, StarTable] = field(default_factory=dict)
     generated_key: bool = True
     overwrites: bool = True
+    grows: bool = True
 
     @property
     def primary_key(self) -> str:
@@ -114,6 +116,7 @@ DIM_DATE = StarTable(
     natural_key=("full_date",),
     generated_key=False,
     overwrites=False,
+    grows=False,
 )
 
 DIM_CUSTOMER = StarTable(
@@ -153,6 +156,7 @@ DIM_GEOGRAPHY = StarTable(
         column("country", TEXT, "Top of the geography hierarchy."),
     ),
     natural_key=("postal_code", "city"),
+    grows=False,
 )
 
 DIM_SHIP_MODE = StarTable(
@@ -164,6 +168,7 @@ DIM_SHIP_MODE = StarTable(
     ),
     natural_key=("ship_mode",),
     overwrites=False,
+    grows=False,
 )
 
 FACT_ORDER_LINES = StarTable(
@@ -221,6 +226,11 @@ DIMENSIONS = (DIM_DATE, *KEYED_DIMENSIONS)
 ORDER_TABLES = (*DIMENSIONS, FACT_ORDER_LINES)
 STAR_TABLES = (*ORDER_TABLES, DIM_RECOMMENDATIONS)
 
+# The levels of the category tree, and what a reader calls one product: rows with different IDs
+# merge in reports if they agree in all three columns.
+CATEGORY_PATH = ("category", "sub_category")
+PRODUCT = ("product_name", *CATEGORY_PATH)
+
 # The cells of a raw order line, and the header of each in an exported CSV file.
 ORDER_HEADERS = {
     "row_id": "Row ID",
@@ -246,8 +256,18 @@ ORDER_HEADERS = {
     "profit": "Profit",
 }
 ORDER_CELLS = tuple(ORDER_HEADERS)
+ORDER_DATES = ("order_date", "ship_date")
+MEASURES = ("sales", "quantity", "discount", "profit")
 ORDER_CELL_FIELDS = (column("row_id", BIGINT), *(column(name, TEXT) for name in ORDER_CELLS[1:]))
 
+# Where a line came from. Delivered lines have a batch date, and lines of CSV exports have a file.
+LINE_ORIGIN_FIELDS = (
+    column("batch_date", DATE),
+    column("file_id", BIGINT),
+    column("file_path", TEXT),
+    column("line_no", BIGINT, "Position in the feed, or record number in the file."),
+)
+
 # The fields of one entry of a product document, and the types a complete product has.
 ENTRY_FIELDS = ("recommendation_type", "recommendation_text", "source_url")
 RECOMMENDATION_TYPES = ("description", "use_case", "market_segment")

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.constraints import stack
 from starmart.operators.joins import splittable
+from starmart.operators.unions import union_all
 from starmart.sources.scratch import Scratch
 
 # Orders of up to this many products are cheap to expand: each line meets at most so many others.
@@ -40,8 +40,11 @@ class Baskets:
 
     @classmethod
     def of(cls, lines: DataFrame, scratch: Scratch) -> Baskets:
+        """The baskets of order lines, written down once for the many passes over them."""
         distinct = scratch.materialize(lines.select("order_id", "product_key").distinct())
-        sizes = scratch.materialize(distinct.groupBy("order_id").agg(F.count("*").alias("basket_size")))
+        sizes = scratch.materialize(
+            distinct.groupBy("order_id").agg(F.count("*").alias("basket_size"))
+        )
         return cls(
             items=scratch.materialize(distinct.join(sizes.where("basket_size > 1"), "order_id")),
             products=distinct.groupBy("product_key").agg(F.count("*").alias("orders")),
@@ -60,8 +63,25 @@ def _join_in_tiles(items: DataFrame, others: DataFrame) -> DataFrame:
     return left.repartition(tasks, *keys).join(right.drop("basket_size"), keys)
 
 
+def _with_orders_set_aside(baskets: Baskets, min_orders: int) -> DataFrame:
+    """The products in enough ``orders``, each with the few large ones that it sets ``aside``."""
+    largest_first = Window.partitionBy("product_key").orderBy(F.desc("basket_size"), "order_id")
+    set_aside = (
+        baskets.items.where(F.col("basket_size") > SMALL_BASKET)
+        .withColumn("size_rank", F.row_number().over(largest_first))
+        .where(F.col("size_rank") <= min(min_orders - 1, _MAX_SET_ASIDE))
+        .groupBy("product_key")
+        .agg(F.collect_list("order_id").alias("aside"))
+    )
+    return (
+        baskets.products.where(F.col("orders") >= min_orders)
+        .join(set_aside, "product_key", "left")
+        .selectExpr("product_key", "orders", "coalesce(aside, array()) AS aside")
+    )
+
+
 def frequent_pairs(baskets: Baskets, min_orders: int, scratch: Scratch) -> DataFrame:
-    """The pairs of products that share at least ``min_orders`` orders.
+    """The pairs of products that share at least ``min_orders`` orders, with exact counts.
 
     Columns: ``product_a`` below ``product_b``, ``pair_orders``, ``orders_a`` and ``orders_b``.
 
@@ -69,20 +89,8 @@ def frequent_pairs(baskets: Baskets, min_orders: int, scratch: Scratch) -> DataF
     sets aside fewer than ``min_orders`` of its largest orders, a frequent pair still meets in the
     smallest order that it shares. Its count is then completed by lookups in those set aside.
     """
-    frequent = splittable(baskets.products.where(F.col("orders") >= min_orders))
+    products = scratch.materialize(_with_orders_set_aside(baskets, min_orders))
     large = baskets.items.where(F.col("basket_size") > SMALL_BASKET)
-    largest_first = Window.partitionBy("product_key").orderBy(F.desc("basket_size"), "order_id")
-    set_aside = (
-        large.withColumn("size_rank", F.row_number().over(largest_first))
-        .where(F.col("size_rank") <= min(min_orders - 1, _MAX_SET_ASIDE))
-        .groupBy("product_key")
-        .agg(F.collect_list("order_id").alias("aside"))
-    )
-    products = scratch.materialize(
-        frequent.join(set_aside, "product_key", "left").selectExpr(
-            "product_key", "orders", "coalesce(aside, array()) AS aside"
-        )
-    )
     expanded = (
         baskets.items.join(products, "product_key")
         .where("NOT array_contains(aside, order_id)")
@@ -114,13 +122,15 @@ def frequent_pairs(baskets: Baskets, min_orders: int, scratch: Scratch) -> DataF
 
 
 def frequent_sets(baskets: Baskets, min_orders: int, scratch: Scratch) -> DataFrame:
-    """All sets of two or more ``products``, ascending, that at least ``min_orders`` ``orders`` hold.
+    """All sets of two or more ``products``, ascending, with ``min_orders`` or more ``orders``.
 
     Sets grow one product at a time inside the orders that hold them, and only along frequent pairs,
     so the work follows the number of frequent sets and not the size of any order.
     """
     pairs = frequent_pairs(baskets, min_orders, scratch)
-    level = scratch.materialize(pairs.selectExpr("array(product_a, product_b) AS products", "pair_orders AS orders"))
+    level = scratch.materialize(
+        pairs.selectExpr("array(product_a, product_b) AS products", "pair_orders AS orders")
+    )
     steps = level.selectExpr("products[0] AS last", "products[1] AS product_key")
     paired = level.selectExpr("explode(products) AS product_key").distinct()
     items = scratch.materialize(
@@ -153,7 +163,7 @@ def frequent_sets(baskets: Baskets, min_orders: int, scratch: Scratch) -> DataFr
         counts = holders.groupBy("products").agg(F.count("*").alias("orders"))
         level = scratch.materialize(counts.where(F.col("orders") >= min_orders))
         levels.append(level)
-    return stack(levels)
+    return union_all(levels)
 
 
 def neighbour_counts(baskets: Baskets, scratch: Scratch) -> DataFrame:
@@ -163,25 +173,27 @@ def neighbour_counts(baskets: Baskets, scratch: Scratch) -> DataFrame:
     product keys to a word, and add only the bits that the largest order lacks.
     """
     items = baskets.items
-    words = items.groupBy("order_id", "basket_size", F.expr("shiftright(product_key, 6) AS word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(product_key & 63))) AS bits")
+    words = scratch.materialize(
+        items.withColumn("word", F.expr("shiftright(product_key, 6)"))
+        .groupBy("order_id", "basket_size", "word")
+        .agg(F.expr("bit_or(shiftleft(1L, int(product_key & 63))) AS bits"))
     )
-    words = scratch.materialize(words)
     largest = scratch.materialize(
         items.groupBy("product_key")
-        .agg(F.expr("max(struct(basket_size, order_id)) AS largest"))
-        .selectExpr("product_key", "largest.order_id AS largest", "largest.basket_size - 1 AS others")
+        .agg(F.expr("max(struct(basket_size, order_id)) AS top"))
+        .selectExpr("product_key", "top.order_id AS largest", "top.basket_size - 1 AS others")
     )
     smaller = items.join(largest.drop("others"), "product_key").where("order_id != largest")
+    counted = words.selectExpr("order_id AS largest", "word", "bits AS counted")
     further = (
         _join_in_tiles(smaller, words)
         .groupBy("product_key", "largest", "word")
         .agg(F.bit_or("bits").alias("bits"))
-        .join(words.selectExpr("order_id AS largest", "word", "bits AS known"), ["largest", "word"], "left")
-        .selectExpr("product_key", "bit_count(bits & ~coalesce(known, 0)) AS others")
+        .join(counted, ["largest", "word"], "left")
+        .selectExpr("product_key", "bit_count(bits & ~coalesce(counted, 0)) AS others")
     )
     return (
-        stack([largest.drop("largest"), further])
+        union_all([largest.drop("largest"), further])
         .groupBy("product_key")
         .agg(F.sum("others").alias("neighbours"))
     )

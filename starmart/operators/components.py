@@ -14,9 +14,9 @@ _HOPS = 3
 def lowest_connected(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For each linked ``node``, the lowest node it can reach, as ``root``. Roots have no row.
 
-    ``links`` has the columns ``node`` and ``lower``, with ``lower`` below ``node``. Every pass hangs
-    a node's lower neighbours under the lowest of them and lets all links climb towards the root.
-    The number of links never grows, and no component is ever gathered in one place.
+    Each row of ``links`` joins a ``node`` to a ``lower`` one. Every pass hangs a node's lower
+    neighbours under the lowest of them and lets all links climb towards the root. The number of
+    links never grows, and no component is ever gathered in one place.
     """
     links = scratch.materialize(links)
     while True:
@@ -28,6 +28,8 @@ def lowest_connected(links: DataFrame, scratch: Scratch) -> DataFrame:
             links = links.join(parents.toDF("lower", "above"), "lower", "left").selectExpr(
                 "node", "coalesce(above, lower) AS lower", "moved OR above IS NOT NULL AS moved"
             )
-        links = scratch.materialize(links.groupBy("node", "lower").agg(F.max("moved").alias("moved")))
+        links = scratch.materialize(
+            links.groupBy("node", "lower").agg(F.max("moved").alias("moved"))
+        )
         if links.where("moved").isEmpty():
             return links.selectExpr("node", "lower AS root")

@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Run all jobs and return their results in order. A failure is raised once all have ended.
+def start(spark: SparkSession, job: Callable[[], Any]) -> Future:
+    """Run a job in a thread of its own.
 
-    The jobs inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    It inherits the caller's job group and tags, so cancelling the caller cancels it too.
     """
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    thread = ThreadPoolExecutor(max_workers=1)
+    running = thread.submit(inheritable_thread_target(spark)(job))
+    thread.shutdown(wait=False)
+    return running
+
+
+def finish(running: Sequence[Future]) -> list[Any]:
+    """The results of started jobs, in order. A failure is raised once all of them have ended."""
+    wait(running)
     return [job.result() for job in running]
+
+
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Run all jobs at the same time and return their results in order."""
+    return finish([start(spark, job) for job in jobs])

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model import StarTable
-from starmart.operators.joins import narrow_to
+from starmart.operators.joins import KeySet
+from starmart.operators.unions import union_all
 from starmart.sources.warehouse import Snapshot
 
 
 class Violation(NamedTuple):
+    """How many rows break which rule: null, unresolved, repeated or unknown."""
+
     rule: str
     columns: str
     rows: int
@@ -29,11 +31,6 @@ class ConstraintError(ValueError):
         self.table, self.violations = table, list(violations)
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
-
-
 def null_counts(rows: DataFrame) -> DataFrame:
     """Per column: ``column_name``, ``rows_checked`` and ``null_rows``, from a single pass."""
     nulls = [F.expr(f"count_if({name} IS NULL) AS {name}") for name in rows.columns]
@@ -59,43 +56,45 @@ def used_keys(child: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def offered_keys(star: Snapshot, references: Mapping[str, StarTable]) -> DataFrame:
     """Per referencing ``child_column``, every ``key`` that its parent table holds."""
-    return stack(
+    return union_all(
         star.read(parent).selectExpr(f"'{name}' AS child_column", f"{parent.primary_key} AS key")
         for name, parent in references.items()
     )
 
 
-def enforce(star: Snapshot, table: StarTable, loaded: DataFrame, count: int) -> None:
-    """Raise ConstraintError unless ``count`` rows just ``loaded`` into a table obey its rules.
+def enforce(
+    star: Snapshot, table: StarTable, loaded: DataFrame, loaded_count: int, stored_count: int
+) -> None:
+    """Raise ConstraintError unless the rows just ``loaded`` into a table obey its rules.
 
     Keys are checked on the table as it was written. Nulls and references are checked on the loaded
     values only, so that an old orphan does not block new data.
     """
-    findings = [
-        null_counts(loaded).selectExpr(
-            "'null' AS rule", "column_name AS columns", "null_rows AS found"
-        )
-    ]
+    findings = [_finding(null_counts(loaded), "null", "column_name", "null_rows")]
+
     written = star.read(table)
     for key in ([table.primary_key], list(table.natural_key)):
-        # The partitioned fact is too large to shuffle for the sake of a small batch.
-        rivals = narrow_to(written, loaded.select(key), count) if table.partitioning else written
-        findings.append(
-            repeated_keys(rivals, key).selectExpr(
-                "'repeated' AS rule", f"'{', '.join(key)}' AS columns", "copies AS found"
-            )
-        )
-    references = {name: table.references[name] for name in loaded.columns if name in table.references}
+        rivals = written
+        if table.partitioning:
+            # The fact is too large to shuffle for the sake of a small batch.
+            rivals = KeySet(loaded.select(key), loaded_count).narrow(written, stored_count)
+        label = f"'{', '.join(key)}'"
+        findings.append(_finding(repeated_keys(rivals, key), "repeated", label, "copies"))
+
+    references = {name: to for name, to in table.references.items() if name in loaded.columns}
     if references:
-        findings.append(
-            used_keys(loaded, references)
-            .join(offered_keys(star, references), ["child_column", "key"], "left_anti")
-            .selectExpr("'unknown' AS rule", "child_column AS columns", "child_rows AS found")
-        )
-    totals = stack(findings).where("found > 0").groupBy("rule", "columns").sum("found").collect()
+        parents = offered_keys(star, references)
+        orphans = used_keys(loaded, references).join(parents, parents.columns, "left_anti")
+        findings.append(_finding(orphans, "unknown", "child_column", "child_rows"))
+
+    totals = union_all(findings).where("found > 0").groupBy("rule", "columns").sum("found")
     violations = [
-        Violation("unresolved" if rule == "null" and name in table.references else rule, name, rows)
-        for rule, name, rows in totals
+        Violation("unresolved" if rule == "null" and name in references else rule, name, rows)
+        for rule, name, rows in totals.collect()
     ]
     if violations:
         raise ConstraintError(table, sorted(violations))
+
+
+def _finding(rows: DataFrame, rule: str, columns: str, found: str) -> DataFrame:
+    return rows.selectExpr(f"'{rule}' AS rule", f"{columns} AS columns", f"{found} AS found")

@@ -2,6 +2,9 @@
 
 ``dropDuplicates`` keeps an arbitrary row and a window gathers a whole key in one task. These
 aggregations keep a defined row, and reduce a hot key on every mapper before the shuffle.
+
+Their input has the column ``ARRIVAL``. Their result has, beside key and values, the key's
+``FIRST_ARRIVAL`` and the kept row's ``VERSION``. Of two rows, the one with the higher version wins.
 """
 
 from __future__ import annotations
@@ -21,28 +24,54 @@ VERSION = "_version"
 _PARTS = ("batch", "file", "record", "entry")
 VERSION_FIELD = column(VERSION, StructType([column(part, BIGINT) for part in _PARTS]))
 
-# Precedence rules: of the rows that share a key, the one with the highest value wins. The
-# complement reverses the order of a 64-bit number without overflowing.
-LAST_ROW = ARRIVAL
-FIRST_ROW_OF_LAST_BATCH = (
-    f"struct({ARRIVAL}.batch, {', '.join(f'~{ARRIVAL}.{part} AS {part}' for part in _PARTS[1:])})"
-)
+
+def _position(*values: str) -> str:
+    parts = (f"bigint(coalesce({value}, 0)) AS {part}" for part, value in zip(_PARTS, values))
+    return f"struct({', '.join(parts)})"
 
 
 def arrival(batch_date: str, file: str, record: str, entry: str = "0") -> Column:
-    """A row's sortable position in its feed. Parts that a source does not have are null."""
-    values = (f"unix_date({batch_date})", file, record, entry)
-    parts = (f"bigint(coalesce({value}, 0)) AS {part}" for part, value in zip(_PARTS, values))
-    return F.expr(f"struct({', '.join(parts)})")
+    """A row's sortable position in its feed. Parts that a source does not have may be null."""
+    return F.expr(f"{_position(f'unix_date({batch_date})', file, record, entry)} AS {ARRIVAL}")
+
+
+def keep_last(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, the values of the row that arrived last."""
+    return _keep_highest(rows, key, values, version=ARRIVAL)
+
+
+def keep_first_of_last_batch(
+    rows: DataFrame, key: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Per key, the values of its first record in the latest batch that has one."""
+    # The complement reverses the order of a 64-bit number without overflowing.
+    version = _position(f"{ARRIVAL}.batch", f"~{ARRIVAL}.file", f"~{ARRIVAL}.record", "0")
+    return _keep_highest(rows, key, values, version)
+
+
+def first_sightings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Of the records in a file or batch that agree in ``columns``, only the first.
+
+    Picking a row by a struct makes Spark sort its input, while picking by a plain number is a hash
+    aggregation. For columns with few values, this step takes nearly all rows out of that sort.
+    """
+    return (
+        rows.selectExpr(*columns, f"{ARRIVAL}.*")
+        .groupBy(*columns, "batch", "file")
+        .agg(F.expr(f"{_position('batch', 'file', 'min(record)', '0')} AS {ARRIVAL}"))
+        .drop("batch", "file")
+    )
 
 
-def one_row_per_key(
-    rows: DataFrame, key: Sequence[str], values: Sequence[str], precedence: str = LAST_ROW
+def _keep_highest(
+    rows: DataFrame, key: Sequence[str], values: Sequence[str], version: str
 ) -> DataFrame:
-    """Per key: the winning row's ``values``, its precedence as version, and the first arrival."""
-    winner = F.max_by(F.struct(*values, F.expr(precedence).alias(VERSION)), F.expr(precedence))
+    candidate = ", ".join([f"{version} AS {VERSION}", *values])
     return (
         rows.groupBy(*key)
-        .agg(winner.alias("winner"), F.min(ARRIVAL).alias(FIRST_ARRIVAL))
-        .select(*key, "winner.*", FIRST_ARRIVAL)
+        .agg(
+            F.expr(f"max(struct({candidate})) AS kept"),
+            F.expr(f"min({ARRIVAL}) AS {FIRST_ARRIVAL}"),
+        )
+        .selectExpr(*key, "kept.*", FIRST_ARRIVAL)
     )

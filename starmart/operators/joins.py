@@ -2,30 +2,41 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Up to this many 64-bit keys are sent to every executor, where they take about 200 MB.
 MAX_BROADCAST_KEYS = 4_000_000
 
+# Filtering a table ahead of a join pays only if it has at least so many rows per wanted key.
+_MIN_ROWS_PER_KEY = 4
+
 
-def are_few(count: int) -> bool:
-    """Whether so many 64-bit keys may be broadcast."""
-    return count <= MAX_BROADCAST_KEYS
+@dataclass(frozen=True)
+class KeySet:
+    """A single column of 64-bit keys, with an upper bound on their number.
 
+    A few keys are broadcast, so that a small batch filters a huge table while it is scanned.
+    """
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Mark a single column of ``count`` 64-bit keys for broadcast, unless they are too many."""
-    return F.broadcast(keys) if are_few(count) else keys
+    keys: DataFrame
+    size: int
 
+    def remove_from(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys. Too many keys to broadcast are shuffled."""
+        keys = F.broadcast(self.keys) if self.size <= MAX_BROADCAST_KEYS else self.keys
+        return rows.join(keys, self.keys.columns, "left_anti") if self.size else rows
 
-def narrow_to(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
-    """Ahead of a join on ``keys``, drop rows that cannot match, if that needs no shuffle.
+    def narrow(self, rows: DataFrame, row_count: int) -> DataFrame:
+        """Ahead of a shuffle, drop the rows that have none of the keys, where that saves work.
 
-    ``keys`` is a single column of at most ``count`` 64-bit keys. A small batch then filters a huge
-    table while it is scanned. For a large batch all rows are returned, and the join sorts them out.
-    """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if are_few(count) else rows
+        Otherwise all rows are returned, so what follows must not rely on the filter.
+        """
+        if self.size > min(MAX_BROADCAST_KEYS, row_count / _MIN_ROWS_PER_KEY):
+            return rows
+        return rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:

@@ -1,18 +1,16 @@
-"""Upserts as joins: which rows a batch inserts or changes, and the table that results."""
+"""Upserts as joins: which rows a batch inserts or changes, and the keys that new rows get."""
 
 from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model import StarTable
-from starmart.operators.concurrency import run_together
 from starmart.operators.dedup import FIRST_ARRIVAL, VERSION, VERSION_FIELD
-from starmart.operators.joins import broadcast_if_few
+from starmart.operators.joins import KeySet
 from starmart.operators.numbering import POSITION, RANGE, sort_into_ranges, sum_of_earlier_ranges
 from starmart.sources.scratch import Scratch
 
@@ -46,13 +44,12 @@ class Changes:
     counts: MergeCounts
     stale_partitions: list[int]
 
-    def untouched(self, stored: DataFrame) -> DataFrame:
-        """The given stored rows without those that these changes replace."""
-        if not self.counts.changed:
-            return stored
-        key = self.table.primary_key
-        replaced = self.rows.where(f"{ACTION} = 'changed'").select(key)
-        return stored.join(broadcast_if_few(replaced, self.counts.changed), key, "left_anti")
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """These rows, together with the given stored rows that they do not replace."""
+        columns = [*self.table.columns, VERSION]
+        replaced = self.rows.where(f"{ACTION} = 'changed'").select(self.table.primary_key)
+        kept = KeySet(replaced, self.counts.changed).remove_from(stored)
+        return kept.selectExpr(*columns).union(self.rows.selectExpr(*columns))
 
 
 def compare(
@@ -93,26 +90,22 @@ def compare(
     )
 
 
-def settle(compared: DataFrame, stored: DataFrame, table: StarTable, scratch: Scratch) -> Changes:
+def settle(compared: DataFrame, table: StarTable, highest_key: int, scratch: Scratch) -> Changes:
     """Fix the outcome of ``compare``: write it once, key the new rows and count the actions.
 
-    New surrogate keys continue from the highest one in ``stored``, without gaps, by first arrival.
+    New surrogate keys continue from ``highest_key``, without gaps, in order of first arrival.
     """
     key = table.primary_key
     new_rows_first = [F.asc_nulls_first(key), FIRST_ARRIVAL] if table.generated_key else [key]
-    ranged, (highest,) = run_together(
-        compared.sparkSession,
-        [
-            partial(sort_into_ranges, compared, new_rows_first, scratch),
-            stored.selectExpr(f"coalesce(max({key}), 0)").first,
-        ],
-    )
-    sizes, counts, stale = Counter(), Counter(), set()
-    for index, action, partition, rows in ranged.groupBy(RANGE, ACTION, OLD_PARTITION).count().collect():
-        sizes[index] += rows
+    ranged = sort_into_ranges(compared, new_rows_first, scratch)
+    tally = ranged.groupBy(RANGE, ACTION, OLD_PARTITION).count().collect()
+
+    range_sizes, counts, stale = Counter(), Counter(), set()
+    for index, action, partition, rows in tally:
+        range_sizes[index] += rows
         counts[action] += rows
         if action == "changed" and partition is not None:
             stale.add(partition)
-    new_key = highest + F.col(POSITION) + sum_of_earlier_ranges(sizes)
-    rows = ranged.where(f"{ACTION} != 'unchanged'").withColumn(key, F.coalesce(key, new_key))
-    return Changes(table, rows, MergeCounts(**counts), sorted(stale))
+    new_key = highest_key + F.col(POSITION) + sum_of_earlier_ranges(range_sizes)
+    keyed = ranged.where(f"{ACTION} != 'unchanged'").withColumn(key, F.coalesce(key, new_key))
+    return Changes(table, keyed, MergeCounts(**counts), sorted(stale))

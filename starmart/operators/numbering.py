@@ -22,7 +22,7 @@ _POSITION_MASK = (1 << 33) - 1
 
 
 def sort_into_ranges(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
-    """Write rows with their ``RANGE`` in ``order``, from 0, and their ``POSITION`` in it, from 1."""
+    """Write rows with their ``RANGE`` of ``order``, from 0, and ``POSITION`` in it, from 1."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return scratch.materialize(
         ranged.selectExpr(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -22,12 +23,13 @@ ATTRIBUTES = {
 }
 
 # References to the dimensions that grow with the business and can be too large to broadcast.
-_GROWING_KEYS = ("customer_key", "product_key")
+_GROWING_KEYS = [key for key, dimension in FACT_ORDER_LINES.references.items() if dimension.grows]
 
 
 def order_lines(star: Snapshot) -> DataFrame:
     """The fact rows, with their partition column and the line counters that metrics add up."""
-    return star.scan(FACT_ORDER_LINES).selectExpr("*", "1 AS lines", "int(profit < 0) AS loss_lines")
+    counters = ["1 AS lines", "int(profit < 0) AS loss_lines"]
+    return star.scan(FACT_ORDER_LINES).selectExpr("*", *counters)
 
 
 def placed_between(lines: DataFrame, first: date, last: date) -> DataFrame:
@@ -58,12 +60,14 @@ def with_attributes(
     adaptive execution splits the partitions of its very frequent keys. The dimensions that grow
     are joined first, while the rows are still narrow.
     """
-    for key in sorted(FACT_ORDER_LINES.references, key=lambda each: each not in _GROWING_KEYS):
+    wanted = defaultdict(list)
+    for name in names:
+        key, stored_name = ATTRIBUTES[name]
+        wanted[key].append(f"{stored_name} AS {name}")
+    for key in sorted(wanted, key=lambda each: each not in _GROWING_KEYS):
         dimension = FACT_ORDER_LINES.references[key]
-        wanted = [f"{ATTRIBUTES[name][1]} AS {name}" for name in names if ATTRIBUTES[name][0] == key]
-        if wanted:
-            rows = star.read(dimension).selectExpr(f"{dimension.primary_key} AS {key}", *wanted)
-            lines = lines.join(rows, key, how)
+        rows = star.read(dimension).selectExpr(f"{dimension.primary_key} AS {key}", *wanted[key])
+        lines = lines.join(rows, key, how)
     return lines
 
 

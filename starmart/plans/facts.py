@@ -13,38 +13,41 @@ from starmart.model import (
     DATE,
     DIM_DATE,
     FACT_ORDER_LINES,
+    LINE_ORIGIN_FIELDS,
+    MEASURES,
     ORDER_CELLS,
+    ORDER_DATES,
     TEXT,
     Table,
     column,
 )
 from starmart.operators.dedup import ARRIVAL
-from starmart.operators.merge import OLD_PARTITION
+from starmart.operators.joins import KeySet
+from starmart.operators.merge import OLD_PARTITION, MergeCounts
 from starmart.plans.load import Load
 from starmart.plans.orders import (
-    REJECTED_LINES,
     OrderLoadReport,
     merge_dimensions,
     merge_fact,
+    screen_feed,
     with_dimension_keys,
 )
-from starmart.plans.screening import DATES, MEASURES, screen
+from starmart.plans.screening import as_loadable
 from starmart.sources.scratch import save
 from starmart.sources.warehouse import Snapshot, Warehouse
 
 _CELL_TYPES = {
     "row_id": BIGINT,
-    **dict.fromkeys(DATES, DATE),
-    **{name: FACT_ORDER_LINES.schema[name].dataType for name in MEASURES},
+    **dict.fromkeys(ORDER_DATES, DATE),
+    **{name: FACT_ORDER_LINES.schema[name].dataType for name in (*MEASURES, "days_to_ship")},
 }
 
 HELD_LINES = Table(
     "held_order_lines",
-    "Valid order lines that were held back because dimension rows had not arrived.",
+    "Valid order lines, typed, that wait for dimension rows to arrive.",
     (
-        column("batch_date", DATE),
-        column("line_no", BIGINT),
-        *(column(name, _CELL_TYPES.get(name, TEXT)) for name in ORDER_CELLS),
+        *LINE_ORIGIN_FIELDS,
+        *(column(name, _CELL_TYPES.get(name, TEXT)) for name in (*ORDER_CELLS, "days_to_ship")),
         column("missing_keys", TEXT, "The fact's references that found no row, joined by commas."),
     ),
 )
@@ -65,19 +68,33 @@ def with_missing_keys(lines: DataFrame, star: Snapshot) -> DataFrame:
 
 
 def load_ready_lines(feed: DataFrame, warehouse: Warehouse) -> OrderLoadReport:
-    """Merge the lines whose dimension rows all exist, and hold the others back."""
-    with Load(warehouse) as load:
-        lines = screen(feed, load.scratch.new_path())
+    """Merge the lines whose dimension rows all exist, and hold the others back.
+
+    This is the load for a warehouse whose dimensions someone else maintains. Merged rows keep their
+    feed position, so that a held line that is released later cannot undo a newer one.
+    """
+    with Load(warehouse, out_of_order=True) as load:
+        lines = screen_feed(load, feed)
         keyed = with_missing_keys(lines.valid, load.draft)
-        load.together(
-            partial(merge_fact, load, lines, keyed.where("missing_keys = ''")),
-            partial(load.record, HELD_LINES, keyed.where("missing_keys != ''")),
-            partial(load.record, REJECTED_LINES, lines.rejected),
-        )
+        load.record(HELD_LINES, keyed.where("missing_keys != ''"))
+        merge_fact(load, keyed.where("missing_keys = ''"), lines.row_ids)
         load.publish()
         return OrderLoadReport.of(load, lines)
 
 
+def release_held_lines(warehouse: Warehouse) -> MergeCounts:
+    """Move the held lines whose dimension rows have arrived into the fact; the others wait on."""
+    held = warehouse.read(HELD_LINES)
+    with Load(warehouse, out_of_order=True) as load:
+        keyed = with_missing_keys(as_loadable(held), load.draft)
+        waiting = keyed.where("missing_keys != ''").selectExpr(*HELD_LINES.columns)
+        load.before_publishing(partial(load.draft.replace, HELD_LINES, waiting))
+        row_ids = KeySet(held.selectExpr("row_id AS source_row_id"), held.count())
+        changes = merge_fact(load, keyed.where("missing_keys = ''"), row_ids)
+        load.publish()
+        return changes.counts
+
+
 def apply_corrections(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Correct the dates and amounts of stored lines; lines that are not stored are ignored.
 
@@ -86,16 +103,14 @@ def apply_corrections(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns the number of corrected ``lines`` per ``from_year`` and ``to_year``.
     """
     with Load(warehouse) as load:
-        lines = screen(feed, load.scratch.new_path())
+        lines = screen_feed(load, feed)
+        merge_dimensions(load, lines.valid, [DIM_DATE])
         corrections = lines.valid.select("source_row_id", *CORRECTABLE, ARRIVAL)
-        changes, _ = load.together(
-            partial(merge_fact, load, lines, corrections),
-            partial(merge_dimensions, load, lines, [DIM_DATE]),
+        changes = merge_fact(load, corrections, lines.row_ids)
+        moves = changes.rows.groupBy(
+            F.col(OLD_PARTITION).alias("from_year"),
+            F.expr(FACT_ORDER_LINES.partitioning.expression).alias("to_year"),
         )
+        report = save(moves.agg(F.count("*").alias("lines")))
         load.publish()
-        return save(
-            changes.rows.groupBy(
-                F.col(OLD_PARTITION).alias("from_year"),
-                F.expr(FACT_ORDER_LINES.partitioning.expression).alias("to_year"),
-            ).agg(F.count("*").alias("lines"))
-        )
+        return report

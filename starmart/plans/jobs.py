@@ -30,18 +30,17 @@ from starmart.model import (
     PRODUCT_NOTES,
     StarTable,
 )
-from starmart.operators.constraints import stack
 from starmart.operators.star import lines_with, order_lines
-from starmart.plans.facts import apply_corrections, load_ready_lines
-from starmart.plans.load import Load
-from starmart.plans.orders import dimension_rows, load_new_batches, load_order_exports, load_orders
+from starmart.operators.unions import union_all
+from starmart.plans.facts import apply_corrections, load_ready_lines, release_held_lines
+from starmart.plans.orders import load_dimensions, load_new_batches, load_order_exports, load_orders
 from starmart.plans.recommendations import load_note_exports, load_recommendations
-from starmart.plans.refresh import copy_star, refresh
-from starmart.plans.screening import valid_lines
+from starmart.plans.refresh import refresh
 from starmart.plans.strict import load_orders_strictly, load_recommendations_strictly
+from starmart.plans.upkeep import copy_star
 from starmart.reports.inventory import category_overview, column_inventory
 from starmart.sources.scratch import output_folder
-from starmart.sources.tables import read_table, small_table, table_path
+from starmart.sources.tables import read_for_parsing, read_table, small_table, table_path
 from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -66,8 +65,8 @@ def _copy_of_fact(spark: SparkSession, source: str, target: str | None) -> Wareh
     return warehouse
 
 
-def _latest_batch(feed: DataFrame) -> date | None:
-    return feed.agg(F.max("batch_date")).first()[0]
+def _latest_batch(spark: SparkSession, source: str) -> date | None:
+    return read_table(spark, source, ORDER_FEED).agg(F.max("batch_date")).first()[0]
 
 
 def warehouse_create(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -88,13 +87,13 @@ def order_csv_first_load(spark: SparkSession, source: str, target: str | None =
 def order_batch_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge all batches of the order feed into the star; return the fact."""
     warehouse = _clone(spark, source, target)
-    load_orders(read_table(spark, source, ORDER_FEED), warehouse)
+    load_orders(read_for_parsing(spark, source, ORDER_FEED), warehouse)
     return warehouse.read(FACT_ORDER_LINES)
 
 
 def order_load_strict(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Offer each order batch all or nothing; return the verdict and the fact's size per batch."""
-    feed = read_table(spark, source, ORDER_FEED)
+    feed = read_for_parsing(spark, source, ORDER_FEED)
     return load_orders_strictly(feed, _clone(spark, source, target))
 
 
@@ -102,21 +101,21 @@ def order_load_rerun(
     spark: SparkSession, source: str, target: str | None = None, batch_date: date | None = None
 ) -> DataFrame:
     """Load one batch, by default the latest, twice; return what each run did to each table."""
-    feed = read_table(spark, source, ORDER_FEED)
-    batch = feed.where(F.col("batch_date") == (batch_date or _latest_batch(feed)))
+    feed = read_for_parsing(spark, source, ORDER_FEED)
+    batch = feed.where(F.col("batch_date") == (batch_date or _latest_batch(spark, source)))
     location = _clone(spark, source, target).location
     runs = []
     for run_no in (1, 2):
         warehouse = Warehouse.open(spark, location)
-        report = load_orders(batch, warehouse)
+        merges = load_orders(batch, warehouse).tables
         counts = small_table(
             spark,
-            [(run_no, name, n.inserted, n.changed, n.unchanged) for name, n in report.tables.items()],
+            [(run_no, name, n.inserted, n.changed, n.unchanged) for name, n in merges.items()],
             "run_no int, table_name string, inserted bigint, changed bigint, unchanged bigint",
         )
         sizes = _table_sizes(warehouse).selectExpr("table_name", "rows AS rows_after")
         runs.append(counts.join(sizes, "table_name").select(*counts.columns, "rows_after"))
-    return stack(runs)
+    return union_all(runs)
 
 
 class _Interruption(Exception):
@@ -132,10 +131,10 @@ def order_load_restart(spark: SparkSession, source: str, target: str | None = No
     def interrupt() -> None:
         raise _Interruption
 
-    feed = read_table(spark, source, ORDER_FEED)
+    feed = read_for_parsing(spark, source, ORDER_FEED)
     before = Warehouse.open(spark, source)
     reopen = partial(Warehouse.open, spark, before.clone(target).location)
-    load_new_batches(feed.where(F.col("batch_date") < _latest_batch(feed)), reopen())
+    load_new_batches(feed.where(F.col("batch_date") < _latest_batch(spark, source)), reopen())
     try:
         load_new_batches(feed, reopen(), after_dimensions=interrupt)
     except _Interruption:
@@ -155,7 +154,7 @@ def order_load_restart(spark: SparkSession, source: str, target: str | None = No
 
 
 def _table_sizes(warehouse: Warehouse) -> DataFrame:
-    return stack(
+    return union_all(
         warehouse.read(table).selectExpr(
             f"'{table.name}' AS table_name",
             "count(*) AS rows",
@@ -169,10 +168,7 @@ def _load_dimension(
     spark: SparkSession, source: str, target: str | None, dimension: StarTable
 ) -> DataFrame:
     warehouse = _clone(spark, source, target)
-    lines = valid_lines(read_table(spark, source, ORDER_FEED))
-    with Load(warehouse) as load:
-        load.merge(dimension, dimension_rows(lines, dimension))
-        load.publish()
+    load_dimensions(read_table(spark, source, ORDER_FEED), warehouse, [dimension])
     return warehouse.read(dimension)
 
 
@@ -204,7 +200,19 @@ def dim_ship_mode_load(spark: SparkSession, source: str, target: str | None = No
 def fact_upsert_guarded(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the lines whose dimension rows exist and hold back the rest; return the fact."""
     warehouse = _clone(spark, source, target)
-    load_ready_lines(read_table(spark, source, ORDER_FEED), warehouse)
+    load_ready_lines(read_for_parsing(spark, source, ORDER_FEED), warehouse)
+    return warehouse.read(FACT_ORDER_LINES)
+
+
+def held_lines_release(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load the fact ahead of its dimensions, then those, then the held lines; return the fact.
+
+    It ends with the rows of an ordinary load. Only the keys of new rows come in another order.
+    """
+    warehouse, feed = _clone(spark, source, target), read_for_parsing(spark, source, ORDER_FEED)
+    load_ready_lines(feed, warehouse)
+    load_dimensions(feed, warehouse)
+    release_held_lines(warehouse)
     return warehouse.read(FACT_ORDER_LINES)
 
 
@@ -214,7 +222,7 @@ def fact_partition_corrections(
     """Store the fact by order year and correct it from the feed; return each year's movements."""
     warehouse = _copy_of_fact(spark, source, target)
     before = order_lines(warehouse)
-    moves = apply_corrections(read_table(spark, source, ORDER_FEED), warehouse)
+    moves = apply_corrections(read_for_parsing(spark, source, ORDER_FEED), warehouse)
     moves = moves.where("from_year != to_year")
     parts = [
         before.selectExpr("order_year", "lines AS lines_before"),
@@ -224,7 +232,7 @@ def fact_partition_corrections(
     ]
     counts = ("lines_before", "moved_out", "moved_in", "lines_after")
     return (
-        stack(parts)
+        union_all(parts)
         .groupBy("order_year")
         .agg(
             *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
@@ -243,7 +251,7 @@ def fact_clustered_write(spark: SparkSession, source: str, target: str | None =
     covered = {"none": lines}
     for name in LOOKUP_COLUMNS:
         covered[name] = lines_with(lines, name, probe[name]) if probe else lines
-    return stack(
+    return union_all(
         rows.agg(
             F.lit(name).alias("filter_column"),
             *metrics("lines"),
@@ -282,6 +290,6 @@ def recommendation_load_strict(
 def warehouse_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Refresh all seven tables from both feeds; return an overview per sub-category."""
     warehouse = _clone(spark, source, target)
-    feed, documents = (read_table(spark, source, each) for each in (ORDER_FEED, PRODUCT_NOTES))
-    refresh(feed, documents, warehouse)
+    feed = read_for_parsing(spark, source, ORDER_FEED)
+    refresh(feed, read_table(spark, source, PRODUCT_NOTES), warehouse)
     return category_overview(warehouse)

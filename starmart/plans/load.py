@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import Future, wait
 from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
 
 from starmart.model import StarTable, Table
-from starmart.operators.concurrency import run_together
+from starmart.operators.concurrency import finish, run_together, start
 from starmart.operators.constraints import enforce
 from starmart.operators.dedup import VERSION, VERSION_FIELD
-from starmart.operators.joins import are_few
+from starmart.operators.joins import KeySet
 from starmart.operators.merge import Changes, MergeCounts, compare, settle
 from starmart.sources.scratch import Scratch
 from starmart.sources.warehouse import Warehouse
@@ -26,6 +27,8 @@ class Load:
 
     ``draft`` shows the tables with the changes so far, and ``counts`` what each merge did. With
     ``out_of_order``, merges keep each row's feed position and let no older one overwrite it.
+
+    Constraint checks and quarantine writes run behind the merges, and ``publish`` waits for them.
     """
 
     def __init__(self, warehouse: Warehouse, out_of_order: bool = False):
@@ -34,56 +37,54 @@ class Load:
         self.draft = warehouse.begin()
         self.scratch = Scratch(warehouse.spark)
         self.counts: dict[str, MergeCounts] = {}
-        self._checks: list[Callable[[], None]] = []
+        self._pending: list[Future] = []
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
+        wait(self._pending)
         self.scratch.remove()
 
-    def merge(
-        self,
-        table: StarTable,
-        incoming: DataFrame,
-        narrow: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> Changes:
+    def merge(self, table: StarTable, incoming: DataFrame, keys: KeySet | None = None) -> Changes:
         """Upsert ``incoming``, which has one row per key, rewriting as little as possible.
 
-        ``narrow`` may cut the stored rows down to those that can match before they are joined.
+        If the incoming ``keys`` are given, a small batch does not make a large table shuffle.
         """
         stored = self.draft.scan(table, VERSION_FIELD)
-        compared = compare(narrow(stored) if narrow else stored, incoming, table, self.out_of_order)
-        changes = settle(compared, stored, table, self.scratch)
+        extent = stored.selectExpr("count(*)", f"coalesce(max({table.primary_key}), 0)")
+        stored_count, highest_key = extent.first()
+        candidates = keys.narrow(stored, stored_count) if keys else stored
+        compared = compare(candidates, incoming, table, self.out_of_order)
+        changes = settle(compared, table, highest_key, self.scratch)
         if changes.counts.written or self.draft.borrows(table):
             self._write(stored, changes)
             supplied = {table.primary_key, *incoming.columns}
-            loaded = changes.rows.select([name for name in table.columns if name in supplied])
-            self._checks.append(partial(enforce, self.draft, table, loaded, changes.counts.written))
+            loaded = changes.rows.selectExpr(*(name for name in table.columns if name in supplied))
+            self.before_publishing(
+                partial(enforce, self.draft, table, loaded, changes.counts.written, stored_count)
+            )
         self.counts[table.name] = changes.counts
         log.info("%s: %s", table.name, changes.counts)
         return changes
 
     def _write(self, stored: DataFrame, changes: Changes) -> None:
         table, stale = changes.table, changes.stale_partitions
-        columns = [*table.columns, VERSION]
-        rows = changes.rows.select(columns)
         if self.draft.borrows(table) or (changes.counts.changed and not table.partitioning):
-            self.draft.replace(table, changes.untouched(stored).select(columns).union(rows))
-        elif not stale:
-            self.draft.append(table, rows)
-        else:
+            self.draft.replace(table, changes.applied_to(stored))
+        elif stale:
             affected = stored.where(stored[table.partitioning.column].isin(stale))
-            kept = changes.untouched(affected).select(columns)
-            if are_few(changes.counts.changed):
-                self.draft.replace_partitions(table, stale, rows, still_clustered=kept)
-            else:
-                self.draft.replace_partitions(table, stale, kept.union(rows))
+            self.draft.replace_partitions(table, stale, changes.applied_to(affected))
+        else:
+            self.draft.append(table, changes.rows.selectExpr(*table.columns, VERSION))
 
     def record(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a log table such as a quarantine, except those that it already holds."""
-        rows = rows.select(table.columns)
-        if self.draft.paths(table):
+        self.before_publishing(partial(self._append_unseen, table, rows))
+
+    def _append_unseen(self, table: Table, rows: DataFrame) -> None:
+        rows = rows.selectExpr(*table.columns)
+        if self.draft.paths(table) and not rows.isEmpty():
             rows = self.scratch.materialize(rows.subtract(self.draft.read(table)))
         if not rows.isEmpty():
             self.draft.append(table, rows)
@@ -92,8 +93,13 @@ class Load:
         """Run steps that write different tables side by side, and return their results."""
         return run_together(self.warehouse.spark, steps)
 
+    def before_publishing(self, step: Callable[[], Any]) -> Future:
+        """Start a step that the next ones need not wait for, but that has to succeed."""
+        running = start(self.warehouse.spark, step)
+        self._pending.append(running)
+        return running
+
     def publish(self) -> None:
-        """Check everything merged since the last call and, if it all holds, make it visible."""
-        self.together(*self._checks)
-        self._checks.clear()
+        """Wait for the checks of everything merged so far and, if they hold, make it visible."""
+        finish(self._pending)
         self.warehouse.publish(self.draft)

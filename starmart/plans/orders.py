@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,23 +18,23 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import date_key, day_attributes
 from starmart.model import (
-    BIGINT,
-    DATE,
     DIM_DATE,
     DIMENSIONS,
     FACT_ORDER_LINES,
     KEYED_DIMENSIONS,
+    LINE_ORIGIN_FIELDS,
+    MEASURES,
     ORDER_CELL_FIELDS,
     TEXT,
     StarTable,
     Table,
     column,
 )
-from starmart.operators.dedup import FIRST_ROW_OF_LAST_BATCH, one_row_per_key
-from starmart.operators.joins import narrow_to
+from starmart.operators.dedup import first_sightings, keep_first_of_last_batch, keep_last
+from starmart.operators.joins import KeySet
 from starmart.operators.merge import Changes, MergeCounts
 from starmart.plans.load import Load
-from starmart.plans.screening import ScreenedLines, screen
+from starmart.plans.screening import ScreenedLines, screen, valid_lines
 from starmart.sources.order_csv import read_order_exports
 from starmart.sources.scratch import Scratch
 from starmart.sources.warehouse import Snapshot, Warehouse
@@ -44,13 +45,10 @@ REJECTED_LINES = Table(
     "rejected_order_lines",
     "Order lines that could not be loaded, with their original cells and first fault.",
     (
-        column("batch_date", DATE),
-        column("file_id", BIGINT),
-        column("file_path", TEXT),
-        column("line_no", BIGINT, "Position in the feed, or record number in the file."),
+        *LINE_ORIGIN_FIELDS,
         *ORDER_CELL_FIELDS,
-        column("reason", TEXT),
-        column("column_name", TEXT),
+        column("reason", TEXT, "One of missing, bad_date, bad_number and overflow."),
+        column("column_name", TEXT, "The first column with that fault."),
     ),
 )
 
@@ -59,12 +57,15 @@ _FINISHED_BATCHES = "finished_order_batches"
 
 @dataclass(frozen=True)
 class OrderLoadReport:
+    """The lines that a load read, and by table name what became of the rows it submitted."""
+
     lines_read: int
     lines_rejected: int
     tables: dict[str, MergeCounts]
 
     @classmethod
     def of(cls, load: Load, lines: ScreenedLines) -> OrderLoadReport:
+        """The report of a finished load, which is also logged."""
         read = lines.valid_count + lines.rejected_count
         log.info("%d order lines read, %d rejected", read, lines.rejected_count)
         return cls(read, lines.rejected_count, dict(sorted(load.counts.items())))
@@ -75,56 +76,81 @@ def dimension_rows(lines: DataFrame, dimension: StarTable) -> DataFrame:
     if dimension is DIM_DATE:
         days = lines.selectExpr("explode(array(order_date, ship_date)) AS full_date").distinct()
         return days.withColumns({"date_key": date_key("full_date"), **day_attributes("full_date")})
-    return one_row_per_key(
-        lines, dimension.natural_key, dimension.attributes, FIRST_ROW_OF_LAST_BATCH
-    )
+    if not dimension.grows:
+        lines = first_sightings(lines, dimension.columns[1:])
+    return keep_first_of_last_batch(lines, dimension.natural_key, dimension.attributes)
 
 
 def with_dimension_keys(lines: DataFrame, star: Snapshot) -> DataFrame:
-    """Look up each line's four surrogate keys by natural key; null where there is no row."""
+    """Look up each line's four surrogate keys by natural key; null where there is no row.
+
+    Spark broadcasts a dimension whose files are small enough. A larger one is shuffled, and
+    adaptive execution splits the partitions of its very frequent keys.
+    """
     for dimension in KEYED_DIMENSIONS:
         keys = star.read(dimension).select(dimension.primary_key, *dimension.natural_key)
         lines = lines.join(keys, list(dimension.natural_key), "left")
     return lines
 
 
+def screen_feed(load: Load, feed: DataFrame) -> ScreenedLines:
+    """Parse a raw feed once for all steps of a load, and put its invalid lines into quarantine."""
+    lines = screen(load.warehouse.spark, feed, load.scratch.new_path())
+    if lines.rejected_count:
+        load.record(REJECTED_LINES, lines.rejected)
+    return lines
+
+
 def merge_dimensions(
-    load: Load, lines: ScreenedLines, dimensions: Sequence[StarTable] = DIMENSIONS
+    load: Load, lines: DataFrame, dimensions: Sequence[StarTable] = DIMENSIONS
 ) -> None:
-    """Merge valid lines into the dimensions and put the others into quarantine."""
-    load.together(
-        partial(load.record, REJECTED_LINES, lines.rejected),
-        *(partial(load.merge, each, dimension_rows(lines.valid, each)) for each in dimensions),
-    )
+    """Merge valid lines into the dimensions, side by side."""
+
+    def merge(dimension: StarTable) -> None:
+        load.merge(dimension, dimension_rows(lines, dimension))
 
+    load.together(*(partial(merge, dimension) for dimension in dimensions))
 
-def merge_fact(load: Load, lines: ScreenedLines, submitted: DataFrame | None = None) -> Changes:
-    """Merge each row ID's last line into the fact.
 
-    ``submitted`` defaults to all valid lines with their keys. A key that could not be looked up
-    fails the load when it is published, with the number of rows that lack it.
+def merge_fact(load: Load, keyed: DataFrame, row_ids: KeySet) -> Changes:
+    """Merge each row ID's last line into the fact. ``row_ids`` holds at least those of ``keyed``.
+
+    A key that could not be looked up fails the load when it is published, with the number of rows
+    that lack it.
     """
-    if submitted is None:
-        submitted = with_dimension_keys(lines.valid, load.draft)
-    values = [name for name in FACT_ORDER_LINES.attributes if name in submitted.columns]
-    incoming = one_row_per_key(submitted, FACT_ORDER_LINES.natural_key, values)
-    narrow = partial(narrow_to, keys=lines.valid.select("source_row_id"), count=lines.valid_count)
-    return load.merge(FACT_ORDER_LINES, incoming, narrow)
+    values = [name for name in FACT_ORDER_LINES.attributes if name in keyed.columns]
+    incoming = keep_last(keyed, FACT_ORDER_LINES.natural_key, values)
+    return load.merge(FACT_ORDER_LINES, incoming, row_ids)
 
 
-def load_orders(feed: DataFrame, warehouse: Warehouse, out_of_order: bool = False) -> OrderLoadReport:
+def load_orders(
+    feed: DataFrame, warehouse: Warehouse, out_of_order: bool = False
+) -> OrderLoadReport:
     """Load raw order lines, publishing all six tables at once. Loading them again changes nothing.
 
     ``feed`` has the order cells, ``line_no``, and ``batch_date`` if it holds several batches.
     """
     with Load(warehouse, out_of_order) as load:
-        lines = screen(feed, load.scratch.new_path())
-        merge_dimensions(load, lines)
-        merge_fact(load, lines)
+        lines = screen_feed(load, feed)
+        merge_dimensions(load, lines.valid)
+        merge_fact(load, with_dimension_keys(lines.valid, load.draft), lines.row_ids)
         load.publish()
         return OrderLoadReport.of(load, lines)
 
 
+def load_dimensions(
+    feed: DataFrame, warehouse: Warehouse, dimensions: Sequence[StarTable] = DIMENSIONS
+) -> dict[str, MergeCounts]:
+    """Load only dimensions from the valid lines of a raw feed; the fact stays as it is."""
+    with Load(warehouse) as load:
+        lines = valid_lines(feed)
+        if len(dimensions) > 1:
+            lines = load.scratch.materialize(lines.drop("order_id", *MEASURES))
+        merge_dimensions(load, lines, dimensions)
+        load.publish()
+        return load.counts
+
+
 def load_order_exports(
     spark: SparkSession, exports: str, location: str, multi_line: bool = True
 ) -> OrderLoadReport:
@@ -145,13 +171,14 @@ def load_new_batches(
     the job stops in between, running it again finds the same keys and completes the fact.
     """
     finished = warehouse.progress.get(_FINISHED_BATCHES, [])
+    is_finished = F.col("batch_date").isin([date.fromisoformat(day) for day in finished])
     with Load(warehouse) as load:
-        lines = screen(feed.where(~F.col("batch_date").isin(finished)), load.scratch.new_path())
-        merge_dimensions(load, lines)
+        lines = screen_feed(load, feed.where(~is_finished))
+        merge_dimensions(load, lines.valid)
         load.publish()
         if after_dimensions:
             after_dimensions()
-        merge_fact(load, lines)
+        merge_fact(load, with_dimension_keys(lines.valid, load.draft), lines.row_ids)
         load.draft.progress[_FINISHED_BATCHES] = sorted([*finished, *map(str, lines.batch_dates)])
         load.publish()
         return OrderLoadReport.of(load, lines)

@@ -22,7 +22,7 @@ from starmart.model import (
     Table,
     column,
 )
-from starmart.operators.dedup import ARRIVAL, arrival, one_row_per_key
+from starmart.operators.dedup import arrival, keep_last
 from starmart.operators.merge import MergeCounts
 from starmart.plans.load import Load
 from starmart.sources.note_json import land_note_files, read_note_files, with_entries
@@ -55,6 +55,8 @@ UNREADABLE_FILES = Table(
 
 @dataclass(frozen=True)
 class RecommendationLoadReport:
+    """The entries that a load submitted, those it skipped by reason, and the rows they gave."""
+
     entries_submitted: int
     entries_skipped: dict[str, int]
     rows: MergeCounts
@@ -132,22 +134,23 @@ def recommendation_rows(entries: DataFrame) -> DataFrame:
         F.col("resolved_key").alias("product_key"),
         F.col("run_date").alias("recommendation_date"),
         *(strip_white_space(name).alias(name) for name in ENTRY_FIELDS),
-        arrival("run_date", "file_id", "note_no", "entry_no").alias(ARRIVAL),
+        arrival("run_date", "file_id", "note_no", "entry_no"),
     )
-    return one_row_per_key(rows, DIM_RECOMMENDATIONS.natural_key, DIM_RECOMMENDATIONS.attributes)
+    return keep_last(rows, DIM_RECOMMENDATIONS.natural_key, DIM_RECOMMENDATIONS.attributes)
 
 
 def merge_documents(load: Load, documents: DataFrame) -> RecommendationLoadReport:
     """Merge the loadable entries of documents and put the others into quarantine."""
     entries = screen_entries(load, documents)
-    load.together(
+    load.record(REJECTED_ENTRIES, entries.where("reason IS NOT NULL"))
+    changes, tally = load.together(
         partial(load.merge, DIM_RECOMMENDATIONS, recommendation_rows(entries)),
-        partial(load.record, REJECTED_ENTRIES, entries.where("reason IS NOT NULL")),
+        entries.groupBy("reason").count().collect,
     )
-    skipped = dict(entries.groupBy("reason").count().collect())
+    skipped = dict(tally)
     submitted = skipped.pop(None, 0)
     log.info("%d entries submitted, skipped: %s", submitted, skipped)
-    return RecommendationLoadReport(submitted, skipped, load.counts[DIM_RECOMMENDATIONS.name])
+    return RecommendationLoadReport(submitted, skipped, changes.counts)
 
 
 def load_recommendations(

@@ -1,40 +1,21 @@
-"""Jobs on the warehouse as a whole: moving a star in, and refreshing it from both feeds."""
+"""Refreshing the whole warehouse from both feeds."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starmart.model import STAR_TABLES, StarTable
 from starmart.plans.load import Load
-from starmart.plans.orders import OrderLoadReport, merge_dimensions, merge_fact
+from starmart.plans.orders import (
+    OrderLoadReport,
+    merge_dimensions,
+    merge_fact,
+    screen_feed,
+    with_dimension_keys,
+)
 from starmart.plans.recommendations import RecommendationLoadReport, merge_documents
-from starmart.plans.screening import screen
-from starmart.sources.warehouse import Snapshot, Warehouse
-
-
-def copy_star(
-    source: Snapshot, warehouse: Warehouse, tables: Sequence[StarTable] = STAR_TABLES
-) -> None:
-    """Copy rows with their keys into the warehouse's own layout, skipping keys it already has."""
-
-    def copy(load: Load, table: StarTable) -> None:
-        rows = source.read(table)
-        if warehouse.paths(table):
-            stored = warehouse.read(table)
-            absent = rows.join(stored, table.primary_key, "left_anti")
-            if warehouse.borrows(table):
-                load.draft.replace(table, stored.unionByName(absent))
-                return
-            rows = load.scratch.materialize(absent)
-        if not rows.isEmpty():
-            load.draft.append(table, rows)
-
-    with Load(warehouse) as load:
-        load.together(*(partial(copy, load, table) for table in tables))
-        load.publish()
+from starmart.sources.warehouse import Warehouse
 
 
 def refresh(
@@ -45,10 +26,12 @@ def refresh(
     Documents may name products that only these orders introduce, so they wait for the dimensions.
     """
     with Load(warehouse) as load:
-        lines = screen(feed, load.scratch.new_path())
-        merge_dimensions(load, lines)
+        lines = screen_feed(load, feed)
+        merge_dimensions(load, lines.valid)
+        keyed = with_dimension_keys(lines.valid, load.draft)
         _, notes = load.together(
-            partial(merge_fact, load, lines), partial(merge_documents, load, documents)
+            partial(merge_fact, load, keyed, lines.row_ids),
+            partial(merge_documents, load, documents),
         )
         load.publish()
         return OrderLoadReport.of(load, lines), notes

@@ -13,23 +13,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import date_key, days_between
-from starmart.functions.parsing import is_plain_number, parse_date, parse_decimal, parse_whole_part
-from starmart.model import FRACTION, MONEY, ORDER_CELLS, ORDER_FEED, SMALLINT
+from starmart.functions.parsing import PLAIN_NUMBER, parse_date, parse_decimal, parse_whole_part
+from starmart.model import (
+    FRACTION,
+    LINE_ORIGIN_FIELDS,
+    MEASURES,
+    MONEY,
+    ORDER_CELLS,
+    ORDER_DATES,
+    ORDER_FEED,
+    SMALLINT,
+)
 from starmart.operators.dedup import ARRIVAL, arrival
+from starmart.operators.joins import KeySet
 from starmart.sources.scratch import output_folder
-from starmart.sources.tables import read_table
+from starmart.sources.tables import read_for_parsing, read_table
 
-DATES = ("order_date", "ship_date")
-MEASURES = ("sales", "quantity", "discount", "profit")
-_PARSED = (*DATES, *MEASURES)
+# The cells that change their type, and the columns that keep their original text.
+_TEXT_OF = {name: f"{name}_text" for name in (*ORDER_DATES, *MEASURES)}
 
-# Where a line came from. Delivered lines have a batch date, and lines of CSV exports have a file.
-_ORIGIN = {"batch_date": "date", "file_id": "bigint", "file_path": "string", "line_no": "bigint"}
+_ORIGIN = {each.name: each.dataType.simpleString() for each in LINE_ORIGIN_FIELDS}
 
 
 def typed_lines(feed: DataFrame) -> DataFrame:
     """Every line with its dates and measures typed, and their original text in ``<name>_text``."""
-    absent = [f"{kind}(NULL) AS {name}" for name, kind in _ORIGIN.items() if name not in feed.columns]
+    absent = [name for name in _ORIGIN if name not in feed.columns]
     typed = F.struct(
         parse_date("order_date_text").alias("order_date"),
         parse_date("ship_date_text").alias("ship_date"),
@@ -40,8 +48,8 @@ def typed_lines(feed: DataFrame) -> DataFrame:
     )
     # As plain columns, the parsing would be copied into every filter on them and run repeatedly.
     return (
-        feed.selectExpr("*", *absent)
-        .withColumnsRenamed({name: f"{name}_text" for name in _PARSED})
+        feed.selectExpr("*", *(f"{_ORIGIN[name]}(NULL) AS {name}" for name in absent))
+        .withColumnsRenamed(_TEXT_OF)
         .select("*", F.inline(F.array(typed)))
         .withColumn("days_to_ship", days_between("order_date", "ship_date"))
     )
@@ -49,33 +57,31 @@ def typed_lines(feed: DataFrame) -> DataFrame:
 
 def first_fault() -> Column:
     """Over typed lines: the first fault as ``<reason> <column>``, or null for a valid line."""
-    texts = {name: f"{name}_text" if name in _PARSED else name for name in ORDER_CELLS[1:]}
-    fault = F.when(F.expr("row_id IS NULL"), "missing row_id")
-    tests = [
-        *((f"missing {name}", F.expr(f"nvl({text}, '') = ''")) for name, text in texts.items()),
-        *((f"bad_date {name}", F.isnull(name)) for name in DATES),
-        *((f"bad_number {name}", F.isnull(name) & ~is_plain_number(texts[name])) for name in MEASURES),
-        *((f"overflow {name}", F.isnull(name)) for name in (*MEASURES, "days_to_ship")),
-    ]
-    for label, applies in tests:
-        fault = fault.when(applies, label)
-    return fault
-
-
-def _loadable(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        *_ORIGIN,
-        *ORDER_CELLS,
-        "days_to_ship",
-        F.col("row_id").alias("source_row_id"),
-        *(date_key(name).alias(f"{name}_key") for name in DATES),
-        arrival("batch_date", "file_id", "line_no").alias(ARRIVAL),
-    )
+    faults = {"missing row_id": "row_id IS NULL"}
+    for name in ORDER_CELLS[1:]:
+        faults[f"missing {name}"] = f"nvl({_TEXT_OF.get(name, name)}, '') = ''"
+    for name in ORDER_DATES:
+        faults[f"bad_date {name}"] = f"{name} IS NULL"
+    for name in MEASURES:
+        malformed = f"{_TEXT_OF[name]} NOT RLIKE r'{PLAIN_NUMBER}'"
+        faults[f"bad_number {name}"] = f"{name} IS NULL AND {malformed}"
+    for name in (*MEASURES, "days_to_ship"):
+        faults[f"overflow {name}"] = f"{name} IS NULL"
+    cases = " ".join(f"WHEN {applies} THEN '{label}'" for label, applies in faults.items())
+    return F.expr(f"CASE {cases} END")
+
+
+def as_loadable(lines: DataFrame) -> DataFrame:
+    """Give valid, typed lines their date keys, ``source_row_id`` and position in the feed."""
+    derived = {f"{name}_key": date_key(name) for name in ORDER_DATES}
+    derived[ARRIVAL] = arrival("batch_date", "file_id", "line_no")
+    cells = lines.selectExpr(*_ORIGIN, *ORDER_CELLS, "days_to_ship", "row_id AS source_row_id")
+    return cells.withColumns(derived)
 
 
 def valid_lines(feed: DataFrame) -> DataFrame:
-    """The valid lines, typed, with their date keys, ``source_row_id`` and position in the feed."""
-    return _loadable(typed_lines(feed).where(first_fault().isNull()))
+    """The valid lines of a raw feed, typed and ready to load."""
+    return as_loadable(typed_lines(feed).where(first_fault().isNull()))
 
 
 @dataclass(frozen=True)
@@ -88,8 +94,13 @@ class ScreenedLines:
     rejected_count: int
     batch_dates: list[date]
 
+    @property
+    def row_ids(self) -> KeySet:
+        """The fact rows that the valid lines can touch."""
+        return KeySet(self.valid.select("source_row_id"), self.valid_count)
 
-def screen(feed: DataFrame, folder: str) -> ScreenedLines:
+
+def screen(spark: SparkSession, feed: DataFrame, folder: str) -> ScreenedLines:
     """Parse a feed once, into the subfolders ``status=valid`` and ``status=rejected``.
 
     Valid lines are stored typed. Rejected lines keep their original cells, and get a ``reason`` and
@@ -102,22 +113,20 @@ def screen(feed: DataFrame, folder: str) -> ScreenedLines:
             *_ORIGIN,
             *ORDER_CELLS,
             "days_to_ship",
-            *(f"if(fault IS NULL, NULL, {name}_text) AS {name}_text" for name in _PARSED),
+            *(f"if(fault IS NULL, NULL, {text}) AS {text}" for text in _TEXT_OF.values()),
             "substring_index(fault, ' ', 1) AS reason",
             "substring_index(fault, ' ', -1) AS column_name",
             "if(fault IS NULL, 'valid', 'rejected') AS status",
         )
     )
     judged.write.partitionBy("status").parquet(folder)
-    stored = feed.sparkSession.read.schema(judged.schema).parquet(folder)
+    stored = spark.read.schema(judged.schema).parquet(folder)
     tally = stored.groupBy("status", "batch_date").count().collect()
+    original_cells = (f"{_TEXT_OF.get(name, name)} AS {name}" for name in ORDER_CELLS)
     return ScreenedLines(
-        valid=_loadable(stored.where("status = 'valid'")),
+        valid=as_loadable(stored.where("status = 'valid'")),
         rejected=stored.where("status = 'rejected'").selectExpr(
-            *_ORIGIN,
-            *(f"{name}_text AS {name}" if name in _PARSED else name for name in ORDER_CELLS),
-            "reason",
-            "column_name",
+            *_ORIGIN, *original_cells, "reason", "column_name"
         ),
         valid_count=sum(lines for status, _, lines in tally if status == "valid"),
         rejected_count=sum(lines for status, _, lines in tally if status == "rejected"),
@@ -129,8 +138,8 @@ def order_feed_typing(spark: SparkSession, source: str) -> DataFrame:
     """Each feed line's dates and measures in warehouse types; a bad cell is null on its own."""
     return typed_lines(read_table(spark, source, ORDER_FEED)).select(
         "line_no",
-        *DATES,
-        *(date_key(name).alias(f"{name}_key") for name in DATES),
+        *ORDER_DATES,
+        *(date_key(name).alias(f"{name}_key") for name in ORDER_DATES),
         "days_to_ship",
         *MEASURES,
     )
@@ -138,9 +147,9 @@ def order_feed_typing(spark: SparkSession, source: str) -> DataFrame:
 
 def order_feed_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the feed split into valid and rejected lines; return each reject's first fault."""
-    feed = read_table(spark, source, ORDER_FEED)
-    lines = screen(feed, output_folder(spark, target))
-    written, read = lines.valid_count + lines.rejected_count, feed.count()
+    lines = screen(spark, read_for_parsing(spark, source, ORDER_FEED), output_folder(spark, target))
+    read = read_table(spark, source, ORDER_FEED).count()
+    written = lines.valid_count + lines.rejected_count
     if written != read:
         raise RuntimeError(f"{read} lines were read but {written} written")
     return lines.rejected.select("line_no", "batch_date", "row_id", "reason", "column_name")

@@ -24,13 +24,13 @@ from starmart.model import (
 )
 from starmart.operators.constraints import repeated_keys
 from starmart.operators.dedup import FIRST_ARRIVAL
-from starmart.operators.joins import narrow_to
 from starmart.operators.merge import ACTION
+from starmart.operators.numbering import number_rows
 from starmart.plans.load import Load
-from starmart.plans.orders import merge_dimensions, merge_fact
+from starmart.plans.orders import merge_dimensions, merge_fact, screen_feed, with_dimension_keys
 from starmart.plans.recommendations import REJECTED_ENTRIES, recommendation_rows, screen_entries
-from starmart.plans.screening import ScreenedLines, first_fault, screen, typed_lines
-from starmart.sources.scratch import save
+from starmart.plans.screening import ScreenedLines, first_fault, typed_lines
+from starmart.sources.scratch import Scratch, save
 from starmart.sources.warehouse import Warehouse
 
 REFUSED_BATCHES = Table(
@@ -52,9 +52,11 @@ ORPHAN_KEYS = Table(
 )
 
 
-def _running_total(amount: str, day: str, start: object) -> Column:
-    """Accumulate over a frame that has one row per delivery day, so its size is bounded."""
-    return F.lit(start) + F.sum(F.expr(f"coalesce({amount}, 0)")).over(Window.orderBy(day))
+def _in_turn(verdicts: DataFrame, growth: DataFrame, day: str, scratch: Scratch) -> DataFrame:
+    """Join each delivery day to what it adds, and accumulate each amount as ``<name>_so_far``."""
+    amounts = [name for name in growth.columns if name != day]
+    turns = verdicts.join(growth, day, "left").fillna(0, amounts)
+    return number_rows(turns, [day], "turn", scratch, {f"{name}_so_far": name for name in amounts})
 
 
 def _accepted_days(verdicts: DataFrame, day: str) -> Column:
@@ -86,15 +88,18 @@ def judge_batches(feed: DataFrame) -> DataFrame:
     )
 
 
-def _fact_growth(lines: ScreenedLines, fact: DataFrame) -> DataFrame:
-    """Per batch, the rows and sales that it adds to the fact as the earlier batches left it.
+def _fact_after_each_batch(
+    verdicts: DataFrame, lines: ScreenedLines, fact: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The verdicts with the rows and sales that ``fact`` has once the accepted lines so far are in.
 
-    An accepted batch has each row ID once, so a window holds at most one line per batch.
+    An accepted batch has each row ID once, so a row ID's window holds at most one line per batch.
     """
-    stored = narrow_to(fact, lines.valid.select("source_row_id"), lines.valid_count)
+    rows, sales = fact.agg(F.count("*"), money("sum(sales)")).first()
+    stored = lines.row_ids.narrow(fact, rows).selectExpr("source_row_id", "sales AS stored")
     earlier = F.lag("sales").over(Window.partitionBy("source_row_id").orderBy("batch_date"))
-    return (
-        lines.valid.join(stored.selectExpr("source_row_id", "sales AS stored"), "source_row_id", "left")
+    growth = (
+        lines.valid.join(stored, "source_row_id", "left")
         .withColumn("replaced", F.coalesce(earlier, "stored"))
         .groupBy("batch_date")
         .agg(
@@ -102,6 +107,15 @@ def _fact_growth(lines: ScreenedLines, fact: DataFrame) -> DataFrame:
             F.expr("sum(sales - coalesce(replaced, 0)) AS added_sales"),
         )
     )
+    return _in_turn(verdicts, growth, "batch_date", scratch).select(
+        "batch_date",
+        "lines",
+        "invalid_lines",
+        "repeated_row_ids",
+        "accepted",
+        (F.col("added_rows_so_far") + rows).alias("fact_rows"),
+        (F.col("added_sales_so_far") + sales).cast(MONEY_TOTAL).alias("fact_sales"),
+    )
 
 
 def load_orders_strictly(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -113,23 +127,15 @@ def load_orders_strictly(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     with Load(warehouse) as load:
         verdicts = load.scratch.materialize(judge_batches(feed))
         load.record(REFUSED_BATCHES, verdicts.where("NOT accepted"))
-        lines = screen(feed.where(_accepted_days(verdicts, "batch_date")), load.scratch.new_path())
+        lines = screen_feed(load, feed.where(_accepted_days(verdicts, "batch_date")))
+        report = load.before_publishing(
+            lambda: save(_fact_after_each_batch(verdicts, lines, before, load.scratch))
+        )
         if lines.valid_count:
-            merge_dimensions(load, lines)
-            merge_fact(load, lines)
+            merge_dimensions(load, lines.valid)
+            merge_fact(load, with_dimension_keys(lines.valid, load.draft), lines.row_ids)
         load.publish()
-
-        rows, sales = before.agg(F.count("*"), money("sum(sales)")).first()
-        turns = verdicts.join(_fact_growth(lines, before), "batch_date", "left").select(
-            "batch_date",
-            "lines",
-            "invalid_lines",
-            "repeated_row_ids",
-            "accepted",
-            _running_total("added_rows", "batch_date", rows).alias("fact_rows"),
-            _running_total("added_sales", "batch_date", sales).cast(MONEY_TOTAL).alias("fact_sales"),
-        )
-        return save(turns)
+        return report.result()
 
 
 def load_recommendations_strictly(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -160,12 +166,14 @@ def load_recommendations_strictly(documents: DataFrame, warehouse: Warehouse) ->
         accepted = entries.where(_accepted_days(verdicts, "run_date"))
         load.record(REJECTED_ENTRIES, accepted.where("reason IS NOT NULL"))
         changes = load.merge(DIM_RECOMMENDATIONS, recommendation_rows(accepted))
-        load.publish()
 
         growth = (
             changes.rows.where(f"{ACTION} = 'inserted'")
             .groupBy(F.expr(f"date_from_unix_date({FIRST_ARRIVAL}.batch)").alias("run_date"))
             .agg(F.count("*").alias("added_rows"))
         )
-        table_rows = _running_total("added_rows", "run_date", stored_rows).alias("table_rows")
-        return save(verdicts.join(growth, "run_date", "left").select(*verdicts.columns, table_rows))
+        turns = _in_turn(verdicts, growth, "run_date", load.scratch)
+        table_rows = F.col("added_rows_so_far") + stored_rows
+        report = save(turns.select(*verdicts.columns, table_rows.alias("table_rows")))
+        load.publish()
+        return report

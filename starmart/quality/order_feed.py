@@ -8,11 +8,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import names_where
-from starmart.model import FACT_ORDER_LINES, KEYED_DIMENSIONS, ORDER_CELLS, ORDER_FEED, StarTable
-from starmart.operators.constraints import stack
-from starmart.operators.dedup import one_row_per_key
+from starmart.model import (
+    FACT_ORDER_LINES,
+    KEYED_DIMENSIONS,
+    MEASURES,
+    ORDER_CELLS,
+    ORDER_DATES,
+    ORDER_FEED,
+    StarTable,
+)
+from starmart.operators.constraints import repeated_keys
+from starmart.operators.dedup import keep_last
 from starmart.operators.star import with_attributes
-from starmart.plans.screening import DATES, MEASURES, first_fault, typed_lines, valid_lines
+from starmart.operators.unions import union_all
+from starmart.plans.screening import first_fault, typed_lines, valid_lines
+from starmart.sources.scratch import save
 from starmart.sources.tables import read_table
 from starmart.sources.warehouse import Warehouse
 
@@ -56,20 +66,21 @@ def feed_not_null_check(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_row_id_check(spark: SparkSession, source: str) -> DataFrame:
-    """Row IDs that a batch holds more than once. One ``version`` means harmless plain copies."""
+    """Row IDs that a batch holds more than once. One ``version`` means harmless plain copies.
+
+    The repeats are found from the IDs alone, so that only their lines' cells have to be compared.
+    """
+    feed, key = read_table(spark, source, ORDER_FEED), ["batch_date", "row_id"]
+    repeated = save(repeated_keys(feed.where("row_id IS NOT NULL"), key))
     return (
-        read_table(spark, source, ORDER_FEED)
-        .where("row_id IS NOT NULL")
-        .groupBy("batch_date", *ORDER_CELLS)
-        .agg(F.count("*").alias("copies"), F.min("line_no").alias("lo"), F.max("line_no").alias("hi"))
-        .groupBy("batch_date", "row_id")
+        feed.join(repeated, key, "left_semi")
+        .groupBy(*key)
         .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("versions"),
-            F.min("lo").alias("first_line_no"),
-            F.max("hi").alias("last_line_no"),
+            F.count("*").alias("copies"),
+            F.count_distinct(F.struct(*ORDER_CELLS[1:])).alias("versions"),
+            F.min("line_no").alias("first_line_no"),
+            F.max("line_no").alias("last_line_no"),
         )
-        .where("copies > 1")
     )
 
 
@@ -89,7 +100,7 @@ def unresolved_key_check(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("batch_date", "turn", "key_name", "key_first", "key_second")
         .count()
     )
-    known = stack(
+    known = union_all(
         star.read(each).selectExpr(*fields) for each, fields in zip(KEYED_DIMENSIONS, keys)
     ).distinct()
     same_key = F.expr(
@@ -120,7 +131,7 @@ def order_load_audit(spark: SparkSession, source: str) -> DataFrame:
     distinct counts share one shuffle.
     """
     submits = [
-        *(("date_rows", [f"string(unix_date({name}))"]) for name in DATES),
+        *(("date_rows", [f"string(unix_date({name}))"]) for name in ORDER_DATES),
         *((f"{_label(each)}_rows", each.natural_key) for each in KEYED_DIMENSIONS),
         ("fact_rows", ["string(row_id)"]),
     ]
@@ -175,14 +186,14 @@ def fact_change_preview(spark: SparkSession, source: str) -> DataFrame:
     star = Warehouse.open(spark, source)
     aspects = {
         "order_id": ["order_id"],
-        **{name: [f"{name}_key"] for name in DATES},
+        **{name: [f"{name}_key"] for name in ORDER_DATES},
         **{_label(each): each.natural_key for each in KEYED_DIMENSIONS},
         **{name: [name] for name in MEASURES},
     }
     compared = [name for names in aspects.values() for name in names]
     lines = valid_lines(read_table(spark, source, ORDER_FEED))
     paired = (
-        one_row_per_key(lines, ["source_row_id"], compared)
+        keep_last(lines, ["source_row_id"], compared)
         .select("source_row_id", F.struct(*compared).alias("new"))
         .join(star.read(FACT_ORDER_LINES), "source_row_id", "left")
     )

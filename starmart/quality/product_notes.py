@@ -38,7 +38,9 @@ def note_key_resolution(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def recommendation_rejects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def recommendation_rejects(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Write the entries that cannot be loaded, as they came; return their positions and reasons."""
     entries = judge_entries(_resolved_documents(spark, source))
     rejects = save(entries.where("reason IS NOT NULL").select(REJECTED_ENTRIES.columns), target)
@@ -47,22 +49,22 @@ def recommendation_rejects(spark: SparkSession, source: str, target: str | None
 
 def recommendation_load_audit(spark: SparkSession, source: str) -> DataFrame:
     """Per run, the documents and entries read, and how many are skipped or submitted."""
-    entry_counts = {
+    counted = {
         "entries": "true",
         "skipped_unresolved": "reason = 'unresolved_product'",
         "skipped_unknown_key": "reason = 'unknown_key'",
         "skipped_blank": "startswith(reason, 'blank')",
         "submitted": "reason IS NULL",
     }
+    entries = [f"count_if(entry_no > 0 AND {test}) AS {name}" for name, test in counted.items()]
+    row_key = ["submitted_key", "trimmed.recommendation_type", "trimmed.source_url"]
     return (
         judge_entries(_resolved_documents(spark, source), keep_empty=True)
         .withColumn("submitted_key", F.expr("nvl2(reason, NULL, resolved_key)"))
         .groupBy("run_date")
         .agg(
             F.expr("count_if(entry_no <= 1) AS documents"),
-            *(F.expr(f"count_if(entry_no > 0 AND {test}) AS {name}") for name, test in entry_counts.items()),
-            F.count_distinct("submitted_key", "trimmed.recommendation_type", "trimmed.source_url").alias(
-                "distinct_rows"
-            ),
+            *map(F.expr, entries),
+            F.count_distinct(*row_key).alias("distinct_rows"),
         )
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +16,17 @@ from starmart.model import (
     DIM_RECOMMENDATIONS,
     DIM_SHIP_MODE,
     FACT_ORDER_LINES,
+    MEASURES,
     PRODUCT_NOTES,
     RECOMMENDATION_TYPES,
     STAR_TABLES,
+    StarTable,
 )
-from starmart.operators.constraints import (
-    null_counts,
-    offered_keys,
-    repeated_keys,
-    stack,
-    used_keys,
-)
+from starmart.operators.constraints import null_counts, offered_keys, repeated_keys, used_keys
 from starmart.operators.star import order_lines, summarize
-from starmart.plans.screening import MEASURES
+from starmart.operators.unions import union_all
 from starmart.sources.tables import read_table, small_table
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Snapshot, Warehouse
 
 # The values that the business expects in these columns. Loads accept others too.
 DOCUMENTED_VALUES = {
@@ -45,7 +42,7 @@ DOCUMENTED_DISCOUNTS = (Decimal("0"), Decimal("0.8"))
 def not_null_check(spark: SparkSession, source: str) -> DataFrame:
     """Per column of the star, its nulls. Every column is required."""
     star = Warehouse.open(spark, source)
-    return stack(
+    return union_all(
         null_counts(star.read(table)).selectExpr(
             f"'{table.name}' AS table_name",
             "column_name",
@@ -60,7 +57,7 @@ def not_null_check(spark: SparkSession, source: str) -> DataFrame:
 def unique_key_check(spark: SparkSession, source: str) -> DataFrame:
     """Per primary and natural key of the star, the values that repeat and the rows they are on."""
     star = Warehouse.open(spark, source)
-    return stack(
+    return union_all(
         repeated_keys(star.read(table), key).selectExpr(
             f"'{table.name}' AS table_name",
             f"'{kind}' AS key_kind",
@@ -74,20 +71,24 @@ def unique_key_check(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _key_usage(star: Snapshot, child: DataFrame, references: Mapping[str, StarTable]) -> DataFrame:
+    """Every key that a child column uses or its parent holds, with ``child_rows`` and ``known``."""
+    offered = offered_keys(star, references).withColumn("known", F.lit(True))
+    return used_keys(child, references).join(offered, ["child_column", "key"], "full")
+
+
 def foreign_key_check(spark: SparkSession, source: str) -> DataFrame:
     """Per reference of the star and of incoming documents: orphans, and parent rows never used.
 
     Children are reduced to one row per key before they meet their parent.
     """
     star = Warehouse.open(spark, source)
-    children = [(table, star.read(table), table.references) for table in STAR_TABLES if table.references]
-    notes = read_table(spark, source, PRODUCT_NOTES)
-    children.append((PRODUCT_NOTES, notes, {"product_key": DIM_PRODUCT}))
-
-    keys = stack(
-        used_keys(rows, references)
-        .join(offered_keys(star, references).selectExpr("*", "true AS known"), ["child_column", "key"], "full")
-        .withColumn("child_table", F.lit(table.name))
+    children = [
+        *((table, star.read(table), table.references) for table in STAR_TABLES if table.references),
+        (PRODUCT_NOTES, read_table(spark, source, PRODUCT_NOTES), {"product_key": DIM_PRODUCT}),
+    ]
+    keys = union_all(
+        _key_usage(star, rows, references).withColumn("child_table", F.lit(table.name))
         for table, rows, references in children
     )
     counts = keys.groupBy("child_table", "child_column").agg(
@@ -115,13 +116,14 @@ def ambiguous_natural_keys(spark: SparkSession, source: str) -> DataFrame:
     A report that joins on one of these alone would count those sales more than once.
     """
     star = Warehouse.open(spark, source)
-    partial_keys = {DIM_PRODUCT: ["product_id", "product_name"], DIM_GEOGRAPHY: ["postal_code"]}
-    values = stack(
-        star.read(table)
-        .join(summarize(star, [table.primary_key], ["lines", "total_sales"]), table.primary_key, "left")
-        .unpivot(["lines", "total_sales"], names, "column_name", "shared_value")
-        for table, names in partial_keys.items()
-    )
+
+    def with_sales(dimension: StarTable, names: list[str]) -> DataFrame:
+        sales = summarize(star, [dimension.primary_key], ["lines", "total_sales"])
+        rows = star.read(dimension).join(sales, dimension.primary_key, "left")
+        return rows.unpivot(["lines", "total_sales"], names, "column_name", "shared_value")
+
+    products = with_sales(DIM_PRODUCT, ["product_id", "product_name"])
+    values = products.union(with_sales(DIM_GEOGRAPHY, ["postal_code"]))
     return (
         values.groupBy("column_name", "shared_value")
         .agg(
@@ -154,7 +156,7 @@ def documented_values_check(spark: SparkSession, source: str) -> DataFrame:
     star = Warehouse.open(spark, source)
     expected = {place: F.col(place[1]).isin(*values) for place, values in DOCUMENTED_VALUES.items()}
     expected[FACT_ORDER_LINES, "discount"] = F.col("discount").between(*DOCUMENTED_DISCOUNTS)
-    return stack(
+    return union_all(
         star.read(table)
         .select(F.when(~is_expected, F.col(name)).alias("outside"))
         .selectExpr(

@@ -50,14 +50,20 @@ def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """Per month of first order, the share of its customers who order again in each later month."""
     star = Warehouse.open(spark, source)
     lines = with_attributes(order_lines(star), star, ["full_date"])
-    # One row per customer and month, so the busiest customer's window is no longer than the calendar.
-    active = subtotals(lines.withColumn("month", F.trunc("full_date", "month")), ["customer_key", "month"])
+    lines = lines.withColumn("month", F.trunc("full_date", "month"))
+    # With one row per month, even the busiest customer's window is no longer than the calendar.
+    active = subtotals(lines, ["customer_key", "month"])
     cohort = Window.partitionBy("cohort_month").orderBy("months_since")
     return (
         active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
         .groupBy("cohort_month", F.expr("int(months_between(month, cohort_month)) AS months_since"))
         .agg(F.count("*").alias("active_customers"), *metrics("total_sales"))
-        .withColumn("cohort_customers", F.first("active_customers").over(cohort))
-        .select("cohort_month", "months_since", "cohort_customers", "active_customers", "total_sales")
+        .select(
+            "cohort_month",
+            "months_since",
+            F.first("active_customers").over(cohort).alias("cohort_customers"),
+            "active_customers",
+            "total_sales",
+        )
         .withColumn("retention", F.expr("active_customers / cohort_customers"))
     )

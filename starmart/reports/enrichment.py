@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.metrics import money
@@ -14,23 +14,27 @@ from starmart.sources.scratch import Scratch, output_folder
 from starmart.sources.warehouse import Warehouse
 
 
+def latest_note(kind: str) -> Column:
+    """An aggregate over recommendations, named ``kind``: the text of the newest of that type."""
+    newest = "max_by(recommendation_text, struct(recommendation_date, recommendation_key))"
+    return F.expr(f"{newest} FILTER (WHERE recommendation_type = '{kind}') AS {kind}")
+
+
 def product_sales_with_notes(spark: SparkSession, source: str) -> DataFrame:
     """A sheet of all products with their sales and the latest note of each type.
 
     Sales and notes are each reduced to one row per product first, so neither multiplies the other.
     """
     star = Warehouse.open(spark, source)
-    latest = [
-        F.expr(
-            "max_by(recommendation_text, struct(recommendation_date, recommendation_key))"
-            f" FILTER (WHERE recommendation_type = '{kind}') AS {kind}"
-        )
-        for kind in RECOMMENDATION_TYPES
-    ]
-    notes = star.read(DIM_RECOMMENDATIONS).groupBy("product_key").agg(F.count("*").alias("notes"), *latest)
+    sales = summarize(star, ["product_key"], ["total_sales", "total_profit"])
+    notes = (
+        star.read(DIM_RECOMMENDATIONS)
+        .groupBy("product_key")
+        .agg(F.count("*").alias("notes"), *map(latest_note, RECOMMENDATION_TYPES))
+    )
     return (
         star.read(DIM_PRODUCT)
-        .join(summarize(star, ["product_key"], ["total_sales", "total_profit"]), "product_key", "left")
+        .join(sales, "product_key", "left")
         .join(notes, "product_key", "left")
         .select(
             "product_key",
@@ -48,13 +52,13 @@ def enrichment_worklist(spark: SparkSession, source: str, target: str | None = N
 
     The list is also written to ``target`` as JSON, one document per line, for the collector.
     """
-    star = Warehouse.open(spark, source)
+    star, kinds = Warehouse.open(spark, source), RECOMMENDATION_TYPES
     covered = (
         star.read(DIM_RECOMMENDATIONS)
         .groupBy("product_key")
-        .agg(*(F.expr(f"any(recommendation_type = '{kind}') AS {kind}") for kind in RECOMMENDATION_TYPES))
+        .agg(*(F.expr(f"any(recommendation_type = '{kind}') AS {kind}") for kind in kinds))
     )
-    missing = names_where({kind: F.expr(f"{kind} IS NOT TRUE") for kind in RECOMMENDATION_TYPES})
+    missing = names_where({kind: F.expr(f"{kind} IS NOT TRUE") for kind in kinds})
     lacking = (
         star.read(DIM_PRODUCT)
         .join(summarize(star, ["product_key"], ["total_sales"]), "product_key")
@@ -62,7 +66,8 @@ def enrichment_worklist(spark: SparkSession, source: str, target: str | None = N
         .select("product_key", "product_name", missing.alias("missing_types"), "total_sales")
         .where("missing_types != ''")
     )
-    worklist = number_rows(lacking, [F.desc("total_sales"), "product_key"], "priority", Scratch(spark))
+    best_first = [F.desc("total_sales"), "product_key"]
+    worklist = number_rows(lacking, best_first, "priority", Scratch(spark))
     worklist.write.json(output_folder(spark, target))
     return worklist
 

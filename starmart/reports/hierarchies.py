@@ -5,47 +5,45 @@ Distinct orders and customers cannot be added up from a lower level, so each lev
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.metrics import metrics
-from starmart.operators.star import order_lines, with_attributes
+from starmart.model import CATEGORY_PATH
+from starmart.operators.grouping import cube, rollup
+from starmart.operators.star import order_lines, summarize, with_attributes
+from starmart.operators.unions import union_all
 from starmart.sources.scratch import save
-from starmart.sources.warehouse import Snapshot, Warehouse
+from starmart.sources.warehouse import Warehouse
 
 GEOGRAPHY_PATH = ("country", "region", "state", "city", "postal_code")
-PRODUCT_PATH = ("category", "sub_category", "product_key")
-
-
-def rollup(star: Snapshot, path: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """The named metrics for every prefix of ``path`` that has lines; ``depth`` is its length."""
-    lines = order_lines(star)
-    lines = with_attributes(lines, star, [name for name in path if name not in lines.columns])
-    depth = F.expr(f"{len(path)} - bit_count(grouping_id()) AS depth")
-    return lines.rollup(*path).agg(depth, *metrics(*names)).select("depth", *path, *names)
 
 
 def geography_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Lines, orders, sales and profit from the grand total down to each postal code."""
-    names = ["lines", "orders", "total_sales", "total_profit"]
-    return rollup(Warehouse.open(spark, source), GEOGRAPHY_PATH, names)
+    star = Warehouse.open(spark, source)
+    lines = with_attributes(order_lines(star), star, GEOGRAPHY_PATH)
+    return rollup(lines, GEOGRAPHY_PATH, ["lines", "orders", "total_sales", "total_profit"])
 
 
 def product_hierarchy_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Totals from all sales down to each product, with every node's share of its parent."""
-    names = ["orders", "units", "total_sales", "total_profit"]
-    nodes = save(rollup(Warehouse.open(spark, source), PRODUCT_PATH, names))
-    parents = nodes.where(F.col("depth") < len(PRODUCT_PATH))
+    """Totals from all sales down to each product, with every node's share of its parent.
+
+    The category tree is small and the products are not, so they are totalled apart from it.
+    """
+    star, names = Warehouse.open(spark, source), ["orders", "units", "total_sales", "total_profit"]
+    lines = with_attributes(order_lines(star), star, CATEGORY_PATH)
+    tree = save(rollup(lines, CATEGORY_PATH, names))
+    products = with_attributes(summarize(star, ["product_key"], names), star, CATEGORY_PATH)
+    nodes = union_all([tree, products.withColumn("depth", F.lit(len(CATEGORY_PATH) + 1))])
     is_parent = F.expr("""
         parent.depth = node.depth - 1
         AND parent.category <=> if(node.depth > 1, node.category, NULL)
         AND parent.sub_category <=> if(node.depth > 2, node.sub_category, NULL)
     """)
     return (
-        nodes.alias("node")
-        .join(parents.alias("parent"), is_parent, "left")
+        nodes.select("depth", *CATEGORY_PATH, "product_key", *names)
+        .alias("node")
+        .join(tree.alias("parent"), is_parent, "left")
         .selectExpr(
             "node.*",
             "try_divide(double(node.total_sales), double(parent.total_sales)) AS share_of_parent",
@@ -57,9 +55,8 @@ def segment_region_category_cube(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Write the standard metrics for every mix of segment, region and category; null means all."""
-    star = Warehouse.open(spark, source)
-    axes = ["segment", "region", "category"]
-    counts = metrics("lines", "orders", "customers")
-    amounts = metrics("total_sales", "total_profit", "avg_discount_pct", "profit_margin_pct")
-    cube = with_attributes(order_lines(star), star, axes).cube(*axes).agg(*counts, *amounts)
-    return save(cube, target)
+    star, axes = Warehouse.open(spark, source), ["segment", "region", "category"]
+    counts = ["lines", "orders", "customers"]
+    amounts = ["total_sales", "total_profit", "avg_discount_pct", "profit_margin_pct"]
+    lines = with_attributes(order_lines(star), star, axes)
+    return save(cube(lines, axes, counts + amounts), target)

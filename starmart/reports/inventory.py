@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.metrics import money
-from starmart.model import DIM_PRODUCT, DIM_RECOMMENDATIONS, STAR_TABLES
-from starmart.operators.constraints import null_counts, stack
+from starmart.model import CATEGORY_PATH, DIM_PRODUCT, DIM_RECOMMENDATIONS, STAR_TABLES
+from starmart.operators.constraints import null_counts
 from starmart.operators.star import summarize
+from starmart.operators.unions import union_all
 from starmart.sources.tables import small_table
 from starmart.sources.warehouse import Snapshot
 
@@ -26,9 +27,11 @@ def column_inventory(star: Snapshot) -> DataFrame:
         "table_name string, column_name string, column_no int, data_type string,"
         " is_primary_key boolean, in_natural_key boolean",
     )
-    filled = stack(
+    filled = union_all(
         null_counts(rows).selectExpr(
-            f"'{table.name}' AS table_name", "column_name", "rows_checked - null_rows AS filled_rows"
+            f"'{table.name}' AS table_name",
+            "column_name",
+            "rows_checked - null_rows AS filled_rows",
         )
         for table, rows in tables.items()
     )
@@ -37,7 +40,7 @@ def column_inventory(star: Snapshot) -> DataFrame:
 
 def category_overview(star: Snapshot) -> DataFrame:
     """Per sub-category: products, lines, orders, sales and recommendations, each counted once."""
-    group = ["category", "sub_category"]
+    group = list(CATEGORY_PATH)
     notes = star.read(DIM_RECOMMENDATIONS).groupBy("product_key").count()
     catalogue = (
         star.read(DIM_PRODUCT)

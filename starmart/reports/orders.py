@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.metrics import metrics
-from starmart.model import DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_PRODUCT, DIM_SHIP_MODE
+from starmart.model import DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_PRODUCT, DIM_SHIP_MODE, MEASURES
 from starmart.operators.star import order_lines, with_attributes
-from starmart.plans.screening import MEASURES
 from starmart.sources.scratch import output_folder
 from starmart.sources.warehouse import Warehouse
 

@@ -15,8 +15,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model import FACT_ORDER_LINES
-from starmart.operators.constraints import stack
+from starmart.model import (
+    DIM_PRODUCT,
+    DIM_RECOMMENDATIONS,
+    FACT_ORDER_LINES,
+    PRODUCT,
+    RECOMMENDATION_TYPES,
+)
 from starmart.operators.star import (
     ATTRIBUTES,
     order_lines,
@@ -25,12 +30,13 @@ from starmart.operators.star import (
     summarize,
     with_attributes,
 )
-from starmart.reports.questions import PRODUCT
+from starmart.operators.unions import union_all
+from starmart.reports.enrichment import latest_note
 from starmart.sources.warehouse import Snapshot, Warehouse
 
 _COUNT = "((how many|number of|distinct) )"
 
-# What people call each metric and each way of breaking it down. Longer terms come first.
+# What people call each metric, breakdown and type of product note. Longer terms come first.
 METRIC_TERMS = {
     r"(profit )?margins?": "profit_margin_pct",
     r"(average |mean )?discounts?( percentage| rate)?": "avg_discount_pct",
@@ -56,13 +62,19 @@ BREAKDOWN_TERMS = {
     r"months?|monthly": ("year", "month_num"),
     r"weekdays?": ("day_name",),
 }
+NOTE_TERMS = {
+    r"descriptions?": ("description",),
+    r"use cases?": ("use_case",),
+    r"market segments?": ("market_segment",),
+    r"notes|recommendations": RECOMMENDATION_TYPES,
+}
 _DATE_ROLES = {r"placed|ordered": "Placed", r"shipped": "Shipped"}
 _LOSS_TERMS = r"negative (total )?profit|loss.making|los(e|t|ing) money|unprofitable"
 _RANKINGS = {r"top|best|highest|most": "top", r"bottom|worst|lowest|least": "bottom"}
 _NUMBERS = dict(zip("one two three four five six seven eight nine ten".split(), range(1, 11)))
 _FILLER = frozenset(
     "a across all an and are break by compare developed did do does down each for from had has have"
-    " how in is list made make me much of our over per sell show sold the to total"
+    " how in is its list made make me much of our over per sell show sold the their to total"
     " trended versus vs was we were what which who with".split()
 )
 
@@ -84,6 +96,7 @@ class Request:
 
     metrics: list[str] = field(default_factory=list)
     by: list[str] = field(default_factory=list)
+    notes: list[str] = field(default_factory=list)
     roles: list[str] = field(default_factory=list)
     years: list[int] = field(default_factory=list)
     only_losses: bool = False
@@ -111,9 +124,14 @@ class _Words:
         return list(dict.fromkeys(value for _, value in sorted(found)))
 
     def rest(self) -> list[str]:
+        """The runs of words that are still unexplained."""
         return list(filter(None, (each.strip(" -.") for each in re.split("[,?!]", self.text))))
 
 
+def _flattened(groups: list[tuple[str, ...]]) -> list[str]:
+    return list(dict.fromkeys(name for names in groups for name in names))
+
+
 def interpret(question: str) -> Request:
     """Match a question against the glossary. Text in double quotes is always taken as a value."""
     words = _Words(question)
@@ -129,14 +147,17 @@ def interpret(question: str) -> Request:
 
     request.only_losses = bool(words.take(_LOSS_TERMS))
     named = (["total_profit"] if request.only_losses else []) + words.meanings(METRIC_TERMS)
-    if not named and not request.limit:
+    request.notes = _flattened(words.meanings(NOTE_TERMS))
+    if not (named or request.limit or request.notes):
         raise UnclearQuestion(f"No known metric in: {question}")
     request.metrics = list(dict.fromkeys(named or ["total_sales"]))
 
-    breakdowns = words.meanings(BREAKDOWN_TERMS)
+    breakdowns = words.meanings(BREAKDOWN_TERMS) or ([PRODUCT] if request.notes else [])
     if request.limit and len(breakdowns) != 1:
         raise UnclearQuestion(f"A ranking needs exactly one kind of thing to rank: {question}")
-    request.by = list(dict.fromkeys(name for names in breakdowns for name in names))
+    if request.notes and PRODUCT not in breakdowns:
+        raise UnclearQuestion(f"Only products have notes: {question}")
+    request.by = _flattened(breakdowns)
     request.roles = words.meanings(_DATE_ROLES) or ["Placed"]
     words.take("|".join(_FILLER))
     request.phrases += words.rest()
@@ -147,7 +168,7 @@ def find_values(star: Snapshot, phrases: list[str]) -> dict[str, list[str]]:
     """Group phrases by the attribute that has them as a value, ignoring case."""
     if not phrases:
         return {}
-    values = stack(
+    values = union_all(
         star.read(FACT_ORDER_LINES.references[ATTRIBUTES[name][0]]).selectExpr(
             f"lower({name}) AS phrase", f"{index} AS attribute"
         )
@@ -163,25 +184,38 @@ def find_values(star: Snapshot, phrases: list[str]) -> dict[str, list[str]]:
 
 
 def _answer_for_role(star: Snapshot, lines: DataFrame, request: Request, role: str) -> DataFrame:
-    shipped = role == "Shipped"
+    """The metrics with years and calendar breakdowns taken by order date or by ship date."""
+    within, key, by = placed_between, "order_date_key", request.by
+    if role == "Shipped":
+        within, key = shipped_between, "ship_date_key"
+        by = [f"ship_{name}" if f"ship_{name}" in ATTRIBUTES else name for name in by]
+    basis = role
     if request.years:
-        within, key = (shipped_between, "ship_date_key") if shipped else (placed_between, "order_date_key")
         lines = within(lines, date(request.years[0], 1, 1), date(request.years[-1], 12, 31))
         lines = lines.where(F.expr(f"{key} div 10000").isin(request.years))
-    by = [f"ship_{name}" if shipped and f"ship_{name}" in ATTRIBUTES else name for name in request.by]
+        basis += f" in {', '.join(map(str, request.years))}"
     rows = summarize(star, by, request.metrics, lines).toDF(*request.by, *request.metrics)
-    return rows.select(F.lit(role).alias("basis"), "*") if len(request.roles) > 1 else rows
+    return rows.select(F.lit(basis).alias("basis"), "*") if len(request.roles) > 1 else rows
+
+
+def _with_notes(star: Snapshot, rows: DataFrame, kinds: list[str]) -> DataFrame:
+    """Add each product's latest notes, after the totals so that they cannot multiply them."""
+    notes = star.read(DIM_RECOMMENDATIONS).join(star.read(DIM_PRODUCT), "product_key")
+    latest = notes.groupBy(*PRODUCT).agg(*map(latest_note, kinds))
+    return rows.join(latest, list(PRODUCT), "left").select(*rows.columns, *kinds)
 
 
 def answer(star: Snapshot, request: Request) -> DataFrame:
     """The requested metrics per breakdown: over time in time order, else by the first metric."""
     filters = find_values(star, request.phrases)
-    lines = with_attributes(order_lines(star), star, filters)
+    lines = with_attributes(order_lines(star), star, list(filters))
     for name, phrases in filters.items():
         lines = lines.where(F.lower(name).isin(phrases))
-    rows = stack(_answer_for_role(star, lines, request, role) for role in request.roles)
+    rows = union_all(_answer_for_role(star, lines, request, role) for role in request.roles)
     if request.only_losses:
         rows = rows.where("total_profit < 0")
+    if request.notes:
+        rows = _with_notes(star, rows, request.notes)
     if not request.by:
         return rows
     if "year" in request.by and not request.limit:

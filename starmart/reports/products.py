@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.model import PRODUCT
 from starmart.operators.numbering import number_rows
 from starmart.operators.star import order_lines, summarize
-from starmart.reports.questions import PRODUCT
 from starmart.sources.scratch import Scratch
 from starmart.sources.warehouse import Warehouse
 

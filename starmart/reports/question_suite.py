@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.metrics import METRICS, money
 from starmart.operators.concurrency import run_together
-from starmart.operators.constraints import stack
+from starmart.operators.unions import union_all
+from starmart.reports.questions import COMPARED_YEAR
 from starmart.sources.scratch import output_folder, save
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Snapshot, Warehouse
 
 # Names in braces stand for the shared metric definitions, and :year is a query parameter.
 _TEMPLATES = {
@@ -39,7 +40,8 @@ _TEMPLATES = {
     """,
     "top_products": """
         WITH per_product AS (
-            SELECT product_key, sum(sales) AS sales, sum(quantity) AS quantity, sum(profit) AS profit
+            SELECT product_key,
+                   sum(sales) AS sales, sum(quantity) AS quantity, sum(profit) AS profit
             FROM fact_order_lines GROUP BY ALL
         )
         SELECT product_name, category, sub_category,
@@ -57,10 +59,12 @@ _TEMPLATES = {
     "placed_vs_shipped": """
         SELECT 'Placed in ' || :year AS basis, {orders} AS orders, {units} AS units,
                {total_sales} AS total_sales, {total_profit} AS total_profit
-        FROM fact_order_lines WHERE order_date_key BETWEEN :year * 10000 + 101 AND :year * 10000 + 1231
+        FROM fact_order_lines
+        WHERE order_date_key BETWEEN :year * 10000 + 101 AND :year * 10000 + 1231
         UNION ALL
         SELECT 'Shipped in ' || :year, {orders}, {units}, {total_sales}, {total_profit}
-        FROM fact_order_lines WHERE ship_date_key BETWEEN :year * 10000 + 101 AND :year * 10000 + 1231
+        FROM fact_order_lines
+        WHERE ship_date_key BETWEEN :year * 10000 + 101 AND :year * 10000 + 1231
     """,
 }
 QUESTIONS = {name: template.format_map(METRICS) for name, template in _TEMPLATES.items()}
@@ -73,15 +77,15 @@ def run_sql(spark: SparkSession, source: str, text: str, **parameters: object) -
 
 
 def save_answers(
-    spark: SparkSession, source: str, questions: Mapping[str, str], folder: str, **parameters: object
+    star: Snapshot, questions: Mapping[str, str], folder: str, **parameters: object
 ) -> dict[str, DataFrame]:
     """Answer SQL questions on one state of the star, each into ``<folder>/<name>``."""
-    Warehouse.open(spark, source).register_views()
+    star.register_views()
     jobs = [
-        partial(save, spark.sql(text, args=parameters), f"{folder}/{name}")
+        partial(save, star.spark.sql(text, args=parameters), f"{folder}/{name}")
         for name, text in questions.items()
     ]
-    return dict(zip(questions, run_together(spark, jobs)))
+    return dict(zip(questions, run_together(star.spark, jobs)))
 
 
 def reconcile(answers: Mapping[str, DataFrame], year: int) -> DataFrame:
@@ -95,8 +99,8 @@ def reconcile(answers: Mapping[str, DataFrame], year: int) -> DataFrame:
         "placed_sales_match_year": (that_year.select("total_sales"), placed.select("total_sales")),
         "placed_orders_match_year": (that_year.select("orders"), placed.select("orders")),
     }
-    return stack(
-        stack([expected.toDF("expected"), actual.toDF("actual")]).agg(
+    return union_all(
+        union_all([expected.toDF("expected"), actual.toDF("actual")]).agg(
             F.lit(name).alias("check_name"),
             money("sum(expected)").alias("expected"),
             money("sum(actual)").alias("actual"),
@@ -106,8 +110,8 @@ def reconcile(answers: Mapping[str, DataFrame], year: int) -> DataFrame:
 
 
 def question_suite_reconcile(
-    spark: SparkSession, source: str, target: str | None = None, year: int = 2016
+    spark: SparkSession, source: str, target: str | None = None, year: int = COMPARED_YEAR
 ) -> DataFrame:
     """Save the answers to the eight standing questions and return their four cross-checks."""
-    folder = output_folder(spark, target)
-    return reconcile(save_answers(spark, source, QUESTIONS, folder, year=year), year)
+    star, folder = Warehouse.open(spark, source), output_folder(spark, target)
+    return reconcile(save_answers(star, QUESTIONS, folder, year=year), year)

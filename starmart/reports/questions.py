@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.metrics import metrics
-from starmart.operators.constraints import stack
+from starmart.model import CATEGORY_PATH, PRODUCT
 from starmart.operators.star import order_lines, placed_between, shipped_between, summarize
+from starmart.operators.unions import union_all
 from starmart.sources.warehouse import Warehouse
 
-# What a reader calls one product: rows with different IDs merge if they agree in all three.
-PRODUCT = ("product_name", "category", "sub_category")
+# The year in which placed and shipped orders are compared, unless another is asked for.
+COMPARED_YEAR = 2016
 
 
 def total_revenue(spark: SparkSession, source: str) -> DataFrame:
@@ -57,18 +58,18 @@ def total_orders(spark: SparkSession, source: str) -> DataFrame:
 
 def loss_making_subcategories(spark: SparkSession, source: str) -> DataFrame:
     """The sub-categories whose total profit is below zero, worst first."""
-    group = ["category", "sub_category"]
+    figures = ["total_profit", "total_sales", "orders"]
     return (
-        summarize(Warehouse.open(spark, source), group, ["total_profit", "total_sales", "orders"])
+        summarize(Warehouse.open(spark, source), CATEGORY_PATH, figures)
         .where("total_profit < 0")
-        .orderBy("total_profit", *group)
+        .orderBy("total_profit", *CATEGORY_PATH)
     )
 
 
-def placed_vs_shipped(spark: SparkSession, source: str, year: int = 2016) -> DataFrame:
+def placed_vs_shipped(spark: SparkSession, source: str, year: int = COMPARED_YEAR) -> DataFrame:
     """A year's totals by order date and by ship date. A line can count in both rows."""
     lines = order_lines(Warehouse.open(spark, source))
-    return stack(
+    return union_all(
         within(lines, date(year, 1, 1), date(year, 12, 31)).agg(
             F.lit(f"{basis} in {year}").alias("basis"),
             *metrics("orders", "units", "total_sales", "total_profit"),

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.metrics import money
 from starmart.model import DIM_DATE, DIM_SHIP_MODE
-from starmart.operators.constraints import stack
 from starmart.operators.star import summarize
+from starmart.operators.unions import union_all
 from starmart.sources.warehouse import Warehouse
 
 
+def _percentile(percent: int) -> Column:
+    """Over a histogram, the fewest days within which that many percent of the lines ship."""
+    return F.expr(f"min(days_to_ship) FILTER (WHERE at_or_below * 100 >= all_lines * {percent})")
+
+
 def ship_mode_lead_time(spark: SparkSession, source: str) -> DataFrame:
     """Mean, median, 95th percentile and maximum of the days to ship, per ship mode and region.
 
@@ -31,10 +36,8 @@ def ship_mode_lead_time(spark: SparkSession, source: str) -> DataFrame:
             F.expr("sum(lines) AS lines"),
             F.expr("sum(if(days_to_ship < 0, lines, 0)) AS negative_lines"),
             F.expr("sum(days_to_ship * lines) / sum(lines) AS avg_days"),
-            *(
-                F.expr(f"min(if(at_or_below * 100 >= all_lines * {share}, days_to_ship, NULL)) AS {name}")
-                for name, share in (("median_days", 50), ("p95_days", 95))
-            ),
+            _percentile(50).alias("median_days"),
+            _percentile(95).alias("p95_days"),
             F.expr("max(days_to_ship) AS max_days"),
         )
     )
@@ -47,7 +50,8 @@ def daily_shipping_backlog(spark: SparkSession, source: str) -> DataFrame:
     running sum over days and needs no join of lines to the days in between.
     """
     star = Warehouse.open(spark, source)
-    spans = summarize(star, ["ship_mode", "order_date_key", "ship_date_key"], ["lines", "total_sales"])
+    span = ["ship_mode", "order_date_key", "ship_date_key"]
+    spans = summarize(star, span, ["lines", "total_sales"])
     events = spans.withColumn("waits", F.expr("int(ship_date_key > order_date_key)")).selectExpr(
         "ship_mode",
         """stack(2, order_date_key, lines, 0L, waits * lines, waits * total_sales,
@@ -62,7 +66,7 @@ def daily_shipping_backlog(spark: SparkSession, source: str) -> DataFrame:
     counts = ["placed_lines", "shipped_lines", "open_lines"]
     so_far = Window.partitionBy("ship_mode").orderBy("date_key")
     return (
-        stack([events, days])
+        union_all([events, days])
         .groupBy("date_key", "ship_mode")
         .agg(
             *(F.sum(name).alias(name) for name in (*counts, "open_sales")),

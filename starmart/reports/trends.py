@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from starmart.functions.metrics import money, percent_sql
 from starmart.model import MONEY_TOTAL
-from starmart.operators.constraints import stack
 from starmart.operators.star import order_lines, summarize, with_attributes
+from starmart.operators.unions import union_all
 from starmart.sources.warehouse import Warehouse
 
 
 def monthly_sales_growth(spark: SparkSession, source: str) -> DataFrame:
     """Each category's monthly sales, year to date, and growth on the same month a year before."""
-    months = summarize(Warehouse.open(spark, source), ["category", "year", "month_num"], ["total_sales"])
+    star = Warehouse.open(spark, source)
+    months = summarize(star, ["category", "year", "month_num"], ["total_sales"])
     year_so_far = Window.partitionBy("category", "year").orderBy("month_num")
-    year_before = (
-        Window.partitionBy("category", "month_num").orderBy(F.expr("int(year)")).rangeBetween(-1, -1)
-    )
+    same_month = Window.partitionBy("category", "month_num").orderBy(F.expr("int(year)"))
+    year_before = same_month.rangeBetween(-1, -1)
     growth = percent_sql("total_sales - prior_year_sales", "prior_year_sales")
     return months.select(
         "*",
@@ -52,7 +52,7 @@ def rolling_sales(spark: SparkSession, source: str, days: int = 28) -> DataFrame
     ]
     so_far = Window.partitionBy("region").orderBy("order_date")
     return (
-        stack(steps)
+        union_all(steps)
         .groupBy("region", "order_date")
         .agg(*(F.sum(name).alias(name) for name in ("day_sales", "sales", "orders", "customers")))
         .withColumns({name: F.sum(name).over(so_far) for name in ("sales", "orders", "customers")})
@@ -69,7 +69,7 @@ def rolling_sales(spark: SparkSession, source: str, days: int = 28) -> DataFrame
 
 
 def _presence_steps(lines: DataFrame, entity: str, days: int) -> DataFrame:
-    """+1 on each day an entity is seen, and -1 when that sighting expires or the next takes over."""
+    """+1 on each day an entity is seen, and -1 when that sighting expires or the next comes."""
     sightings = Window.partitionBy("region", entity).orderBy("order_date")
     until = F.least(F.lead("order_date").over(sightings), F.date_add("order_date", days))
     return (

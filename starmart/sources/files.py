@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -26,7 +26,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def measure(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their bytes."""
+    file_system, hadoop_path = _locate(spark, path)
+    summary = file_system.getContentSummary(hadoop_path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def read_text(spark: SparkSession, file: str) -> str:
+    """The whole content of a small UTF-8 file."""
     file_system, path = _locate(spark, file)
     stream = file_system.open(path)
     try:
@@ -57,5 +65,6 @@ class OwnFolder:
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
     def remove(self) -> None:
+        """Delete the folder with everything in it."""
         file_system, path = _locate(self.spark, self.path)
         file_system.delete(path, True)

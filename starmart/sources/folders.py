@@ -14,39 +14,29 @@ def is_archive(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
-def locate_records(scan: DataFrame, record: str, scratch: Scratch, keep: str = "true") -> DataFrame:
+def locate_records(scan: DataFrame, scratch: Scratch) -> DataFrame:
     """Add ``file_id``, ``file_path`` and ``record_no`` to the records of a file scan.
 
-    ``record`` is the SQL expression that becomes the column ``record``; rows that fail ``keep`` are
-    not counted. Files are numbered from 1 by path and records from 1 within their file. Each row
-    also gets its file's ``first_record``, for formats that have a header.
-
-    Only one row per file block is sorted, so a large file may be read by many tasks.
+    Files are numbered from 1 by path, and records from 1 within their file. Only one row per file
+    block is sorted for that, so a large file may be read by many tasks.
     """
     block = ["file_path", "block_start"]
     records = scratch.materialize(
-        scan.where(keep).selectExpr(
+        scan.selectExpr(
             "_metadata.file_path",
             "_metadata.file_block_start AS block_start",
             "monotonically_increasing_id() AS read_no",
-            f"{record} AS record",
+            "*",
         )
     )
     so_far = Window.partitionBy("file_path").orderBy("block_start")
+    first_record_no = F.sum("records").over(so_far) - F.col("records") + 1
     blocks = (
         records.groupBy(*block)
-        .agg(
-            F.count("*").alias("records"),
-            F.min("read_no").alias("first_read_no"),
-            F.min_by("record", "read_no").alias("first_record"),
-        )
-        .select(
-            *block,
-            (F.sum("records").over(so_far) - F.expr("records + first_read_no - 1")).alias("shift"),
-            F.first("first_record").over(so_far).alias("first_record"),
-        )
+        .agg(F.count("*").alias("records"), F.min("read_no").alias("first_read_no"))
+        .select(*block, (first_record_no - F.col("first_read_no")).alias("shift"))
     )
     files = number_rows(records.select("file_path").distinct(), ["file_path"], "file_id", scratch)
     return records.join(scratch.materialize(blocks.join(files, "file_path")), block).selectExpr(
-        "file_id", "file_path", "read_no + shift AS record_no", "record", "first_record"
+        "file_id", "file_path", "read_no + shift AS record_no", *scan.columns
     )

@@ -45,7 +45,8 @@ def parse_note_files(files: DataFrame) -> DataFrame:
     Spark stops reading after the first JSON value and takes a lone object for an array. Parsing
     the content inside an envelope exposes both cases.
     """
-    text = F.concat(F.lit('{"arrays":['), F.try_validate_utf8("content"), F.lit('],"complete":true}'))
+    content = F.try_validate_utf8("content")
+    text = F.concat(F.lit('{"arrays":['), content, F.lit('],"complete":true}'))
     return (
         files.withColumn("parsed", F.from_json(text, _ENVELOPE, _STRICT_JSON))
         .withColumn("documents", F.when(_well_formed(), F.expr("parsed.arrays[0]")))
@@ -97,9 +98,8 @@ def with_entries(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     """
     others = [name for name in documents.columns if name != "recommendations"]
     explode = "posexplode_outer" if keep_empty else "posexplode"
-    return documents.selectExpr(*others, f"{explode}(recommendations) AS (position, entry)").selectExpr(
-        *others, "coalesce(position + 1, 0) AS entry_no", "entry.*"
-    )
+    entries = documents.selectExpr(*others, f"{explode}(recommendations) AS (position, entry)")
+    return entries.selectExpr(*others, "coalesce(position + 1, 0) AS entry_no", "entry.*")
 
 
 def note_json_scan(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -19,15 +19,19 @@ from starmart.sources.tables import read_table
 ENCODING = "ISO-8859-1"
 DEFAULT_COUNTRY = "United States"
 
-# A file whose header fills this many columns fails the read, rather than losing a column.
-MAX_COLUMNS = 96
-
-_POSITIONAL_SCHEMA = ", ".join(f"c{index} string" for index in range(MAX_COLUMNS))
+# Quotes inside a quoted cell are doubled, and a backslash is plain text.
 _DIALECT = {"escape": '"'}
 
-# A record runs up to the first line end outside a quoted cell.
+# A record runs up to the first line end outside a quoted cell. The header is the first record.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+_HEADER = rf"\A(?:\r?\n)*+{_RECORD}"
+
+# Splitting at LF also serves files with CRLF or mixed line ends, but leaves the CR behind.
+_WITHOUT_CR = r"nullif(if(endswith({0}, '\r'), left({0}, length({0}) - 1), {0}), '')"
+
+# A task with less CSV text than this is not worth relieving by a shuffle.
+_MIN_SHARED_BYTES = 1 << 20
 
 
 def read_order_exports(
@@ -44,24 +48,60 @@ def read_order_exports(
 
 
 def parse_order_files(files: DataFrame) -> DataFrame:
-    """The records of archived files, given as ``file_id`` and ``content``. Needs no shuffle."""
-    texts = F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD), 1)
-    return (
-        files.select("file_id", F.array_remove(texts, "").alias("texts"))
-        .withColumn("cells", _split_cells(F.get("texts", 0)))
+    """The records of archived files, given as ``file_id`` and ``content``.
+
+    Records are parsed where they are read, unless one task would get more than twice a core's share
+    of the text, as it does with one giant file. Then they are dealt out evenly first.
+    """
+    text = F.decode("content", ENCODING)
+    width, busiest_bytes, total_bytes = _measure_archive(files, text)
+    records = (
+        files.select("file_id", F.regexp_extract_all(text, F.lit(_RECORD), 1).alias("texts"))
+        .withColumn("texts", F.array_remove("texts", ""))
+        .withColumn("cells", _split_cells(F.get("texts", 0), width))
         .selectExpr("file_id", "texts", "array(cells.*) AS header")
-        .transform(_find_columns)
+        .select("file_id", "texts", _positions_in("header"))
+        # With an inner explode, Spark would infer a filter that splits each file a second time.
         .selectExpr("file_id", "positions", "posexplode_outer(texts) AS (record_no, text)")
         .where("record_no > 0")
-        .withColumn("cells", _split_cells(F.col("text")))
-        .selectExpr("*", "string(NULL) AS file_path", "array(cells.*) AS record")
-        .transform(_bind_cells, "{}")
     )
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if busiest_bytes > max(2 * total_bytes / cores, _MIN_SHARED_BYTES):
+        records = records.repartition(cores, "file_id", "record_no")
+    return _bind_cells(
+        records.withColumn("cells", _split_cells(F.col("text"), width)).selectExpr(
+            "*", "string(NULL) AS file_path", "array(cells.*) AS record"
+        )
+    )
+
+
+def _measure_archive(files: DataFrame, text: Column) -> tuple[int, int, int]:
+    """Room for the widest header, the bytes that the busiest task reads, and all bytes."""
+    commas = _commas(F.regexp_extract(text, _HEADER, 1))
+    per_task = files.groupBy(F.spark_partition_id()).agg(
+        F.max(commas).alias("commas"), F.sum(F.length("content")).alias("bytes")
+    )
+    most_commas, busiest, total = per_task.selectExpr(
+        "nvl(max(commas), 0)", "nvl(max(bytes), 0)", "nvl(sum(bytes), 0)"
+    ).first()
+    return most_commas + 1, busiest, total
+
+
+def _commas(record: Column | str) -> Column:
+    return F.regexp_count(record, F.lit(","))
+
 
+def _cell_names(width: int) -> list[str]:
+    return [f"c{index}" for index in range(width)]
 
-def _split_cells(record: Column) -> Column:
+
+def _positional_schema(width: int) -> str:
+    return ", ".join(f"{name} string" for name in _cell_names(width))
+
+
+def _split_cells(record: Column, width: int) -> Column:
     # Spark handles every cell that a record lacks as an error, which is slow. Padding avoids that.
-    return F.from_csv(F.concat(record, F.lit("," * MAX_COLUMNS)), _POSITIONAL_SCHEMA, _DIALECT)
+    return F.from_csv(F.concat(record, F.lit("," * width)), _positional_schema(width), _DIALECT)
 
 
 def read_order_folder(
@@ -70,43 +110,49 @@ def read_order_folder(
     """The records of the CSV files in a folder, which count as delivered in order of their paths.
 
     A file that may have line breaks inside cells must be read by one task. If none has, pass
-    ``multi_line=False`` and large files are split.
+    ``multi_line=False`` and large files are split. The files are taken to be as wide as the first
+    one, and are read a second time if another turns out wider.
     """
-    # With one column pruned, the parser itself pads short records, and much faster than Spark would.
-    scan = spark.read.options(**_DIALECT, columnPruning=True).csv(
+    first_line = spark.read.text(str(folder), recursiveFileLookup=True).select(_commas("value"))
+    width, needed = 0, max([len(ORDER_CELLS), *(commas + 1 for (commas,) in first_line.take(1))])
+    while needed > width:
+        width = needed
+        located = locate_records(_scan_cells(spark, folder, width, multi_line), scratch)
+        records = located.withColumn("record", F.array(_cell_names(width)))
+        headers = scratch.materialize(
+            records.where("record_no = 1").select("file_id", "commas", _positions_in("record"))
+        )
+        (needed,) = headers.selectExpr("nvl(max(commas), 0) + 1").first()
+    lines = records.where("record_no > 1").withColumn("record_no", F.col("record_no") - 1)
+    return _bind_cells(lines.join(headers, "file_id"))
+
+
+def _scan_cells(spark: SparkSession, folder: str, width: int, multi_line: bool) -> DataFrame:
+    """Each record's first ``width`` cells and, if it has more or fewer, its number of commas."""
+    # Pruning stays off, because the parser overlooks quoted line breaks in cells that it skips.
+    scan = spark.read.options(**_DIALECT, columnPruning=False).csv(
         str(folder),
-        schema=f"{_POSITIONAL_SCHEMA}, pruned string",
+        schema=f"{_positional_schema(width)}, misfit string",
+        columnNameOfCorruptRecord="misfit",
         encoding=ENCODING,
         multiLine=multi_line,
         lineSep="\n",
         recursiveFileLookup=True,
     )
-    # Splitting at LF also serves files with CRLF or mixed line ends, but leaves the CR behind.
     not_blank = r"c0 IS DISTINCT FROM '\r' OR c1 IS NOT NULL"
-    without_cr = r"nullif(trim(TRAILING '\r' FROM {}), '')"
-    return (
-        locate_records(scan.drop("pruned"), "array(*)", scratch, keep=not_blank)
-        .where("record_no > 1")
-        .withColumn("record_no", F.col("record_no") - 1)
-        .withColumn("header", F.expr(f"transform(first_record, x -> {without_cr.format('x')})"))
-        .transform(_find_columns)
-        .transform(_bind_cells, without_cr)
-    )
+    cells = (F.expr(_WITHOUT_CR.format(name)).alias(name) for name in _cell_names(width))
+    return scan.where(not_blank).select(*cells, _commas("misfit").alias("commas"))
 
 
-def _find_columns(rows: DataFrame) -> DataFrame:
-    """Add ``positions``: where in ``header`` each order cell is, from 0, or -1 if it is absent."""
-    found = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in ORDER_HEADERS.values())
-    too_wide = f"raise_error('File ' || file_id || ' has {MAX_COLUMNS} columns or more')"
-    positions = f"if(get(header, {MAX_COLUMNS - 1}) IS NULL, array({found}), {too_wide})"
-    return rows.withColumn("positions", F.expr(positions))
+def _positions_in(header: str) -> Column:
+    """Where in the array ``header`` each order cell is, from 0, or -1 if it is absent."""
+    found = (f"int(array_position({header}, '{name}')) - 1" for name in ORDER_HEADERS.values())
+    return F.expr(f"array({', '.join(found)}) AS positions")
 
 
-def _bind_cells(rows: DataFrame, cleanup: str) -> DataFrame:
-    cells = {
-        name: cleanup.format(f"get(record, positions[{index}])")
-        for index, name in enumerate(ORDER_CELLS)
-    }
+def _bind_cells(rows: DataFrame) -> DataFrame:
+    """Pick the order cells out of the array ``record``, by their ``positions``."""
+    cells = {name: f"get(record, positions[{index}])" for index, name in enumerate(ORDER_CELLS)}
     has_country = f"positions[{ORDER_CELLS.index('country')}] >= 0"
     cells["country"] = f"if({has_country}, {cells['country']}, '{DEFAULT_COUNTRY}')"
     return rows.selectExpr(
@@ -119,4 +165,5 @@ def _bind_cells(rows: DataFrame, cleanup: str) -> DataFrame:
 
 def order_csv_scan(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Land the archived order exports as one table that keeps each record's file and position."""
-    return save(parse_order_files(read_table(spark, source, ORDER_FILES)).drop("file_path"), target)
+    records = parse_order_files(read_table(spark, source, ORDER_FILES))
+    return save(records.drop("file_path"), target)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from typing import Self
@@ -12,14 +13,19 @@ from starmart.sources.files import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then gets a temporary folder until Python exits.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+    temporary = tempfile.TemporaryDirectory(prefix="starmart-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
@@ -52,6 +58,7 @@ class Scratch(OwnFolder):
         self.remove()
 
     def new_path(self) -> str:
+        """An unused path inside this folder."""
         return f"{self.path}/{uuid.uuid4().hex}"
 
     def materialize(self, rows: DataFrame) -> DataFrame:
@@ -60,4 +67,6 @@ class Scratch(OwnFolder):
         Unlike a checkpoint, a written table has a measured size and prunable columns, so later
         joins are planned on facts and not on estimates.
         """
-        return save(rows, self.new_path())
+        path = self.new_path()
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)

@@ -10,25 +10,34 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from starmart.model import Table
+from starmart.sources import files
+
+# Input is dealt out to idle cores only up to this size, and in portions of at least that size.
+_MAX_DEALT_BYTES, _MIN_PORTION_BYTES = 1 << 30, 256 << 10
 
 
 def table_path(folder: str, table: Table) -> str:
+    """Where a plain folder of tables keeps this one, as a file or as a folder of files."""
     return f"{folder}/{table.name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read ``<folder>/<table name>.parquet``, a file or a folder of files."""
+    """Read ``<folder>/<table name>.parquet``."""
     return spark.read.schema(table.schema).parquet(table_path(folder, table))
 
 
 def read_for_parsing(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Like ``read_table``, for raw input that is costly per row.
+    """Like ``read_table``, for raw input that costs much more to process than to read.
 
-    Input too small to give every core a split is dealt out to all of them first. Larger input is
-    never shuffled.
+    A delivery of one or two files often cannot be split and would keep a single core busy, so it is
+    dealt out first. Large input has enough splits of its own and is never shuffled.
     """
-    rows, cores = read_table(spark, folder, table), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, table.columns[0]) if rows.rdd.getNumPartitions() < cores / 2 else rows
+    rows = read_table(spark, folder, table)
+    file_count, size = files.measure(spark, table_path(folder, table))
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_PORTION_BYTES)
+    if size > _MAX_DEALT_BYTES or tasks <= 2 * file_count:
+        return rows
+    return rows.repartition(tasks, table.columns[0])
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

@@ -39,14 +39,13 @@ class _Entry:
     """A table's current folders: relative to its own root, or absolute if they are borrowed."""
 
     description: str
-    columns: dict[str, str | None]
+    schema: dict[str, Any]
     folders: list[str]
     borrowed: bool
 
     @classmethod
     def of(cls, table: Table, folders: list[str], borrowed: bool = False) -> _Entry:
-        comments = {each.name: each.metadata.get("comment") for each in table.fields}
-        return cls(table.description, comments, folders, borrowed)
+        return cls(table.description, table.schema.jsonValue(), folders, borrowed)
 
 
 @dataclass(eq=False)
@@ -84,6 +83,10 @@ class Snapshot:
             return folders
         return [f"{self._root(table)}/{folder}" for folder in folders]
 
+    def partitions(self, table: Table) -> list[int]:
+        """The partition value of each folder that this warehouse has written for the table."""
+        return [int(folder.rpartition("=")[2]) for folder in self._entry(table).folders]
+
     def borrows(self, table: Table) -> bool:
         """Whether the table is still read from the files that this warehouse was cloned from."""
         return self._entry(table).borrowed
@@ -92,9 +95,13 @@ class Snapshot:
         """The description stored with the table."""
         return self._entry(table).description
 
-    def register_views(self, tables: Collection[Table] = STAR_TABLES) -> None:
-        """Make the tables, as they are now, available to ``spark.sql`` by name."""
-        for table in tables:
+    def register_views(self) -> None:
+        """Make the star, the quarantines and the monitors, as they are now, known to SQL."""
+        tables = {
+            name: Table(name, entry.description, tuple(StructType.fromJson(entry.schema)))
+            for name, entry in self.entries.items()
+        }
+        for table in (tables | {table.name: table for table in STAR_TABLES}).values():
             self.read(table).createOrReplaceTempView(table.name)
 
     def _entry(self, table: Table) -> _Entry:
@@ -150,6 +157,22 @@ class Warehouse(Snapshot):
         clone._publish(entries, {})
         return clone
 
+    def retired_paths(self) -> list[str]:
+        """The folders of replaced data and of failed loads, which no current table reads.
+
+        The library never deletes them: a running load, an older reader or a clone may need them.
+        """
+        retired = []
+        for name, entry in self.entries.items():
+            root = f"{self.location}/{name}"
+            partitioned = {folder.partition("/")[0] for folder in entry.folders if "/" in folder}
+            for write in _subfolders(self.spark, root):
+                folders = [write]
+                if write in partitioned:
+                    folders = [f"{write}/{each}" for each in _subfolders(self.spark, root, write)]
+                retired += [f"{root}/{each}" for each in folders if each not in entry.folders]
+        return retired
+
     def begin(self) -> Draft:
         """Start changes that stay invisible until they are passed to ``publish``."""
         return Draft(
@@ -186,41 +209,38 @@ class Draft(Snapshot):
         """Let ``rows`` be the whole table."""
         self.entries[table.name] = _Entry.of(table, self._write(table, rows))
 
-    def replace_partitions(
-        self,
-        table: Table,
-        partitions: Collection[int],
-        rows: DataFrame,
-        still_clustered: DataFrame | None = None,
-    ) -> None:
-        """Drop the given partitions and add ``rows``, which may belong to any partition.
-
-        Rows that are carried over in the order of their old files can be passed as
-        ``still_clustered``, and are then copied without a shuffle.
-        """
+    def replace_partitions(self, table: Table, values: Collection[int], rows: DataFrame) -> None:
+        """Drop the partitions with these values and add ``rows``, which may belong to any."""
         if self.borrows(table):
             raise ValueError(f"{table.name} is borrowed and can only be replaced as a whole")
-        dropped = tuple(f"/{table.partitioning.column}={value}" for value in partitions)
+        dropped = tuple(f"/{table.partitioning.column}={value}" for value in values)
         kept = [folder for folder in self._entry(table).folders if not folder.endswith(dropped)]
-        self.entries[table.name] = _Entry.of(table, kept + self._write(table, rows, still_clustered))
-
-    def _write(self, table: Table, rows: DataFrame, clustered: DataFrame | None = None) -> list[str]:
-        """Write files that each cover a narrow range of the sort order; return their folders.
+        self.entries[table.name] = _Entry.of(table, kept + self._write(table, rows))
 
-        Filters on the leading sort column then skip files by their statistics. The order ends with
-        a unique column, which spreads a very frequent value over as many files as it needs.
-        """
-        name, layout = f"write=w{uuid.uuid4().hex}", table.partitioning
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write rows without a shuffle, each file in the table's sort order; return the folders."""
+        name, layout, order = f"write=w{uuid.uuid4().hex}", table.partitioning, table.sort_order
         path = f"{self._root(table)}/{name}"
-        if table.sort_order:
-            rows = rows.repartitionByRange(*table.sort_order)
-        if clustered is not None:
-            rows = rows.unionByName(clustered)
         if not layout:
-            (rows.sortWithinPartitions(*table.sort_order) if table.sort_order else rows).write.parquet(path)
+            (rows.sortWithinPartitions(*order) if order else rows).write.parquet(path)
             return [name]
         rows = rows.withColumn(layout.column, F.expr(layout.expression))
-        rows = rows.sortWithinPartitions(layout.column, *table.sort_order)
+        rows = rows.sortWithinPartitions(layout.column, *order)
         rows.write.partitionBy(layout.column).parquet(path)
-        children = files.list_names(self.spark, path)
-        return [f"{name}/{child}" for child in children if child.startswith(layout.column)]
+        return [f"{name}/{partition}" for partition in _subfolders(self.spark, path)]
+
+
+def _subfolders(spark: SparkSession, *path: str) -> list[str]:
+    """The ``name=value`` folders at a path, without the marker files beside them."""
+    return [name for name in files.list_names(spark, "/".join(path)) if "=" in name]
+
+
+def clustered(table: Table, rows: DataFrame) -> DataFrame:
+    """Shuffle rows so that each file will be well filled and cover a narrow range of the order.
+
+    Filters on the leading sort column then skip whole files by their statistics. The order ends
+    with a unique column, which spreads a very frequent value over as many files as it needs.
+    """
+    if table.sort_order:
+        return rows.repartitionByRange(*table.sort_order)
+    return rows.hint("rebalance")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ class Inbox:
 def replay(
     archive: DataFrame,
     position: str,
-    start: Callable[[Inbox, Warehouse], StreamingQuery],
+    follow: Callable[[Inbox, Warehouse], StreamingQuery],
     warehouse: Warehouse,
     deliveries: int = 3,
 ) -> Warehouse:
@@ -66,11 +67,11 @@ def replay(
     """
     spark = warehouse.spark
     shares = [index / deliveries for index in range(1, deliveries)]
-    cuts = archive.approxQuantile(position, shares, 0.01)
-    delivery = sum(((F.col(position) > cut).cast("int") for cut in cuts), F.lit(0))
+    cuts = archive.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
+    beyond = [F.lit(True), *(F.col(position) > cut for cut in cuts), F.lit(False)]
     with Scratch(spark) as scratch:
         inbox = Inbox(scratch.new_path())
-        for number in range(len(cuts) + 1):
-            archive.where(delivery == number).write.mode("append").parquet(inbox.folder)
-            start(inbox, warehouse).awaitTermination()
+        for beyond_start, beyond_end in pairwise(beyond):
+            archive.where(beyond_start & ~beyond_end).write.mode("append").parquet(inbox.folder)
+            follow(inbox, warehouse).awaitTermination()
     return Warehouse.open(spark, warehouse.location)

@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.model import DIM_RECOMMENDATIONS, ORDER_FEED, PRODUCT_NOTES
+from starmart.model import DIM_RECOMMENDATIONS, MEASURES, ORDER_FEED, PRODUCT_NOTES
 from starmart.operators.star import order_lines, with_attributes
 from starmart.plans.orders import load_orders
 from starmart.plans.recommendations import load_recommendations
-from starmart.plans.screening import MEASURES
-from starmart.sources.tables import read_table
+from starmart.sources.tables import read_for_parsing, read_table
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.inbox import Inbox, replay
 
@@ -39,7 +38,7 @@ def follow_recommendations(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery
 
 def stream_order_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stream the order feed into a clone of the star; return the fact with its main attributes."""
-    feed = read_table(spark, source, ORDER_FEED)
+    feed = read_for_parsing(spark, source, ORDER_FEED)
     star = replay(feed, "line_no", follow_orders, Warehouse.open(spark, source).clone(target))
     keys = ["source_row_id", "order_line_key", "order_id", "order_date_key", "ship_date_key"]
     buyer = ["customer_id", "segment"]

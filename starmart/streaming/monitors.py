@@ -20,8 +20,9 @@ from starmart.model import (
     Table,
     column,
 )
-from starmart.operators.dedup import ARRIVAL, VERSION, VERSION_FIELD, one_row_per_key
-from starmart.operators.joins import narrow_to
+from starmart.operators.concurrency import run_together
+from starmart.operators.dedup import ARRIVAL, VERSION, VERSION_FIELD, keep_last
+from starmart.operators.joins import KeySet
 from starmart.plans.load import Load
 from starmart.plans.screening import valid_lines
 from starmart.sources.tables import read_table
@@ -68,6 +69,12 @@ FEED_LATENESS = Table(
 )
 
 
+def _narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a large table the shuffle when an increment has few keys. Both counts read footers."""
+    key_count, stored_count = run_together(stored.sparkSession, [keys.count, stored.count])
+    return KeySet(keys, key_count).narrow(stored, stored_count)
+
+
 def update_daily_region_sales(feed: DataFrame, warehouse: Warehouse) -> None:
     """Add the lines of an increment to the totals, and take out the versions that they replace.
 
@@ -77,10 +84,10 @@ def update_daily_region_sales(feed: DataFrame, warehouse: Warehouse) -> None:
     values = COUNTED_LINES.columns[1:-1]
     line = F.struct(*values, VERSION)
     with Load(warehouse) as load:
-        arrived = one_row_per_key(valid_lines(feed), ["row_id"], values)
+        arrived = keep_last(valid_lines(feed), ["row_id"], values)
         arrived = load.scratch.materialize(arrived.select("row_id", line.alias("new")))
-        history = narrow_to(warehouse.read(COUNTED_LINES), arrived.select("row_id"), arrived.count())
-        counted = one_row_per_key(history.withColumnRenamed(VERSION, ARRIVAL), ["row_id"], values)
+        history = _narrowed(warehouse.read(COUNTED_LINES), arrived.select("row_id"))
+        counted = keep_last(history.withColumnRenamed(VERSION, ARRIVAL), ["row_id"], values)
         replacements = load.scratch.materialize(
             arrived.join(counted.select("row_id", line.alias("old")), "row_id", "left").where(
                 f"old IS NULL OR new.{VERSION} > old.{VERSION}"
@@ -132,7 +139,7 @@ def update_feed_lateness(feed: DataFrame, increment: int, warehouse: Warehouse)
             )
         )
         fact = warehouse.read(FACT_ORDER_LINES).select("source_row_id")
-        stored = narrow_to(fact, per_row_id.select("source_row_id"), per_row_id.count()).distinct()
+        stored = _narrowed(fact, per_row_id.select("source_row_id")).distinct()
         monitor = (
             per_row_id.join(stored.selectExpr("*", "1 AS stored"), "source_row_id", "left")
             .withColumn("stored_lines", F.expr("lines * coalesce(stored, 0)"))

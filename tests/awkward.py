@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import json
 import random
 from datetime import date, timedelta
@@ -14,14 +15,20 @@ from datetime import date, timedelta
 from starmart import model
 from tests.rows import calendar_row, entry, fact_row, line, note
 
-BAD_DATES = ["2/30/2016", "2/29/2019", "13/1/2016", "1/1/16", "2016-01-08", " 1/8/2016", "1/8/2016\n"]
-BAD_DATES += ["1/8/0000", "001/8/2016", "١/8/2016", "0/0/2016", "1/8/2016 0:00"]
+BAD_DATES = ["2/30/2016", "2/29/2019", "13/1/2016", "1/1/16", "2016-01-08", " 1/8/2016"]
+BAD_DATES += ["1/8/2016\n", "1/8/0000", "001/8/2016", "١/8/2016", "0/0/2016", "1/8/2016 0:00"]
 BAD_NUMBERS = ["$4", "20%", "NaN", "1e3", "+1", ".5", "5.", "1,000", " 1", "1\n", "٣", "-", "--1"]
-ODD_NUMBERS = ["-1.00005", "1.00005", "-0", "-0.5", "007", "0.000049999999999999999999999999999999999999"]
-OVERFLOWS = {"sales": "99999999.99995", "quantity": "32768", "discount": "10", "profit": "-100000000"}
+ODD_NUMBERS = ["-1.00005", "1.00005", "-0", "-0.5", "007", "0.00004" + "9" * 37]
+OVERFLOWS = {
+    "sales": "99999999.99995",
+    "quantity": "32768",
+    "discount": "10",
+    "profit": "-100000000",
+}
 
 _BIG = 2**40
-_DAYS = [date(year, 12, 20) + timedelta(days) for year in (2014, 2015, 2016) for days in range(0, 60, 7)]
+_SALES = ["0", "10", "-10", "0.0001", "99999999.9999"]
+_DAYS = [date(year, 12, 20) + timedelta(weeks=n) for year in (2014, 2015, 2016) for n in range(9)]
 _CUSTOMERS = [(_BIG + n, f"C-{n}", f"Name {n % 3}", ("Consumer", "NA")[n % 2]) for n in range(8)]
 _PRODUCTS = [
     (n * 40 - 70, f"P-{n // 2}", name, ("Furniture", "furniture ")[n % 2], "AB"[n % 3 == 0])
@@ -33,7 +40,8 @@ _PLACES = [
     (3, "1234", "Elmby", "Sudland", "West", "United States"),
     (9, "99", "Freeport", "Isles", "Overseas", "Elsewhere"),
 ]
-_URLS = ["https://A.example:80/x", "a.example?q", "HTTP://É.example#f", "://x", "git+ssh://b.example"]
+_URLS = ["https://A.example:80/x", "a.example?q", "HTTP://É.example#f"]
+_URLS += ["://x", "git+ssh://b.example"]
 
 
 def _fact(draw: random.Random) -> list[dict]:
@@ -53,7 +61,7 @@ def _fact(draw: random.Random) -> list[dict]:
                 product_key=draw.choice([77, *(row[0] for row in _PRODUCTS[:7])]),
                 geography_key=place,
                 ship_mode_key=draw.choice([1, 1, 5, 77]),
-                sales="0" if place == 9 else draw.choice(["0", "10", "-10", "0.0001", "99999999.9999"]),
+                sales="0" if place == 9 else draw.choice(_SALES),
                 quantity=draw.choice([1, 2, -1, 32767, -32768]),
                 discount=draw.choice(["0", "0.8", "0.8001", "-0.1", "0.0005"]),
                 profit=draw.choice(["0", "5", "-5", "-0.0001"]),
@@ -127,7 +135,8 @@ def _order_file(draw: random.Random) -> bytes:
 
 def _document(draw: random.Random) -> dict:
     def pad(text: str) -> str | None:
-        return draw.choice([text] * 6 + [f" \x1f{text}\n　", f"{text}​", "\t\x85", None])
+        odd = [f"\u00a0\x1f{text}\n\u3000", f"{text}\u200b", "\t\x85", None]
+        return draw.choice([text] * 6 + odd)
 
     kinds = [*model.RECOMMENDATION_TYPES, "Other"]
     entries = [
@@ -144,8 +153,9 @@ def _document(draw: random.Random) -> dict:
 
 
 def _notes(draw: random.Random) -> list[dict]:
+    runs = [date(2020, month, 1) for month in (3, 1, 2, 4)]
     return [
-        *(_document(draw) | {"run_date": date(2020, m, 1)} for m in (3, 1, 2, 4) for _ in range(20)),
+        *(_document(draw) | {"run_date": run} for run in runs for _ in range(20)),
         note(0, entry(), product_name="Desk", run_date=date(2020, 2, 1)),
         note(77, entry(text=" "), run_date=date(2020, 3, 1)),
         note(None, run_date=date(2020, 5, 1)),
@@ -159,7 +169,7 @@ def _note_files(draw: random.Random) -> list[str]:
 
 def tables(seed: int = 1) -> dict[model.Table, list]:
     draw = random.Random(seed)
-    subjects = [(p, t, u) for p in (-70, -30, 77) for t in (*model.RECOMMENDATION_TYPES, "x") for u in _URLS]
+    subjects = list(itertools.product((-70, -30, 77), (*model.RECOMMENDATION_TYPES, "x"), _URLS))
     return {
         model.DIM_DATE: [calendar_row(day) for day in _DAYS if day.day != 10],
         model.DIM_CUSTOMER: _CUSTOMERS,

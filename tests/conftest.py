@@ -13,7 +13,7 @@ from tests import awkward, rows
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[8]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -48,6 +48,11 @@ def line(row_id: int | None, **cells) -> dict:
     }
 
 
+def in_year(row_id: int, year: int, **cells) -> dict:
+    """A valid raw order line that was placed and shipped in that year."""
+    return line(row_id, order_date=f"6/1/{year}", ship_date=f"6/3/{year}", **cells)
+
+
 def as_csv(*lines: dict) -> bytes:
     text = io.StringIO()
     writer = csv.DictWriter(text, model.ORDER_CELLS, extrasaction="ignore")
@@ -103,8 +108,9 @@ def note(product: int | str | None, *entries: dict | None, **fields) -> dict:
 
 def arrow_table(table: Table, rows: list[dict | tuple]) -> pa.Table:
     """Tuples hold all columns. Dicts may leave out the first, which then counts from 1."""
+    names = table.columns
     records = [
-        {table.columns[0]: number, **row} if isinstance(row, dict) else dict(zip(table.columns, row))
+        {names[0]: number, **row} if isinstance(row, dict) else dict(zip(names, row))
         for number, row in enumerate(rows, start=1)
     ]
     return pa.Table.from_pylist(records, to_arrow_schema(table.schema))

@@ -74,10 +74,12 @@ def test_loss_model_beats_the_rate_per_discount(spark, sources, tmp_path, data):
     baseline = np.mean([(rates[row["discount"]] - (row["profit"] < 0)) ** 2 for row in later])
 
     scores = rows_of(margins.loss_line_classifier(spark, sources[data], str(tmp_path)))
-    assert [row[:2] for row in scores] == sorted((row["order_line_key"], row["profit"] < 0) for row in later)
+    truth = sorted((row["order_line_key"], row["profit"] < 0) for row in later)
+    assert [row[:2] for row in scores] == truth
     error = np.mean([(chance - is_loss) ** 2 for _, is_loss, chance in scores])
     assert error < baseline / 2
-    assert rows_of(spark.read.parquet(f"{tmp_path}/evaluation")) == [pytest.approx((error, baseline))]
+    evaluation = rows_of(spark.read.parquet(f"{tmp_path}/evaluation"))
+    assert evaluation == [pytest.approx((error, baseline))]
 
 
 def test_loss_scores_cover_orphans_and_ignore_their_own_profit(spark, sources, tmp_path):
@@ -130,7 +132,8 @@ def test_clusters_are_tight_and_repeatable(spark, sources, settings, data):
     table = np.array(result)
     np.testing.assert_allclose(table[:, :4], exact.fetchall())
 
-    points, labels = np.column_stack([np.log(table[:, 1]), table[:, 2:4]]), table[:, 4].astype(int) - 1
+    labels = table[:, 4].astype(int) - 1
+    points = np.column_stack([np.log(table[:, 1]), table[:, 2:4]])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(labels) == {0, 1, 2, 3}
     means = np.array([points[labels == label].mean(axis=0) for label in range(4)])

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import json
 
+from starmart import catalog
 from starmart.cli import main
 from tests.comparing import rows_of
-from tests.rows import as_csv, entry, line
+from tests.rows import as_csv, entry, feed, line
 
 
 def test_files_are_loaded_and_questions_answered(spark, tmp_path, capsys):
-    star, orders, notes = (str(tmp_path / name) for name in ("star", "orders.csv", "notes.txt"))
-    (tmp_path / "orders.csv").write_bytes(as_csv(line(1), line(2, sales="5.5", product_name="Café")))
-    (tmp_path / "notes.txt").write_text(json.dumps([{"product_key": 2, "recommendations": [entry()]}]))
-    assert main(["load-csv", star, orders]) == 0
-    assert main(["load-json", star, notes, "--load-date", "2021-05-06"]) == 0
+    star, orders, notes = str(tmp_path / "star"), tmp_path / "orders.csv", tmp_path / "notes.txt"
+    orders.write_bytes(as_csv(line(1), line(2, sales="5.5", product_name="Café"), line(None)))
+    notes.write_text(json.dumps([{"product_key": 2, "recommendations": [entry()]}]))
+    assert main(["load-csv", star, str(orders)]) == 0
+    assert main(["load-json", star, str(notes), "--load-date", "2021-05-06"]) == 0
 
     assert main(["ask", star, "What is our total revenue?"]) == 0
     assert "15.5000" in capsys.readouterr().out
@@ -26,6 +27,26 @@ def test_files_are_loaded_and_questions_answered(spark, tmp_path, capsys):
     assert main(["--output", str(tmp_path / "answer"), "sql", star, text]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [("Café", "2021-05-06")]
 
+    assert main(["sql", star, "SELECT reason || ' ' || column_name FROM rejected_order_lines"]) == 0
+    assert "missing row_id" in capsys.readouterr().out
+
+
+def test_a_fact_that_came_before_its_dimensions_reaches_the_reports(spark, tmp_path, capsys):
+    star, delivery = str(tmp_path / "star"), str(tmp_path / "delivery")
+    feed(spark, line(1, sales="12.25")).write.parquet(delivery)
+    assert main(["load-feed", star, delivery, "--mode", "fact"]) == 0
+    assert main(["load-feed", star, delivery, "--mode", "dimensions"]) == 0
+    assert main(["release", star]) == 0
+    assert main(["compact", star]) == 0
+    assert main(["run", star, "total_revenue"]) == 0
+    assert "12.2500" in capsys.readouterr().out
+
+
+def test_every_job_is_listed_with_what_it_does(capsys):
+    assert main(["list"]) == 0
+    listed = dict(row.split(maxsplit=1) for row in capsys.readouterr().out.splitlines())
+    assert listed.keys() == catalog.jobs().keys() >= {"top_products", "order_batch_load"}
+
 
 def test_a_failed_job_ends_with_status_one(spark, tmp_path, capsys):
     assert main(["load-csv", str(tmp_path / "star"), str(tmp_path / "missing.csv")]) == 1

@@ -16,13 +16,26 @@ from starmart.operators.merge import MergeCounts
 from starmart.plans import facts, jobs, orders, strict
 from starmart.plans.load import Load
 from starmart.plans.recommendations import REJECTED_ENTRIES, load_recommendations
-from starmart.plans.refresh import copy_star, refresh
-from starmart.plans.screening import order_feed_quarantine, screen, typed_lines
+from starmart.plans.refresh import refresh
+from starmart.plans.screening import order_feed_quarantine, typed_lines
+from starmart.plans.upkeep import copy_star
 from starmart.quality import star as audits
 from starmart.sources.tables import read_table
 from starmart.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, rows_of
-from tests.rows import FEBRUARY, JANUARY, MARCH, entry, fact_row, feed, line, note, notes, write_source
+from tests.rows import (
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    entry,
+    fact_row,
+    feed,
+    in_year,
+    line,
+    note,
+    notes,
+    write_source,
+)
 
 
 def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
@@ -37,10 +50,6 @@ def year_folders(warehouse: Warehouse) -> dict[int, set[str]]:
     return found
 
 
-def in_year(row_id: int, year: int, **cells) -> dict:
-    return line(row_id, order_date=f"6/1/{year}", ship_date=f"6/3/{year}", **cells)
-
-
 def test_cells_are_typed_one_by_one(spark):
     lines = feed(
         spark,
@@ -48,7 +57,8 @@ def test_cells_are_typed_one_by_one(spark):
         line(2, order_date="2/30/2016", sales="99999999.99995", quantity="32767.9"),
         line(3, order_date="1/1/1900", sales="1e3", quantity="32768"),
     )
-    assert rows_of(typed_lines(lines), "row_id", "order_date", "days_to_ship", "sales", "quantity") == [
+    typed = typed_lines(lines)
+    assert rows_of(typed, "row_id", "order_date", "days_to_ship", "sales", "quantity") == [
         (1, date(2016, 1, 8), 2, Decimal("-1.0001"), -2),
         (2, None, None, None, 32767),
         (3, date(1900, 1, 1), None, None, None),
@@ -59,7 +69,8 @@ def test_quarantine_keeps_original_cells_and_typed_lines(spark, tmp_path):
     lines = [line(1), line(2, sales="$4"), line(3, sales="$4", city="")]
     source = write_source(tmp_path / "source", {model.ORDER_FEED: lines})
     order_feed_quarantine(spark, source, str(tmp_path / "out"))
-    valid, rejected = (spark.read.parquet(f"{tmp_path}/out/status={name}") for name in ("valid", "rejected"))
+    valid = spark.read.parquet(f"{tmp_path}/out/status=valid")
+    rejected = spark.read.parquet(f"{tmp_path}/out/status=rejected")
     assert rows_of(valid, "row_id", "order_date", "sales") == [(1, date(2016, 1, 8), 10)]
     assert rows_of(rejected, "row_id", "sales_text", "reason", "column_name") == [
         (2, "$4", "bad_number", "sales"),
@@ -68,14 +79,16 @@ def test_quarantine_keeps_original_cells_and_typed_lines(spark, tmp_path):
 
 
 def test_first_line_wins_within_a_batch_and_later_batches_overwrite(spark, warehouse):
+    def customers() -> list[tuple]:
+        return rows_of(warehouse.read(DIM_CUSTOMER), "customer_key", "customer_id", "segment")
+
     first = feed(spark, line(7, customer_id="Z"), line(3, segment="A"), line(5, segment="B"))
     orders.load_orders(first, warehouse)
-    customers = ("customer_key", "customer_id", "segment")
-    assert rows_of(warehouse.read(DIM_CUSTOMER), *customers) == [(1, "Z", "Consumer"), (2, "C-1", "A")]
+    assert customers() == [(1, "Z", "Consumer"), (2, "C-1", "A")]
 
     second = feed(spark, line(3, segment="C", sales="1"), line(3, sales="2"), line(5), line(1))
     report = orders.load_orders(second, warehouse)
-    assert rows_of(warehouse.read(DIM_CUSTOMER), *customers) == [(1, "Z", "Consumer"), (2, "C-1", "C")]
+    assert customers() == [(1, "Z", "Consumer"), (2, "C-1", "C")]
     assert report.tables[FACT_ORDER_LINES.name] == MergeCounts(inserted=1, changed=1, unchanged=1)
     fact = rows_of(warehouse.read(FACT_ORDER_LINES), "order_line_key", "source_row_id", "sales")
     assert fact == [(1, 7, 10), (2, 3, 2), (3, 5, 10), (4, 1, 10)]
@@ -96,9 +109,9 @@ def test_loading_in_steps_without_broadcasts_equals_one_pass(
 
 def test_an_unresolved_key_fails_the_load_with_its_count(spark, warehouse):
     with Load(warehouse) as load:
-        lines = screen(feed(spark, line(1), line(2)), load.scratch.new_path())
-        orders.merge_dimensions(load, lines, model.KEYED_DIMENSIONS[1:])
-        orders.merge_fact(load, lines)
+        lines = orders.screen_feed(load, feed(spark, line(1), line(2)))
+        orders.merge_dimensions(load, lines.valid, model.KEYED_DIMENSIONS[1:])
+        orders.merge_fact(load, orders.with_dimension_keys(lines.valid, load.draft), lines.row_ids)
         with pytest.raises(ConstraintError, match="2 rows with unresolved customer_key") as failure:
             load.publish()
     assert Violation("unknown", "ship_date_key", 2) in failure.value.violations
@@ -165,19 +178,33 @@ def test_lines_without_dimension_rows_are_held_back(spark, warehouse):
     ]
 
 
+def test_released_lines_leave_the_queue_and_undo_no_newer_line(spark, warehouse):
+    orders.load_orders(feed(spark, line(1)), warehouse)
+    outdated, newer = line(1, sales="5", city="Oakby"), line(1, batch_date=FEBRUARY)
+    waiting = [line(2, sales="6", city="Oakby"), line(3, city="Oakby", customer_id="C-9")]
+    facts.load_ready_lines(feed(spark, outdated, newer, *waiting), warehouse)
+    orders.load_dimensions(feed(spark, outdated), warehouse)
+
+    assert facts.release_held_lines(warehouse) == MergeCounts(inserted=1, unchanged=1)
+    assert rows_of(warehouse.read(FACT_ORDER_LINES), "source_row_id", "sales") == [(1, 10), (2, 6)]
+    held = warehouse.read(facts.HELD_LINES)
+    assert rows_of(held, "row_id", "missing_keys") == [(3, "customer_key")]
+
+
 def test_corrections_rewrite_only_the_years_that_hold_a_corrected_line(spark, warehouse):
-    stored = [in_year(1, 2014), in_year(2, 2015), in_year(3, 2016), in_year(4, 2017), in_year(5, 2017)]
+    stored = map(in_year, [1, 2, 3, 4, 5], [2014, 2015, 2016, 2017, 2017])
     orders.load_orders(feed(spark, *stored), warehouse)
     before = year_folders(warehouse)
-    corrections = [in_year(2, 2016, order_id="ignored"), in_year(4, 2017, sales="7"), in_year(9, 2014)]
-    facts.apply_corrections(feed(spark, *corrections), warehouse)
+    moved, repriced = in_year(2, 2016, order_id="ignored"), in_year(4, 2017, sales="7")
+    facts.apply_corrections(feed(spark, moved, repriced, in_year(9, 2014)), warehouse)
 
     after = year_folders(warehouse)
     assert after[2014] == before[2014]
     assert 2015 not in after
     assert after[2016] > before[2016]
     assert after[2017].isdisjoint(before[2017])
-    assert rows_of(warehouse.scan(FACT_ORDER_LINES), "order_line_key", "order_year", "order_id", "sales") == [
+    fact = warehouse.scan(FACT_ORDER_LINES)
+    assert rows_of(fact, "order_line_key", "order_year", "order_id", "sales") == [
         (1, 2014, "O-1", 10),
         (2, 2016, "O-1", 10),
         (3, 2016, "O-1", 10),

@@ -13,13 +13,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import date_key, day_attributes
-from starmart.functions.metrics import percent_sql
+from starmart.functions.metrics import METRICS, metrics, percent_sql
 from starmart.functions.text import strip_white_space
 from starmart.operators import baskets
 from starmart.operators.components import lowest_connected
+from starmart.operators.grouping import cube, rollup
 from starmart.operators.numbering import number_rows
+from starmart.operators.star import order_lines, with_attributes
 from starmart.sources.scratch import Scratch
 from starmart.sources.tables import small_table
+from starmart.sources.warehouse import Warehouse
 from tests.comparing import rows_of
 from tests.rows import calendar_row
 
@@ -75,6 +78,14 @@ def test_numbers_and_sums_run_on_across_ranges(spark, scratch, like_a_cluster):
     ]
 
 
+def test_cube_and_rollup_equal_sparks_own(spark, sources):
+    star, axes = Warehouse.open(spark, sources["awkward"]), ["region", "city", "year"]
+    lines, names = with_attributes(order_lines(star), star, axes), list(METRICS)
+    assert rows_of(cube(lines, axes, names)) == rows_of(lines.cube(axes).agg(*metrics(*names)))
+    rolled_up = rollup(lines, axes, names).drop("depth")
+    assert rows_of(rolled_up) == rows_of(lines.rollup(axes).agg(*metrics(*names)))
+
+
 def test_long_chains_and_hubs_collapse_to_their_lowest_node(spark, scratch):
     draw = random.Random(2)
     ascending, shuffled = list(range(1000)), draw.sample(range(-2000, -1000), 1000)
@@ -108,7 +119,7 @@ def test_frequent_pairs_are_exact_with_large_orders(spark, scratch, min_orders):
     pairs = Counter(pair for order in orders for pair in combinations(sorted(order), 2))
     found = baskets.frequent_pairs(as_baskets(spark, orders, scratch), min_orders, scratch)
     assert rows_of(found) == sorted(
-        (a, b, count, singles[a], singles[b]) for (a, b), count in pairs.items() if count >= min_orders
+        (a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_orders
     )
 
 

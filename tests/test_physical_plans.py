@@ -7,24 +7,28 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.model import DIM_CUSTOMER, FACT_ORDER_LINES, ORDER_FEED, ORDER_FILES
-from starmart.operators.joins import MAX_BROADCAST_KEYS, narrow_to, splittable
+from starmart.operators.joins import MAX_BROADCAST_KEYS, KeySet, splittable
 from starmart.operators.star import lines_with, order_lines, placed_between, with_attributes
 from starmart.plans.recommendations import resolve_products
-from starmart.plans.refresh import copy_star
 from starmart.plans.screening import valid_lines
+from starmart.plans.upkeep import copy_star
+from starmart.reports.hierarchies import geography_rollup
 from starmart.reports.products import top_products_by_region
 from starmart.reports.questions import region_performance
 from starmart.sources.order_csv import parse_order_files
-from starmart.sources.tables import read_table
+from starmart.sources.tables import read_for_parsing, read_table, table_path
 from starmart.sources.warehouse import Warehouse
+from tests.rows import as_csv, frame, line
 
 
 @pytest.fixture
 def final_plan(settings, capsys):
     """Run a query and return its plan as adaptive execution left it."""
-    settings({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"})
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    settings({"spark.sql.debug.maxToStringFields": "200"})
 
     def run(query: DataFrame) -> str:
         query.collect()
@@ -45,10 +49,15 @@ def hot_keys(spark, settings, like_a_cluster) -> DataFrame:
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    return spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 1, id) AS key", "md5(string(id)) AS text")
+    numbers = spark.range(0, 30_000, 1, 8)
+    return numbers.selectExpr("if(id % 3 = 0, 1, id) AS key", "md5(string(id)) AS text")
 
 
-def test_order_date_filters_prune_folders_and_reach_the_files(spark, sources, warehouse, final_plan):
+def rows_per_task(rows: DataFrame) -> list[int]:
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_order_date_filters_prune_folders_and_files(spark, sources, warehouse, final_plan):
     copy_star(Warehouse.open(spark, sources["small"]), warehouse, [FACT_ORDER_LINES])
     lines = order_lines(warehouse)
     for query in (
@@ -61,14 +70,16 @@ def test_order_date_filters_prune_folders_and_reach_the_files(spark, sources, wa
 
 
 def test_a_report_reads_only_its_columns_and_dimensions(spark, sources, final_plan):
-    assert sorted(re.findall(r"ReadSchema: struct<(.*)>", final_plan(region_performance(spark, sources["small"])))) == [
+    plan = final_plan(region_performance(spark, sources["small"]))
+    assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [
         "geography_key:bigint,region:string",
         "geography_key:bigint,sales:decimal(12,4),profit:decimal(12,4)",
     ]
 
 
 def test_each_cell_is_parsed_once(spark, sources, final_plan):
-    assert final_plan(valid_lines(read_table(spark, sources["small"], ORDER_FEED))).count("RLIKE") <= 10
+    plan = final_plan(valid_lines(read_table(spark, sources["small"], ORDER_FEED)))
+    assert plan.count("RLIKE") <= 10
 
 
 def test_archived_csv_files_are_split_once_and_without_a_shuffle(spark, sources, final_plan):
@@ -77,14 +88,37 @@ def test_archived_csv_files_are_split_once_and_without_a_shuffle(spark, sources,
     assert plan.count("regexp_extract_all") == 1
 
 
+def test_the_records_of_a_giant_csv_file_are_parsed_by_all_cores(spark):
+    files = frame(spark, ORDER_FILES, (1, as_csv(*map(line, range(12_000)))), (2, as_csv(line(0))))
+    sizes = rows_per_task(parse_order_files(files))
+    assert sum(sizes) == 12_001
+    assert len(sizes) == spark.sparkContext.defaultParallelism
+
+
+def test_a_feed_is_dealt_out_only_if_it_has_too_few_files(spark, sources, tmp_path, final_plan):
+    in_one_file = read_for_parsing(spark, sources["large"], ORDER_FEED)
+    assert len(rows_per_task(in_one_file)) == spark.sparkContext.defaultParallelism
+    in_one_file.write.parquet(table_path(tmp_path, ORDER_FEED))
+    in_many = read_for_parsing(spark, str(tmp_path), ORDER_FEED)
+    assert "Exchange" not in final_plan(in_many.select("line_no"))
+
+
 def test_regional_leaders_are_cut_down_before_the_shuffle(spark, sources, final_plan):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(top_products_by_region(spark, sources["small"])))
+    plan = final_plan(top_products_by_region(spark, sources["small"]))
+    assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_a_rollup_does_not_multiply_the_lines(spark, sources, final_plan):
+    assert "Expand" not in final_plan(geography_rollup(spark, sources["small"]))
 
 
 def test_keys_are_broadcast_only_while_they_are_few(spark, like_a_cluster, final_plan):
-    rows, keys = spark.range(100), spark.range(5)
-    assert "BroadcastHashJoin" in final_plan(narrow_to(rows, keys, MAX_BROADCAST_KEYS))
-    assert "Broadcast" not in final_plan(narrow_to(rows, keys, MAX_BROADCAST_KEYS + 1))
+    rows, huge = spark.range(100), 10**12
+    few, many = (KeySet(spark.range(5), MAX_BROADCAST_KEYS + more) for more in (0, 1))
+    for query in (few.narrow(rows, huge), few.remove_from(rows)):
+        assert "BroadcastHashJoin" in final_plan(query)
+    for query in (many.narrow(rows, huge), many.remove_from(rows), few.narrow(rows, few.size)):
+        assert "Broadcast" not in final_plan(query)
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(hot_keys, final_plan):
@@ -93,13 +127,15 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(hot_keys, final_p
     assert "skew=true" in final_plan(hot_keys.join(splittable(totals), "key"))
 
 
-def test_a_hot_customer_is_split_when_the_dimension_is_shuffled(spark, sources, hot_keys, final_plan):
+def test_a_hot_customer_is_split_if_the_dimension_is_shuffled(spark, sources, hot_keys, final_plan):
     star = Warehouse.open(spark, sources["small"])
     lines = hot_keys.withColumnRenamed("key", DIM_CUSTOMER.primary_key)
     assert "skew=true" in final_plan(with_attributes(lines, star, ["segment"]))
 
 
 def test_a_hot_product_name_is_split_when_documents_are_resolved(spark, hot_keys, final_plan):
-    documents = hot_keys.selectExpr("nullif(key, key) AS product_key", "string(key) AS product_name", "text")
+    documents = hot_keys.selectExpr(
+        "nullif(key, key) AS product_key", "string(key) AS product_name", "text"
+    )
     products = spark.range(500).selectExpr("id AS product_key", "string(id) AS product_name")
     assert "skew=true" in final_plan(resolve_products(documents, products))

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
+from starmart.model import DIM_PRODUCT, DIM_RECOMMENDATIONS, FACT_ORDER_LINES
 from starmart.reports import questions
+from starmart.reports.answer_verdicts import IN_ENGLISH, compare_answers, plain_language_verdicts
 from starmart.reports.plain_language import UnclearQuestion, plain_language_question
 from starmart.reports.question_suite import QUESTIONS, run_sql
-from tests.comparing import duckdb_over, rows_of
-
-IN_ENGLISH = {
-    "total_revenue": "What is our total revenue?",
-    "discount_by_category": "What is the average discount percentage per product category?",
-    "region_performance": "How do sales, profit and margin break down by region?",
-    "sales_by_year": "How have annual sales and order counts developed?",
-    "top_products": "What are the five best-selling products, with units and profit?",
-    "total_orders": "How many orders did we have?",
-    "loss_making_subcategories": "Which sub-categories had negative total profit? Show sales and orders.",
-}
+from starmart.sources.tables import small_table
+from tests.comparing import STATEMENTS, duckdb_over, rows_of
+from tests.rows import JANUARY, MARCH, fact_row, write_source
 
 FLAT_LINES = """
     fact_order_lines JOIN dim_customer USING (customer_key) JOIN dim_product USING (product_key)
@@ -25,7 +21,7 @@ FLAT_LINES = """
 """
 
 
-def as_sorted(frame) -> list[tuple]:
+def as_returned(frame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
@@ -34,20 +30,61 @@ def test_sql_gives_the_same_answer_in_the_same_order(spark, sources, name):
     answer = getattr(questions, name)(spark, sources["awkward"])
     in_sql = run_sql(spark, sources["awkward"], QUESTIONS[name], year=2016)
     assert in_sql.dtypes == answer.dtypes
-    assert as_sorted(in_sql) == as_sorted(answer)
+    assert as_returned(in_sql) == as_returned(answer)
 
 
 @pytest.mark.parametrize("name", IN_ENGLISH)
 def test_english_gives_the_same_answer_in_the_same_order(spark, sources, name):
-    in_english = plain_language_question(spark, sources["medium"], IN_ENGLISH[name])
-    assert as_sorted(in_english) == as_sorted(getattr(questions, name)(spark, sources["medium"]))
+    question = IN_ENGLISH[name].format(year=2016)
+    in_english = plain_language_question(spark, sources["medium"], question)
+    expected = getattr(questions, name)(spark, sources["medium"])
+    assert as_returned(in_english) == as_returned(expected)
 
 
 def test_english_tells_placed_from_shipped(spark, sources):
     question = "Compare orders, units, sales and profit placed in 2015 versus shipped in 2015."
     in_english = rows_of(plain_language_question(spark, sources["medium"], question))
-    expected = rows_of(questions.placed_vs_shipped(spark, sources["medium"], 2015))
-    assert in_english == [(basis.split()[0], *figures) for basis, *figures in expected]
+    assert in_english == rows_of(questions.placed_vs_shipped(spark, sources["medium"], 2015))
+
+
+def test_negative_total_profit_means_losing_money(spark, sources):
+    question = "Which sub-categories had negative total profit? Show sales and orders."
+    in_english = plain_language_question(spark, sources["medium"], question)
+    expected = questions.loss_making_subcategories(spark, sources["medium"])
+    assert as_returned(in_english) == as_returned(expected)
+
+
+def test_notes_come_with_products_and_do_not_multiply_their_sales(spark, tmp_path):
+    tables = {
+        DIM_PRODUCT: [(1, "P-1", "Desk", "A", "B"), (2, "P-2", "Lamp", "A", "B")],
+        FACT_ORDER_LINES: [fact_row(1), fact_row(2, product_key=2, sales=4)],
+        DIM_RECOMMENDATIONS: [
+            (1, 1, MARCH, "For writing.", "use_case", "a.example"),
+            (2, 1, JANUARY, "Outdated.", "use_case", "b.example"),
+            (3, 1, MARCH, "Sturdy.", "description", "a.example"),
+        ],
+    }
+    ask = partial(plain_language_question, spark, write_source(tmp_path, tables))
+    assert as_returned(ask("What are the top 2 products and their use cases?")) == [
+        ("Desk", "A", "B", 10, "For writing."),
+        ("Lamp", "A", "B", 4, None),
+    ]
+    assert rows_of(ask('Show the description of "Desk"'), "description") == [("Sturdy.",)]
+
+
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+def test_every_standing_question_gets_a_passing_verdict(spark, sources, data):
+    verdicts = plain_language_verdicts(spark, sources[data])
+    assert rows_of(verdicts, "question_name", "matching_rows", "passed") == [
+        (name, len(duckdb_over(sources[data]).sql(STATEMENTS[name]).fetchall()), True)
+        for name in sorted(QUESTIONS)
+    ]
+
+
+def test_a_verdict_fails_on_a_changed_or_repeated_row(spark):
+    expected = small_table(spark, [("a", 1), ("b", None), ("c", 3)], "name string, total int")
+    actual = small_table(spark, [("a", 1), ("a", 1), ("b", None), ("c", 4)], "x string, y int")
+    assert rows_of(compare_answers(expected, actual)) == [(3, 4, 2, False)]
 
 
 @pytest.mark.parametrize(
@@ -56,10 +93,12 @@ def test_english_tells_placed_from_shipped(spark, sources):
         (
             "What were sales and orders by region for Technology shipped in 2016?",
             "region, sum(sales), count(DISTINCT order_id)",
-            "WHERE category = 'Technology' AND ship_date_key // 10000 = 2016 GROUP BY 1 ORDER BY 2 DESC",
+            "WHERE category = 'Technology' AND ship_date_key // 10000 = 2016"
+            " GROUP BY 1 ORDER BY 2 DESC",
         ),
         (
-            "How many customers in the East and the West ordered office supplies from 2015 to 2016?",
+            "How many customers in the East and the West ordered office supplies"
+            " from 2015 to 2016?",
             "count(DISTINCT customer_key)",
             "WHERE region IN ('East', 'West') AND category = 'Office Supplies'"
             " AND order_date_key BETWEEN 20150101 AND 20161231",
@@ -78,7 +117,8 @@ def test_english_tells_placed_from_shipped(spark, sources):
 )
 def test_english_filters_and_ranks(spark, sources, question, columns, rest):
     expected = duckdb_over(sources["medium"]).sql(f"SELECT {columns} FROM {FLAT_LINES} {rest}")
-    assert as_sorted(plain_language_question(spark, sources["medium"], question)) == expected.fetchall()
+    in_english = plain_language_question(spark, sources["medium"], question)
+    assert as_returned(in_english) == expected.fetchall()
 
 
 @pytest.mark.parametrize(
@@ -93,6 +133,7 @@ def test_english_filters_and_ranks(spark, sources, question, columns, rest):
         "Which were the top 3 products in each region?",
         "How many products had sales?",
         "What are the sales per order?",
+        "Show the use cases by region",
     ],
 )
 def test_a_question_that_is_not_fully_understood_is_refused(spark, sources, question):

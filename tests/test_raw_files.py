@@ -25,7 +25,8 @@ DATA = ["medium", "awkward", "empty"]
 
 
 def csv_records(file_id: int, content: bytes) -> list[tuple]:
-    records = [each for each in csv.reader(io.StringIO(content.decode("latin-1"), newline="")) if each]
+    text = io.StringIO(content.decode("latin-1"), newline="")
+    records = [record for record in csv.reader(text) if record]
     found = []
     for number, record in enumerate(records[1:], start=1):
         cells = dict(zip(records[0], record))
@@ -53,6 +54,10 @@ def archived_documents(source: str) -> list[tuple[int, int, dict]]:
     return found
 
 
+def numbered_entries(document: dict) -> list[tuple[int, dict | None]]:
+    return list(enumerate(document.get("recommendations") or [], start=1)) or [(0, None)]
+
+
 def write_files(folder, contents: list[bytes]) -> str:
     folder.mkdir()
     for number, content in enumerate(contents):
@@ -74,7 +79,8 @@ def random_csv(draw: random.Random, alphabet: list[str]) -> bytes:
 
 @pytest.mark.parametrize("data", DATA)
 def test_csv_scan_agrees_with_python(spark, sources, data):
-    assert rows_of(order_csv.order_csv_scan(spark, sources[data])) == archived_records(sources[data])
+    landed = order_csv.order_csv_scan(spark, sources[data])
+    assert rows_of(landed) == archived_records(sources[data])
 
 
 @pytest.mark.parametrize("route", ["archive", "folder", "split folder"])
@@ -100,10 +106,13 @@ def test_long_cells_are_read_whole(spark):
     assert rows_of(order_csv.parse_order_files(files), "product_name", "profit") == [(name, "2")]
 
 
-def test_an_overwide_file_fails_instead_of_losing_columns(spark):
-    content = b"x," * order_csv.MAX_COLUMNS + b"Row ID\n" + b"," * order_csv.MAX_COLUMNS + b"7\n"
-    with pytest.raises(Exception, match="File 1 has .* columns or more"):
-        order_csv.parse_order_files(rows.frame(spark, model.ORDER_FILES, (1, content))).collect()
+def test_a_very_wide_file_loses_no_column(spark, tmp_path):
+    content = b"x" * 2000 + b"," * 200 + b"Row ID\n" + b"," * 200 + b"7\n"
+    archived = order_csv.parse_order_files(rows.frame(spark, model.ORDER_FILES, (1, content)))
+    larger_but_narrow = b"y" * 9000
+    folder = write_files(tmp_path / "exports", [larger_but_narrow, content])
+    in_folder = order_csv.read_order_exports(spark, folder, Scratch(spark))
+    assert rows_of(archived, "row_id") == rows_of(in_folder, "row_id") == [(7,)]
 
 
 @pytest.mark.parametrize("data", DATA)
@@ -115,7 +124,8 @@ def test_first_load_equals_one_batch_into_an_empty_star(spark, sources, tmp_path
 
 
 def test_loading_a_csv_folder_again_changes_nothing(spark, tmp_path):
-    first, second = rows.as_csv(rows.line(8), rows.line(9, sales="$1")), rows.as_csv(rows.line(8, sales="3"))
+    first = rows.as_csv(rows.line(8), rows.line(9, sales="$1"))
+    second = rows.as_csv(rows.line(8, sales="3"))
     folder, location = write_files(tmp_path / "exports", [first, second]), str(tmp_path / "star")
     report = load_order_exports(spark, folder, location)
     loaded = Warehouse.open(spark, location)
@@ -136,7 +146,7 @@ def test_json_scan_agrees_with_python(spark, sources, data):
         (file_id, number, entry_no, document.get("product_key"), document.get("product_name"))
         + tuple((entry or {}).get(name) for name in model.ENTRY_FIELDS)
         for file_id, number, document in archived_documents(sources[data])
-        for entry_no, entry in list(enumerate(document.get("recommendations") or [], 1)) or [(0, None)]
+        for entry_no, entry in numbered_entries(document)
     ]
     assert rows_of(note_json.note_json_scan(spark, sources[data])) == expected
 
@@ -146,7 +156,8 @@ def test_only_one_array_of_documents_is_readable(spark, tmp_path):
     unreadable = ["", "null", "{}", "[{}] x", "[],[]", "[{},]", "[{}", "[null]", "[1]", "[[]]"]
     unreadable += ["[{'product_key': 1}]", '[{"other": NaN}]']
     unreadable += [f'[{{"product_key": {value}}}]' for value in ('"1"', "1.5", "true", 2**63)]
-    unreadable += [f'[{{"recommendations": {value}}}]' for value in ("{}", "[1]", '[{"source_url": 1}]')]
+    not_entries = ("{}", "[1]", '[{"source_url": 1}]')
+    unreadable += [f'[{{"recommendations": {value}}}]' for value in not_entries]
     unreadable += ['[{"product_name": 12}]', '[{"product_name": {"a": "b"}}]']
     files = rows.frame(spark, model.NOTE_FILES, *enumerate(readable + unreadable))
     documents, set_aside = note_json.land_note_files(files, str(tmp_path / "landed"))
@@ -162,11 +173,13 @@ def test_json_load_equals_one_run_of_documents(spark, sources, tmp_path, data):
         document | {"run_date": date(2020, 2, 3)} for *_, document in archived_documents(source)
     ]
     as_run = rows.write_source(tmp_path, tables)
-    assert_matches_sql(jobs.recommendation_json_load(spark, source), "recommendation_batch_load", as_run)
+    loaded = jobs.recommendation_json_load(spark, source)
+    assert_matches_sql(loaded, "recommendation_batch_load", as_run)
 
 
 def test_loading_a_json_folder_again_changes_only_the_date(spark, tmp_path):
-    location = rows.write_source(tmp_path / "star", {model.DIM_PRODUCT: [(4, "P", "Café", "A", "B")]})
+    products = {model.DIM_PRODUCT: [(4, "P", "Café", "A", "B")]}
+    location = rows.write_source(tmp_path / "star", products)
     document = {"product_name": "Café", "recommendations": [rows.entry(), rows.entry(url=" ")]}
     text = json.dumps([document], indent=2, ensure_ascii=False)
     folder = write_files(tmp_path / "notes", [text.encode(), text.encode("latin-1")])

@@ -2,25 +2,14 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import starmart
+from starmart import catalog
 from tests.comparing import STATEMENTS, assert_matches_sql
 
-MODULES = [
-    importlib.import_module(module.name)
-    for module in pkgutil.walk_packages(starmart.__path__, "starmart.")
-]
-QUERIES = {
-    name: getattr(module, name)
-    for module in MODULES
-    for name in STATEMENTS
-    if "source" in getattr(getattr(module, name, None), "__annotations__", {})
-}
+QUERIES = {name: job for name, job in catalog.jobs().items() if name in STATEMENTS}
 
 
 @pytest.fixture(scope="module")

@@ -6,7 +6,13 @@ from datetime import date
 
 import pytest
 
-from starmart.model import DIM_CUSTOMER, DIM_RECOMMENDATIONS, FACT_ORDER_LINES, ORDER_FEED, StarTable
+from starmart.model import (
+    DIM_CUSTOMER,
+    DIM_RECOMMENDATIONS,
+    FACT_ORDER_LINES,
+    ORDER_FEED,
+    StarTable,
+)
 from starmart.plans import jobs
 from starmart.plans.orders import REJECTED_LINES, load_orders
 from starmart.sources.warehouse import Warehouse
@@ -68,7 +74,8 @@ def test_a_correction_moves_a_line_between_daily_totals(spark, warehouse, tmp_pa
 
     assert deliver(line(1), line(1)) == [(date(2016, 1, 8), "East", 1, 10)]
     corrected = [(date(2016, 1, 9), "West", 1, 4)]
-    assert deliver(line(1, batch_date=MARCH, order_date="1/9/2016", region="West", sales="4")) == corrected
+    correction = line(1, batch_date=MARCH, order_date="1/9/2016", region="West", sales="4")
+    assert deliver(correction) == corrected
     assert deliver(line(1, batch_date=FEBRUARY, sales="99")) == corrected
 
 

@@ -11,6 +11,7 @@ import pytest
 from starmart.model import DIM_SHIP_MODE, FACT_ORDER_LINES, STAR_TABLES
 from starmart.plans import jobs
 from starmart.sources.scratch import Scratch, save, shared_folder
+from starmart.sources.tables import table_path
 from starmart.sources.warehouse import ConcurrentLoadError, Warehouse
 from tests import rows
 from tests.comparing import rows_of
@@ -29,7 +30,8 @@ def test_new_tables_are_typed_described_and_readable_while_empty(spark, warehous
         assert spark.table(table.name).collect() == []
         assert reopened.description(table) == table.description
         assert [tuple(row) for row in spark.sql(f"DESCRIBE {table.name}").collect()] == [
-            (each.name, each.dataType.simpleString(), each.metadata["comment"]) for each in table.fields
+            (each.name, each.dataType.simpleString(), each.metadata["comment"])
+            for each in table.fields
         ]
 
 
@@ -38,7 +40,7 @@ def test_creating_twice_copies_the_rows_once(spark, sources, tmp_path, data):
     jobs.warehouse_create(spark, sources[data], str(tmp_path))
     inventory = jobs.warehouse_create(spark, sources[data], str(tmp_path))
 
-    stored = {table: spark.read.parquet(f"{sources[data]}/{table.name}.parquet") for table in STAR_TABLES}
+    stored = {table: spark.read.parquet(table_path(sources[data], table)) for table in STAR_TABLES}
     sizes = {table: frame.count() for table, frame in stored.items()}
     assert rows_of(inventory) == sorted(
         (table.name, name, number, kind, number == 1, name in table.natural_key, sizes[table])
