@@ -24,6 +24,10 @@ _OWN_SEASON, _OWN_GROWTH = 0.2, 0.3
 # Each year counts this much less than the one after it.
 _YEARLY_DECAY = 0.8
 
+# A month that is off the median of its years by more than this many times that median is taken for
+# a one-off, such as a giant order, and counts as the median.
+_ONE_OFF = 3
+
 
 def _past_months(history: DataFrame, year: int) -> DataFrame:
     """Every month from the first sale up to ``year``, with its ``age`` in years and its sales."""
@@ -44,12 +48,18 @@ def _past_months(history: DataFrame, year: int) -> DataFrame:
     )
 
 
+def _without_one_offs(months: DataFrame) -> DataFrame:
+    usual = F.median("sales").over(Window.partitionBy(_GROUP_MONTH))
+    is_one_off = (usual > 0) & (F.abs(F.col("sales") - usual) > _ONE_OFF * usual)
+    return months.withColumn("sales", F.when(is_one_off, usual).otherwise(F.col("sales")))
+
+
 def _fit_lines(history: DataFrame, year: int) -> DataFrame:
     """Per calendar month, a weighted least-squares line: ``level`` and slope ``rise / run``."""
     rise = "level * sum(weight * age) - sum(weight * age * sales)"
     run = "sum(weight * age * age) - mean_age * sum(weight * age)"
     fitted = (
-        _past_months(history, year)
+        _without_one_offs(_past_months(history, year))
         .groupBy(_GROUP_MONTH)
         .agg(
             F.expr("sum(weight * sales) / sum(weight) AS level"),

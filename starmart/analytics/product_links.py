@@ -1,4 +1,8 @@
-"""How products hang together: by shared identifiers, and by being ordered together."""
+"""How products hang together: by shared identifiers, and by being ordered together.
+
+The working tables of these jobs can be nearly as large as the fact. So each job writes its result
+to ``target`` and then removes them.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +20,7 @@ from starmart.operators.components import lowest_connected
 from starmart.operators.concurrency import run_together
 from starmart.operators.joins import splittable
 from starmart.operators.star import summarize
-from starmart.sources.scratch import Scratch
+from starmart.sources.scratch import Scratch, save
 from starmart.sources.warehouse import Warehouse
 
 
@@ -24,67 +28,88 @@ def _baskets(spark: SparkSession, source: str, scratch: Scratch) -> Baskets:
     return Baskets.of(Warehouse.open(spark, source).read(FACT_ORDER_LINES), scratch)
 
 
-def product_identity_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Group the product rows that any chain of shared IDs or names links, and total their sales."""
-    star, scratch = Warehouse.open(spark, source), Scratch(spark)
-    products = star.read(DIM_PRODUCT)
+def _identifier_links(products: DataFrame) -> DataFrame:
+    """Link each product to the lowest one with its ID and to the lowest one with its name.
+
+    That connects the same products as linking all that share one, without pairing them up.
+    """
     identifiers = products.unpivot("product_key", list(DIM_PRODUCT.natural_key), "kind", "value")
     lowest = identifiers.groupBy("kind", "value").agg(
         F.min("product_key").alias("lower"), F.count("*").alias("holders")
     )
-    links = (
+    return (
         identifiers.join(splittable(lowest.where("holders > 1")), ["kind", "value"])
         .where("product_key > lower")
         .selectExpr("product_key AS node", "lower")
     )
-    roots = lowest_connected(links, scratch).toDF("product_key", "root")
-    members = products.join(roots, "product_key", "left").selectExpr(
-        "product_key", "coalesce(root, product_key) AS group_key"
-    )
-    groups = (
-        members.join(summarize(star, ["product_key"], ["total_sales"]), "product_key", "left")
-        .groupBy("group_key")
-        .agg(F.count("*").alias("group_size"), money("sum(total_sales)").alias("group_sales"))
-    )
-    return members.join(splittable(groups), "group_key").select(
-        "product_key", "group_key", "group_size", "group_sales"
-    )
 
 
-def product_pair_affinity(spark: SparkSession, source: str, min_orders: int = 3) -> DataFrame:
+def product_identity_groups(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Group the product rows that any chain of shared IDs or names links, and total their sales."""
+    star = Warehouse.open(spark, source)
+    products = star.read(DIM_PRODUCT)
+    with Scratch(spark) as scratch:
+        roots = lowest_connected(_identifier_links(products), scratch).toDF("product_key", "root")
+        members = products.join(roots, "product_key", "left").selectExpr(
+            "product_key", "coalesce(root, product_key) AS group_key"
+        )
+        groups = (
+            members.join(summarize(star, ["product_key"], ["total_sales"]), "product_key", "left")
+            .groupBy("group_key")
+            .agg(F.count("*").alias("group_size"), money("sum(total_sales)").alias("group_sales"))
+        )
+        grouped = members.join(splittable(groups), "group_key")
+        return save(grouped.select("product_key", *groups.columns), target)
+
+
+def product_pair_affinity(
+    spark: SparkSession, source: str, target: str | None = None, min_orders: int = 3
+) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, and their lift over chance."""
-    scratch = Scratch(spark)
-    baskets = _baskets(spark, source, scratch)
-    lift = F.expr(f"double(pair_orders) * {baskets.order_count} / (double(orders_a) * orders_b)")
-    return frequent_pairs(baskets, min_orders, scratch).withColumn("lift", lift)
+    with Scratch(spark) as scratch:
+        baskets = _baskets(spark, source, scratch)
+        lift = f"double(pair_orders) * {baskets.order_count} / (double(orders_a) * orders_b)"
+        pairs = frequent_pairs(baskets, min_orders, scratch)
+        return save(pairs.withColumn("lift", F.expr(lift)), target)
 
 
 def frequent_product_sets(
-    spark: SparkSession, source: str, min_orders: int = 5, min_support: float = 0.0005
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    min_orders: int = 5,
+    min_support: float = 0.0005,
 ) -> DataFrame:
     """Bundles of any size found in ``min_orders`` orders and the share ``min_support`` of all."""
-    scratch = Scratch(spark)
-    baskets = _baskets(spark, source, scratch)
-    threshold = max(min_orders, math.ceil(Fraction(str(min_support)) * baskets.order_count))
-    return frequent_sets(baskets, threshold, scratch).selectExpr(
-        "array_join(CAST(products AS array<string>), ',') AS product_keys",
-        "size(products) AS set_size",
-        "orders",
-        f"try_divide(orders, {baskets.order_count}) AS support",
-    )
+    with Scratch(spark) as scratch:
+        baskets = _baskets(spark, source, scratch)
+        threshold = max(min_orders, math.ceil(Fraction(str(min_support)) * baskets.order_count))
+        bundles = frequent_sets(baskets, threshold, scratch).selectExpr(
+            "array_join(CAST(products AS array<string>), ',') AS product_keys",
+            "size(products) AS set_size",
+            "orders",
+            f"try_divide(orders, {baskets.order_count}) AS support",
+        )
+        return save(bundles, target)
 
 
 def copurchase_rank(
-    spark: SparkSession, source: str, steps: int = 10, damping: float = 0.85
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    steps: int = 10,
+    damping: float = 0.85,
 ) -> DataFrame:
     """Each product's number of neighbours and centrality among products ordered together."""
-    scratch = Scratch(spark)
-    baskets = _baskets(spark, source, scratch)
-    neighbours, scores = run_together(
-        spark,
-        [
-            lambda: scratch.materialize(neighbour_counts(baskets, scratch)),
-            lambda: centrality(baskets.items, steps, damping, scratch),
-        ],
-    )
-    return neighbours.join(scores, "product_key")
+    with Scratch(spark) as scratch:
+        baskets = _baskets(spark, source, scratch)
+        neighbours, scores = run_together(
+            spark,
+            [
+                lambda: scratch.materialize(neighbour_counts(baskets, scratch)),
+                lambda: centrality(baskets.items, steps, damping, scratch),
+            ],
+        )
+        return save(neighbours.join(scores, "product_key"), target)

@@ -29,6 +29,9 @@ _PAIR = ["customer_key", "product_key"]
 # A group's shares are pulled towards the overall ones as if it had so many average customers more.
 _PRIOR_CUSTOMERS = 10
 
+# Each line is one vote, counted in thousandths, but no customer casts more than so many in all.
+_VOTE, _MOST_VOTES = 1000, 100
+
 # Ranks are generated in blocks, so that not even the busiest customer needs one long array.
 _BLOCK = 1024
 
@@ -36,22 +39,27 @@ _BLOCK = 1024
 def taste_groups(purchases: DataFrame, products: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``customer_key`` with its ``taste``, a label that customers of similar products share.
 
-    A customer starts with the product they are most loyal to. Products then take the label that
-    most of their purchases carry, and customers vote again, trusting clear-cut products most.
+    A customer starts with the product they are most loyal to, unless nearly everyone buys it.
+    Products then take the label that most of their purchases carry, and customers vote again,
+    trusting clear-cut products most. Votes are whole numbers, so that every run sums them alike.
     """
+    loyalty = "lines * stickiness * pow(1 - score, 4)"
     favourites = (
         purchases.join(products, "product_key")
         .groupBy("customer_key")
-        .agg(F.expr("max(struct(lines * lines_per_buyer, product_key)).product_key AS taste"))
+        .agg(
+            F.expr(f"max(struct({loyalty}, product_key)).product_key AS taste"),
+            F.expr(f"floor({_VOTE} * least({_MOST_VOTES} / sum(lines), 1)) AS weight"),
+        )
     )
     labels = (
         purchases.join(splittable(favourites), "customer_key")
         .groupBy("product_key", "taste")
-        .agg(F.sum("lines").alias("votes"))
+        .agg(F.expr("sum(lines * weight) AS votes"))
         .groupBy("product_key")
         .agg(
             F.expr("max(struct(votes, taste)).taste AS taste"),
-            F.expr("1000 * max(votes) div (sum(votes) + 2) AS clarity"),
+            F.expr(f"floor(1000 * (max(votes) / (sum(votes) + 2 * {_VOTE}))) AS clarity"),
         )
     )
     return scratch.materialize(
@@ -115,7 +123,7 @@ def suggest(lines: DataFrame, count: int, scratch: Scratch) -> tuple[DataFrame,
     customers = purchases.groupBy("customer_key").agg(F.count("*").alias("bought"))
     popularity = purchases.groupBy("product_key").agg(
         F.expr(f"try_divide(count(*), {customers.count()}) AS score"),
-        F.expr("sum(lines) / count(*) AS lines_per_buyer"),
+        F.expr("1 + count_if(lines > 1) / (count(*) + 2) AS stickiness"),
     )
     products = number_rows(popularity, [F.desc("score"), "product_key"], "rank", scratch)
     leaders = _ranks(customers, "1L", f"bought + {count}").join(products, "rank")

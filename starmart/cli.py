@@ -75,7 +75,7 @@ def _load_csv(args: argparse.Namespace) -> object:
 
 def _load_json(args: argparse.Namespace) -> object:
     """Load product documents: a JSON file, a folder of them, or a Parquet archive."""
-    return load_note_exports(_spark(), args.input, args.warehouse, args.load_date)
+    return load_note_exports(_spark(), args.input, args.warehouse, args.load_date, args.lines)
 
 
 def _load_feed(args: argparse.Namespace) -> object:
@@ -155,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     load_json = command("load-json", _load_json, "warehouse", "input")
     load_json.add_argument("--load-date", type=date.fromisoformat, help="YYYY-MM-DD; else today")
+    load_json.add_argument("--lines", action="store_true", help="files have one document per line")
     load_feed = command("load-feed", _load_feed, "warehouse", "input")
     load_feed.add_argument("--mode", choices=_ORDER_LOADS, default="merge")
     load_notes = command("load-notes", _load_notes, "warehouse", "input")

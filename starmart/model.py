@@ -85,6 +85,17 @@ class StarTable(Table):
     def primary_key(self) -> str:
         return self.fields[0].name
 
+    @property
+    def unique_keys(self) -> dict[str, list[str]]:
+        """The columns of the primary and of the natural key."""
+        return {"primary": [self.primary_key], "natural": list(self.natural_key)}
+
+    @property
+    def numeric_keys(self) -> list[str]:
+        """The unique keys that are a single 64-bit column."""
+        single = [key[0] for key in self.unique_keys.values() if len(key) == 1]
+        return [name for name in single if self.schema[name].dataType == BIGINT]
+
     @property
     def match_key(self) -> list[str]:
         """The columns by which an arriving row finds its stored row."""

@@ -28,8 +28,9 @@ _TILE_SIZE, _MAX_TILES = 128, 4096
 
 @dataclass(frozen=True)
 class Baskets:
-    """The distinct products of each order, as ``order_id``, ``product_key`` and ``basket_size``.
+    """The distinct products of each order, as ``basket``, ``product_key`` and ``basket_size``.
 
+    ``basket`` is a number in place of the order's ID, because numbers join much faster than text.
     ``items`` leaves out orders of one product, which pair with nothing. They do count in
     ``order_count`` and in ``products``, which has the number of ``orders`` per ``product_key``.
     """
@@ -43,10 +44,13 @@ class Baskets:
         """The baskets of order lines, written down once for the many passes over them."""
         distinct = scratch.materialize(lines.select("order_id", "product_key").distinct())
         sizes = scratch.materialize(
-            distinct.groupBy("order_id").agg(F.count("*").alias("basket_size"))
+            distinct.groupBy("order_id")
+            .agg(F.count("*").alias("basket_size"))
+            .withColumn("basket", F.monotonically_increasing_id())
         )
+        items = distinct.join(sizes.where("basket_size > 1"), "order_id").drop("order_id")
         return cls(
-            items=scratch.materialize(distinct.join(sizes.where("basket_size > 1"), "order_id")),
+            items=scratch.materialize(items),
             products=distinct.groupBy("product_key").agg(F.count("*").alias("orders")),
             order_count=sizes.count(),
         )
@@ -59,19 +63,19 @@ def _join_in_tiles(items: DataFrame, others: DataFrame) -> DataFrame:
     right = others.withColumn("tile", F.expr(f"explode(sequence(0, {tiles} - 1))"))
     # An explicit number keeps Spark from merging partitions that are small before they fan out.
     tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = ["order_id", "tile"]
+    keys = ["basket", "tile"]
     return left.repartition(tasks, *keys).join(right.drop("basket_size"), keys)
 
 
 def _with_orders_set_aside(baskets: Baskets, min_orders: int) -> DataFrame:
     """The products in enough ``orders``, each with the few large ones that it sets ``aside``."""
-    largest_first = Window.partitionBy("product_key").orderBy(F.desc("basket_size"), "order_id")
+    largest_first = Window.partitionBy("product_key").orderBy(F.desc("basket_size"), "basket")
     set_aside = (
         baskets.items.where(F.col("basket_size") > SMALL_BASKET)
         .withColumn("size_rank", F.row_number().over(largest_first))
         .where(F.col("size_rank") <= min(min_orders - 1, _MAX_SET_ASIDE))
         .groupBy("product_key")
-        .agg(F.collect_list("order_id").alias("aside"))
+        .agg(F.collect_list("basket").alias("aside"))
     )
     return (
         baskets.products.where(F.col("orders") >= min_orders)
@@ -93,7 +97,7 @@ def frequent_pairs(baskets: Baskets, min_orders: int, scratch: Scratch) -> DataF
     large = baskets.items.where(F.col("basket_size") > SMALL_BASKET)
     expanded = (
         baskets.items.join(products, "product_key")
-        .where("NOT array_contains(aside, order_id)")
+        .where("NOT array_contains(aside, basket)")
         .select(baskets.items.columns)
     )
     candidates = (
@@ -107,13 +111,13 @@ def frequent_pairs(baskets: Baskets, min_orders: int, scratch: Scratch) -> DataF
     )
     pair = ["product_a", "product_b", "orders_a", "orders_b", "met"]
     return (
-        candidates.withColumn("order_id", F.explode_outer(F.array_union("aside_a", "aside_b")))
+        candidates.withColumn("basket", F.explode_outer(F.array_union("aside_a", "aside_b")))
         .selectExpr(
             *pair,
-            "if(array_contains(aside_a, order_id), product_b, product_a) AS product_key",
-            "order_id",
+            "if(array_contains(aside_a, basket), product_b, product_a) AS product_key",
+            "basket",
         )
-        .join(large, ["order_id", "product_key"], "left")
+        .join(large, ["basket", "product_key"], "left")
         .groupBy(*pair)
         .agg(F.expr("met + count(basket_size) AS pair_orders"))
         .where(F.col("pair_orders") >= min_orders)
@@ -136,7 +140,7 @@ def frequent_sets(baskets: Baskets, min_orders: int, scratch: Scratch) -> DataFr
     items = scratch.materialize(
         baskets.items.where("basket_size > 2")
         .join(splittable(paired), "product_key")
-        .select("order_id", "product_key")
+        .select("basket", "product_key")
     )
 
     def grow(holders: DataFrame, sets: DataFrame) -> DataFrame:
@@ -146,11 +150,11 @@ def frequent_sets(baskets: Baskets, min_orders: int, scratch: Scratch) -> DataFr
             "element_at(products, -1) AS product_key",
             "products",
         )
-        grown = holders.toDF("order_id", "base").join(parts, "base")
-        return grown.join(items, ["order_id", "product_key"]).select("order_id", "products")
+        grown = holders.toDF("basket", "base").join(parts, "base")
+        return grown.join(items, ["basket", "product_key"]).select("basket", "products")
 
     levels = [level]
-    holders = grow(items.selectExpr("order_id", "array(product_key)"), level)
+    holders = grow(items.selectExpr("basket", "array(product_key)"), level)
     while not level.isEmpty():
         sibling = "array_append(slice(products, 1, size(products) - 1), product_key) AS sibling"
         candidates = (
@@ -175,16 +179,16 @@ def neighbour_counts(baskets: Baskets, scratch: Scratch) -> DataFrame:
     items = baskets.items
     words = scratch.materialize(
         items.withColumn("word", F.expr("shiftright(product_key, 6)"))
-        .groupBy("order_id", "basket_size", "word")
+        .groupBy("basket", "basket_size", "word")
         .agg(F.expr("bit_or(shiftleft(1L, int(product_key & 63))) AS bits"))
     )
     largest = scratch.materialize(
         items.groupBy("product_key")
-        .agg(F.expr("max(struct(basket_size, order_id)) AS top"))
-        .selectExpr("product_key", "top.order_id AS largest", "top.basket_size - 1 AS others")
+        .agg(F.expr("max(struct(basket_size, basket)) AS top"))
+        .selectExpr("product_key", "top.basket AS largest", "top.basket_size - 1 AS others")
     )
-    smaller = items.join(largest.drop("others"), "product_key").where("order_id != largest")
-    counted = words.selectExpr("order_id AS largest", "word", "bits AS counted")
+    smaller = items.join(largest.drop("others"), "product_key").where("basket != largest")
+    counted = words.selectExpr("basket AS largest", "word", "bits AS counted")
     further = (
         _join_in_tiles(smaller, words)
         .groupBy("product_key", "largest", "word")

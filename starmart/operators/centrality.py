@@ -23,14 +23,12 @@ def centrality(items: DataFrame, steps: int, damping: float, scratch: Scratch) -
     passes over the order lines, however large the orders are.
     """
     products = scratch.materialize(
-        items.groupBy("product_key").agg(
-            F.expr("count(*) AS orders"), F.expr("sum(basket_size - 1) AS links")
-        )
-    )
-    shared = items.selectExpr("product_key", "'o' || order_id AS pot", "1L AS draws")
-    private = products.selectExpr(
-        "product_key", "'p' || product_key AS pot", "-orders AS draws", "links"
+        items.groupBy("product_key")
+        .agg(F.expr("count(*) AS orders"), F.expr("sum(basket_size - 1) AS links"))
+        .withColumn("pot", -1 - F.monotonically_increasing_id())
     )
+    shared = items.selectExpr("product_key", "basket AS pot", "1L AS draws")
+    private = products.selectExpr("product_key", "pot", "-orders AS draws", "links")
     stakes = union_all([shared, private])
 
     even_share = 1 / max(products.count(), 1)

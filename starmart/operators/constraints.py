@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model import StarTable
-from starmart.operators.joins import KeySet
+from starmart.operators.joins import Extent, KeySet
 from starmart.operators.unions import union_all
 from starmart.sources.warehouse import Snapshot
 
@@ -63,7 +63,7 @@ def offered_keys(star: Snapshot, references: Mapping[str, StarTable]) -> DataFra
 
 
 def enforce(
-    star: Snapshot, table: StarTable, loaded: DataFrame, loaded_count: int, stored_count: int
+    star: Snapshot, table: StarTable, loaded: DataFrame, loaded_count: int, before: Extent
 ) -> None:
     """Raise ConstraintError unless the rows just ``loaded`` into a table obey its rules.
 
@@ -73,11 +73,10 @@ def enforce(
     findings = [_finding(null_counts(loaded), "null", "column_name", "null_rows")]
 
     written = star.read(table)
-    for key in ([table.primary_key], list(table.natural_key)):
+    for key in table.unique_keys.values():
         rivals = written
-        if table.partitioning:
-            # The fact is too large to shuffle for the sake of a small batch.
-            rivals = KeySet(loaded.select(key), loaded_count).narrow(written, stored_count)
+        if table.grows and key[0] in table.numeric_keys:
+            rivals = KeySet(loaded.select(key), loaded_count).narrow(written, before)
         label = f"'{', '.join(key)}'"
         findings.append(_finding(repeated_keys(rivals, key), "repeated", label, "copies"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,21 @@ MAX_BROADCAST_KEYS = 4_000_000
 _MIN_ROWS_PER_KEY = 4
 
 
+@dataclass(frozen=True)
+class Extent:
+    """A table's number of rows, and the highest value in some of its 64-bit columns, or 0."""
+
+    rows: int
+    highest: dict[str, int]
+
+    @classmethod
+    def of(cls, table: DataFrame, columns: Sequence[str]) -> Extent:
+        """Measure a table in one pass that reads only ``columns``."""
+        maxima = (f"coalesce(max({name}), 0)" for name in columns)
+        rows, *highest = table.selectExpr("count(*)", *maxima).first()
+        return cls(rows, dict(zip(columns, highest)))
+
+
 @dataclass(frozen=True)
 class KeySet:
     """A single column of 64-bit keys, with an upper bound on their number.
@@ -29,12 +45,23 @@ class KeySet:
         keys = F.broadcast(self.keys) if self.size <= MAX_BROADCAST_KEYS else self.keys
         return rows.join(keys, self.keys.columns, "left_anti") if self.size else rows
 
-    def narrow(self, rows: DataFrame, row_count: int) -> DataFrame:
-        """Ahead of a shuffle, drop the rows that have none of the keys, where that saves work.
+    def narrow(self, rows: DataFrame, stored: Extent) -> DataFrame:
+        """Ahead of a shuffle, drop rows that have none of the keys, where that saves work.
 
-        Otherwise all rows are returned, so what follows must not rely on the filter.
+        Some or all such rows may stay, so what follows must not rely on the filter. ``stored``
+        describes the table as it was before these keys arrived.
         """
-        if self.size > min(MAX_BROADCAST_KEYS, row_count / _MIN_ROWS_PER_KEY):
+        if self.size <= MAX_BROADCAST_KEYS:
+            return self._filter(rows, stored)
+        # Sources count their IDs up, so even a huge batch usually has few that can be stored ones.
+        (name,) = self.keys.columns
+        is_old = F.col(name) <= stored.highest[name]
+        old_keys = self.keys.where(is_old).distinct()
+        old_rows = KeySet(old_keys, old_keys.count())._filter(rows.where(is_old), stored)
+        return old_rows.unionByName(rows.where(~is_old))
+
+    def _filter(self, rows: DataFrame, stored: Extent) -> DataFrame:
+        if self.size > min(MAX_BROADCAST_KEYS, stored.rows / _MIN_ROWS_PER_KEY):
             return rows
         return rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
 

@@ -45,6 +45,10 @@ from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The archive of JSON files carries no date. A fixed one keeps a rehearsal's result repeatable.
+ARCHIVE_LOAD_DATE = date(2020, 2, 3)
+
+# The columns by which reports most often filter the fact.
 LOOKUP_COLUMNS = (
     "order_date_key",
     "ship_date_key",
@@ -262,7 +266,7 @@ def fact_clustered_write(spark: SparkSession, source: str, target: str | None =
 
 
 def recommendation_json_load(
-    spark: SparkSession, source: str, target: str | None = None, load_date: date = date(2020, 2, 3)
+    spark: SparkSession, source: str, target: str | None = None, load_date: date = ARCHIVE_LOAD_DATE
 ) -> DataFrame:
     """Load the JSON files as one run dated ``load_date``; return the recommendations."""
     location = _clone(spark, source, target).location

@@ -14,7 +14,7 @@ from starmart.model import StarTable, Table
 from starmart.operators.concurrency import finish, run_together, start
 from starmart.operators.constraints import enforce
 from starmart.operators.dedup import VERSION, VERSION_FIELD
-from starmart.operators.joins import KeySet
+from starmart.operators.joins import Extent, KeySet
 from starmart.operators.merge import Changes, MergeCounts, compare, settle
 from starmart.sources.scratch import Scratch
 from starmart.sources.warehouse import Warehouse
@@ -52,17 +52,16 @@ class Load:
         If the incoming ``keys`` are given, a small batch does not make a large table shuffle.
         """
         stored = self.draft.scan(table, VERSION_FIELD)
-        extent = stored.selectExpr("count(*)", f"coalesce(max({table.primary_key}), 0)")
-        stored_count, highest_key = extent.first()
-        candidates = keys.narrow(stored, stored_count) if keys else stored
+        extent = Extent.of(stored, table.numeric_keys)
+        candidates = keys.narrow(stored, extent) if keys else stored
         compared = compare(candidates, incoming, table, self.out_of_order)
-        changes = settle(compared, table, highest_key, self.scratch)
+        changes = settle(compared, table, extent.highest[table.primary_key], self.scratch)
         if changes.counts.written or self.draft.borrows(table):
             self._write(stored, changes)
             supplied = {table.primary_key, *incoming.columns}
             loaded = changes.rows.selectExpr(*(name for name in table.columns if name in supplied))
             self.before_publishing(
-                partial(enforce, self.draft, table, loaded, changes.counts.written, stored_count)
+                partial(enforce, self.draft, table, loaded, changes.counts.written, extent)
             )
         self.counts[table.name] = changes.counts
         log.info("%s: %s", table.name, changes.counts)

@@ -25,6 +25,7 @@ from starmart.model import (
     LINE_ORIGIN_FIELDS,
     MEASURES,
     ORDER_CELL_FIELDS,
+    ORDER_TABLES,
     TEXT,
     StarTable,
     Table,
@@ -123,6 +124,18 @@ def merge_fact(load: Load, keyed: DataFrame, row_ids: KeySet) -> Changes:
     return load.merge(FACT_ORDER_LINES, incoming, row_ids)
 
 
+def merge_lines(
+    load: Load, lines: ScreenedLines, after_dimensions: Callable[[], object] = lambda: None
+) -> None:
+    """Merge valid lines into the dimensions and then the fact. Without any, no table is read."""
+    if not lines.valid_count:
+        load.counts.update({table.name: MergeCounts() for table in ORDER_TABLES})
+        return
+    merge_dimensions(load, lines.valid)
+    after_dimensions()
+    merge_fact(load, with_dimension_keys(lines.valid, load.draft), lines.row_ids)
+
+
 def load_orders(
     feed: DataFrame, warehouse: Warehouse, out_of_order: bool = False
 ) -> OrderLoadReport:
@@ -132,8 +145,7 @@ def load_orders(
     """
     with Load(warehouse, out_of_order) as load:
         lines = screen_feed(load, feed)
-        merge_dimensions(load, lines.valid)
-        merge_fact(load, with_dimension_keys(lines.valid, load.draft), lines.row_ids)
+        merge_lines(load, lines)
         load.publish()
         return OrderLoadReport.of(load, lines)
 
@@ -162,7 +174,7 @@ def load_order_exports(
 
 
 def load_new_batches(
-    feed: DataFrame, warehouse: Warehouse, after_dimensions: Callable[[], None] | None = None
+    feed: DataFrame, warehouse: Warehouse, after_dimensions: Callable[[], object] = lambda: None
 ) -> OrderLoadReport:
     """Load the batches that earlier calls have not finished, in two published steps.
 
@@ -173,12 +185,13 @@ def load_new_batches(
     finished = warehouse.progress.get(_FINISHED_BATCHES, [])
     is_finished = F.col("batch_date").isin([date.fromisoformat(day) for day in finished])
     with Load(warehouse) as load:
-        lines = screen_feed(load, feed.where(~is_finished))
-        merge_dimensions(load, lines.valid)
-        load.publish()
-        if after_dimensions:
+
+        def publish_dimensions() -> None:
+            load.publish()
             after_dimensions()
-        merge_fact(load, with_dimension_keys(lines.valid, load.draft), lines.row_ids)
+
+        lines = screen_feed(load, feed.where(~is_finished))
+        merge_lines(load, lines, publish_dimensions)
         load.draft.progress[_FINISHED_BATCHES] = sorted([*finished, *map(str, lines.batch_dates)])
         load.publish()
         return OrderLoadReport.of(load, lines)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -25,7 +25,12 @@ from starmart.model import (
 from starmart.operators.dedup import arrival, keep_last
 from starmart.operators.merge import MergeCounts
 from starmart.plans.load import Load
-from starmart.sources.note_json import land_note_files, read_note_files, with_entries
+from starmart.sources.note_json import (
+    land_note_files,
+    read_note_files,
+    read_note_lines,
+    with_entries,
+)
 from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,6 +65,7 @@ class RecommendationLoadReport:
     entries_submitted: int
     entries_skipped: dict[str, int]
     rows: MergeCounts
+    files_unreadable: int = 0
 
 
 def name_key_map(products: DataFrame) -> DataFrame:
@@ -164,14 +170,23 @@ def load_recommendations(
 
 
 def load_note_exports(
-    spark: SparkSession, exports: str, location: str, load_date: date | None = None
+    spark: SparkSession,
+    exports: str,
+    location: str,
+    load_date: date | None = None,
+    json_lines: bool = False,
 ) -> RecommendationLoadReport:
-    """Load a folder or archive of JSON files as one run, dated ``load_date`` or else today."""
+    """Load a folder or archive of JSON files as one run, dated ``load_date`` or else today.
+
+    A file holds one array of documents or, with ``json_lines``, one document per line.
+    """
     with Load(Warehouse.open(spark, location)) as load:
-        files = read_note_files(spark, exports, load.scratch)
+        files = (read_note_lines if json_lines else read_note_files)(spark, exports, load.scratch)
         documents, unreadable = land_note_files(files, load.scratch.new_path())
         load.record(UNREADABLE_FILES, unreadable)
-        dated = documents.withColumn("run_date", F.lit(load_date or date.today()))
-        report = merge_documents(load, dated.withColumn("note_no", F.expr("bigint(document_no)")))
+        unreadable_count = load.before_publishing(unreadable.count)
+        position = F.col("record_no" if json_lines else "document_no").cast(BIGINT)
+        as_run = {"run_date": F.lit(load_date or date.today()), "note_no": position}
+        report = merge_documents(load, documents.withColumns(as_run))
         load.publish()
-        return report
+        return replace(report, files_unreadable=unreadable_count.result())

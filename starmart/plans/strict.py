@@ -24,10 +24,11 @@ from starmart.model import (
 )
 from starmart.operators.constraints import repeated_keys
 from starmart.operators.dedup import FIRST_ARRIVAL
+from starmart.operators.joins import Extent
 from starmart.operators.merge import ACTION
 from starmart.operators.numbering import number_rows
 from starmart.plans.load import Load
-from starmart.plans.orders import merge_dimensions, merge_fact, screen_feed, with_dimension_keys
+from starmart.plans.orders import merge_lines, screen_feed
 from starmart.plans.recommendations import REJECTED_ENTRIES, recommendation_rows, screen_entries
 from starmart.plans.screening import ScreenedLines, first_fault, typed_lines
 from starmart.sources.scratch import Scratch, save
@@ -95,8 +96,9 @@ def _fact_after_each_batch(
 
     An accepted batch has each row ID once, so a row ID's window holds at most one line per batch.
     """
-    rows, sales = fact.agg(F.count("*"), money("sum(sales)")).first()
-    stored = lines.row_ids.narrow(fact, rows).selectExpr("source_row_id", "sales AS stored")
+    extent = Extent.of(fact, ["source_row_id"])
+    (sales,) = fact.agg(money("sum(sales)")).first()
+    stored = lines.row_ids.narrow(fact, extent).selectExpr("source_row_id", "sales AS stored")
     earlier = F.lag("sales").over(Window.partitionBy("source_row_id").orderBy("batch_date"))
     growth = (
         lines.valid.join(stored, "source_row_id", "left")
@@ -113,7 +115,7 @@ def _fact_after_each_batch(
         "invalid_lines",
         "repeated_row_ids",
         "accepted",
-        (F.col("added_rows_so_far") + rows).alias("fact_rows"),
+        (F.col("added_rows_so_far") + extent.rows).alias("fact_rows"),
         (F.col("added_sales_so_far") + sales).cast(MONEY_TOTAL).alias("fact_sales"),
     )
 
@@ -131,9 +133,7 @@ def load_orders_strictly(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
         report = load.before_publishing(
             lambda: save(_fact_after_each_batch(verdicts, lines, before, load.scratch))
         )
-        if lines.valid_count:
-            merge_dimensions(load, lines.valid)
-            merge_fact(load, with_dimension_keys(lines.valid, load.draft), lines.row_ids)
+        merge_lines(load, lines)
         load.publish()
         return report.result()
 

@@ -67,7 +67,7 @@ def unique_key_check(spark: SparkSession, source: str) -> DataFrame:
             "count(*) = 0 AS passed",
         )
         for table in STAR_TABLES
-        for kind, key in (("primary", [table.primary_key]), ("natural", table.natural_key))
+        for kind, key in table.unique_keys.items()
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,37 +72,39 @@ _DATE_ROLES = {r"placed|ordered": "Placed", r"shipped": "Shipped"}
 _LOSS_TERMS = r"negative (total )?profit|loss.making|los(e|t|ing) money|unprofitable"
 _RANKINGS = {r"top|best|highest|most": "top", r"bottom|worst|lowest|least": "bottom"}
 _NUMBERS = dict(zip("one two three four five six seven eight nine ten".split(), range(1, 11)))
-_FILLER = frozenset(
-    "a across all an and are break by compare developed did do does down each for from had has have"
-    " how in is its list made make me much of our over per sell show sold the their to total"
-    " trended versus vs was we were what which who with".split()
-)
+_COMPARISONS = r"compared?|versus|vs"
+_FILLER = (
+    "a across all an and are break by developed did do does down each for from had has have how in"
+    " is its list made make me much of our over per sell show sold the their to total trended was"
+    " we were what which who with"
+).split()
 
 # The attributes whose values a question can name. If a value fits several, the first one applies.
 _NAMED_ATTRIBUTES = (
     "region segment category sub_category ship_mode country state city product_name customer_name"
 ).split()
 
-EXAMPLE_QUESTION = "What were sales, orders and margin by region for Technology shipped in 2016?"
+EXAMPLE_QUESTION = "Show sales, margin and use cases of the top 10 products shipped in 2016."
 
 
 class UnclearQuestion(ValueError):
     """The question asks for something that the glossary and the dimensions do not cover."""
 
 
-@dataclass
+@dataclass(frozen=True)
 class Request:
     """What a question asks for. ``phrases`` are its other words, which should name values."""
 
-    metrics: list[str] = field(default_factory=list)
-    by: list[str] = field(default_factory=list)
-    notes: list[str] = field(default_factory=list)
-    roles: list[str] = field(default_factory=list)
-    years: list[int] = field(default_factory=list)
-    only_losses: bool = False
-    limit: int | None = None
-    lowest_first: bool = False
-    phrases: list[str] = field(default_factory=list)
+    metrics: list[str]
+    by: list[str]
+    notes: list[str]
+    roles: list[str]
+    years: list[int]
+    compares: bool
+    only_losses: bool
+    limit: int | None
+    lowest_first: bool
+    phrases: list[str]
 
 
 class _Words:
@@ -132,36 +134,52 @@ def _flattened(groups: list[tuple[str, ...]]) -> list[str]:
     return list(dict.fromkeys(name for names in groups for name in names))
 
 
+def _take_years(words: _Words) -> list[int]:
+    spans = words.take(r"(?:between|from) (\d{4}) (?:and|to) (\d{4})")
+    ends = [sorted(map(int, span.groups())) for span in spans]
+    years = {year for first, last in ends for year in range(first, last + 1)}
+    return sorted(years | {int(match[0]) for match in words.take(r"(19|20)\d\d")})
+
+
 def interpret(question: str) -> Request:
     """Match a question against the glossary. Text in double quotes is always taken as a value."""
     words = _Words(question)
-    request = Request(phrases=[match[0].strip('"') for match in words.take('"[^"]+"')])
-    spans = words.take(r"(?:between|from) (\d{4}) (?:and|to) (\d{4})")
-    years = {year for span in spans for year in range(int(span[1]), int(span[2]) + 1)}
-    request.years = sorted(years | {int(match[0]) for match in words.take(r"(19|20)\d\d")})
-    if ends := words.meanings(_RANKINGS):
+    quoted = [match[0].strip('"') for match in words.take('"[^"]+"')]
+    years = _take_years(words)
+    ends, counts = words.meanings(_RANKINGS), []
+    if ends:
         counts = [int(match[0]) for match in words.take(r"[1-9]\d*")] + words.meanings(_NUMBERS)
-        if len(ends) > 1 or len(counts) > 1:
-            raise UnclearQuestion(f"More than one ranking in: {question}")
-        request.limit, request.lowest_first = (counts or [1])[0], ends == ["bottom"]
-
-    request.only_losses = bool(words.take(_LOSS_TERMS))
-    named = (["total_profit"] if request.only_losses else []) + words.meanings(METRIC_TERMS)
-    request.notes = _flattened(words.meanings(NOTE_TERMS))
-    if not (named or request.limit or request.notes):
-        raise UnclearQuestion(f"No known metric in: {question}")
-    request.metrics = list(dict.fromkeys(named or ["total_sales"]))
-
-    breakdowns = words.meanings(BREAKDOWN_TERMS) or ([PRODUCT] if request.notes else [])
-    if request.limit and len(breakdowns) != 1:
-        raise UnclearQuestion(f"A ranking needs exactly one kind of thing to rank: {question}")
-    if request.notes and PRODUCT not in breakdowns:
-        raise UnclearQuestion(f"Only products have notes: {question}")
-    request.by = _flattened(breakdowns)
-    request.roles = words.meanings(_DATE_ROLES) or ["Placed"]
+    only_losses = bool(words.take(_LOSS_TERMS))
+    named = (["total_profit"] if only_losses else []) + words.meanings(METRIC_TERMS)
+    notes = words.meanings(NOTE_TERMS)
+    breakdowns = words.meanings(BREAKDOWN_TERMS) or ([PRODUCT] if notes else [])
+    roles = words.meanings(_DATE_ROLES) or ["Placed"]
+    compares = bool(words.take(_COMPARISONS))
     words.take("|".join(_FILLER))
-    request.phrases += words.rest()
-    return request
+
+    doubts = {
+        "No known metric": not (named or ends or notes),
+        "More than one ranking": len(ends) > 1 or len(counts) > 1,
+        "A ranking needs exactly one kind of thing": ends and (len(breakdowns) != 1 or compares),
+        "Losses need a kind of thing that can make them": only_losses and not breakdowns,
+        "Only products have notes": notes and PRODUCT not in breakdowns,
+        "Placed and shipped can be compared for one year only": len(roles) > 1 and len(years) > 1,
+    }
+    for doubt, applies in doubts.items():
+        if applies:
+            raise UnclearQuestion(f"{doubt}: {question}")
+    return Request(
+        metrics=list(dict.fromkeys(named or ["total_sales"])),
+        by=_flattened([("year",), *breakdowns] if compares and len(years) > 1 else breakdowns),
+        notes=_flattened(notes),
+        roles=roles,
+        years=years,
+        compares=compares,
+        only_losses=only_losses,
+        limit=(counts or [1])[0] if ends else None,
+        lowest_first=ends == ["bottom"],
+        phrases=quoted + words.rest(),
+    )
 
 
 def find_values(star: Snapshot, phrases: list[str]) -> dict[str, list[str]]:
@@ -211,6 +229,8 @@ def answer(star: Snapshot, request: Request) -> DataFrame:
     lines = with_attributes(order_lines(star), star, list(filters))
     for name, phrases in filters.items():
         lines = lines.where(F.lower(name).isin(phrases))
+        if request.compares and name not in request.by:
+            request = replace(request, by=[*request.by, name])
     rows = union_all(_answer_for_role(star, lines, request, role) for role in request.roles)
     if request.only_losses:
         rows = rows.where("total_profit < 0")

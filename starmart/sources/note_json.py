@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from starmart.model import DOCUMENT_FIELDS, ENTRY_FIELDS, NOTE_FILES
 from starmart.operators.numbering import number_rows
-from starmart.sources.folders import is_archive
+from starmart.sources.folders import is_archive, locate_records
 from starmart.sources.scratch import Scratch, output_folder
 from starmart.sources.tables import read_table
 
@@ -39,6 +39,17 @@ def read_note_files(spark: SparkSession, path: str, scratch: Scratch) -> DataFra
     )
 
 
+def read_note_lines(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
+    """Files with one document per line, which unlike an array can be split among tasks.
+
+    Each line stands for a file of its own, with its ``record_no`` and the line in brackets.
+    """
+    lines = spark.read.text(str(path), recursiveFileLookup=True).where("trim(value) != ''")
+    return locate_records(lines, scratch).selectExpr(
+        "file_id", "file_path", "record_no", "'[' || value || ']' AS content"
+    )
+
+
 def parse_note_files(files: DataFrame) -> DataFrame:
     """Add ``documents``, which is null unless ``content`` is exactly one array of documents.
 

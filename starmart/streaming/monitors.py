@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,9 +24,10 @@ from starmart.model import (
 )
 from starmart.operators.concurrency import run_together
 from starmart.operators.dedup import ARRIVAL, VERSION, VERSION_FIELD, keep_last
-from starmart.operators.joins import KeySet
+from starmart.operators.joins import Extent, KeySet
 from starmart.plans.load import Load
 from starmart.plans.screening import valid_lines
+from starmart.sources.scratch import Scratch
 from starmart.sources.tables import read_table
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.inbox import Inbox, replay
@@ -70,9 +73,47 @@ FEED_LATENESS = Table(
 
 
 def _narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Spare a large table the shuffle when an increment has few keys. Both counts read footers."""
-    key_count, stored_count = run_together(stored.sparkSession, [keys.count, stored.count])
-    return KeySet(keys, key_count).narrow(stored, stored_count)
+    """Spare a large table the shuffle when an increment has few keys."""
+    measures = [keys.count, partial(Extent.of, stored, keys.columns)]
+    key_count, extent = run_together(stored.sparkSession, measures)
+    return KeySet(keys, key_count).narrow(stored, extent)
+
+
+def _replacements(feed: DataFrame, warehouse: Warehouse, scratch: Scratch) -> DataFrame:
+    """Per row ID with a ``new`` version in the feed, that and the ``old`` one counted so far."""
+    values = COUNTED_LINES.columns[1:-1]
+    line = F.struct(*values, VERSION)
+    arrived = keep_last(valid_lines(feed), ["row_id"], values).select("row_id", line.alias("new"))
+    arrived = scratch.materialize(arrived)
+    history = _narrowed(warehouse.read(COUNTED_LINES), arrived.select("row_id"))
+    counted = keep_last(history.withColumnRenamed(VERSION, ARRIVAL), ["row_id"], values)
+    paired = arrived.join(counted.select("row_id", line.alias("old")), "row_id", "left")
+    return scratch.materialize(paired.where(f"old IS NULL OR new.{VERSION} > old.{VERSION}"))
+
+
+def _totals_after(totals: DataFrame, replacements: DataFrame) -> DataFrame:
+    """The totals with each new version added and each old one taken out."""
+    steps = (
+        replacements.selectExpr("stack(2, 1L, new, -1L, old) AS (lines, line)")
+        .where("line IS NOT NULL")
+        .selectExpr(
+            "line.order_date",
+            "line.region",
+            "lines",
+            "lines * line.quantity AS units",
+            "lines * line.sales AS total_sales",
+            "lines * line.profit AS total_profit",
+        )
+    )
+    return (
+        steps.unionByName(totals)
+        .groupBy("order_date", "region")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("lines", "units")),
+            *(money(f"sum({name})").alias(name) for name in ("total_sales", "total_profit")),
+        )
+        .where("lines > 0")
+    )
 
 
 def update_daily_region_sales(feed: DataFrame, warehouse: Warehouse) -> None:
@@ -81,44 +122,14 @@ def update_daily_region_sales(feed: DataFrame, warehouse: Warehouse) -> None:
     A correction can come after any delay, so the counted lines cannot expire from a state store.
     They are kept in a table that is only appended to, and published together with the totals.
     """
-    values = COUNTED_LINES.columns[1:-1]
-    line = F.struct(*values, VERSION)
     with Load(warehouse) as load:
-        arrived = keep_last(valid_lines(feed), ["row_id"], values)
-        arrived = load.scratch.materialize(arrived.select("row_id", line.alias("new")))
-        history = _narrowed(warehouse.read(COUNTED_LINES), arrived.select("row_id"))
-        counted = keep_last(history.withColumnRenamed(VERSION, ARRIVAL), ["row_id"], values)
-        replacements = load.scratch.materialize(
-            arrived.join(counted.select("row_id", line.alias("old")), "row_id", "left").where(
-                f"old IS NULL OR new.{VERSION} > old.{VERSION}"
-            )
-        )
+        replacements = _replacements(feed, warehouse, load.scratch)
         if replacements.isEmpty():
             return
-        steps = (
-            replacements.selectExpr("stack(2, 1L, new, -1L, old) AS (lines, line)")
-            .where("line IS NOT NULL")
-            .selectExpr(
-                "line.order_date",
-                "line.region",
-                "lines",
-                "lines * line.quantity AS units",
-                "lines * line.sales AS total_sales",
-                "lines * line.profit AS total_profit",
-            )
-        )
-        totals = (
-            steps.unionByName(warehouse.read(DAILY_REGION_SALES))
-            .groupBy("order_date", "region")
-            .agg(
-                *(F.sum(name).alias(name) for name in ("lines", "units")),
-                *(money(f"sum({name})").alias(name) for name in ("total_sales", "total_profit")),
-            )
-            .where("lines > 0")
-        )
+        totals = _totals_after(warehouse.read(DAILY_REGION_SALES), replacements)
         load.together(
-            lambda: load.draft.replace(DAILY_REGION_SALES, totals),
-            lambda: load.draft.append(COUNTED_LINES, replacements.select("row_id", "new.*")),
+            partial(load.draft.replace, DAILY_REGION_SALES, totals),
+            partial(load.draft.append, COUNTED_LINES, replacements.select("row_id", "new.*")),
         )
         load.publish()
 

@@ -17,6 +17,17 @@ from tests.rows import fact_row, read_rows, write_source
 DATA = ["large", "awkward", "empty"]
 
 
+@pytest.fixture(scope="module")
+def sources(sources, tmp_path_factory) -> dict[str, str]:
+    """Adds the large star with every third line turned into a copy of one line of 2015."""
+    tables = {table: read_rows(sources["large"], table) for table in STAR_TABLES}
+    fact = tables[FACT_ORDER_LINES]
+    original = next(row for row in fact if row["order_date_key"] // 10000 == 2015)
+    for row in fact[::3]:
+        row.update({name: original[name] for name in FACT_ORDER_LINES.attributes})
+    return sources | {"skewed": write_source(tmp_path_factory.mktemp("skewed"), tables)}
+
+
 def split_at_2017(source: str) -> tuple[list[dict], list[dict]]:
     lines = read_rows(source, FACT_ORDER_LINES)
     return (
@@ -96,7 +107,7 @@ def test_loss_scores_are_null_without_training_lines(spark, tmp_path):
     assert rows_of(margins.loss_line_classifier(spark, source)) == [(1, False, None)]
 
 
-@pytest.mark.parametrize("data", DATA)
+@pytest.mark.parametrize("data", [*DATA, "skewed"])
 def test_forecast_covers_every_month_and_beats_repeating_last_year(spark, sources, data):
     totals = duckdb_over(sources[data]).sql("""
         SELECT (category, sub_category, month_num, year), sum(sales)
@@ -108,7 +119,7 @@ def test_forecast_covers_every_month_and_beats_repeating_last_year(spark, source
     result = rows_of(forecast.monthly_sales_forecast(spark, sources[data]))
     assert [row[:4] for row in result] == [(*month, sales[*month, 2017]) for month in months]
     assert all(math.isfinite(row[4]) for row in result)
-    if data == "large":
+    if data in ("large", "skewed"):
         repeated = sum(abs(sales[*month, 2017] - sales[*month, 2016]) for month in months)
         assert sum(abs(float(row[3]) - row[4]) for row in result) < 0.8 * float(repeated)
 
@@ -152,7 +163,7 @@ def test_identical_customers_share_a_cluster(spark, tmp_path, customers):
     assert rows_of(result) == [(key, 1, 0.1, 1.0, 1) for key in range(customers)]
 
 
-@pytest.mark.parametrize("data", DATA)
+@pytest.mark.parametrize("data", [*DATA, "skewed"])
 def test_suggestions_are_new_to_the_customer_and_beat_popularity(spark, sources, tmp_path, data):
     past, later = split_at_2017(sources[data])
     bought = defaultdict(set)
@@ -178,7 +189,7 @@ def test_suggestions_are_new_to_the_customer_and_beat_popularity(spark, sources,
 
     hits = sum((customer, product) in ordered for customer, _, product, _ in result)
     assert rows_of(spark.read.parquet(f"{tmp_path}/evaluation")) == [(hits, baseline)]
-    if data == "large":
+    if data in ("large", "skewed"):
         assert hits > 1.5 * baseline
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model import DIM_CUSTOMER, FACT_ORDER_LINES, ORDER_FEED, ORDER_FILES
-from starmart.operators.joins import MAX_BROADCAST_KEYS, KeySet, splittable
+from starmart.operators import joins
+from starmart.operators.joins import Extent, KeySet, splittable
 from starmart.operators.star import lines_with, order_lines, placed_between, with_attributes
 from starmart.plans.recommendations import resolve_products
 from starmart.plans.screening import valid_lines
@@ -112,15 +113,25 @@ def test_a_rollup_does_not_multiply_the_lines(spark, sources, final_plan):
     assert "Expand" not in final_plan(geography_rollup(spark, sources["small"]))
 
 
-def test_keys_are_broadcast_only_while_they_are_few(spark, like_a_cluster, final_plan):
-    rows, huge = spark.range(100), 10**12
-    few, many = (KeySet(spark.range(5), MAX_BROADCAST_KEYS + more) for more in (0, 1))
-    for query in (few.narrow(rows, huge), few.remove_from(rows)):
+def test_keys_are_broadcast_only_while_they_are_few(spark, like_a_cluster, final_plan, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 5)
+    rows = spark.range(100)
+    stored, tiny = Extent.of(rows, ["id"]), Extent(5, {"id": 4})
+    few, many = (KeySet(spark.range(size), size) for size in (5, 6))
+    for query in (few.narrow(rows, stored), few.remove_from(rows)):
         assert "BroadcastHashJoin" in final_plan(query)
-    for query in (many.narrow(rows, huge), many.remove_from(rows), few.narrow(rows, few.size)):
+    for query in (many.narrow(rows, stored), many.remove_from(rows), few.narrow(rows, tiny)):
         assert "Broadcast" not in final_plan(query)
 
 
+def test_a_huge_batch_of_mostly_new_keys_still_narrows_the_table(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 5)
+    stored, written = spark.range(100), spark.range(200)
+    batch = KeySet(spark.range(97, 200), 103)
+    assert batch.narrow(stored, Extent.of(stored, ["id"])).count() == 3
+    assert batch.narrow(written, Extent.of(stored, ["id"])).count() == 103
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(hot_keys, final_plan):
     totals = hot_keys.groupBy("key").count()
     assert "skew=true" not in final_plan(hot_keys.join(totals, "key"))

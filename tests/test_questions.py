@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from starmart.model import DIM_PRODUCT, DIM_RECOMMENDATIONS, FACT_ORDER_LINES
+from starmart.model import DIM_PRODUCT, DIM_RECOMMENDATIONS, FACT_ORDER_LINES, PRODUCT
 from starmart.reports import questions
 from starmart.reports.answer_verdicts import IN_ENGLISH, compare_answers, plain_language_verdicts
 from starmart.reports.plain_language import UnclearQuestion, plain_language_question
@@ -41,6 +41,13 @@ def test_english_gives_the_same_answer_in_the_same_order(spark, sources, name):
     assert as_returned(in_english) == as_returned(expected)
 
 
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+def test_the_example_question_needs_no_particular_values(spark, sources, data):
+    result = plain_language_question(spark, sources[data])
+    assert result.columns == [*PRODUCT, "total_sales", "profit_margin_pct", "use_case"]
+    assert result.isEmpty() == (data == "empty")
+
+
 def test_english_tells_placed_from_shipped(spark, sources):
     question = "Compare orders, units, sales and profit placed in 2015 versus shipped in 2015."
     in_english = rows_of(plain_language_question(spark, sources["medium"], question))
@@ -108,6 +115,12 @@ def test_a_verdict_fails_on_a_changed_or_repeated_row(spark):
             "state, sum(profit)",
             "WHERE order_date_key // 10000 IN (2014, 2017) GROUP BY 1 ORDER BY 2, 1 LIMIT 3",
         ),
+        (
+            "Units in the East vs the West, 2015 vs 2016",
+            "order_date_key // 10000, region, sum(quantity)",
+            "WHERE region IN ('East', 'West') AND order_date_key // 10000 IN (2015, 2016)"
+            " GROUP BY 1, 2 ORDER BY 1, 2",
+        ),
         (
             'Top 2 segments by line items for "Same Day"',
             "segment, count(*)",
@@ -134,6 +147,9 @@ def test_english_filters_and_ranks(spark, sources, question, columns, rest):
         "How many products had sales?",
         "What are the sales per order?",
         "Show the use cases by region",
+        "How many orders had negative profit?",
+        "Sales placed in 2015 and shipped in 2016",
+        "Top 3 products in 2015 versus 2016",
     ],
 )
 def test_a_question_that_is_not_fully_understood_is_refused(spark, sources, question):

@@ -192,3 +192,16 @@ def test_loading_a_json_folder_again_changes_only_the_date(spark, tmp_path):
             (1, 4, day, "Sturdy.", "description", "a.example")
         ]
         assert rows_of(star.read(UNREADABLE_FILES), "file_id") == [(2,)]
+
+
+def test_json_lines_keep_their_order_when_the_file_is_split(spark, settings, tmp_path):
+    location = rows.write_source(tmp_path / "star", {model.DIM_PRODUCT: [(4, "P", "N", "A", "B")]})
+    documents = [{"product_key": 4, "recommendations": [rows.entry(f"v{n}")]} for n in range(30)]
+    text = "\n".join([*map(json.dumps, documents), "", '{"product_key": 4, "recomm'])
+    folder = write_files(tmp_path / "notes", [text.encode()])
+    settings({"spark.sql.files.maxPartitionBytes": "1500"})
+
+    report = load_note_exports(spark, folder, location, json_lines=True)
+    assert (report.entries_submitted, report.files_unreadable) == (30, 1)
+    loaded = Warehouse.open(spark, location).read(model.DIM_RECOMMENDATIONS)
+    assert rows_of(loaded, "recommendation_text") == [("v29",)]
