@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import key_of
-from starmart.model import CATEGORY_PATH
+from starmart.model import CATEGORY_PATH, DIM_PRODUCT
 from starmart.operators.star import order_lines, with_attributes
 from starmart.sources.scratch import output_folder, save
 from starmart.sources.warehouse import Warehouse
@@ -56,24 +56,30 @@ def _markup_band(unit_cost: str) -> Column:
 class LossModel:
     """The chance that a line loses money, from what its product has cost before.
 
-    ``costs`` has each product's summed cost and units, which give a line's expected markup.
-    ``rates`` has the observed losses per discount, then per markup band within it, then per
-    sub-category within that. Both hold only exact sums, so training is repeatable.
+    ``products`` has each product's sub-category and its summed cost and units, which give a line's
+    expected markup. ``rates`` has the observed losses per discount, then per markup band within it,
+    then per sub-category within that. Both hold only exact sums, so training is repeatable.
     """
 
-    costs: DataFrame
+    products: DataFrame
     rates: DataFrame
 
     @classmethod
-    def train(cls, lines: DataFrame, folder: str) -> None:
-        """Fit the model to lines with their ``sub_category``, and save it in ``folder``."""
+    def train(cls, lines: DataFrame, catalogue: DataFrame, folder: str) -> None:
+        """Fit the model to order lines and the product dimension, and save it in ``folder``."""
         lines = lines.selectExpr("*", "abs(sales - profit) AS cost", "abs(int(quantity)) AS units")
         totals = [F.sum(name).alias(f"total_{name}") for name in ("cost", "units")]
-        costs = save(lines.groupBy("product_key").agg(*totals), f"{folder}/costs")
+        # Spark cannot split a hot product over two joins in a row, so lines get all in one.
+        products = (
+            lines.groupBy("product_key")
+            .agg(*totals)
+            .join(catalogue.select("product_key", "sub_category"), "product_key", "full")
+        )
+        products = save(products, f"{folder}/products")
         # A line's own cost is left out, as it will be for the lines that are scored later.
         band = _markup_band("try_divide(double(total_cost - cost), total_units - units)")
         rates = (
-            lines.join(costs, "product_key")
+            lines.join(products, "product_key")
             .withColumn("markup_band", band)
             .rollup(*_FEATURES)
             .agg(
@@ -87,12 +93,12 @@ class LossModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LossModel:
         """Read a model that ``train`` saved."""
-        return cls(spark.read.parquet(f"{folder}/costs"), spark.read.parquet(f"{folder}/rates"))
+        return cls(spark.read.parquet(f"{folder}/products"), spark.read.parquet(f"{folder}/rates"))
 
     def score(self, lines: DataFrame) -> DataFrame:
         """Add ``loss_probability``, and as ``baseline`` the loss rate at the line's discount."""
         band = _markup_band("try_divide(double(total_cost), total_units)")
-        scored = lines.join(self.costs, "product_key", "left").withColumn("markup_band", band)
+        scored = lines.join(self.products, "product_key", "left").withColumn("markup_band", band)
         overall = self.rates.where("depth = 0").selectExpr("lost / seen").first()
         probability = overall_rate = F.lit(overall and overall[0]).cast("double")
         for depth in range(1, len(_FEATURES) + 1):
@@ -119,9 +125,8 @@ def loss_line_classifier(
     model beside that of the baseline.
     """
     star, folder = Warehouse.open(spark, source), output_folder(spark, target)
-    lines = with_attributes(order_lines(star), star, ["sub_category"], how="left")
-    is_past = F.col("order_date_key") < key_of(cutoff)
-    LossModel.train(lines.where(is_past), f"{folder}/model")
+    lines, is_past = order_lines(star), F.col("order_date_key") < key_of(cutoff)
+    LossModel.train(lines.where(is_past), star.read(DIM_PRODUCT), f"{folder}/model")
 
     later = lines.where(~is_past).withColumn("is_loss", F.expr("profit < 0")).drop("profit")
     scored = LossModel.load(spark, f"{folder}/model").score(later)

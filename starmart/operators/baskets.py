@@ -1,8 +1,9 @@
 """Exact co-occurrence of products in orders, where one order may hold most of the catalogue.
 
-Pairing every product of an order with every other grows with the square of its size. The
-operators here never expand a product's largest orders. They only look up whether a partner that
-was found elsewhere is in those too.
+Pairing every product of an order with every other grows with the square of its size, and MLlib's
+FP-growth needs each order as one array. The operators here keep one row per product and order, and
+never expand a product's largest orders. They only look up whether a partner that was found
+elsewhere is in those too.
 """
 
 from __future__ import annotations

@@ -62,38 +62,41 @@ def offered_keys(star: Snapshot, references: Mapping[str, StarTable]) -> DataFra
     )
 
 
-def enforce(
-    star: Snapshot, table: StarTable, loaded: DataFrame, loaded_count: int, before: Extent
-) -> None:
-    """Raise ConstraintError unless the rows just ``loaded`` into a table obey its rules.
+def enforce_values(star: Snapshot, table: StarTable, loaded: DataFrame) -> None:
+    """Raise ConstraintError if rows ``loaded`` into a table hold a null or an unknown reference.
 
-    Keys are checked on the table as it was written. Nulls and references are checked on the loaded
-    values only, so that an old orphan does not block new data.
+    Stored values are not looked at, so that an old orphan does not block new data.
     """
-    findings = [_finding(null_counts(loaded), "null", "column_name", "null_rows")]
-
-    written = star.read(table)
-    for key in table.unique_keys.values():
-        rivals = written
-        if table.grows and key[0] in table.numeric_keys:
-            rivals = KeySet(loaded.select(key), loaded_count).narrow(written, before)
-        label = f"'{', '.join(key)}'"
-        findings.append(_finding(repeated_keys(rivals, key), "repeated", label, "copies"))
-
     references = {name: to for name, to in table.references.items() if name in loaded.columns}
+    lacks = F.when(F.col("column_name").isin(*references), "unresolved").otherwise("null")
+    findings = [null_counts(loaded).select(lacks, "column_name", "null_rows")]
     if references:
         parents = offered_keys(star, references)
         orphans = used_keys(loaded, references).join(parents, parents.columns, "left_anti")
-        findings.append(_finding(orphans, "unknown", "child_column", "child_rows"))
+        findings.append(orphans.select(F.lit("unknown"), "child_column", "child_rows"))
+    _raise_if_any(table, findings)
+
 
-    totals = union_all(findings).where("found > 0").groupBy("rule", "columns").sum("found")
-    violations = [
-        Violation("unresolved" if rule == "null" and name in references else rule, name, rows)
-        for rule, name, rows in totals.collect()
-    ]
-    if violations:
-        raise ConstraintError(table, sorted(violations))
+def enforce_unique_keys(
+    written: DataFrame, table: StarTable, loaded: DataFrame, loaded_count: int, before: Extent
+) -> None:
+    """Raise ConstraintError if a key repeats in a table as it was ``written``.
+
+    In a table that was much larger ``before`` than the load, only the loaded keys are compared.
+    """
+    findings = []
+    for key in table.unique_keys.values():
+        rivals = written
+        if table.grows and key[0] in table.numeric_keys:
+            rivals = KeySet(loaded.select(key), loaded_count).narrow(written, before)
+        repeats = repeated_keys(rivals, key)
+        findings.append(repeats.select(F.lit("repeated"), F.lit(", ".join(key)), "copies"))
+    _raise_if_any(table, findings)
 
 
-def _finding(rows: DataFrame, rule: str, columns: str, found: str) -> DataFrame:
-    return rows.selectExpr(f"'{rule}' AS rule", f"{columns} AS columns", f"{found} AS found")
+def _raise_if_any(table: StarTable, findings: Sequence[DataFrame]) -> None:
+    """Add up findings, whose columns are those of ``Violation``, by rule and columns."""
+    found = union_all(each.toDF(*Violation._fields) for each in findings).where("rows > 0")
+    totals = found.groupBy("rule", "columns").sum("rows").collect()
+    if totals:
+        raise ConstraintError(table, sorted(Violation(*total) for total in totals))

@@ -1,8 +1,9 @@
 """Repeatable k-means for standardized points with a few coordinates.
 
-A single random start often ends in a poor local optimum, and restarts multiply the passes over the
-data. So the starts compete on a coarse histogram of the points, whose size is fixed, and only the
-best one is refined on the points themselves.
+MLlib draws its start from the partitions, so its clusters change with the partitioning. A single
+start also often ends in a poor local optimum, and restarts multiply the passes over the data. Here
+the starts compete on a coarse histogram of the points, of at most 21 cells per coordinate, and only
+the best one is refined on the points themselves, by one Spark aggregation per step.
 """
 
 from __future__ import annotations

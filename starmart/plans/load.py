@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from starmart.model import StarTable, Table
 from starmart.operators.concurrency import finish, run_together, start
-from starmart.operators.constraints import enforce
+from starmart.operators.constraints import enforce_unique_keys, enforce_values
 from starmart.operators.dedup import VERSION, VERSION_FIELD
 from starmart.operators.joins import Extent, KeySet
 from starmart.operators.merge import Changes, MergeCounts, compare, settle
@@ -57,11 +57,13 @@ class Load:
         compared = compare(candidates, incoming, table, self.out_of_order)
         changes = settle(compared, table, extent.highest[table.primary_key], self.scratch)
         if changes.counts.written or self.draft.borrows(table):
-            self._write(stored, changes)
             supplied = {table.primary_key, *incoming.columns}
             loaded = changes.rows.selectExpr(*(name for name in table.columns if name in supplied))
+            self.before_publishing(partial(enforce_values, self.draft, table, loaded))
+            self._write(stored, changes)
+            written, count = self.draft.read(table), changes.counts.written
             self.before_publishing(
-                partial(enforce, self.draft, table, loaded, changes.counts.written, extent)
+                partial(enforce_unique_keys, written, table, loaded, count, extent)
             )
         self.counts[table.name] = changes.counts
         log.info("%s: %s", table.name, changes.counts)

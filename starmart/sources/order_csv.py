@@ -53,14 +53,11 @@ def parse_order_files(files: DataFrame) -> DataFrame:
     Records are parsed where they are read, unless one task would get more than twice a core's share
     of the text, as it does with one giant file. Then they are dealt out evenly first.
     """
-    text = F.decode("content", ENCODING)
-    width, busiest_bytes, total_bytes = _measure_archive(files, text)
+    files = _with_headers(files)
+    width, busiest_bytes, total_bytes = _measure_archive(files)
+    texts = F.array_remove(F.regexp_extract_all("text", F.lit(_RECORD), 1), "")
     records = (
-        files.select("file_id", F.regexp_extract_all(text, F.lit(_RECORD), 1).alias("texts"))
-        .withColumn("texts", F.array_remove("texts", ""))
-        .withColumn("cells", _split_cells(F.get("texts", 0), width))
-        .selectExpr("file_id", "texts", "array(cells.*) AS header")
-        .select("file_id", "texts", _positions_in("header"))
+        files.withColumn("texts", texts)
         # With an inner explode, Spark would infer a filter that splits each file a second time.
         .selectExpr("file_id", "positions", "posexplode_outer(texts) AS (record_no, text)")
         .where("record_no > 0")
@@ -75,16 +72,25 @@ def parse_order_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _measure_archive(files: DataFrame, text: Column) -> tuple[int, int, int]:
-    """Room for the widest header, the bytes that the busiest task reads, and all bytes."""
-    commas = _commas(F.regexp_extract(text, _HEADER, 1))
+def _with_headers(files: DataFrame) -> DataFrame:
+    """Each file's ``file_id``, its ``text``, and the ``positions`` that its header gives."""
+    header = F.concat(F.regexp_extract("text", _HEADER, 1), F.lit(","))
+    cells = F.regexp_extract_all(header, F.lit(f"({_CELL}),"), 1)
+    names = F.transform(cells, lambda cell: F.regexp_replace(cell, r'\A"(.*)"\z', "$1"))
+    return (
+        files.withColumn("text", F.decode("content", ENCODING))
+        .withColumn("header", names)
+        .select("file_id", "text", _positions_in("header"))
+    )
+
+
+def _measure_archive(files: DataFrame) -> tuple[int, int, int]:
+    """How many cells of a record matter, the bytes that the busiest task reads, and all bytes."""
     per_task = files.groupBy(F.spark_partition_id()).agg(
-        F.max(commas).alias("commas"), F.sum(F.length("content")).alias("bytes")
+        F.expr("max(array_max(positions)) + 1 AS width"), F.expr("sum(octet_length(text)) AS bytes")
     )
-    most_commas, busiest, total = per_task.selectExpr(
-        "nvl(max(commas), 0)", "nvl(max(bytes), 0)", "nvl(sum(bytes), 0)"
-    ).first()
-    return most_commas + 1, busiest, total
+    overall = ["greatest(max(width), 1)", "nvl(max(bytes), 0)", "nvl(sum(bytes), 0)"]
+    return tuple(per_task.selectExpr(overall).first())
 
 
 def _commas(record: Column | str) -> Column:

@@ -106,6 +106,12 @@ def test_long_cells_are_read_whole(spark):
     assert rows_of(order_csv.parse_order_files(files), "product_name", "profit") == [(name, "2")]
 
 
+def test_a_file_that_is_no_export_does_not_disturb_the_others(spark):
+    junk, export = b"x," * 50_000, rows.as_csv(rows.line(7))
+    files = rows.frame(spark, model.ORDER_FILES, (1, junk), (2, export))
+    assert rows_of(order_csv.parse_order_files(files), "file_id", "row_id") == [(2, 7)]
+
+
 def test_a_very_wide_file_loses_no_column(spark, tmp_path):
     content = b"x" * 2000 + b"," * 200 + b"Row ID\n" + b"," * 200 + b"7\n"
     archived = order_csv.parse_order_files(rows.frame(spark, model.ORDER_FILES, (1, content)))
