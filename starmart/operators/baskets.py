@@ -129,48 +129,56 @@ def frequent_pairs(baskets: Baskets, min_orders: int, scratch: Scratch) -> DataF
 def frequent_sets(baskets: Baskets, min_orders: int, scratch: Scratch) -> DataFrame:
     """All sets of two or more ``products``, ascending, with ``min_orders`` or more ``orders``.
 
-    Sets grow one product at a time inside the orders that hold them, and only along frequent pairs,
-    so the work follows the number of frequent sets and not the size of any order.
+    As in Apriori, sets grow one product at a time, and only inside the orders that hold them.
     """
-    pairs = frequent_pairs(baskets, min_orders, scratch)
-    level = scratch.materialize(
-        pairs.selectExpr("array(product_a, product_b) AS products", "pair_orders AS orders")
-    )
-    steps = level.selectExpr("products[0] AS last", "products[1] AS product_key")
+    pairs = scratch.materialize(frequent_pairs(baskets, min_orders, scratch))
+    level = pairs.selectExpr("array(product_a, product_b) AS products", "pair_orders AS orders")
     paired = level.selectExpr("explode(products) AS product_key").distinct()
     items = scratch.materialize(
-        baskets.items.where("basket_size > 2")
-        .join(splittable(paired), "product_key")
-        .select("basket", "product_key")
+        baskets.items.where("basket_size > 2").join(splittable(paired), "product_key")
     )
-
-    def grow(holders: DataFrame, sets: DataFrame) -> DataFrame:
-        """From the orders that hold smaller sets to the orders that hold ``sets``."""
-        parts = sets.selectExpr(
-            "slice(products, 1, size(products) - 1) AS base",
-            "element_at(products, -1) AS product_key",
-            "products",
-        )
-        grown = holders.toDF("basket", "base").join(parts, "base")
-        return grown.join(items, ["basket", "product_key"]).select("basket", "products")
-
-    levels = [level]
-    holders = grow(items.selectExpr("basket", "array(product_key)"), level)
-    while not level.isEmpty():
-        sibling = "array_append(slice(products, 1, size(products) - 1), product_key) AS sibling"
-        candidates = (
-            level.withColumn("last", F.element_at("products", -1))
-            .join(steps, "last")
-            .selectExpr("array_append(products, product_key) AS products", sibling)
-            .join(level.selectExpr("products AS sibling"), "sibling", "left_semi")
-        )
-        holders = scratch.materialize(grow(holders, candidates))
+    singles = items.selectExpr("basket", "basket_size", "array(product_key) AS products")
+    levels, holders = [level], _holders_of(level, singles, items)
+    while not (candidates := scratch.materialize(_one_larger(level, pairs))).isEmpty():
+        holders = scratch.materialize(_holders_of(candidates, holders, items))
         counts = holders.groupBy("products").agg(F.count("*").alias("orders"))
         level = scratch.materialize(counts.where(F.col("orders") >= min_orders))
         levels.append(level)
     return union_all(levels)
 
 
+def _one_larger(frequent: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sets that end in a frequent pair, and are frequent without either of these two."""
+    all_but_last = "slice(products, 1, size(products) - 1)"
+    return (
+        frequent.join(pairs, F.element_at("products", -1) == F.col("product_a"))
+        .selectExpr(
+            "array_append(products, product_b) AS products",
+            f"array_append({all_but_last}, product_b) AS sibling",
+        )
+        .join(frequent.selectExpr("products AS sibling"), "sibling", "left_semi")
+        .select("products")
+    )
+
+
+def _holders_of(sets: DataFrame, holders: DataFrame, items: DataFrame) -> DataFrame:
+    """The orders that hold ``sets``, from the ``holders`` of those without their last product.
+
+    Each order takes the shorter way: a small one tries its own few products, however many sets a
+    popular product is in, and a large one tries the sets, however many products it has.
+    """
+    steps = sets.selectExpr(
+        "slice(products, 1, size(products) - 1) AS base",
+        "element_at(products, -1) AS product_key",
+        "products",
+    )
+    bases, items = holders.withColumnRenamed("products", "base"), items.drop("basket_size")
+    is_small = F.col("basket_size") <= SMALL_BASKET
+    small = bases.where(is_small).join(items, "basket").join(steps, ["base", "product_key"])
+    large = bases.where(~is_small).join(steps, "base").join(items, ["basket", "product_key"])
+    return union_all([small, large]).select("basket", "basket_size", "products")
+
+
 def neighbour_counts(baskets: Baskets, scratch: Scratch) -> DataFrame:
     """Per ``product_key``, the number of distinct other products it shares an order with.
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.concurrency import run_together
+
 # Up to this many 64-bit keys are sent to every executor, where they take about 200 MB.
 MAX_BROADCAST_KEYS = 4_000_000
 
@@ -66,6 +69,13 @@ class KeySet:
         return rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """``KeySet.narrow`` for a table and a column of keys that have not been measured yet."""
+    measures = [keys.count, partial(Extent.of, table, keys.columns)]
+    key_count, extent = run_together(table.sparkSession, measures)
+    return KeySet(keys, key_count).narrow(table, extent)
+
+
 def splittable(aggregated: DataFrame) -> DataFrame:
     """Prepare per-key results for a join back to their rows, where one key may be very frequent.
 

@@ -28,10 +28,12 @@ class MergeCounts:
 
     @property
     def written(self) -> int:
+        """The rows that the merge had to write."""
         return self.inserted + self.changed
 
     @property
     def submitted(self) -> int:
+        """All distinct keys, whatever became of them."""
         return self.written + self.unchanged
 
 

@@ -181,10 +181,12 @@ def load_new_batches(
     The dimensions go out first and ``after_dimensions`` is called, for instance to start enrichment
     while the much larger fact is merged. Batches count as finished once the fact is published. If
     the job stops in between, running it again finds the same keys and completes the fact.
+
+    A batch that lands after its successor was loaded overwrites none of the successor's values.
     """
     finished = warehouse.progress.get(_FINISHED_BATCHES, [])
     is_finished = F.col("batch_date").isin([date.fromisoformat(day) for day in finished])
-    with Load(warehouse) as load:
+    with Load(warehouse, out_of_order=True) as load:
 
         def publish_dimensions() -> None:
             load.publish()

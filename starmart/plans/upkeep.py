@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Collection, Sequence
 from functools import partial
 
-from starmart.model import STAR_TABLES, StarTable
+from starmart.model import STAR_TABLES, StarTable, Table
 from starmart.operators.dedup import VERSION_FIELD
 from starmart.plans.load import Load
 from starmart.sources.warehouse import Snapshot, Warehouse, clustered
@@ -41,8 +41,9 @@ def compact(warehouse: Warehouse, years: Collection[int] | None = None) -> None:
     from time to time. Of the fact it takes ``years``, by default those with several folders.
     """
 
-    def rewrite(load: Load, table: StarTable) -> None:
-        rows, layout = warehouse.scan(table, VERSION_FIELD), table.partitioning
+    def rewrite(load: Load, table: Table) -> None:
+        hidden = [VERSION_FIELD] if table in STAR_TABLES else []
+        rows, layout = warehouse.scan(table, *hidden), table.partitioning
         if warehouse.borrows(table):
             load.draft.replace(table, clustered(table, rows))
         elif layout:
@@ -55,5 +56,5 @@ def compact(warehouse: Warehouse, years: Collection[int] | None = None) -> None:
             load.draft.replace(table, clustered(table, rows))
 
     with Load(warehouse) as load:
-        load.together(*(partial(rewrite, load, table) for table in STAR_TABLES))
+        load.together(*(partial(rewrite, load, table) for table in warehouse.tables()))
         load.publish()

@@ -19,6 +19,7 @@ from starmart.model import (
 )
 from starmart.operators.constraints import repeated_keys
 from starmart.operators.dedup import keep_last
+from starmart.operators.joins import narrowed
 from starmart.operators.star import with_attributes
 from starmart.operators.unions import union_all
 from starmart.plans.screening import first_fault, typed_lines, valid_lines
@@ -191,11 +192,12 @@ def fact_change_preview(spark: SparkSession, source: str) -> DataFrame:
         **{name: [name] for name in MEASURES},
     }
     compared = [name for names in aspects.values() for name in names]
-    lines = valid_lines(read_table(spark, source, ORDER_FEED))
+    feed = read_table(spark, source, ORDER_FEED)
+    stored = narrowed(star.read(FACT_ORDER_LINES), feed.selectExpr("row_id AS source_row_id"))
     paired = (
-        keep_last(lines, ["source_row_id"], compared)
+        keep_last(valid_lines(feed), ["source_row_id"], compared)
         .select("source_row_id", F.struct(*compared).alias("new"))
-        .join(star.read(FACT_ORDER_LINES), "source_row_id", "left")
+        .join(stored, "source_row_id", "left")
     )
     differences = names_where(
         {

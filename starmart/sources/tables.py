@@ -12,8 +12,11 @@ from pyspark.sql.types import DataType, StructType
 from starmart.model import Table
 from starmart.sources import files
 
-# Input is dealt out to idle cores only up to this size, and in portions of at least that size.
-_MAX_DEALT_BYTES, _MIN_PORTION_BYTES = 1 << 30, 256 << 10
+# A Parquet file of up to this size may be a single row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
+# Less input than this is not worth a task of its own.
+_MIN_TASK_BYTES = 256 << 10
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -29,13 +32,13 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 def read_for_parsing(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Like ``read_table``, for raw input that costs much more to process than to read.
 
-    A delivery of one or two files often cannot be split and would keep a single core busy, so it is
+    A delivery of one or two small files cannot be split and would keep a single core busy, so it is
     dealt out first. Large input has enough splits of its own and is never shuffled.
     """
     rows = read_table(spark, folder, table)
     file_count, size = files.measure(spark, table_path(folder, table))
-    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_PORTION_BYTES)
-    if size > _MAX_DEALT_BYTES or tasks <= 2 * file_count:
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    if size > _ROW_GROUP_BYTES or tasks <= 2 * file_count:
         return rows
     return rows.repartition(tasks, table.columns[0])
 

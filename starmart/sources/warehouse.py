@@ -95,13 +95,17 @@ class Snapshot:
         """The description stored with the table."""
         return self._entry(table).description
 
-    def register_views(self) -> None:
-        """Make the star, the quarantines and the monitors, as they are now, known to SQL."""
-        tables = {
+    def tables(self) -> list[Table]:
+        """The tables of the star, and the quarantines and monitors that loads have added."""
+        stored = {
             name: Table(name, entry.description, tuple(StructType.fromJson(entry.schema)))
             for name, entry in self.entries.items()
         }
-        for table in (tables | {table.name: table for table in STAR_TABLES}).values():
+        return list((stored | {table.name: table for table in STAR_TABLES}).values())
+
+    def register_views(self) -> None:
+        """Make all tables, as they are now, available to ``spark.sql`` by name."""
+        for table in self.tables():
             self.read(table).createOrReplaceTempView(table.name)
 
     def _entry(self, table: Table) -> _Entry:
@@ -118,15 +122,14 @@ class Warehouse(Snapshot):
     def open(cls, spark: SparkSession, location: str) -> Warehouse:
         """Open a warehouse, or a plain folder that holds ``<table name>.parquet`` per table."""
         location = files.qualify(spark, location)
-        names = files.list_names(spark, f"{location}/{_MANIFESTS}")
-        latest = max((name for name in names if name.endswith(".json")), default=None)
+        latest = files.last_match(spark, f"{location}/{_MANIFESTS}/*.json")
         if latest is None:
             entries = {
                 table.name: _Entry.of(table, [table_path(location, table)], borrowed=True)
                 for table in STAR_TABLES
             }
             return cls(spark, location, 0, entries, {})
-        manifest = json.loads(files.read_text(spark, f"{location}/{_MANIFESTS}/{latest}"))
+        manifest = json.loads(files.read_text(spark, latest))
         entries = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
         return cls(spark, location, manifest["version"], entries, manifest["progress"])
 

@@ -22,9 +22,8 @@ from starmart.model import (
     Table,
     column,
 )
-from starmart.operators.concurrency import run_together
 from starmart.operators.dedup import ARRIVAL, VERSION, VERSION_FIELD, keep_last
-from starmart.operators.joins import Extent, KeySet
+from starmart.operators.joins import narrowed
 from starmart.plans.load import Load
 from starmart.plans.screening import valid_lines
 from starmart.sources.scratch import Scratch
@@ -72,20 +71,13 @@ FEED_LATENESS = Table(
 )
 
 
-def _narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Spare a large table the shuffle when an increment has few keys."""
-    measures = [keys.count, partial(Extent.of, stored, keys.columns)]
-    key_count, extent = run_together(stored.sparkSession, measures)
-    return KeySet(keys, key_count).narrow(stored, extent)
-
-
 def _replacements(feed: DataFrame, warehouse: Warehouse, scratch: Scratch) -> DataFrame:
     """Per row ID with a ``new`` version in the feed, that and the ``old`` one counted so far."""
     values = COUNTED_LINES.columns[1:-1]
     line = F.struct(*values, VERSION)
     arrived = keep_last(valid_lines(feed), ["row_id"], values).select("row_id", line.alias("new"))
     arrived = scratch.materialize(arrived)
-    history = _narrowed(warehouse.read(COUNTED_LINES), arrived.select("row_id"))
+    history = narrowed(warehouse.read(COUNTED_LINES), arrived.select("row_id"))
     counted = keep_last(history.withColumnRenamed(VERSION, ARRIVAL), ["row_id"], values)
     paired = arrived.join(counted.select("row_id", line.alias("old")), "row_id", "left")
     return scratch.materialize(paired.where(f"old IS NULL OR new.{VERSION} > old.{VERSION}"))
@@ -150,7 +142,7 @@ def update_feed_lateness(feed: DataFrame, increment: int, warehouse: Warehouse)
             )
         )
         fact = warehouse.read(FACT_ORDER_LINES).select("source_row_id")
-        stored = _narrowed(fact, per_row_id.select("source_row_id")).distinct()
+        stored = narrowed(fact, per_row_id.select("source_row_id")).distinct()
         monitor = (
             per_row_id.join(stored.selectExpr("*", "1 AS stored"), "source_row_id", "left")
             .withColumn("stored_lines", F.expr("lines * coalesce(stored, 0)"))

@@ -155,6 +155,18 @@ def test_a_load_that_stopped_after_its_dimensions_resumes_with_the_same_keys(spa
     assert [(row[0], row[5]) for row in resumed["fact_order_lines"]] == [(1, 1), (2, 2)]
 
 
+def test_a_batch_that_lands_after_its_successor_adds_lines_but_undoes_none(spark, warehouse):
+    successor = line(1, batch_date=MARCH, sales="3")
+    orders.load_new_batches(feed(spark, successor), warehouse)
+    whole_feed = feed(spark, successor, line(1, sales="1"), line(2, sales="2"))
+    assert orders.load_new_batches(whole_feed, warehouse).lines_read == 2
+    assert rows_of(warehouse.read(FACT_ORDER_LINES), "source_row_id", "sales") == [(1, 3), (2, 2)]
+
+    version = warehouse.version
+    assert orders.load_new_batches(whole_feed, warehouse).lines_read == 0
+    assert warehouse.version == version
+
+
 def test_refused_batches_change_no_table_and_say_why(spark, warehouse):
     lines = feed(spark, line(1), line(2, profit="NaN"), *[line(3, batch_date=FEBRUARY)] * 2)
     verdicts = strict.load_orders_strictly(lines, warehouse)

@@ -86,7 +86,8 @@ def test_each_cell_is_parsed_once(spark, sources, final_plan):
 def test_archived_csv_files_are_split_once_and_without_a_shuffle(spark, sources, final_plan):
     plan = final_plan(parse_order_files(read_table(spark, sources["small"], ORDER_FILES)))
     assert "Exchange" not in plan
-    assert plan.count("regexp_extract_all") == 1
+    header, whole_file = "concat", "text"
+    assert sorted(re.findall(r"regexp_extract_all\((\w+)", plan)) == [header, whole_file]
 
 
 def test_the_records_of_a_giant_csv_file_are_parsed_by_all_cores(spark):

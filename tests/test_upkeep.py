@@ -7,11 +7,11 @@ from collections.abc import Iterable
 from pathlib import Path
 
 from starmart.model import DIM_CUSTOMER, FACT_ORDER_LINES, STAR_TABLES
-from starmart.plans.orders import load_orders
+from starmart.plans.orders import REJECTED_LINES, load_orders
 from starmart.plans.upkeep import compact
 from starmart.sources.warehouse import Warehouse
 from tests.comparing import rows_of
-from tests.rows import FEBRUARY, MARCH, fact_row, feed, in_year, write_source
+from tests.rows import FEBRUARY, MARCH, fact_row, feed, in_year, line, write_source
 
 
 def files_in(folders: Iterable[str]) -> set[Path]:
@@ -23,15 +23,16 @@ def test_compaction_gathers_scattered_years_and_keeps_rows_and_versions(spark, w
     def deliver(*lines: dict) -> None:
         load_orders(feed(spark, *lines), warehouse, out_of_order=True)
 
-    deliver(in_year(1, 2015), in_year(2, 2016, batch_date=MARCH))
-    deliver(in_year(3, 2016, customer_id="C-2"))
-    before = {table: rows_of(warehouse.read(table)) for table in STAR_TABLES}
-    folders = {path for table in STAR_TABLES for path in warehouse.paths(table)}
+    deliver(in_year(1, 2015), in_year(2, 2016, batch_date=MARCH), line(8, sales=""))
+    deliver(in_year(3, 2016, customer_id="C-2"), line(9, sales=""))
+    tables = [*STAR_TABLES, REJECTED_LINES]
+    before = {table: rows_of(warehouse.read(table)) for table in tables}
+    folders = {path for table in tables for path in warehouse.paths(table)}
     compact(warehouse)
 
-    kept = {path for table in STAR_TABLES for path in warehouse.paths(table)} & folders
+    kept = {path for table in tables for path in warehouse.paths(table)} & folders
     assert sorted(warehouse.partitions(FACT_ORDER_LINES)) == [2015, 2016]
-    assert len(warehouse.paths(DIM_CUSTOMER)) == 1
+    assert len(warehouse.paths(DIM_CUSTOMER)) == len(warehouse.paths(REJECTED_LINES)) == 1
     assert [path[-4:] for path in kept if "order_year" in path] == ["2015"]
     assert files_in(warehouse.retired_paths()) == files_in(folders - kept) != set()
 
@@ -41,7 +42,7 @@ def test_compaction_gathers_scattered_years_and_keeps_rows_and_versions(spark, w
     compact(warehouse)
     deliver(in_year(2, 2016, batch_date=FEBRUARY, sales="99"))
     assert warehouse.version == version
-    assert {table: rows_of(warehouse.read(table)) for table in STAR_TABLES} == before
+    assert {table: rows_of(warehouse.read(table)) for table in tables} == before
 
 
 def test_compaction_makes_a_clone_independent_of_its_origin(spark, tmp_path):

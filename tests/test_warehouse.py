@@ -10,6 +10,8 @@ import pytest
 
 from starmart.model import DIM_SHIP_MODE, FACT_ORDER_LINES, STAR_TABLES
 from starmart.plans import jobs
+from starmart.plans.upkeep import copy_star
+from starmart.reports.questions import placed_vs_shipped
 from starmart.sources.scratch import Scratch, save, shared_folder
 from starmart.sources.tables import table_path
 from starmart.sources.warehouse import ConcurrentLoadError, Warehouse
@@ -93,6 +95,13 @@ def test_a_clone_changes_without_its_origin(spark, warehouse):
     assert rows_of(Warehouse.open(spark, warehouse.location).read(DIM_SHIP_MODE)) == [(1, "Drone")]
 
 
+def test_a_job_reads_a_warehouse_as_it_reads_a_plain_folder(spark, sources, warehouse):
+    copy_star(Warehouse.open(spark, sources["awkward"]), warehouse, [FACT_ORDER_LINES])
+    expected = rows_of(placed_vs_shipped(spark, sources["awkward"]))
+    for location in (warehouse.location, warehouse.clone().location):
+        assert rows_of(placed_vs_shipped(spark, location)) == expected
+
+
 def test_a_folder_that_holds_something_is_never_overwritten(spark, warehouse, tmp_path):
     (tmp_path / "keep.txt").write_text("kept")
     with pytest.raises(FileExistsError):
