@@ -1,4 +1,7 @@
-"""Command line for the everyday jobs. A failed job ends with a message and exit status 1."""
+"""Command line for the everyday jobs.
+
+The exit status is 1 if a job fails, and 3 if it finds a failed check or refuses a batch.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +21,11 @@ from starmart.operators.constraints import ConstraintError
 from starmart.plans.facts import apply_corrections, load_ready_lines, release_held_lines
 from starmart.plans.orders import load_dimensions, load_new_batches, load_order_exports, load_orders
 from starmart.plans.recommendations import load_note_exports, load_recommendations
-from starmart.plans.strict import load_orders_strictly, load_recommendations_strictly
+from starmart.plans.strict import (
+    load_order_exports_strictly,
+    load_orders_strictly,
+    load_recommendations_strictly,
+)
 from starmart.plans.upkeep import compact, copy_star
 from starmart.reports.inventory import column_inventory
 from starmart.reports.plain_language import UnclearQuestion, plain_language_question
@@ -50,14 +57,16 @@ _EXPECTED_FAILURES = (
     ConcurrentLoadError,
     ConstraintError,
     FileExistsError,
+    FileNotFoundError,
     PySparkException,
     UnclearQuestion,
 )
+_VERDICT_COLUMNS = ("passed", "accepted")
 _SHOWN_ROWS = 100
 
 
 def _spark() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+    return SparkSession.getActiveSession() or build_session(settings={"spark.log.level": "ERROR"})
 
 
 def _create(args: argparse.Namespace) -> object:
@@ -70,7 +79,8 @@ def _create(args: argparse.Namespace) -> object:
 
 def _load_csv(args: argparse.Namespace) -> object:
     """Load order exports: a CSV file, a folder of them, or a Parquet archive."""
-    return load_order_exports(_spark(), args.input, args.warehouse, not args.single_line)
+    load = load_order_exports_strictly if args.strict else load_order_exports
+    return load(_spark(), args.input, args.warehouse, not args.single_line)
 
 
 def _load_json(args: argparse.Namespace) -> object:
@@ -153,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     load_csv.add_argument(
         "--single-line", action="store_true", help="no cell has a line break, so files can be split"
     )
+    load_csv.add_argument("--strict", action="store_true", help="load nothing if a line is bad")
     load_json = command("load-json", _load_json, "warehouse", "input")
     load_json.add_argument("--load-date", type=date.fromisoformat, help="YYYY-MM-DD; else today")
     load_json.add_argument("--lines", action="store_true", help="files have one document per line")
@@ -175,18 +186,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _report(result: object, output: str | None) -> int:
+    """Print a result and return the exit status that it calls for."""
+    if not isinstance(result, DataFrame):
+        print(result)
+        return 0
+    verdicts = [name for name in _VERDICT_COLUMNS if (name, "boolean") in result.dtypes]
+    stored = save(result, output) if output or verdicts else result
+    stored.show(_SHOWN_ROWS, truncate=False)
+    return 0 if all(stored.where(f"NOT {name}").isEmpty() for name in verdicts) else 3
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, print its result and return the exit status."""
+    """Run one command and return the exit status."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
     try:
-        result = args.run(args)
-        if isinstance(result, DataFrame):
-            (save(result, args.output) if args.output else result).show(_SHOWN_ROWS, truncate=False)
-        else:
-            print(result)
+        return _report(args.run(args), args.output)
     except _EXPECTED_FAILURES as error:
         print(f"starmart: {error}", file=sys.stderr)
         return 1
-    return 0

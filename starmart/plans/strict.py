@@ -6,7 +6,9 @@ and the accepted ones are merged in another, instead of rewriting the tables onc
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.metrics import money
@@ -31,6 +33,7 @@ from starmart.plans.load import Load
 from starmart.plans.orders import merge_lines, screen_feed
 from starmart.plans.recommendations import REJECTED_ENTRIES, recommendation_rows, screen_entries
 from starmart.plans.screening import ScreenedLines, first_fault, typed_lines
+from starmart.sources.order_csv import read_order_exports
 from starmart.sources.scratch import Scratch, save
 from starmart.sources.warehouse import Warehouse
 
@@ -138,6 +141,17 @@ def load_orders_strictly(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
         return report.result()
 
 
+def load_order_exports_strictly(
+    spark: SparkSession, exports: str, location: str, multi_line: bool = True
+) -> DataFrame:
+    """Offer CSV exports as one batch, dated today, creating the warehouse if needed."""
+    with Scratch(spark) as scratch:
+        records = read_order_exports(spark, exports, scratch, multi_line)
+        as_batch = {"line_no": F.col("record_no"), "batch_date": F.lit(date.today())}
+        feed = scratch.materialize(records.withColumns(as_batch))
+        return load_orders_strictly(feed, Warehouse.create(spark, location))
+
+
 def load_recommendations_strictly(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load only the runs in which no usable entry claims a product key that does not exist.
 

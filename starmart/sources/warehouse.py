@@ -121,6 +121,12 @@ class Warehouse(Snapshot):
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Warehouse:
         """Open a warehouse, or a plain folder that holds ``<table name>.parquet`` per table."""
+        if not files.exists(spark, location):
+            raise FileNotFoundError(f"There is no warehouse at {location}")
+        return cls._at(spark, location)
+
+    @classmethod
+    def _at(cls, spark: SparkSession, location: str) -> Warehouse:
         location = files.qualify(spark, location)
         latest = files.last_match(spark, f"{location}/{_MANIFESTS}/*.json")
         if latest is None:
@@ -136,7 +142,7 @@ class Warehouse(Snapshot):
     @classmethod
     def create(cls, spark: SparkSession, location: str) -> Warehouse:
         """Create the star's tables, empty. Tables that are there already keep their rows."""
-        warehouse = cls.open(spark, location)
+        warehouse = cls._at(spark, location)
         if warehouse.version == 0:
             root = warehouse.location
             present = {f"{root}/{name}" for name in files.list_names(spark, root)}

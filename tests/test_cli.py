@@ -6,6 +6,8 @@ import json
 
 from starmart import catalog
 from starmart.cli import main
+from starmart.model import FACT_ORDER_LINES
+from starmart.sources.warehouse import Warehouse
 from tests.comparing import rows_of
 from tests.rows import as_csv, entry, feed, line
 
@@ -51,3 +53,13 @@ def test_every_job_is_listed_with_what_it_does(capsys):
 def test_a_failed_job_ends_with_status_one(spark, tmp_path, capsys):
     assert main(["load-csv", str(tmp_path / "star"), str(tmp_path / "missing.csv")]) == 1
     assert "missing.csv" in capsys.readouterr().err
+    assert main(["run", str(tmp_path / "nowhere"), "total_orders"]) == 1
+    assert "no warehouse" in capsys.readouterr().err
+
+
+def test_a_strict_load_of_a_bad_export_ends_with_status_three(spark, tmp_path):
+    star, export = str(tmp_path / "star"), tmp_path / "orders.csv"
+    for last_line, status, rows in ((line(2, sales="n/a"), 3, 0), (line(2), 0, 2)):
+        export.write_bytes(as_csv(line(1), last_line))
+        assert main(["load-csv", star, str(export), "--strict"]) == status
+        assert Warehouse.open(spark, star).read(FACT_ORDER_LINES).count() == rows
