@@ -58,10 +58,18 @@ class Baskets:
 
 
 def _join_in_tiles(items: DataFrame, others: DataFrame) -> DataFrame:
-    """Join rows of the same order, spreading a large order's ``items`` over several tasks."""
+    """Join rows of the same order, spreading a large order's ``items`` over several tasks.
+
+    ``others`` are copied only to tiles that hold an item, so never more often than they match.
+    """
     tiles = f"int(least(ceil(basket_size / {_TILE_SIZE}), {_MAX_TILES}))"
     left = items.withColumn("tile", F.expr(f"pmod(hash(product_key), {tiles})"))
-    right = others.withColumn("tile", F.expr(f"explode(sequence(0, {tiles} - 1))"))
+    used_tiles = left.where(f"basket_size > {_TILE_SIZE}").select("basket", "tile").distinct()
+    right = (
+        others.join(splittable(used_tiles), "basket", "left")
+        .where(f"tile IS NOT NULL OR basket_size <= {_TILE_SIZE}")
+        .fillna(0, ["tile"])
+    )
     # An explicit number keeps Spark from merging partitions that are small before they fan out.
     tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ["basket", "tile"]

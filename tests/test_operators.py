@@ -154,3 +154,12 @@ def test_an_order_of_the_whole_catalogue_is_never_expanded(spark, scratch):
     assert baskets.frequent_pairs(orders, 3, scratch).count() == 1000
     counts = baskets.neighbour_counts(orders, scratch).groupBy("neighbours").count()
     assert rows_of(counts) == [(199_999, 200_000)]
+
+
+def test_giant_orders_with_sparse_keys_meet_only_through_what_they_share(spark, scratch):
+    """No two keys fall into one word of a bit set, and only product -1 is in both orders."""
+    own = spark.range(300_000).selectExpr("string(id % 2) AS order_id", "id * 64 AS product_key")
+    shared = spark.range(2).selectExpr("string(id)", "-1L")
+    orders = baskets.Baskets.of(own.union(shared), scratch)
+    counts = baskets.neighbour_counts(orders, scratch).groupBy("neighbours").count()
+    assert rows_of(counts) == [(150_000, 300_000), (300_000, 1)]
