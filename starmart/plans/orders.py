@@ -178,9 +178,9 @@ def load_new_batches(
 ) -> OrderLoadReport:
     """Load the batches that earlier calls have not finished, in two published steps.
 
-    The dimensions go out first and ``after_dimensions`` is called, for instance to start enrichment
-    while the much larger fact is merged. Batches count as finished once the fact is published. If
-    the job stops in between, running it again finds the same keys and completes the fact.
+    The dimensions go out first and ``after_dimensions`` is called, for instance to announce new
+    products while the much larger fact is merged. Batches count as finished once the fact is
+    published. If the job stops in between, another run finds the same keys and completes the fact.
 
     A batch that lands after its successor was loaded overwrites none of the successor's values.
     """

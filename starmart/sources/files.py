@@ -32,13 +32,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """Of the paths that match a glob pattern, the last by name."""
-    file_system, path = _locate(spark, pattern)
-    matches = file_system.globStatus(path)
-    return matches[-1].getPath().toString() if matches else None
-
-
 def measure(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or below a path, and their bytes."""
     file_system, hadoop_path = _locate(spark, path)

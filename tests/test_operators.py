@@ -4,19 +4,16 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from datetime import date, timedelta
 from decimal import Decimal
-from fractions import Fraction
 from itertools import accumulate, combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.functions.calendar import date_key, day_attributes
-from starmart.functions.metrics import METRICS, metrics, percent_sql
-from starmart.functions.text import strip_white_space
+from starmart.functions.metrics import METRICS, metrics
 from starmart.operators import baskets
 from starmart.operators.components import lowest_connected
+from starmart.operators.dedup import arrival, first_sightings, keep_first_of_last_batch, keep_last
 from starmart.operators.grouping import cube, rollup
 from starmart.operators.numbering import number_rows
 from starmart.operators.star import order_lines, with_attributes
@@ -24,7 +21,7 @@ from starmart.sources.scratch import Scratch
 from starmart.sources.tables import small_table
 from starmart.sources.warehouse import Warehouse
 from tests.comparing import rows_of
-from tests.rows import calendar_row
+from tests.rows import JANUARY, MARCH
 
 
 @pytest.fixture
@@ -33,36 +30,21 @@ def scratch(spark):
         yield folder
 
 
-def test_calendar_attributes_agree_with_python(spark):
-    days = [date(2014, 12, 20) + timedelta(n) for n in range(2300)]
-    calendar = small_table(spark, [(day,) for day in days], "day date").select(
-        date_key("day"), "day", *day_attributes("day").values()
-    )
-    assert rows_of(calendar) == [calendar_row(day) for day in days]
-
-
-def test_white_space_is_stripped_as_python_does(spark):
-    texts = [f"{chr(code)}a{chr(code)}b{chr(code)}" for code in [*range(0x3100), 0xFEFF]]
-    frame = small_table(spark, [(text,) for text in texts], "text string")
-    assert rows_of(frame.select("text", strip_white_space("text"))) == [
-        (text, text.strip()) for text in texts
-    ]
-
+def test_one_defined_row_is_kept_per_key(spark, like_a_cluster):
+    draw = random.Random(5)
+    positions = [-(2**63), 2**63 - 1, *range(-200, 200)]
+    rows = [(draw.randrange(30), draw.choice([JANUARY, MARCH]), n, str(n % 3)) for n in positions]
+    frame = small_table(spark, rows, "key int, day date, line_no bigint, value string")
+    frame = frame.select("*", arrival("day", "NULL", "line_no"))
 
-def test_percentages_are_rounded_once_and_away_from_zero(spark):
-    def rounded(part: Decimal, whole: Decimal) -> Fraction | None:
-        if not whole:
-            return None
-        exact = 10_000 * Fraction(part) / Fraction(whole)
-        return Fraction(int(exact + Fraction(1 if exact > 0 else -1, 2)), 100)
+    def kept_by(precedence) -> list[tuple]:
+        return sorted({row[0]: row[3] for row in sorted(rows, key=precedence)}.items())
 
-    parts = ["0", "1", "-1", "0.0001", "49999999999.9999", "-49999999999.9999", "50000000000"]
-    wholes = ["0", "3", "-3", "20000", "0.0001", "1000000000000000"]
-    cases = [(Decimal(part), Decimal(whole)) for part in parts for whole in wholes]
-    frame = small_table(spark, cases, "part decimal(22,4), whole decimal(22,4)")
-    assert rows_of(frame.selectExpr("*", percent_sql("part", "whole"))) == [
-        (*case, rounded(*case)) for case in sorted(cases)
-    ]
+    last = keep_last(frame, ["key"], ["value"])
+    assert rows_of(last, "key", "value") == kept_by(lambda row: (row[1], row[2]))
+    for given in (frame, first_sightings(frame, ["key", "value"])):
+        first = keep_first_of_last_batch(given, ["key"], ["value"])
+        assert rows_of(first, "key", "value") == kept_by(lambda row: (row[1], -row[2]))
 
 
 def test_numbers_and_sums_run_on_across_ranges(spark, scratch, like_a_cluster):

@@ -75,6 +75,14 @@ def test_a_draft_is_invisible_until_it_is_published(spark, warehouse):
     assert rows_of(Warehouse.open(spark, warehouse.location).read(DIM_SHIP_MODE)) == [(1, "Drone")]
 
 
+def test_the_latest_of_many_versions_is_opened(spark, tmp_path):
+    location = str(tmp_path / "as of 12:00" / "star")
+    warehouse = Warehouse.create(spark, location)
+    for key in range(11):
+        warehouse.publish(add_ship_mode(warehouse, key, f"Mode {key}"))
+    assert Warehouse.open(spark, location).read(DIM_SHIP_MODE).count() == 11
+
+
 def test_the_second_of_two_concurrent_loads_is_refused(spark, warehouse):
     rival = Warehouse.open(spark, warehouse.location)
     late = add_ship_mode(rival, 1, "Barge")
