@@ -149,12 +149,15 @@ def order_load_restart(spark: SparkSession, source: str, target: str | None = No
     totals = after.read(FACT_ORDER_LINES).agg(
         F.lit(FACT_ORDER_LINES.name).alias("table_name"), *metrics("total_sales", "total_profit")
     )
-    return (
-        _table_sizes(before)
-        .selectExpr("table_name", "rows AS rows_before")
-        .join(_table_sizes(after).withColumnRenamed("rows", "rows_after"), "table_name")
-        .join(totals, "table_name", "left")
+    figures = union_all(
+        [
+            _table_sizes(before).selectExpr("table_name", "rows AS rows_before"),
+            _table_sizes(after).withColumnRenamed("rows", "rows_after"),
+            totals,
+        ]
     )
+    merged = [F.max(name).alias(name) for name in figures.columns if name != "table_name"]
+    return figures.groupBy("table_name").agg(*merged)
 
 
 def _table_sizes(warehouse: Warehouse) -> DataFrame:

@@ -12,7 +12,7 @@ from collections import defaultdict
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.model import (
@@ -68,6 +68,7 @@ NOTE_TERMS = {
     r"market segments?": ("market_segment",),
     r"notes|recommendations": RECOMMENDATION_TYPES,
 }
+_IN_EACH = {f"(each|per) ({term})": names for term, names in BREAKDOWN_TERMS.items()}
 _DATE_ROLES = {r"placed|ordered": "Placed", r"shipped": "Shipped"}
 _LOSS_TERMS = r"negative (total )?profit|loss.making|los(e|t|ing) money|unprofitable"
 _RANKINGS = {r"top|best|highest|most": "top", r"bottom|worst|lowest|least": "bottom"}
@@ -93,7 +94,10 @@ class UnclearQuestion(ValueError):
 
 @dataclass(frozen=True)
 class Request:
-    """What a question asks for. ``phrases`` are its other words, which should name values."""
+    """What a question asks for. ``phrases`` are its other words, which should name values.
+
+    A ``limit`` applies to each combination of the columns ``within``, which lead those of ``by``.
+    """
 
     metrics: list[str]
     by: list[str]
@@ -103,6 +107,7 @@ class Request:
     compares: bool
     only_losses: bool
     limit: int | None
+    within: list[str]
     lowest_first: bool
     phrases: list[str]
 
@@ -152,6 +157,7 @@ def interpret(question: str) -> Request:
     only_losses = bool(words.take(_LOSS_TERMS))
     named = (["total_profit"] if only_losses else []) + words.meanings(METRIC_TERMS)
     notes = words.meanings(NOTE_TERMS)
+    within = words.meanings(_IN_EACH) if ends else []
     breakdowns = words.meanings(BREAKDOWN_TERMS) or ([PRODUCT] if notes else [])
     roles = words.meanings(_DATE_ROLES) or ["Placed"]
     compares = bool(words.take(_COMPARISONS))
@@ -160,7 +166,8 @@ def interpret(question: str) -> Request:
     doubts = {
         "No known metric": not (named or ends or notes),
         "More than one ranking": len(ends) > 1 or len(counts) > 1,
-        "A ranking needs exactly one kind of thing": ends and (len(breakdowns) != 1 or compares),
+        "A ranking needs exactly one kind of thing": ends and len(breakdowns) != 1,
+        "A ranking cannot be a comparison too": ends and (compares or len(roles) > 1),
         "Losses need a kind of thing that can make them": only_losses and not breakdowns,
         "Only products have notes": notes and PRODUCT not in breakdowns,
         "Placed and shipped can be compared for one year only": len(roles) > 1 and len(years) > 1,
@@ -168,15 +175,17 @@ def interpret(question: str) -> Request:
     for doubt, applies in doubts.items():
         if applies:
             raise UnclearQuestion(f"{doubt}: {question}")
+    compared_years = [("year",)] if compares and len(years) > 1 else []
     return Request(
         metrics=list(dict.fromkeys(named or ["total_sales"])),
-        by=_flattened([("year",), *breakdowns] if compares and len(years) > 1 else breakdowns),
+        by=_flattened(within + compared_years + breakdowns),
         notes=_flattened(notes),
         roles=roles,
         years=years,
         compares=compares,
         only_losses=only_losses,
         limit=(counts or [1])[0] if ends else None,
+        within=_flattened(within),
         lowest_first=ends == ["bottom"],
         phrases=quoted + words.rest(),
     )
@@ -236,13 +245,19 @@ def answer(star: Snapshot, request: Request) -> DataFrame:
         rows = rows.where("total_profit < 0")
     if request.notes:
         rows = _with_notes(star, rows, request.notes)
-    if not request.by:
-        return rows
-    if "year" in request.by and not request.limit:
-        return rows.orderBy(*request.by)
+    return _sorted_and_cut(rows, request) if request.by else rows
+
+
+def _sorted_and_cut(rows: DataFrame, request: Request) -> DataFrame:
     direction = F.asc_nulls_last if request.lowest_first or request.only_losses else F.desc
-    rows = rows.orderBy(direction(request.metrics[0]), *request.by)
-    return rows.limit(request.limit) if request.limit else rows
+    order = [direction(request.metrics[0]), *request.by]
+    if not request.limit:
+        return rows.orderBy(request.by if "year" in request.by else order)
+    if not request.within:
+        return rows.orderBy(order).limit(request.limit)
+    rank = F.row_number().over(Window.partitionBy(request.within).orderBy(order))
+    leaders = rows.withColumn("rank", rank).where(F.col("rank") <= request.limit)
+    return leaders.orderBy(*request.within, "rank").drop("rank")
 
 
 def plain_language_question(

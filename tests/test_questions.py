@@ -10,6 +10,7 @@ from starmart.model import DIM_PRODUCT, DIM_RECOMMENDATIONS, FACT_ORDER_LINES, P
 from starmart.reports import questions
 from starmart.reports.answer_verdicts import IN_ENGLISH, compare_answers, plain_language_verdicts
 from starmart.reports.plain_language import UnclearQuestion, plain_language_question
+from starmart.reports.products import top_products_by_region
 from starmart.reports.question_suite import QUESTIONS, run_sql
 from starmart.sources.tables import small_table
 from tests.comparing import STATEMENTS, duckdb_over, rows_of
@@ -54,6 +55,13 @@ def test_english_tells_placed_from_shipped(spark, sources):
     assert in_english == rows_of(questions.placed_vs_shipped(spark, sources["medium"], 2015))
 
 
+def test_english_ranks_within_groups(spark, sources):
+    question = "Which were the top 3 products in each region per year, by sales, units and profit?"
+    in_english = plain_language_question(spark, sources["awkward"], question)
+    expected = rows_of(top_products_by_region(spark, sources["awkward"], 3))
+    assert as_returned(in_english) == [(*row[:2], *row[3:]) for row in expected]
+
+
 def test_negative_total_profit_means_losing_money(spark, sources):
     question = "Which sub-categories had negative total profit? Show sales and orders."
     in_english = plain_language_question(spark, sources["medium"], question)
@@ -143,7 +151,8 @@ def test_english_filters_and_ranks(spark, sources, question, columns, rest):
         "Sales by region except West",
         "What is the average profit?",
         "What were the highest sales?",
-        "Which were the top 3 products in each region?",
+        "Which were the top 3 products and regions?",
+        "Which were the top 3 products placed and shipped in 2016?",
         "How many products had sales?",
         "What are the sales per order?",
         "Show the use cases by region",
