@@ -1,25 +1,33 @@
-"""The library's self-contained jobs by name, for the command line and for schedulers."""
+"""The warehouse's self-contained jobs by name, for the command line and for schedulers."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import starmart
+_JOB_PACKAGES = ("analytics", "plans", "quality", "reports", "sources", "streaming")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that needs nothing but ``spark`` and ``source``, module by module."""
-    found = {}
-    for each in pkgutil.walk_packages(starmart.__path__, f"{starmart.__name__}."):
-        for name, member in vars(importlib.import_module(each.name)).items():
-            if inspect.isfunction(member) and member.__module__ == each.name and _is_job(member):
-                found[name] = member
-    return found
+    return {
+        name: member
+        for module in _job_modules()
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
+    }
+
+
+def _job_modules() -> Iterator[ModuleType]:
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"starmart.{name}")
+        for each in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(each.name)
 
 
 def _is_job(function: Callable) -> bool:

@@ -49,13 +49,13 @@ def read_text(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, file: str, text: str) -> None:
+def create_file(spark: SparkSession, file: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. Raises FileExistsError if it is there."""
     file_system, path = _locate(spark, file)
     pending = path.suffix(f".{uuid.uuid4().hex}.pending")
     stream = file_system.create(pending, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(pending, path):

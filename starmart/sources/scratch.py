@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
     temporary = tempfile.TemporaryDirectory(prefix="starmart-", ignore_cleanup_errors=True)
     atexit.register(temporary.cleanup)
-    context.setCheckpointDir(temporary.name)
-    return context.getCheckpointDir()
+    return f"file:{temporary.name}"
 
 
 def output_folder(spark: SparkSession, target: str | None) -> str:

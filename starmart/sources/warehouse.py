@@ -202,7 +202,8 @@ class Warehouse(Snapshot):
         tables = {name: asdict(entry) for name, entry in entries.items()}
         text = json.dumps({"version": version, "progress": progress, "tables": tables}, indent=1)
         try:
-            files.create_text(self.spark, f"{self.location}/{_MANIFESTS}/{version:012}.json", text)
+            manifest = f"{self.location}/{_MANIFESTS}/{version:012}.json"
+            files.create_file(self.spark, manifest, text.encode())
         except FileExistsError as error:
             raise ConcurrentLoadError(f"{self.location} has a version {version} now") from error
         self.version, self.entries, self.progress = version, entries, progress
