@@ -14,6 +14,9 @@ from starmart.llm.tasks import unused_name
 KEY = ("id", "variant")
 KEY_TYPE = "struct<id: bigint, variant: bigint>"
 
+# By the name of a result: how values are combined, and the value of a row.
+Totals = Mapping[str, tuple[Callable[[Column], Column], Column]]
+
 # Up to this many 64-bit IDs are sent to every executor, where they take about 50 MB.
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -70,17 +73,27 @@ class Corpus:
         same = (F.col(name)["id"] == self.id) & (F.col(name)["variant"] == self.variant)
         return self.table.join(results.select(F.struct("*").alias(name)), same, "left"), name
 
+    def with_components(self, classes: DataFrame, count: str) -> DataFrame:
+        """The table with the column ``count`` of ``classes``, ``component_id`` and ``kept``.
+
+        ``classes`` has the ``KEY`` of each document's ``root``. One that it lacks stands alone.
+        """
+        rows, found = self.with_results(classes)
+        own = F.struct(self.id.alias("id"), self.variant.alias("variant"))
+        root = F.coalesce(F.col(found)["root"], own)
+        added = {
+            count: F.coalesce(F.col(found)[count], F.lit(0)),
+            "component_id": F.when(root["variant"] < _WITHOUT_ID, root["id"]),
+            "kept": root == own,
+        }
+        return rows.withColumns(added).drop(found)
+
 
 def text_of(column: str) -> Column:
     """A text column with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def given_id(key: Column) -> Column:
-    """The ID that the row with this ``KEY`` struct had in its table, which may be null."""
-    return F.when(key["variant"] < _WITHOUT_ID, key["id"])
-
-
 def exact_ratio(threshold: float) -> Fraction:
     """A similarity threshold as a ratio of integers, so that ties are decided exactly."""
     if not 0.001 <= threshold <= 1:
@@ -88,23 +101,26 @@ def exact_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1000)
 
 
-def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    totals: Mapping[str, tuple[Callable[[Column], Column], Column]],
-) -> DataFrame:
-    """Give each row the minimum, maximum or sum of some values over the rows with its ``keys``.
+def salt(*columns: str) -> Column:
+    """A number that spreads the rows of one group evenly, if they differ in these columns."""
+    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS))
+
+
+def totals_by_salt(rows: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
+    """Minima, maxima or sums over the rows with the same ``keys``, once for each ``salt`` they have.
 
-    Unlike a window, this never brings a group together: rows are salted by ``spread_by``, and only
-    one subtotal per salt meets the others. Keys must not be null.
+    Joined back on the keys and the salt, they reach every row without bringing a group together.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
-    subtotals = salted.groupBy(*keys, "salt").agg(
+    subtotals = rows.groupBy(*keys, "salt").agg(
         *(combine(value).alias(name) for name, (combine, value) in totals.items())
     )
     group = Window.partitionBy(*keys)
-    whole = subtotals.withColumns(
+    return subtotals.withColumns(
         {name: combine(F.col(name)).over(group) for name, (combine, _) in totals.items()}
     )
-    return salted.join(whole, [*keys, "salt"]).drop("salt")
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
+    """Rows that have a ``KEY``, each with the totals of its group. ``keys`` must not be null."""
+    salted = rows.withColumn("salt", salt(*KEY))
+    return salted.join(totals_by_salt(salted, keys, totals), [*keys, "salt"]).drop("salt")

@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 
 from starmart.llm.bpe import Tokenizer
 from starmart.llm.decontamination import find_contamination
+from starmart.llm.embedding_dedup import find_similar_vectors
+from starmart.llm.line_dedup import remove_similar_lines
+from starmart.llm.minhash import find_near_duplicates
+from starmart.llm.suffix_dedup import remove_repeats
+from starmart.llm.warc_reader import read_packages
+from starmart.llm.warc_writer import write_packages
 
 
 def read(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -25,6 +31,18 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def warc_round_trip(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Archive the pages, read the packages back, and describe each record and its full payload."""
+    folder = write_packages(read(spark, source, "pages"), target)
+    return read_packages(spark, folder).select(
+        "page_id",
+        _bytes("payload").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
 def bpe_round_trip(
     spark: SparkSession, source: str, tokenizer_file: str | None = None
 ) -> DataFrame:
@@ -34,6 +52,17 @@ def bpe_round_trip(
     return tokenizer.round_trip(docs).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, the bytes that repeat an earlier 100-byte string, and a checksum of the rest."""
+    return remove_repeats(read(spark, source, "documents")).select(
+        "doc_id",
+        _bytes("text").alias("n_bytes"),
+        (_bytes("text") - _bytes("kept_bytes")).alias("n_removed"),
+        _count("removed").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Per document, its words inside benchmark passages, the items they are from and the verdict."""
     found = find_contamination(read(spark, source, "documents"), read(spark, source, "benchmark"))
@@ -47,5 +76,28 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, its group of near copies by two-word shingles, and whether it is the first."""
+    found = find_near_duplicates(read(spark, source, "documents"), shingle_words=2)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, the lines that nearly repeat an earlier line, and the text without them."""
+    return remove_similar_lines(read(spark, source, "documents")).select(
+        "doc_id", "n_lines", _count("removed_lines").alias("n_removed"), "removed_lines", "kept_text"
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Per vector, its links at a cosine of 0.9 or more, its group, and whether it is the first."""
+    found = find_similar_vectors(read(spark, source, "embeddings"))
+    return found.select("vec_id", "n_links", "component_id", "kept")
+
+
+def _bytes(value: Column | str) -> Column:
+    return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint")
+
+
 def _count(array: Column | str) -> Column:
     return F.size(array).cast("bigint")

@@ -6,9 +6,11 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,11 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
             spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+def locate(path: str) -> tuple[FileSystem, str]:
+    """For a path as Spark spells it, the Arrow file system that a task opens it with, and where."""
+    return FileSystem.from_uri(quote(path, safe=":/@"))
+
+
 @dataclass(frozen=True)
 class MappedArrays:
     """Named arrays in one Arrow file that tasks memory-map, so a machine holds them only once."""

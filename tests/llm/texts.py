@@ -21,11 +21,11 @@ def words(rng: random.Random, count: int) -> list[str]:
 
 def prose(rng: random.Random, count: int) -> str:
     """``count`` words in sentences."""
-    remaining, sentences = words(rng, count), []
-    while remaining:
-        size = rng.randint(4, 14)
-        sentences.append(" ".join(remaining[:size]).capitalize() + ".")
-        remaining = remaining[size:]
+    sentences = []
+    while count:
+        size = min(count, rng.randint(4, 14))
+        sentences.append(" ".join(words(rng, size)).capitalize() + ".")
+        count -= size
     return " ".join(sentences)
 
 
@@ -47,9 +47,9 @@ def numbered(spark, texts: Sequence[str | None]) -> DataFrame:
     return table(spark, enumerate(texts))
 
 
-def in_order(result: DataFrame, key: str = "doc_id") -> list:
-    """The rows of a result by ascending key, nulls last."""
-    return sorted(result.collect(), key=lambda row: (row[key] is None, row[key] or 0))
+def in_order(result: DataFrame) -> list:
+    """The rows of a result by the ID in their first column, nulls last."""
+    return sorted(result.collect(), key=lambda row: (row[0] is None, row[0] or 0))
 
 
 def lowest_reachable(count: int, links: Iterable[tuple[int, int]]) -> list[int]:
