@@ -44,9 +44,7 @@ class Corpus:
     @classmethod
     def of(cls, table: DataFrame, id_column: str, content: Column) -> Corpus:
         """Look at the IDs alone. Content is hashed only if one of them is null or repeated."""
-        given = F.col(id_column).cast("bigint")
-        uses = table.groupBy(given.alias("id")).count()
-        unique = uses.where("id IS NULL OR count > 1").isEmpty()
+        given, unique = F.col(id_column).cast("bigint"), has_unique_ids(table, id_column)
         hashed = F.shiftrightunsigned(F.xxhash64(content), 2)
         hashed += F.when(given.isNull(), _WITHOUT_ID).otherwise(0)
         variant = F.lit(0).cast("bigint") if unique else hashed
@@ -89,6 +87,12 @@ class Corpus:
         return rows.withColumns(added).drop(found)
 
 
+def has_unique_ids(table: DataFrame, id_column: str) -> bool:
+    """Whether every row has an ID of its own."""
+    uses = table.groupBy(F.col(id_column).alias("id")).count()
+    return uses.where("id IS NULL OR count > 1").count() == 0
+
+
 def text_of(column: str) -> Column:
     """A text column with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -16,10 +16,19 @@ from starmart.llm.decontamination import find_contamination
 from starmart.llm.embedding_dedup import find_similar_vectors
 from starmart.llm.line_dedup import remove_similar_lines
 from starmart.llm.minhash import find_near_duplicates
+from starmart.llm.pii import PiiModel
+from starmart.llm.pii_patterns import PATTERN_KINDS
+from starmart.llm.quality import QualityModel
 from starmart.llm.suffix_dedup import remove_repeats
+from starmart.llm.toxicity import ToxicityModel
 from starmart.llm.warc_reader import read_packages
 from starmart.llm.warc_writer import write_packages
 
+# The scores from which a text counts as good, and as toxic.
+MIN_QUALITY, MIN_TOXICITY = 0.3, 0.5
+
+_FOLDS = 5
+
 
 def read(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read ``<source>/<table>.parquet``."""
@@ -31,6 +40,17 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth that no model learns from, to measure accuracy on."""
+    return (F.crc32(F.col("doc_id").cast("string")) % _FOLDS).eqNullSafe(0)
+
+
+def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Trust the documents labelled as good, and take all as unlabelled, but none held out."""
+    trusted = labels.where(~is_held_out() & (F.col("quality") == 1))
+    return QualityModel.train(docs.where(~is_held_out()), trusted)
+
+
 def warc_round_trip(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Archive the pages, read the packages back, and describe each record and its full payload."""
     folder = write_packages(read(spark, source, "pages"), target)
@@ -63,6 +83,34 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, counts and a checksum of its pattern matches, and all spans as kind:start:end."""
+
+    def listed(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    def count_of(kind: str) -> Column:
+        return _count(F.filter(matches, lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    docs = read(spark, source, "documents")
+    matches = F.filter("spans", lambda span: ~span.learned)
+    found = PiiModel.train(docs).find(docs)
+    return found.select(
+        "doc_id",
+        *map(count_of, PATTERN_KINDS),
+        F.sha2(listed(matches), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, how likely it is good, and whether it is held out to judge the model on."""
+    docs = read(spark, source, "documents")
+    model = train_quality_model(docs, read(spark, source, "labels"))
+    return _verdicts(model.score(docs), MIN_QUALITY)
+
+
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Per document, its words inside benchmark passages, the items they are from and the verdict."""
     found = find_contamination(read(spark, source, "documents"), read(spark, source, "benchmark"))
@@ -76,6 +124,13 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, how likely it is toxic, and whether it is held out to judge the model on."""
+    docs = read(spark, source, "documents")
+    model = ToxicityModel.train(docs, read(spark, source, "labels").where(~is_held_out()))
+    return _verdicts(model.score(docs), MIN_TOXICITY)
+
+
 def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
     """Per document, its group of near copies by two-word shingles, and whether it is the first."""
     found = find_near_duplicates(read(spark, source, "documents"), shingle_words=2)
@@ -95,6 +150,11 @@ def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
     return found.select("vec_id", "n_links", "component_id", "kept")
 
 
+def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def _bytes(value: Column | str) -> Column:
     return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -79,14 +80,20 @@ def _leading_bytes(loads: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return loads << (64 - 8 * np.minimum(sizes, 8)).view(np.uint64)
 
 
-def distinct_per_text(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct hashes in ascending order, and the offsets of the texts among them."""
+def sorted_per_text(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's hashes in ascending order, and whether each is the first of its value there."""
     ordered = hashes.copy()
-    for start, stop in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+    for start, stop in pairwise(offsets.tolist()):
         ordered[start:stop].sort()
-    heads = run_heads(ordered)
-    heads[offsets[offsets < len(heads)]] = True
-    kept = np.flatnonzero(heads)
+    is_first = run_heads(ordered)
+    is_first[offsets[offsets < len(ordered)]] = True
+    return ordered, is_first
+
+
+def distinct_per_text(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct hashes in ascending order, and the offsets of the texts among them."""
+    ordered, is_first = sorted_per_text(hashes, offsets)
+    kept = np.flatnonzero(is_first)
     return ordered[kept], np.searchsorted(kept, offsets)
 
 

@@ -29,6 +29,12 @@ def prose(rng: random.Random, count: int) -> str:
     return " ".join(sentences)
 
 
+def junk(rng: random.Random, count: int) -> str:
+    """Text spoiled on purpose: stuttered, shouted, full of symbols or a bare list."""
+    spoil = rng.choice(["{0} {0} {0} {0}", "{1}!!", "{0}$$$", "{0} |"])
+    return " ".join(spoil.format(word, word.upper()) for word in words(rng, count))
+
+
 def edited(rng: random.Random, text: str, edits: int) -> str:
     """The text with some of its words replaced."""
     parts = text.split(" ")
