@@ -88,7 +88,8 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
 def _shielded(docs: DataFrame) -> DataFrame:
     """Rename the columns that only pass through, so that no result of an operator replaces them."""
     used = ("doc_id", "text", "n_chars")
-    return docs.toDF(*(name if name in used else f"column_{n}" for n, name in enumerate(docs.columns)))
+    names = (name if name in used else f"column_{n}" for n, name in enumerate(docs.columns))
+    return docs.toDF(*names)
 
 
 def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:

@@ -125,7 +125,7 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class KeyTable(NamedTuple):
-    """Looks up many unsigned 64-bit keys at once. Being two flat arrays, it can be memory-mapped."""
+    """Looks up many unsigned 64-bit keys at once, in two arrays that can be memory-mapped."""
 
     keys: np.ndarray
     slots: np.ndarray

@@ -18,7 +18,7 @@ _QUERY_LEVELS = 127
 
 
 class Codes(NamedTuple):
-    """Per vector: its packed ``signs`` and ``factor``, and as a query its ``levels`` of ``step``."""
+    """Per vector: packed ``signs`` and ``factor``, and as a query ``levels`` of ``step``."""
 
     signs: np.ndarray
     factor: np.ndarray

@@ -1,8 +1,8 @@
 """BPE encoding and decoding through a memory-mapped lexicon of the corpus's frequent words.
 
-Spark counts the words of the whole corpus. The most frequent are merged once and compiled with their
-IDs into a minimal acyclic transducer. Tasks map that file, walk their words through it and merge
-only those it lacks, so the lexicon decides the speed and never the result.
+Spark counts the words of the whole corpus. The most frequent are merged once and compiled with
+their IDs into a minimal acyclic transducer. Tasks map that file, walk their words through it and
+merge only those it lacks, so the lexicon decides the speed and never the result.
 """
 
 from __future__ import annotations

@@ -111,7 +111,7 @@ def salt(*columns: str) -> Column:
 
 
 def totals_by_salt(rows: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
-    """Minima, maxima or sums over the rows with the same ``keys``, once for each ``salt`` they have.
+    """Minima, maxima or sums over the rows with the same ``keys``, once for each ``salt``.
 
     Joined back on the keys and the salt, they reach every row without bringing a group together.
     """

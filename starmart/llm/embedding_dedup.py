@@ -93,7 +93,8 @@ def find_similar_vectors(
         index = scratch.materialize(index)
 
         tiles = _tiles(index, 2 * bucket_rows, scratch)
-        in_doubt = map_batches(grouped(tiles, *_TILE), _screen, _SEAT, search).join(index, list(KEY))
+        in_doubt = map_batches(grouped(tiles, *_TILE), _screen, _SEAT, search)
+        in_doubt = in_doubt.join(index, list(KEY))
         schema = f"node {KEY_TYPE}, lower {KEY_TYPE}, links bigint"
         found = scratch.materialize(map_batches(grouped(in_doubt, *_TILE), _link, schema, search))
 

@@ -173,10 +173,10 @@ def _frequencies(
 ) -> Broadcast:
     """Count the keys of all rows by ``key % slots``: 0 for none, else 1 plus a logarithm."""
     schema = "stripe bigint, slots binary, counts binary"
-    partial_counts = map_batches(rows.select(column), _count_keys, schema, column, keys_of, slots)
-    stripes = grouped(partial_counts, "stripe")
+    subtotals = map_batches(rows.select(column), _count_keys, schema, column, keys_of, slots)
+    stripes = map_batches(grouped(subtotals, "stripe"), _add_counts, "stripe bigint, levels binary")
     levels = np.zeros(slots + _STRIPE_SLOTS, np.uint8)
-    for stripe, values in map_batches(stripes, _add_counts, "stripe bigint, levels binary").collect():
+    for stripe, values in stripes.collect():
         levels[stripe * _STRIPE_SLOTS :][:_STRIPE_SLOTS] = np.frombuffer(values, np.uint8)
     return rows.sparkSession.sparkContext.broadcast(levels[:slots])
 
@@ -237,7 +237,9 @@ def _post(batches: Iterable[pa.RecordBatch], current: _Pass) -> Iterator[Columns
                 continue
             shards, postings = _postings_by_shard(lines, tier, current)
             offsets = np.append(np.flatnonzero(run_heads(shards)), len(shards))
-            packed = {name: as_blobs(column, offsets) for name, column in postings._asdict().items()}
+            packed = {
+                name: as_blobs(column, offsets) for name, column in postings._asdict().items()
+            }
             yield packed | {"shard": shards[offsets[:-1]], "tier": np.full(len(offsets) - 1, tier)}
 
 

@@ -66,7 +66,7 @@ def find_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Group documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
+    """Group documents whose sets of word shingles reach a Jaccard similarity of ``threshold``.
 
     Words end at ASCII white space and A-Z is lower-cased. A text with fewer than ``shingle_words``
     words is one shingle. Every link is confirmed on the full sets of 64-bit shingle hashes. A pair

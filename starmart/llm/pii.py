@@ -1,10 +1,10 @@
 """Finding personal data with patterns and a semi-Markov conditional random field.
 
 Patterns find plain e-mail addresses, IPv4 addresses, card numbers and international phone numbers.
-The model adds what depends on form and context: national phone numbers, spelled-out addresses, IPv6,
-social security and bank account numbers, credentials and introduced names. It scores each candidate
-segment by features of the whole span, such as its shape, digit count, checksum and the cue before it,
-and dynamic programming then chooses all boundaries and kinds of a passage together.
+The model adds what depends on form and context: national phone numbers, spelled-out addresses,
+IPv6, social security and bank account numbers, credentials and introduced names. It scores each
+candidate segment by features of the whole span, such as its shape, digit count, checksum and the
+cue before it, and dynamic programming then chooses all boundaries and kinds of a passage together.
 """
 
 from __future__ import annotations
@@ -84,16 +84,17 @@ class PiiModel:
             rows = model._rows(candidates)
             expected, expected_moves = model._lattice(candidates, rows).marginals()
             excess = np.repeat((expected - is_true).T, rows.shape[1], axis=1)
-            for_weights.step(np.array([np.bincount(rows.ravel(), e, len(weights)) for e in excess]).T)
+            slopes = [np.bincount(rows.ravel(), of_label, len(weights)) for of_label in excess]
+            for_weights.step(np.column_stack(slopes))
             for_transitions.step(expected_moves - moves)
         return model
 
     def find(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add or replace ``spans``: ``kind``, ``start``, exclusive ``end`` and ``learned``.
 
-        Offsets are code points, and spans are ordered by start and then as in ``KINDS``. All pattern
-        matches are there; the model's are ``learned`` and overlap no other span. Null and empty
-        texts have none. Rows are searched one by one and whole, so repeated rows get the same
+        Offsets are code points, and spans are ordered by start and then as in ``KINDS``. All
+        pattern matches are there; the model's are ``learned`` and overlap no other span. Null and
+        empty texts have none. Rows are searched one by one and whole, so repeated rows get the same
         result, and no rows give none.
         """
 
@@ -112,7 +113,9 @@ class PiiModel:
             lattice = self._lattice(candidates, self._rows(candidates))
             for sequence, first, end, label in lattice.best_entities():
                 (n, start, stop), tokens = batch[sequence], candidates.tokens[sequence]
-                span = Span(_LABELS[label], start + tokens[first][0], start + tokens[end - 1][1], True)
+                span = Span(
+                    _LABELS[label], start + tokens[first][0], start + tokens[end - 1][1], True
+                )
                 # At the edge of a passage a token may be cut; the next passage has it whole.
                 if not (span.start == start > 0 or span.end == stop < len(texts[n])):
                     learned[n].append(span)

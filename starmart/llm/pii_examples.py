@@ -1,7 +1,8 @@
 """Annotated passages for a corpus that has none: made-up values planted in its own prose.
 
-Real personal data is rarely labelled and should not be copied into a training set. So values of each
-kind are drawn at random from templates, as are harmless look-alikes such as dates and checksums.
+Real personal data is rarely labelled and should not be copied into a training set. So values of
+each kind are drawn at random from templates, as are harmless look-alikes such as dates and
+checksums.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from collections.abc import Iterator, Sequence
 
 from starmart.llm.pii_patterns import Span, digits_of, luhn_sum
 
-# In a template, <9:4> is four digits and <h:32-40> is 32 to 40 hex digits. <w> and <W> are a word of
-# the corpus, in lower case and capitalised.
+# In a template, <9:4> is four digits and <h:32-40> is 32 to 40 hex digits. <w> and <W> are a word
+# of the corpus, in lower case and capitalised.
 _ALPHABETS = {
     "9": string.digits,
     "1": "12",

@@ -13,7 +13,7 @@ LUHN_DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 
 class Span(NamedTuple):
-    """Personal data from code point ``start`` up to ``end``, which the model found if ``learned``."""
+    """Personal data from code point ``start`` up to ``end``; ``learned`` if the model found it."""
 
     kind: str
     start: int

@@ -57,7 +57,8 @@ def describe_lines(
     breaks = np.flatnonzero(words.data == ord("\n"))
     word_offsets = np.unique(np.append(np.searchsorted(words.starts, breaks), words.offsets))
     text = np.searchsorted(words.offsets, word_offsets[:-1], "right") - 1
-    lines_before = np.searchsorted(breaks, [words.starts[word_offsets[:-1]], words.text_offsets[text]])
+    first_bytes = words.starts[word_offsets[:-1]], words.text_offsets[text]
+    lines_before = np.searchsorted(breaks, first_bytes)
 
     tokens, line = _rarest_first(words.hashes(), owners(np.diff(word_offsets)), frequencies)
     offsets = np.searchsorted(line, np.arange(len(word_offsets)))
@@ -93,8 +94,10 @@ def _rarest_first(
     return hashes[order[distinct]], line[distinct]
 
 
-def folded_bitmaps(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, tier: int) -> np.ndarray:
-    """The bitmaps at ``starts``, of ``sizes`` words each, as those of a tier no higher than theirs."""
+def folded_bitmaps(
+    words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, tier: int
+) -> np.ndarray:
+    """The bitmaps at ``starts``, of ``sizes`` words each, as those of their own or a lower tier."""
     rows = words[ranges(starts, sizes)].reshape(-1, 1 << tier)
     return np.bitwise_xor.reduceat(rows, offsets_of(sizes >> tier)[:-1])
 
@@ -123,7 +126,9 @@ class Postings(NamedTuple):
         return before
 
 
-POSTING_TYPES = Postings(np.uint32, np.int32, np.int32, np.int64, np.int64, np.int32, bool, np.uint64)
+POSTING_TYPES = Postings(
+    np.uint32, np.int32, np.int32, np.int64, np.int64, np.int32, bool, np.uint64
+)
 
 
 def earlier_candidates(
@@ -153,7 +158,8 @@ def earlier_candidates(
         which = owners(counts[part]) + part.start
         asker, other = askers[which], first[which] + strides[which] * ranges(0, counts[part])
         differing = sum(
-            np.bitwise_count(word[asker] ^ word[other]).astype(np.int32) for word in entries.bitmap.T
+            np.bitwise_count(word[asker] ^ word[other]).astype(np.int32)
+            for word in entries.bitmap.T
         )
         allowed = (sizes[asker] + sizes[other]) * (below - above)
         close = np.flatnonzero((differing * (above + below) <= allowed) & (asker != other))

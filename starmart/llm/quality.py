@@ -2,8 +2,8 @@
 
 Unlabelled web text is a mix of good and bad. Given the share of good texts in it, the class prior,
 the loss on bad texts can be estimated as that on the mix less that on the good ones. Training
-minimises this unbiased risk and keeps it from going negative (Kiryo et al., NeurIPS 2017). The prior
-is estimated from the same two samples (Garg et al., NeurIPS 2021).
+minimises this unbiased risk and keeps it from going negative (Kiryo et al., NeurIPS 2017). The
+prior is estimated from the same two samples (Garg et al., NeurIPS 2021).
 
 The features describe form and not topic or language, so that the trusted texts need not cover all.
 """
@@ -44,7 +44,9 @@ _MIN_SPREAD = 0.1
 
 _STEPS = 400
 _WEIGHT_DECAY = 1e-3
-_PRIOR_CONFIDENCE = 0.9
+
+# The model that the prior is read from is held back strongly, so that it fits no noise.
+_PRIOR_DECAY, _PRIOR_CONFIDENCE = 10, 0.9
 
 
 @dataclass(frozen=True)
@@ -157,8 +159,9 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     weights = np.zeros(positive.shape[1])
     optimiser = Adagrad(weights, rate=0.5)
     for _ in range(_STEPS):
-        gradient = _logistic_loss(positive, weights, 1)[1] + _logistic_loss(unlabelled, weights, -1)[1]
-        optimiser.step(gradient + 10 * weights / len(positive) ** 0.5)
+        _, towards = _logistic_loss(positive, weights, 1)
+        _, away = _logistic_loss(unlabelled, weights, -1)
+        optimiser.step(towards + away + _PRIOR_DECAY * weights / len(positive) ** 0.5)
 
     scores, other_scores = np.sort(positive @ weights), np.sort(unlabelled @ weights)
     share = 1 - np.searchsorted(scores, scores) / len(scores)
@@ -194,4 +197,5 @@ def _logistic_loss(rows: np.ndarray, weights: np.ndarray, label: int) -> tuple[f
 
 
 def _feature_lists(texts: pa.Array) -> Columns:
-    return {"features": as_lists(text_features(texts).ravel(), _FEATURES * np.arange(len(texts) + 1))}
+    offsets = _FEATURES * np.arange(len(texts) + 1)
+    return {"features": as_lists(text_features(texts).ravel(), offsets)}

@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole table in ``source``, as a compact result to audit.
 
-``source`` is a folder with ``documents.parquet`` and, as needed, ``labels``, ``benchmark``, ``pages``
-and ``embeddings``. Large outputs are reduced to SHA-256 checksums in lower-case hex.
+``source`` is a folder with ``documents.parquet`` and, as needed, ``labels``, ``benchmark``,
+``pages`` and ``embeddings``. Large outputs are reduced to SHA-256 checksums in lower-case hex.
 """
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ def bpe_round_trip(
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
-    """Per document, the bytes that repeat an earlier 100-byte string, and a checksum of the rest."""
+    """Per document, the bytes in repeated 100-byte strings, and a checksum of the rest."""
     return remove_repeats(read(spark, source, "documents")).select(
         "doc_id",
         _bytes("text").alias("n_bytes"),
@@ -84,7 +84,7 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, source: str) -> DataFrame:
-    """Per document, counts and a checksum of its pattern matches, and all spans as kind:start:end."""
+    """Per document, counts and a checksum of its pattern matches, and a list of all its spans."""
 
     def listed(spans: Column | str) -> Column:
         parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
@@ -112,7 +112,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
-    """Per document, its words inside benchmark passages, the items they are from and the verdict."""
+    """Per document, its words inside benchmark passages, their items and the verdict."""
     found = find_contamination(read(spark, source, "documents"), read(spark, source, "benchmark"))
     return found.select(
         "doc_id",
@@ -140,7 +140,11 @@ def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
     """Per document, the lines that nearly repeat an earlier line, and the text without them."""
     return remove_similar_lines(read(spark, source, "documents")).select(
-        "doc_id", "n_lines", _count("removed_lines").alias("n_removed"), "removed_lines", "kept_text"
+        "doc_id",
+        "n_lines",
+        _count("removed_lines").alias("n_removed"),
+        "removed_lines",
+        "kept_text",
     )
 
 

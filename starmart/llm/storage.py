@@ -53,7 +53,7 @@ class MappedArrays:
     def publish(
         cls, spark: SparkSession, arrays: Mapping[str, np.ndarray | pa.Array]
     ) -> MappedArrays:
-        """Write arrays to the shared folder. Unless that is mounted, Spark copies them to executors."""
+        """Write arrays to the shared folder. Unless that is mounted, executors get a copy."""
         row = pa.record_batch(
             {name: as_lists(array, np.array([0, len(array)])) for name, array in arrays.items()}
         )

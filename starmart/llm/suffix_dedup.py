@@ -134,7 +134,7 @@ def _in_small_buckets(pieces: DataFrame, length: int, gram: int, scratch: Scratc
 
 
 def _places(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
-    return {name: column[rows] for name, column in zip(KEY, numbers(batch, *KEY))} | {"start": starts}
+    return {name: batch[name].to_numpy()[rows] for name in KEY} | {"start": starts}
 
 
 def _list_runs(batches: Iterable[pa.RecordBatch], length: int, gram: int) -> Iterator[Columns]:

@@ -2,8 +2,8 @@
 
 A text is a set of terms: its words, their stems, a second term for each of those that it repeats,
 and marks of its length. Every term has a weight, and a short vector of factors whose inner products
-weigh the pairs of terms. So the model can learn that a word is harmless alone and abusive beside the
-name of a group, which no sum of weights can express.
+weigh the pairs of terms. So the model can learn that a word is harmless alone and abusive beside
+the name of a group, which no sum of weights can express.
 """
 
 from __future__ import annotations

@@ -15,8 +15,8 @@ def sample_texts(
     """At most ``rows`` texts of the documents whose IDs are the first column of ``chosen``.
 
     IDs are drawn by their hash, so the sample does not depend on partitioning, and only those drawn
-    are broadcast. The result has ``text`` and the other columns of ``chosen``; of several texts with
-    one ID it takes the lowest.
+    are broadcast. The result has ``text`` and the other columns of ``chosen``; of several texts
+    with one ID it takes the lowest.
     """
     if not 1 <= rows <= MAX_BROADCAST_IDS:
         raise ValueError(f"A training sample has from 1 to {MAX_BROADCAST_IDS} rows")

@@ -73,7 +73,8 @@ def read_index(spark: SparkSession, folder: str, *, split_bytes: int = 16 << 20)
         .withColumn("stop", F.when(is_plain, F.col("start") + step))
     )
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return map_batches(splits.repartition(tasks, "package", "name", "start"), _list_records, _ENTRIES)
+    spread = splits.repartition(tasks, "package", "name", "start")
+    return map_batches(spread, _list_records, _ENTRIES)
 
 
 def read_records(
@@ -93,12 +94,13 @@ def read_records(
     places = others.unionByName(revisits).select("place", "original")
 
     tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    neighbours = places.repartition(tasks, "place.package", F.floor(F.col("place.offset") / split_bytes))
+    split = F.floor(F.col("place.offset") / split_bytes)
+    neighbours = places.repartition(tasks, "place.package", split)
     return map_batches(neighbours.sortWithinPartitions("place"), _read_places, _RECORDS)
 
 
 def read_packages(spark: SparkSession, folder: str, wanted: Column | str = "true") -> DataFrame:
-    """``read_records`` over the index of all packages below ``folder``; no packages give no rows."""
+    """``read_records`` over the index of all packages below ``folder``; none give no rows."""
     return read_records(save(read_index(spark, folder)), wanted)
 
 
@@ -137,7 +139,8 @@ def _list_records(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
 def _index_entries(package: str, start: int, stop: int | None, **index: object) -> Iterator[tuple]:
     with _opened(package) as file:
         archives = {member.name.rpartition("archive/")[2]: member for member in list_members(file)}
-        for fields in filter(None, map(parse_index_line, _lines(file, Member(**index), start, stop))):
+        lines = _lines(file, Member(**index), start, stop)
+        for fields in filter(None, map(parse_index_line, lines)):
             archive = archives.get(fields["filename"])
             if archive is None or archive.method != STORED:
                 raise ArchiveError(f"{fields['filename']} is not a stored member")
@@ -204,11 +207,12 @@ def _record_row(record: Record, original: Record | None) -> tuple:
 def _fetch(places: set[_Place]) -> Iterator[tuple[_Place, Record]]:
     """Read and parse records, with one read for each run of neighbours."""
     for package, in_package in groupby(sorted(places), lambda place: place.package):
-        runs: list[list[_Place]] = []
+        runs, reach = [], -1
         for place in in_package:
-            if not runs or place.offset > runs[-1][-1].offset + runs[-1][-1].length + _MAX_GAP_BYTES:
+            if place.offset > reach:
                 runs.append([])
             runs[-1].append(place)
+            reach = place.offset + place.length + _MAX_GAP_BYTES
         with _opened(package) as file:
             for run in runs:
                 start, end = run[0].offset, max(place.offset + place.length for place in run)

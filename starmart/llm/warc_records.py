@@ -112,7 +112,8 @@ def format_index_line(capture: Capture, is_revisit: bool, place: Mapping[str, ob
     sort_key = f"{','.join(reversed(host.removeprefix('www.').split('.')))})/{path}"
     mime = REVISIT_MIME if is_revisit else "text/html"
     fields = {"url": url, "mime": mime, "digest": capture.labelled_digest, **place}
-    return f"{sort_key} {''.join(filter(str.isdigit, capture.date))} {json.dumps(fields)}\n".encode()
+    timestamp = "".join(filter(str.isdigit, capture.date))
+    return f"{sort_key} {timestamp} {json.dumps(fields)}\n".encode()
 
 
 def parse_index_line(line: bytes) -> dict | None:

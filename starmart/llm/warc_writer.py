@@ -59,7 +59,7 @@ def write_packages(
     large = rows.where(F.length("payload") >= min_revisit_bytes)
     totals = {"original": (F.max, F.col("page")), "copies": (F.sum, F.lit(1))}
     repeated = totals_by_salt(large, ["digest"], totals).where("copies > 1")
-    original = F.when(~F.col("original.page_id").eqNullSafe(F.col("page.page_id")), F.col("original"))
+    original = F.expr("if(original.page_id <=> page.page_id, NULL, original)")
     records = rows.join(repeated, ["digest", "salt"], "left").select(
         "page", "digest", "payload", original.alias("original")
     )
@@ -105,7 +105,9 @@ def _fill_package(package: zipfile.ZipFile, rows: Iterator[dict], date: str, lev
     resources = []
     for number, first_row in enumerate(rows):
         filename, index = f"data-{number:05}.warc.gz", []
-        resources.append(_store(package, f"archive/{filename}", records(first_row, filename, index)))
+        resources.append(
+            _store(package, f"archive/{filename}", records(first_row, filename, index))
+        )
         resources.append(_store(package, f"indexes/index-{number:05}.cdxj", sorted(index)))
     listing = {"profile": "data-package", "created": date, "resources": resources}
     _store(package, "datapackage.json", [json.dumps(listing, indent=2).encode()])

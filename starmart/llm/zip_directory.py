@@ -77,7 +77,9 @@ def _central_directory(file: pa.NativeFile) -> tuple[int, bytes]:
     locator = end - _ZIP64_LOCATOR.fields.size
     if locator >= 0 and tail.startswith(_ZIP64_LOCATOR.signature, locator):
         (wide_end,) = _ZIP64_LOCATOR.unpack(tail, locator)
-        disk, count, size, offset = _ZIP64_END.unpack(file.read_at(_ZIP64_END.fields.size, wide_end))
+        disk, count, size, offset = _ZIP64_END.unpack(
+            file.read_at(_ZIP64_END.fields.size, wide_end)
+        )
     if disk or offset + size > file.size():
         raise ArchiveError("The central directory is not within this file")
     return count, file.read_at(size, offset)

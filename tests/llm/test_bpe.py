@@ -34,7 +34,9 @@ def library():
 
 
 def random_characters(rng: random.Random) -> str:
-    points = (rng.randrange(rng.choice([0x80, 0x3000, 0x20000, sys.maxunicode])) for _ in range(400))
+    points = (
+        rng.randrange(rng.choice([0x80, 0x3000, 0x20000, sys.maxunicode])) for _ in range(400)
+    )
     return "".join(chr(point) for point in points if not 0xD800 <= point < 0xE000)
 
 

@@ -32,7 +32,9 @@ def test_toxicity_learns_pairs_that_no_sum_of_weights_can(spark):
     rng = random.Random(2)
     phrases = rng.choices([*pairs, "", ""], k=3000)
     docs = numbered(spark, [f" {prose(rng, 15)} ".join(f"{each} x".split(" ")) for each in phrases])
-    labels = table(spark, [(n, pairs.get(each, 0)) for n, each in enumerate(phrases[:2600])], LABELS)
+    labels = table(
+        spark, [(n, pairs.get(each, 0)) for n, each in enumerate(phrases[:2600])], LABELS
+    )
 
     scored = in_order(ToxicityModel.train(docs, labels).score(docs))[2600:]
     assert sum((row.score >= 0.5) == pairs.get(phrases[row.doc_id], 0) for row in scored) >= 392
@@ -40,7 +42,9 @@ def test_toxicity_learns_pairs_that_no_sum_of_weights_can(spark):
 
 @pytest.mark.parametrize("kind", [QualityModel, ToxicityModel])
 def test_odd_rows_are_scored_and_partitioning_changes_nothing(spark, kind):
-    rows = [*enumerate([*ODD_TEXTS, prose(random.Random(3), 100_000)]), (4, "b"), *[(None, "a")] * 2]
+    rows = [
+        *enumerate([*ODD_TEXTS, prose(random.Random(3), 100_000)]), (4, "b"), *[(None, "a")] * 2
+    ]
     docs = table(spark, rows).withColumns({"score": F.lit("x"), "id": F.lit(0), "toxic": F.lit(1)})
     labels = table(spark, [(0, 1), (4, 1), (4, 1), (4, 0), (None, 1), (6, None), (99, 0)], LABELS)
 

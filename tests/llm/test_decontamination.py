@@ -63,7 +63,9 @@ def test_windows_that_overlap_and_contain_each_other_are_all_found(spark):
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     benchmark = table(spark, [("q1", "Où est 😀?", "Über Bord")], "name string, q string, a string")
     text = "Ça va… Où   EST (😀), eh? Über-bord!"
-    docs = numbered(spark, ["é" * 9, text]).withColumns({"n_hit": F.lit("x"), "annotation": F.lit(1)})
+    docs = numbered(spark, ["é" * 9, text]).withColumns(
+        {"n_hit": F.lit("x"), "annotation": F.lit(1)}
+    )
     found = find_contamination(docs, benchmark, item_id_column="name", item_columns=["q", "a"])
     row = in_order(found)[1]
     assert [text[span.start : span.end] for span in row.spans] == ["Où   EST (😀", "Über-bord"]

@@ -61,7 +61,9 @@ def test_crowded_and_salted_lists_miss_no_match(spark, monkeypatch, like_a_clust
 def test_repeated_rows_are_one_document_and_missing_ids_come_last(spark):
     rows = [(None, "a b\nc"), (7, "a b"), (7, "a b"), (9, "d\ne"), (9, "d\nf")]
     found = remove_similar_lines(table(spark, rows)).select("doc_id", F.size("removed_lines"))
-    assert sorted(map(tuple, found.collect()), key=str) == [(7, 0), (7, 0), (9, 0), (9, 1), (None, 1)]
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        (7, 0), (7, 0), (9, 0), (9, 1), (None, 1)
+    ]
 
 
 def test_no_rows_give_none(spark):

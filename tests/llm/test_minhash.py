@@ -18,7 +18,9 @@ from tests.llm.texts import ODD_TEXTS, edited, in_order, lowest_reachable, numbe
 def by_all_pairs(texts: list[str | None], width: int) -> list[tuple]:
     def shingles(text: str | None) -> set:
         words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1))} - {()}
+        return {
+            tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1))
+        } - {()}
 
     sets = [shingles(text) for text in texts]
     links = [
@@ -41,10 +43,14 @@ def test_copies_chains_ties_and_odd_texts(spark, width):
     for _ in range(15):
         chain.append(edited(rng, chain[-1], 3))
     at_threshold = [" ".join("abcdefghijklmno"[: n + width - 1]) for n in (8, 10)]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *chain, *at_threshold, "A", "a\tb", "A  B", "b a", "É x", "é x"]
+    texts = [
+        *ODD_TEXTS, *ODD_TEXTS, *chain, *at_threshold, "A", "a\tb", "A  B", "b a", "É x", "é x"
+    ]
     texts += [long, edited(rng, long, 100), *(prose(rng, 50) for _ in range(20))]
     rng.shuffle(texts)
-    docs = numbered(spark, texts).withColumns({"kept": F.lit("x"), "node": F.lit(1), "id": F.lit(2)})
+    docs = numbered(spark, texts).withColumns(
+        {"kept": F.lit("x"), "node": F.lit(1), "id": F.lit(2)}
+    )
     assert results(find_near_duplicates(docs, shingle_words=width)) == by_all_pairs(texts, width)
 
 
@@ -61,7 +67,9 @@ def test_a_loose_group_that_spans_many_blocks_loses_no_link(spark, monkeypatch,
 
 def test_repeated_rows_are_one_document_and_missing_ids_come_last(spark):
     rows = [(None, "a b"), (None, "c d"), (7, "a b"), (7, "a b"), (7, "e f"), (2**63 - 1, "g")]
-    found = find_near_duplicates(table(spark, rows)).select("text", "doc_id", "component_id", "kept")
+    found = find_near_duplicates(table(spark, rows)).select(
+        "text", "doc_id", "component_id", "kept"
+    )
     assert sorted(map(tuple, found.collect()), key=str) == [
         ("a b", 7, 7, True),
         ("a b", 7, 7, True),

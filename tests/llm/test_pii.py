@@ -61,7 +61,9 @@ def test_patterns_match_what_plain_patterns_match():
 
 def test_the_lattice_agrees_with_listing_all_labellings():
     random_, length, labels = np.random.default_rng(3), 5, 3
-    spans = [(start, size) for start in range(length) for size in (1, 2, 3) if start + size <= length]
+    spans = [
+        (start, size) for start in range(length) for size in (1, 2, 3) if start + size <= length
+    ]
     scores, moves = random_.normal(size=(len(spans), labels)), random_.normal(size=(labels, labels))
 
     def labellings(start: int) -> list[list[tuple]]:
@@ -70,7 +72,9 @@ def test_the_lattice_agrees_with_listing_all_labellings():
 
     def weight(labelling: list[tuple]) -> float:
         path = [OUTSIDE, *(label for _, label in labelling), OUTSIDE]
-        return np.exp(sum(scores[each] for each in labelling) + sum(moves[m] for m in pairwise(path)))
+        return np.exp(
+            sum(scores[each] for each in labelling) + sum(moves[m] for m in pairwise(path))
+        )
 
     expected, total = np.zeros_like(scores), sum(map(weight, labellings(0)))
     for labelling in labellings(0):

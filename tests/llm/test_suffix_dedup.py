@@ -55,7 +55,10 @@ def test_crowded_buckets_are_cut_again(spark, monkeypatch, like_a_cluster):
 
 def test_repeated_rows_are_one_document_and_missing_ids_come_last(spark):
     rows = [(None, "abcdef"), (7, "abcdef"), (7, "abcdef"), (9, "uvwxyz1"), (9, "uvwxyz2")]
-    kept = [(r.doc_id, len(r.kept_bytes)) for r in remove_repeats(table(spark, rows), length=6).collect()]
+    kept = [
+        (r.doc_id, len(r.kept_bytes))
+        for r in remove_repeats(table(spark, rows), length=6).collect()
+    ]
     assert sorted(kept, key=str) == [(7, 6), (7, 6), (9, 1), (9, 7), (None, 0)]
 
 

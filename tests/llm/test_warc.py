@@ -28,7 +28,9 @@ def handmade_package(path: Path, index_name: str, index_method: int, archive_met
     for name, kind in (("a", "resource"), ("b", "resource"), ("c", "revisit")):
         record = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Target-URI: urn:{name}\r\n"
         record += f"content-length: 3\r\n\r\n{name * 3}\r\n\r\n"
-        fields = {"url": f"urn:{name}", "mime": f"warc/{kind}", "digest": name, "filename": "x.warc"}
+        fields = {
+            "url": f"urn:{name}", "mime": f"warc/{kind}", "digest": name, "filename": "x.warc"
+        }
         fields |= {"offset": str(len(archive)), "length": str(len(record))}
         archive += record.encode()
         index += f"{name} 2020 {json.dumps(fields)}\n".encode()
@@ -65,7 +67,9 @@ def test_pages_come_back_whole_and_repeated_payloads_are_stored_once(spark, tmp_
 
     for path in (tmp_path / "my crawl").glob("*.wacz"):
         with zipfile.ZipFile(path) as package:
-            assert gzip.decompress(package.read("archive/data-00000.warc.gz")).startswith(b"WARC/1.1")
+            assert gzip.decompress(
+                package.read("archive/data-00000.warc.gz")
+            ).startswith(b"WARC/1.1")
             for listed in json.loads(package.read("datapackage.json"))["resources"]:
                 checksum = hashlib.sha256(package.read(listed["path"])).hexdigest()
                 assert listed["hash"] == f"sha256:{checksum}"
