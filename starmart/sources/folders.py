@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.numbering import number_rows
@@ -14,6 +14,23 @@ def is_archive(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
+def read_whole_files(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
+    """``file_id``, ``file_path`` and ``content`` of each file, whose bytes are left as they are."""
+    listing = spark.read.load(str(path), format="binaryFile", recursiveFileLookup=True)
+    numbered = _number_files(listing.select("_metadata.file_path"), scratch)
+    texts = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True)
+    contents = texts.selectExpr("_metadata.file_path", "value AS content")
+    return contents.join(numbered, "file_path").select("file_id", "file_path", "content")
+
+
+def _number_files(paths: DataFrame, scratch: Scratch) -> DataFrame:
+    """Number files from 1 by path, with runs of digits read as numbers: 2.csv before 10.csv."""
+    decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    padded = F.regexp_replace(decoded, "([0-9]+)", f"{'0' * 20}$1")
+    aligned = F.regexp_replace(padded, "0*([0-9]{20,})", "$1")
+    return number_rows(paths, [aligned, "file_path"], "file_id", scratch)
+
+
 def locate_records(scan: DataFrame, scratch: Scratch) -> DataFrame:
     """Add ``file_id``, ``file_path`` and ``record_no`` to the records of a file scan.
 
@@ -36,7 +53,7 @@ def locate_records(scan: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(F.count("*").alias("records"), F.min("read_no").alias("first_read_no"))
         .select(*block, (first_record_no - F.col("first_read_no")).alias("shift"))
     )
-    files = number_rows(records.select("file_path").distinct(), ["file_path"], "file_id", scratch)
+    files = _number_files(records.select("file_path").distinct(), scratch)
     return records.join(scratch.materialize(blocks.join(files, "file_path")), block).selectExpr(
         "file_id", "file_path", "read_no + shift AS record_no", *scan.columns
     )

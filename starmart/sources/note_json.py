@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from starmart.model import DOCUMENT_FIELDS, ENTRY_FIELDS, NOTE_FILES
-from starmart.operators.numbering import number_rows
-from starmart.sources.folders import is_archive, locate_records
+from starmart.sources.folders import is_archive, locate_records, read_whole_files
 from starmart.sources.scratch import Scratch, output_folder
 from starmart.sources.tables import read_table
 
@@ -16,7 +17,6 @@ DOCUMENTS_TYPE = ArrayType(StructType(list(DOCUMENT_FIELDS)))
 
 # Spark would accept a number or an object for a string field. As a variant, its kind stays visible.
 _LENIENT_DOCUMENTS = DOCUMENTS_TYPE.simpleString().replace("string", "variant")
-_ENVELOPE = f"arrays array<{_LENIENT_DOCUMENTS}>, complete boolean, fault string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,11 +32,7 @@ def read_note_files(spark: SparkSession, path: str, scratch: Scratch) -> DataFra
     if is_archive(path):
         archive = spark.read.schema(NOTE_FILES.schema).parquet(str(path))
         return archive.selectExpr("file_id", "string(NULL) AS file_path", "content")
-    files = spark.read.load(str(path), format="binaryFile", recursiveFileLookup=True)
-    numbered = number_rows(files.select("path"), ["path"], "file_id", scratch)
-    return files.join(numbered, "path").selectExpr(
-        "file_id", "path AS file_path", "string(content) AS content"
-    )
+    return read_whole_files(spark, path, scratch)
 
 
 def read_note_lines(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
@@ -54,26 +50,30 @@ def parse_note_files(files: DataFrame) -> DataFrame:
     """Add ``documents``, which is null unless ``content`` is exactly one array of documents.
 
     Spark stops reading after the first JSON value and takes a lone object for an array. Parsing
-    the content inside an envelope exposes both cases.
+    the content inside an envelope, ahead of an end mark, exposes both cases. Both have a random
+    name, so that no content can close the envelope and open it again.
     """
-    content = F.try_validate_utf8("content")
-    text = F.concat(F.lit('{"arrays":['), content, F.lit('],"complete":true}'))
+    name = f"arrays_{uuid.uuid4().hex}"
+    opening, end_mark = F.lit(f'{{"{name}":['), F.lit(f',[{{"product_name":"{name}"}}]]}}')
+    text = F.concat(opening, F.try_validate_utf8("content"), end_mark)
+    envelope = f"{name} array<{_LENIENT_DOCUMENTS}>, fault string"
     return (
-        files.withColumn("parsed", F.from_json(text, _ENVELOPE, _STRICT_JSON))
-        .withColumn("documents", F.when(_well_formed(), F.expr("parsed.arrays[0]")))
+        files.withColumn("parsed", F.from_json(text, envelope, _STRICT_JSON))
+        .withColumn("documents", F.when(_well_formed(name), F.expr(f"parsed.{name}[0]")))
         .withColumn("documents", F.col("documents").cast(DOCUMENTS_TYPE))
         .drop("parsed")
     )
 
 
-def _well_formed() -> Column:
+def _well_formed(arrays: str) -> Column:
     def is_text(field: str) -> str:
         return f"({field} IS NULL OR schema_of_variant({field}) IN ('STRING', 'VOID'))"
 
     good_entry = " AND ".join(is_text(f"entry.{name}") for name in ENTRY_FIELDS)
     return F.expr(f"""
-        parsed.fault IS NULL AND parsed.complete AND size(parsed.arrays) = 1
-        AND forall(get(parsed.arrays, 0), document ->
+        parsed.fault IS NULL AND size(parsed.{arrays}) = 2
+        AND try_cast(get(get(parsed.{arrays}, 1), 0).product_name AS string) = '{arrays}'
+        AND forall(get(parsed.{arrays}, 0), document ->
             document IS NOT NULL AND {is_text("document.product_name")}
             AND coalesce(forall(document.recommendations, entry -> {good_entry}), true))
     """)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.parsing import parse_bigint
 from starmart.model import ORDER_CELLS, ORDER_FILES, ORDER_HEADERS
-from starmart.sources.folders import is_archive, locate_records
+from starmart.sources.folders import is_archive, locate_records, read_whole_files
 from starmart.sources.scratch import Scratch, save
 from starmart.sources.tables import read_table
 
@@ -27,9 +27,6 @@ _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 _HEADER = rf"\A(?:\r?\n)*+{_RECORD}"
 
-# Splitting at LF also serves files with CRLF or mixed line ends, but leaves the CR behind.
-_WITHOUT_CR = r"nullif(if(endswith({0}, '\r'), left({0}, length({0}) - 1), {0}), '')"
-
 # A task with less CSV text than this is not worth relieving by a shuffle.
 _MIN_SHARED_BYTES = 1 << 20
 
@@ -48,40 +45,36 @@ def read_order_exports(
 
 
 def parse_order_files(files: DataFrame) -> DataFrame:
-    """The records of archived files, given as ``file_id`` and ``content``.
+    """The records of whole files, given as ``file_id``, ``content`` and perhaps ``file_path``.
 
     Records are parsed where they are read, unless one task would get more than twice a core's share
     of the text, as it does with one giant file. Then they are dealt out evenly first.
     """
-    files = _with_headers(files)
+    if "file_path" not in files.columns:
+        files = files.selectExpr("*", "string(NULL) AS file_path")
+    files = _with_positions(files.withColumn("text", F.decode("content", ENCODING)))
     width, busiest_bytes, total_bytes = _measure_archive(files)
     texts = F.array_remove(F.regexp_extract_all("text", F.lit(_RECORD), 1), "")
     records = (
         files.withColumn("texts", texts)
         # With an inner explode, Spark would infer a filter that splits each file a second time.
-        .selectExpr("file_id", "positions", "posexplode_outer(texts) AS (record_no, text)")
+        .selectExpr(
+            "file_id", "file_path", "positions", "posexplode_outer(texts) AS (record_no, text)"
+        )
         .where("record_no > 0")
     )
     cores = files.sparkSession.sparkContext.defaultParallelism
     if busiest_bytes > max(2 * total_bytes / cores, _MIN_SHARED_BYTES):
         records = records.repartition(cores, "file_id", "record_no")
-    return _bind_cells(
-        records.withColumn("cells", _split_cells(F.col("text"), width)).selectExpr(
-            "*", "string(NULL) AS file_path", "array(cells.*) AS record"
-        )
-    )
+    return _bind_cells(records, width)
 
 
-def _with_headers(files: DataFrame) -> DataFrame:
-    """Each file's ``file_id``, its ``text``, and the ``positions`` that its header gives."""
+def _with_positions(files: DataFrame) -> DataFrame:
+    """Add the ``positions`` of the order cells, which the header at the start of ``text`` gives."""
     header = F.concat(F.regexp_extract("text", _HEADER, 1), F.lit(","))
     cells = F.regexp_extract_all(header, F.lit(f"({_CELL}),"), 1)
     names = F.transform(cells, lambda cell: F.regexp_replace(cell, r'\A"(.*)"\z', "$1"))
-    return (
-        files.withColumn("text", F.decode("content", ENCODING))
-        .withColumn("header", names)
-        .select("file_id", "text", _positions_in("header"))
-    )
+    return files.withColumn("header", names).select(*files.columns, _positions_in("header"))
 
 
 def _measure_archive(files: DataFrame) -> tuple[int, int, int]:
@@ -93,61 +86,27 @@ def _measure_archive(files: DataFrame) -> tuple[int, int, int]:
     return tuple(per_task.selectExpr(overall).first())
 
 
-def _commas(record: Column | str) -> Column:
-    return F.regexp_count(record, F.lit(","))
-
-
-def _cell_names(width: int) -> list[str]:
-    return [f"c{index}" for index in range(width)]
-
-
-def _positional_schema(width: int) -> str:
-    return ", ".join(f"{name} string" for name in _cell_names(width))
-
-
-def _split_cells(record: Column, width: int) -> Column:
-    # Spark handles every cell that a record lacks as an error, which is slow. Padding avoids that.
-    return F.from_csv(F.concat(record, F.lit("," * width)), _positional_schema(width), _DIALECT)
-
-
 def read_order_folder(
     spark: SparkSession, folder: str, scratch: Scratch, multi_line: bool = True
 ) -> DataFrame:
     """The records of the CSV files in a folder, which count as delivered in order of their paths.
 
-    A file that may have line breaks inside cells must be read by one task. If none has, pass
-    ``multi_line=False`` and large files are split. The files are taken to be as wide as the first
-    one, and are read a second time if another turns out wider.
+    A file that may have line breaks inside cells is read whole, like one in an archive. If none
+    has, pass ``multi_line=False`` and files of any size are split among tasks.
     """
-    first_line = spark.read.text(str(folder), recursiveFileLookup=True).select(_commas("value"))
-    width, needed = 0, max([len(ORDER_CELLS), *(commas + 1 for (commas,) in first_line.take(1))])
-    while needed > width:
-        width = needed
-        located = locate_records(_scan_cells(spark, folder, width, multi_line), scratch)
-        records = located.withColumn("record", F.array(_cell_names(width)))
-        headers = scratch.materialize(
-            records.where("record_no = 1").select("file_id", "commas", _positions_in("record"))
-        )
-        (needed,) = headers.selectExpr("nvl(max(commas), 0) + 1").first()
-    lines = records.where("record_no > 1").withColumn("record_no", F.col("record_no") - 1)
-    return _bind_cells(lines.join(headers, "file_id"))
-
-
-def _scan_cells(spark: SparkSession, folder: str, width: int, multi_line: bool) -> DataFrame:
-    """Each record's first ``width`` cells and, if it has more or fewer, its number of commas."""
-    # Pruning stays off, because the parser overlooks quoted line breaks in cells that it skips.
-    scan = spark.read.options(**_DIALECT, columnPruning=False).csv(
-        str(folder),
-        schema=f"{_positional_schema(width)}, misfit string",
-        columnNameOfCorruptRecord="misfit",
-        encoding=ENCODING,
-        multiLine=multi_line,
-        lineSep="\n",
-        recursiveFileLookup=True,
-    )
-    not_blank = r"c0 IS DISTINCT FROM '\r' OR c1 IS NOT NULL"
-    cells = (F.expr(_WITHOUT_CR.format(name)).alias(name) for name in _cell_names(width))
-    return scan.where(not_blank).select(*cells, _commas("misfit").alias("commas"))
+    if multi_line:
+        files = read_whole_files(spark, folder, scratch)
+        return parse_order_files(files.withColumn("content", F.col("content").cast("binary")))
+
+    # Splitting at LF also serves files with CRLF or mixed line ends, but leaves the CR behind.
+    text = F.regexp_replace(F.decode(F.col("value").cast("binary"), ENCODING), r"\r\z", "")
+    lines = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True)
+    lines = locate_records(lines.select(text.alias("text")).where("text != ''"), scratch)
+    headers = _with_positions(lines.where("record_no = 1")).select("file_id", "positions")
+    headers = scratch.materialize(headers)
+    (width,) = headers.selectExpr("greatest(max(array_max(positions)) + 1, 1)").first()
+    records = lines.where("record_no > 1").withColumn("record_no", F.col("record_no") - 1)
+    return _bind_cells(records.join(headers, "file_id"), width)
 
 
 def _positions_in(header: str) -> Column:
@@ -156,8 +115,14 @@ def _positions_in(header: str) -> Column:
     return F.expr(f"array({', '.join(found)}) AS positions")
 
 
-def _bind_cells(rows: DataFrame) -> DataFrame:
-    """Pick the order cells out of the array ``record``, by their ``positions``."""
+def _bind_cells(records: DataFrame, width: int) -> DataFrame:
+    """Split the first ``width`` cells off each ``text``, and pick some by ``positions``."""
+    # Spark handles every cell that a record lacks as an error, which is slow. Padding avoids that.
+    padded = F.concat("text", F.lit("," * width))
+    schema = ", ".join(f"c{index} string" for index in range(width))
+    split = records.withColumn("cells", F.from_csv(padded, schema, _DIALECT))
+    rows = split.selectExpr("*", "array(cells.*) AS record")
+
     cells = {name: f"get(record, positions[{index}])" for index, name in enumerate(ORDER_CELLS)}
     has_country = f"positions[{ORDER_CELLS.index('country')}] >= 0"
     cells["country"] = f"if({has_country}, {cells['country']}, '{DEFAULT_COUNTRY}')"

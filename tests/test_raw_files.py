@@ -100,6 +100,22 @@ def test_random_csv_files_are_read_exactly(spark, settings, tmp_path, route):
     assert rows_of(records.drop("file_path")) == expected
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_folder_keeps_quoted_carriage_returns_and_orders_numbers(spark, tmp_path, multi_line):
+    contents = [
+        b'Row ID,City,State\r\n%d,"x\r","y\r"%s' % each for each in ((2, b"\n"), (10, b"\r\n"))
+    ]
+    for name, content in zip(("day 2.csv", "day 10.csv"), contents):
+        (tmp_path / name).write_bytes(content)
+    archive = rows.frame(spark, model.ORDER_FILES, *enumerate(contents, start=1))
+    for records in (
+        order_csv.read_order_exports(spark, str(tmp_path), Scratch(spark), multi_line),
+        order_csv.parse_order_files(archive),
+    ):
+        found = rows_of(records, "file_id", "row_id", "city", "state")
+        assert found == [(1, 2, "x\r", "y\r"), (2, 10, "x\r", "y\r")]
+
+
 def test_long_cells_are_read_whole(spark):
     name = 'a,"b"\n' * 20_000
     files = rows.frame(spark, model.ORDER_FILES, (1, rows.as_csv(rows.line(1, product_name=name))))
@@ -160,7 +176,8 @@ def test_json_scan_agrees_with_python(spark, sources, data):
 def test_only_one_array_of_documents_is_readable(spark, tmp_path):
     readable = [" [ ]\n", "[{}]", '[{"other": [1, {}], "product_name": "\\u00e9\\ud83d\\ude00"}]']
     unreadable = ["", "null", "{}", "[{}] x", "[],[]", "[{},]", "[{}", "[null]", "[1]", "[[]]"]
-    unreadable += ["[{'product_key': 1}]", '[{"other": NaN}]']
+    unreadable += ['[{"product_key":1}]],"x":[[1]', '[{"product_key":1}]],"complete":true} garbage']
+    unreadable += ["[{}],[{}]]}", "[{'product_key': 1}]", '[{"other": NaN}]']
     unreadable += [f'[{{"product_key": {value}}}]' for value in ('"1"', "1.5", "true", 2**63)]
     not_entries = ("{}", "[1]", '[{"source_url": 1}]')
     unreadable += [f'[{{"recommendations": {value}}}]' for value in not_entries]
