@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import splittable
+from starmart.operators.numbering import number_rows
 from starmart.operators.unions import union_all
 from starmart.sources.scratch import Scratch
 
@@ -57,13 +58,15 @@ class Baskets:
         )
 
 
-def _join_in_tiles(items: DataFrame, others: DataFrame) -> DataFrame:
+def _join_in_tiles(
+    items: DataFrame, others: DataFrame, spread_by: str = "product_key"
+) -> DataFrame:
     """Join rows of the same order, spreading a large order's ``items`` over several tasks.
 
     ``others`` are copied only to tiles that hold an item, so never more often than they match.
     """
     tiles = f"int(least(ceil(basket_size / {_TILE_SIZE}), {_MAX_TILES}))"
-    left = items.withColumn("tile", F.expr(f"pmod(hash(product_key), {tiles})"))
+    left = items.withColumn("tile", F.expr(f"pmod(hash({spread_by}), {tiles})"))
     used_tiles = left.where(f"basket_size > {_TILE_SIZE}").select("basket", "tile").distinct()
     right = (
         others.join(splittable(used_tiles), "basket", "left")
@@ -190,31 +193,51 @@ def _holders_of(sets: DataFrame, holders: DataFrame, items: DataFrame) -> DataFr
 def neighbour_counts(baskets: Baskets, scratch: Scratch) -> DataFrame:
     """Per ``product_key``, the number of distinct other products it shares an order with.
 
-    A product's largest order counts by its size alone. Its other orders are merged as bit sets, 64
-    product keys to a word, and add only the bits that the largest order lacks.
+    Orders are merged as bit sets, in tiers of size from the largest down, and each tier adds only
+    the bits that those above it lack. Products with the same orders in a tier and above form a
+    class, for which that work is done only once. So giant orders with the same products are merged
+    once, however many products they have and whatever small orders those are in besides.
     """
-    items = baskets.items
+    items = baskets.items.withColumn("tier", F.expr(f"int(log({SMALL_BASKET}, basket_size - 1))"))
+    tiers = sorted((tier for (tier,) in items.select("tier").distinct().collect()), reverse=True)
+    products = _with_classes(items, tiers, scratch)
+    items = items.join(products, "product_key")
     words = scratch.materialize(
-        items.withColumn("word", F.expr("shiftright(product_key, 6)"))
-        .groupBy("basket", "basket_size", "word")
-        .agg(F.expr("bit_or(shiftleft(1L, int(product_key & 63))) AS bits"))
-    )
-    largest = scratch.materialize(
-        items.groupBy("product_key")
-        .agg(F.expr("max(struct(basket_size, basket)) AS top"))
-        .selectExpr("product_key", "top.basket AS largest", "top.basket_size - 1 AS others")
-    )
-    smaller = items.join(largest.drop("others"), "product_key").where("basket != largest")
-    counted = words.selectExpr("basket AS largest", "word", "bits AS counted")
-    further = (
-        _join_in_tiles(smaller, words)
-        .groupBy("product_key", "largest", "word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .join(counted, ["largest", "word"], "left")
-        .selectExpr("product_key", "bit_count(bits & ~coalesce(counted, 0)) AS others")
-    )
-    return (
-        union_all([largest.drop("largest"), further])
-        .groupBy("product_key")
-        .agg(F.sum("others").alias("neighbours"))
+        items.groupBy("tier", "basket", "basket_size", F.expr("shiftright(number, 6) AS word")).agg(
+            F.expr("bit_or(shiftleft(1L, int(number & 63))) AS bits")
+        )
     )
+
+    reached, counted = [products.selectExpr("product_key", "-1L AS others")], {}
+    for tier in tiers:
+        own, in_tier = f"class_{tier}", F.col("tier") == tier
+        orders = items.where(in_tier).select(*counted, own, "basket", "basket_size").distinct()
+        added = (
+            _join_in_tiles(orders, words.where(in_tier), spread_by=own)
+            .groupBy(*counted, own, "word")
+            .agg(F.bit_or("bits").alias("bits"))
+        )
+        for higher, theirs in counted.items():
+            added = added.join(theirs.withColumnRenamed("bits", "known"), [higher, "word"], "left")
+            added = added.withColumn("bits", F.expr("bits & ~coalesce(known, 0)")).drop("known")
+        counted[own] = added.select(own, "word", "bits")
+        if tier != tiers[-1]:
+            counted[own] = scratch.materialize(counted[own].where("bits != 0"))
+        sizes = counted[own].groupBy(own).agg(F.expr("sum(bit_count(bits)) AS others"))
+        reached.append(products.join(splittable(sizes), own).select("product_key", "others"))
+    return union_all(reached).groupBy("product_key").agg(F.sum("others").alias("neighbours"))
+
+
+def _with_classes(items: DataFrame, tiers: list[int], scratch: Scratch) -> DataFrame:
+    """Each product's dense ``number`` and, per tier, a 128-bit hash of its orders from there up.
+
+    Products are numbered by their largest order, so that a large order fills whole words of bits.
+    """
+
+    def orders_from(tier: int) -> Column:
+        halves = (f"bit_xor(if(tier >= {tier}, xxhash64({seed}, basket), 0))" for seed in (1, 2))
+        return F.expr(f"array({', '.join(halves)}) AS class_{tier}")
+
+    largest = F.expr("max(struct(basket_size, basket)) AS largest")
+    products = items.groupBy("product_key").agg(largest, *map(orders_from, tiers))
+    return number_rows(products, ["largest", "product_key"], "number", scratch).drop("largest")

@@ -145,3 +145,14 @@ def test_giant_orders_with_sparse_keys_meet_only_through_what_they_share(spark,
     orders = baskets.Baskets.of(own.union(shared), scratch)
     counts = baskets.neighbour_counts(orders, scratch).groupBy("neighbours").count()
     assert rows_of(counts) == [(150_000, 300_000), (300_000, 1)]
+
+
+def test_giant_orders_that_share_their_sparse_products_are_merged_once(spark, scratch):
+    """Two orders share 100,000 products, each of which is also in a small order of its own."""
+    keys = spark.range(100_000).selectExpr("id * 1000 AS product_key")
+    giants = keys.selectExpr("explode(array('first', 'second')) AS order_id", "product_key")
+    small = keys.selectExpr("string(product_key)", "explode(array(product_key, product_key + 1))")
+    only_first = spark.range(1).selectExpr("'first'", "-1L")
+    orders = baskets.Baskets.of(giants.union(small).union(only_first), scratch)
+    counts = baskets.neighbour_counts(orders, scratch).groupBy("neighbours").count()
+    assert rows_of(counts) == [(1, 100_000), (100_000, 1), (100_001, 100_000)]
