@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.metrics import metrics
 from starmart.operators.kmeans import fit_centres, nearest_centre
 from starmart.operators.star import order_lines
-from starmart.sources.scratch import save
+from starmart.sources.scratch import Scratch, save
 from starmart.sources.warehouse import Warehouse
 
 _BEHAVIOUR = {"frequency": "ln(orders)", "thrift": "avg_discount", "volume": "avg_quantity"}
@@ -32,7 +32,7 @@ def _standardized(customers: DataFrame) -> DataFrame:
 
 def customer_clusters(spark: SparkSession, source: str, clusters: int = 4) -> DataFrame:
     """Cluster customers with k-means by number of orders, mean discount and mean quantity."""
-    customers = save(
+    customers = (
         order_lines(Warehouse.open(spark, source))
         .groupBy("customer_key")
         .agg(
@@ -41,6 +41,7 @@ def customer_clusters(spark: SparkSession, source: str, clusters: int = 4) -> Da
             F.expr("sum(quantity) / count(*) AS avg_quantity"),
         )
     )
-    points, traits = _standardized(customers), list(_BEHAVIOUR)
-    cluster = nearest_centre(traits, fit_centres(points, traits, clusters))
-    return points.select(*customers.columns, cluster.alias("cluster_no"))
+    with Scratch(spark) as scratch:
+        points, traits = _standardized(scratch.materialize(customers)), list(_BEHAVIOUR)
+        cluster = nearest_centre(traits, fit_centres(points, traits, clusters))
+        return save(points.select(*customers.columns, cluster.alias("cluster_no")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.metrics import money
 from starmart.model import CATEGORY_PATH
 from starmart.operators.star import summarize
-from starmart.sources.scratch import save
+from starmart.sources.scratch import Scratch, save
 from starmart.sources.warehouse import Warehouse
 
 _GROUP_MONTH = [*CATEGORY_PATH, "month_num"]
@@ -24,9 +24,8 @@ _OWN_SEASON, _OWN_GROWTH = 0.2, 0.3
 # Each year counts this much less than the one after it.
 _YEARLY_DECAY = 0.8
 
-# A month that is off the median of its years by more than this many times that median is taken for
-# a one-off, such as a giant order, and counts as the median.
-_ONE_OFF = 3
+# A month's pull on the fit flattens at about this many usual months from the median of its years.
+_PULL_SCALE = 5
 
 
 def _past_months(history: DataFrame, year: int) -> DataFrame:
@@ -48,10 +47,16 @@ def _past_months(history: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _without_one_offs(months: DataFrame) -> DataFrame:
-    usual = F.median("sales").over(Window.partitionBy(_GROUP_MONTH))
-    is_one_off = (usual > 0) & (F.abs(F.col("sales") - usual) > _ONE_OFF * usual)
-    return months.withColumn("sales", F.when(is_one_off, usual).otherwise(F.col("sales")))
+def _tempered(months: DataFrame) -> DataFrame:
+    """Sales as they pull on a fit under the pseudo-Huber loss, so a giant order cannot own it.
+
+    The curve is smooth and strictly rising: every month counts, and higher sales always count more.
+    """
+    centre = F.median("sales").over(Window.partitionBy(_GROUP_MONTH))
+    busy_month = F.median(F.expr("abs(nullif(sales, 0))")).over(Window.partitionBy(*CATEGORY_PATH))
+    scale = _PULL_SCALE * F.greatest(F.abs(centre), F.coalesce(busy_month, F.lit(1.0)))
+    distance = F.col("sales") - centre
+    return months.withColumn("sales", centre + distance / F.hypot(F.lit(1.0), distance / scale))
 
 
 def _fit_lines(history: DataFrame, year: int) -> DataFrame:
@@ -59,7 +64,7 @@ def _fit_lines(history: DataFrame, year: int) -> DataFrame:
     rise = "level * sum(weight * age) - sum(weight * age * sales)"
     run = "sum(weight * age * age) - mean_age * sum(weight * age)"
     fitted = (
-        _without_one_offs(_past_months(history, year))
+        _tempered(_past_months(history, year))
         .groupBy(_GROUP_MONTH)
         .agg(
             F.expr("sum(weight * sales) / sum(weight) AS level"),
@@ -78,9 +83,9 @@ def _blend(own: Column, pooled: Column, own_weight: float) -> Column:
     return own_weight * F.coalesce(own, pooled) + (1 - own_weight) * pooled
 
 
-def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
+def forecast_year(monthly: DataFrame, year: int, scratch: Scratch) -> DataFrame:
     """Twelve rows of ``forecast_sales`` per sub-category, from its totals before ``year``."""
-    fitted = save(_fit_lines(monthly.where(F.col("year") < year), year))
+    fitted = scratch.materialize(_fit_lines(monthly.where(F.col("year") < year), year))
     own, same_month = Window.partitionBy(*CATEGORY_PATH), Window.partitionBy("month_num")
     mean_level, rise, base = F.avg("level"), F.sum("rise"), F.sum(F.expr("run * abs(level)"))
 
@@ -99,9 +104,10 @@ def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
 def monthly_sales_forecast(spark: SparkSession, source: str, year: int = 2017) -> DataFrame:
     """Each sub-category's forecast for the months of ``year``, beside what it really sold."""
     star = Warehouse.open(spark, source)
-    monthly = save(summarize(star, [*_GROUP_MONTH, "year"], ["total_sales"]))
-    return (
-        forecast_year(monthly, year)
-        .join(monthly.where(F.col("year") == year), _GROUP_MONTH, "left")
-        .select(*_GROUP_MONTH, money("total_sales").alias("actual_sales"), "forecast_sales")
-    )
+    with Scratch(spark) as scratch:
+        monthly = scratch.materialize(summarize(star, [*_GROUP_MONTH, "year"], ["total_sales"]))
+        return save(
+            forecast_year(monthly, year, scratch)
+            .join(monthly.where(F.col("year") == year), _GROUP_MONTH, "left")
+            .select(*_GROUP_MONTH, money("total_sales").alias("actual_sales"), "forecast_sales")
+        )

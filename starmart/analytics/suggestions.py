@@ -29,10 +29,11 @@ _PAIR = ["customer_key", "product_key"]
 # A group's shares are pulled towards the overall ones as if it had so many average customers more.
 _PRIOR_CUSTOMERS = 10
 
-# Each line is one vote, counted in thousandths, but no customer casts more than so many in all.
-_VOTE, _MOST_VOTES = 1000, 100
+# A line is at most one vote, counted in millionths. Its weight falls smoothly with the number of
+# the customer's lines, to a half at this many, and never reaches zero.
+_VOTE, _LINES_AT_HALF_WEIGHT = 1_000_000, 100
 
-# Ranks are generated in blocks, so that not even the busiest customer needs one long array.
+# Ranks are generated in blocks, so that the busiest customer is spread over many tasks.
 _BLOCK = 1024
 
 
@@ -49,7 +50,7 @@ def taste_groups(purchases: DataFrame, products: DataFrame, scratch: Scratch) ->
         .groupBy("customer_key")
         .agg(
             F.expr(f"max(struct({loyalty}, product_key)).product_key AS taste"),
-            F.expr(f"floor({_VOTE} * least({_MOST_VOTES} / sum(lines), 1)) AS weight"),
+            F.expr(f"ceil({_VOTE} / (1 + sum(lines) / {_LINES_AT_HALF_WEIGHT})) AS weight"),
         )
     )
     labels = (
@@ -59,7 +60,7 @@ def taste_groups(purchases: DataFrame, products: DataFrame, scratch: Scratch) ->
         .groupBy("product_key")
         .agg(
             F.expr("max(struct(votes, taste)).taste AS taste"),
-            F.expr(f"floor(1000 * (max(votes) / (sum(votes) + 2 * {_VOTE}))) AS clarity"),
+            F.expr(f"ceil(1000 * (max(votes) / (sum(votes) + 2 * {_VOTE}))) AS clarity"),
         )
     )
     return scratch.materialize(
@@ -75,7 +76,10 @@ def _ranks(customers: DataFrame, first: str, last: str) -> DataFrame:
     """One row per ``customer_key`` and ``rank`` from ``first`` to ``last``."""
     starts = f"explode(sequence({first}, {last}, {_BLOCK})) AS start"
     ranks = f"explode(sequence(start, least(start + {_BLOCK} - 1, {last}))) AS rank"
-    return customers.selectExpr("*", starts).selectExpr("customer_key", ranks)
+    # An explicit number keeps Spark from merging partitions that are small before they fan out.
+    tasks = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = customers.selectExpr("*", starts).repartition(tasks, "customer_key", "start")
+    return blocks.selectExpr("customer_key", ranks)
 
 
 def _best_unbought(candidates: DataFrame, purchases: DataFrame, count: int) -> DataFrame:

@@ -11,6 +11,8 @@ import pytest
 
 from starmart.analytics import clusters, estimates, forecast, margins, suggestions
 from starmart.model import FACT_ORDER_LINES, STAR_TABLES
+from starmart.sources.scratch import Scratch
+from starmart.sources.tables import small_table
 from tests.comparing import duckdb_over, in_order, rows_of
 from tests.rows import fact_row, read_rows, write_source
 
@@ -124,6 +126,34 @@ def test_forecast_covers_every_month_and_beats_repeating_last_year(spark, source
         assert sum(abs(float(row[3]) - row[4]) for row in result) < 0.8 * float(repeated)
 
 
+def test_higher_recent_sales_never_lower_the_forecast(spark):
+    def january(*sales: int) -> float:
+        months = [
+            ("A", "B", n, 2014 + age, sold) for age, sold in enumerate(sales) for n in range(1, 13)
+        ]
+        schema = (
+            "category string, sub_category string, month_num smallint, year int, total_sales int"
+        )
+        with Scratch(spark) as scratch:
+            forecasts = forecast.forecast_year(small_table(spark, months, schema), 2017, scratch)
+            return forecasts.where("month_num = 1").first().forecast_sales
+
+    assert 800 < january(100, 200, 800) < january(100, 200, 900) < january(100, 200, 9000)
+
+
+def test_the_purchases_of_the_busiest_customer_still_count(spark):
+    # Customer 2 is about equally fond of two products, and sides with whoever else bought one.
+    purchases = [(1, 10, 10**7), (1, 20, 9 * 10**6), (2, 20, 2), (2, 30, 3)]
+    products = [(key, 0.1, 1.0) for key in (10, 20, 30)]
+    with Scratch(spark) as scratch:
+        groups = suggestions.taste_groups(
+            small_table(spark, purchases, "customer_key int, product_key int, lines bigint"),
+            small_table(spark, products, "product_key int, score double, stickiness double"),
+            scratch,
+        )
+        assert rows_of(groups, "customer_key", "taste") == [(1, 10), (2, 10)]
+
+
 def test_forecast_ignores_the_year_that_it_predicts(spark, sources, tmp_path):
     changed = with_later_lines_changed(sources["awkward"], tmp_path, sales=5)
     before, after = (
