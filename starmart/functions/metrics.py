@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +21,12 @@ def percent_sql(part: str, whole: str) -> str:
     return f"CAST({thousandths} * 0.001 AS decimal(20,2))"
 
 
+def mean_sql(total: str, count: str) -> str:
+    """SQL for the mean of whole numbers, rounded once to four places; null if there are none."""
+    scaled = f"CAST({total} AS decimal(26,0)) * 100000"
+    return f"CAST(({scaled} div nullif({count}, 0)) * 0.00001 AS decimal(22,4))"
+
+
 # Each metric as an aggregate over order lines. They also hold over subtotals of lines, because a
 # row says in its column ``lines`` how many lines it stands for.
 METRICS = {
@@ -30,12 +39,19 @@ METRICS = {
     "total_profit": "CAST(sum(profit) AS decimal(22,4))",
     "avg_discount_pct": percent_sql("sum(discount)", "sum(lines)"),
     "profit_margin_pct": percent_sql("sum(profit)", "sum(sales)"),
+    "avg_days_to_ship": mean_sql("sum(days_to_ship)", "sum(lines)"),
 }
 
 # The metrics that cannot be added up from subtotals, with what each counts; then the columns of a
 # line that can.
 DISTINCT_METRICS = {"orders": "order_id", "customers": "customer_key"}
-ADDITIVE_COLUMNS = ("lines", "loss_lines", "quantity", "sales", "profit", "discount")
+ADDITIVE_COLUMNS = "lines loss_lines quantity sales profit discount days_to_ship".split()
+
+
+def columns_behind(names: Iterable[str]) -> list[str]:
+    """The columns of a line that the named metrics are computed from, and always ``lines``."""
+    words = {"lines", *re.findall(r"\w+", " ".join(METRICS[name] for name in names))}
+    return [name for name in (*ADDITIVE_COLUMNS, *DISTINCT_METRICS.values()) if name in words]
 
 
 def metrics(*names: str) -> list[Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.concurrency import run_together
 from starmart.operators.unions import union_all
-from starmart.reports.plain_language import answer, interpret
+from starmart.reports.plain_language import translate
 from starmart.reports.question_suite import QUESTIONS, save_answers
 from starmart.reports.questions import COMPARED_YEAR
 from starmart.sources.scratch import output_folder, save
@@ -60,7 +60,7 @@ def plain_language_verdicts(
 
     def verdict(name: str) -> DataFrame:
         question = IN_ENGLISH[name].format(year=year)
-        in_english = save(answer(star, interpret(question)), f"{folder}/english/{name}")
+        in_english = save(spark.sql(translate(star, question)), f"{folder}/english/{name}")
         labels = F.lit(name).alias("question_name"), F.lit(question).alias("question")
         return compare_answers(in_sql[name], in_english).select(*labels, "*")
 

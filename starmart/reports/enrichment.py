@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.metrics import money
@@ -10,14 +10,14 @@ from starmart.functions.text import names_where, url_host
 from starmart.model import DIM_PRODUCT, DIM_RECOMMENDATIONS, RECOMMENDATION_TYPES
 from starmart.operators.numbering import number_rows
 from starmart.operators.star import summarize
-from starmart.sources.scratch import Scratch, output_folder
+from starmart.sources.scratch import Scratch, output_folder, save
 from starmart.sources.warehouse import Warehouse
 
 
-def latest_note(kind: str) -> Column:
-    """An aggregate over recommendations, named ``kind``: the text of the newest of that type."""
+def latest_note(kind: str) -> str:
+    """A SQL aggregate over recommendations, named ``kind``: the text of the newest of that type."""
     newest = "max_by(recommendation_text, struct(recommendation_date, recommendation_key))"
-    return F.expr(f"{newest} FILTER (WHERE recommendation_type = '{kind}') AS {kind}")
+    return f"{newest} FILTER (WHERE recommendation_type = '{kind}') AS {kind}"
 
 
 def product_sales_with_notes(spark: SparkSession, source: str) -> DataFrame:
@@ -30,7 +30,7 @@ def product_sales_with_notes(spark: SparkSession, source: str) -> DataFrame:
     notes = (
         star.read(DIM_RECOMMENDATIONS)
         .groupBy("product_key")
-        .agg(F.count("*").alias("notes"), *map(latest_note, RECOMMENDATION_TYPES))
+        .agg(F.count("*").alias("notes"), *map(F.expr, map(latest_note, RECOMMENDATION_TYPES)))
     )
     return (
         star.read(DIM_PRODUCT)
@@ -67,7 +67,8 @@ def enrichment_worklist(spark: SparkSession, source: str, target: str | None = N
         .where("missing_types != ''")
     )
     best_first = [F.desc("total_sales"), "product_key"]
-    worklist = number_rows(lacking, best_first, "priority", Scratch(spark))
+    with Scratch(spark) as scratch:
+        worklist = save(number_rows(lacking, best_first, "priority", scratch))
     worklist.write.json(output_folder(spark, target))
     return worklist
 

@@ -1,194 +1,38 @@
-"""Business questions in plain English, answered with the shared metric definitions.
+"""Business questions in plain English, answered in SQL with the shared metric definitions.
 
-A question is matched against a glossary of business terms, not parsed as a language. Words that
-the glossary lacks are looked up as values of the dimensions, such as a region or a product name.
-If anything is left unexplained the question is refused, rather than a different one answered.
+Words that the glossary lacks are looked up as values of the dimensions, such as a region or a
+product name. If anything is left unexplained the question is refused, rather than a different one
+answered. The SQL that gives the answer can be saved and read, so that an analyst can check it.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
-from dataclasses import dataclass, replace
-from datetime import date
+from collections.abc import Iterable
+from dataclasses import replace
+from textwrap import indent
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model import (
-    DIM_PRODUCT,
-    DIM_RECOMMENDATIONS,
-    FACT_ORDER_LINES,
-    PRODUCT,
-    RECOMMENDATION_TYPES,
-)
-from starmart.operators.star import (
-    ATTRIBUTES,
-    order_lines,
-    placed_between,
-    shipped_between,
-    summarize,
-    with_attributes,
-)
+from starmart.functions.calendar import key_of
+from starmart.functions.metrics import DISTINCT_METRICS, METRICS, columns_behind
+from starmart.model import DIM_DATE, FACT_ORDER_LINES, PRODUCT
+from starmart.operators.star import ATTRIBUTES
 from starmart.operators.unions import union_all
 from starmart.reports.enrichment import latest_note
+from starmart.reports.glossary import Request, UnclearQuestion, interpret
 from starmart.sources.warehouse import Snapshot, Warehouse
 
-_COUNT = "((how many|number of|distinct) )"
-
-# What people call each metric, breakdown and type of product note. Longer terms come first.
-METRIC_TERMS = {
-    r"(profit )?margins?": "profit_margin_pct",
-    r"(average |mean )?discounts?( percentage| rate)?": "avg_discount_pct",
-    rf"{_COUNT}?(line items|order lines|lines)": "lines",
-    rf"order counts?|{_COUNT}?orders": "orders",
-    rf"{_COUNT}customers": "customers",
-    rf"{_COUNT}?units|quantity": "units",
-    r"revenue|sales|selling|sellers?": "total_sales",
-    r"profits?|profitable": "total_profit",
-}
-BREAKDOWN_TERMS = {
-    r"sub.?categor(y|ies)": ("category", "sub_category"),
-    r"(product )?categor(y|ies)": ("category",),
-    r"(customer )?segments?": ("segment",),
-    r"ship(ping)? modes?": ("ship_mode",),
-    r"products?": PRODUCT,
-    r"customers?": ("customer_id", "customer_name"),
-    r"regions?": ("region",),
-    r"(?<!united )states?": ("state",),
-    r"city|cities": ("state", "city"),
-    r"year over year|years?|yearly|annual": ("year",),
-    r"quarters?|quarterly": ("year", "quarter"),
-    r"months?|monthly": ("year", "month_num"),
-    r"weekdays?": ("day_name",),
-}
-NOTE_TERMS = {
-    r"descriptions?": ("description",),
-    r"use cases?": ("use_case",),
-    r"market segments?": ("market_segment",),
-    r"notes|recommendations": RECOMMENDATION_TYPES,
-}
-_IN_EACH = {f"(each|per) ({term})": names for term, names in BREAKDOWN_TERMS.items()}
-_DATE_ROLES = {r"placed|ordered": "Placed", r"shipped": "Shipped"}
-_LOSS_TERMS = r"negative (total )?profit|loss.making|los(e|t|ing) money|unprofitable"
-_RANKINGS = {r"top|best|highest|most": "top", r"bottom|worst|lowest|least": "bottom"}
-_NUMBERS = dict(zip("one two three four five six seven eight nine ten".split(), range(1, 11)))
-_COMPARISONS = r"compared?|versus|vs"
-_FILLER = (
-    "a across all an and are break by developed did do does down each for from had has have how in"
-    " is its list made make me much of our over per sell show sold the their to total trended was"
-    " we were what which who with"
-).split()
-
 # The attributes whose values a question can name. If a value fits several, the first one applies.
 _NAMED_ATTRIBUTES = (
-    "region segment category sub_category ship_mode country state city product_name customer_name"
+    "region segment category sub_category ship_mode month_name day_name country state city"
+    " product_name customer_name"
 ).split()
 
-EXAMPLE_QUESTION = "Show sales, margin and use cases of the top 10 products shipped in 2016."
-
-
-class UnclearQuestion(ValueError):
-    """The question asks for something that the glossary and the dimensions do not cover."""
-
+_DATE_KEYS = {"Placed": "order_date_key", "Shipped": "ship_date_key"}
 
-@dataclass(frozen=True)
-class Request:
-    """What a question asks for. ``phrases`` are its other words, which should name values.
-
-    A ``limit`` applies to each combination of the columns ``within``, which lead those of ``by``.
-    """
-
-    metrics: list[str]
-    by: list[str]
-    notes: list[str]
-    roles: list[str]
-    years: list[int]
-    compares: bool
-    only_losses: bool
-    limit: int | None
-    within: list[str]
-    lowest_first: bool
-    phrases: list[str]
-
-
-class _Words:
-    """The words of a question that no term has explained yet."""
-
-    def __init__(self, question: str):
-        self.text = question.lower()
-
-    def take(self, term: str) -> list[re.Match]:
-        """Find a term and blank it out, keeping the positions of the other words."""
-        whole_words = re.compile(rf"(?<!\w)(?:{term})(?!\w)")
-        found = list(whole_words.finditer(self.text))
-        self.text = whole_words.sub(lambda match: "," * len(match[0]), self.text)
-        return found
-
-    def meanings(self, terms: dict) -> list:
-        """Take all terms of a glossary; return their distinct meanings in order of mention."""
-        found = [(each.start(), value) for term, value in terms.items() for each in self.take(term)]
-        return list(dict.fromkeys(value for _, value in sorted(found)))
-
-    def rest(self) -> list[str]:
-        """The runs of words that are still unexplained."""
-        return list(filter(None, (each.strip(" -.") for each in re.split("[,?!]", self.text))))
-
-
-def _flattened(groups: list[tuple[str, ...]]) -> list[str]:
-    return list(dict.fromkeys(name for names in groups for name in names))
-
-
-def _take_years(words: _Words) -> list[int]:
-    spans = words.take(r"(?:between|from) (\d{4}) (?:and|to) (\d{4})")
-    ends = [sorted(map(int, span.groups())) for span in spans]
-    years = {year for first, last in ends for year in range(first, last + 1)}
-    return sorted(years | {int(match[0]) for match in words.take(r"(19|20)\d\d")})
-
-
-def interpret(question: str) -> Request:
-    """Match a question against the glossary. Text in double quotes is always taken as a value."""
-    words = _Words(question)
-    quoted = [match[0].strip('"') for match in words.take('"[^"]+"')]
-    years = _take_years(words)
-    ends, counts = words.meanings(_RANKINGS), []
-    if ends:
-        counts = [int(match[0]) for match in words.take(r"[1-9]\d*")] + words.meanings(_NUMBERS)
-    only_losses = bool(words.take(_LOSS_TERMS))
-    named = (["total_profit"] if only_losses else []) + words.meanings(METRIC_TERMS)
-    notes = words.meanings(NOTE_TERMS)
-    within = words.meanings(_IN_EACH) if ends else []
-    breakdowns = words.meanings(BREAKDOWN_TERMS) or ([PRODUCT] if notes else [])
-    roles = words.meanings(_DATE_ROLES) or ["Placed"]
-    compares = bool(words.take(_COMPARISONS))
-    words.take("|".join(_FILLER))
-
-    doubts = {
-        "No known metric": not (named or ends or notes),
-        "More than one ranking": len(ends) > 1 or len(counts) > 1,
-        "A ranking needs exactly one kind of thing": ends and len(breakdowns) != 1,
-        "A ranking cannot be a comparison too": ends and (compares or len(roles) > 1),
-        "Losses need a kind of thing that can make them": only_losses and not breakdowns,
-        "Only products have notes": notes and PRODUCT not in breakdowns,
-        "Placed and shipped can be compared for one year only": len(roles) > 1 and len(years) > 1,
-    }
-    for doubt, applies in doubts.items():
-        if applies:
-            raise UnclearQuestion(f"{doubt}: {question}")
-    compared_years = [("year",)] if compares and len(years) > 1 else []
-    return Request(
-        metrics=list(dict.fromkeys(named or ["total_sales"])),
-        by=_flattened(within + compared_years + breakdowns),
-        notes=_flattened(notes),
-        roles=roles,
-        years=years,
-        compares=compares,
-        only_losses=only_losses,
-        limit=(counts or [1])[0] if ends else None,
-        within=_flattened(within),
-        lowest_first=ends == ["bottom"],
-        phrases=quoted + words.rest(),
-    )
+EXAMPLE_QUESTION = "Show sales, margin and use cases of the top 10 products shipped in 2016."
 
 
 def find_values(star: Snapshot, phrases: list[str]) -> dict[str, list[str]]:
@@ -205,63 +49,121 @@ def find_values(star: Snapshot, phrases: list[str]) -> dict[str, list[str]]:
     if unknown := [phrase for phrase in phrases if phrase not in found]:
         raise UnclearQuestion(f"Neither a known term nor a value: {', '.join(unknown)}")
     filters = defaultdict(list)
-    for phrase, index in found.items():
+    for phrase, index in sorted(found.items()):
         filters[_NAMED_ATTRIBUTES[index]].append(phrase)
     return filters
 
 
-def _answer_for_role(star: Snapshot, lines: DataFrame, request: Request, role: str) -> DataFrame:
-    """The metrics with years and calendar breakdowns taken by order date or by ship date."""
-    within, key, by = placed_between, "order_date_key", request.by
-    if role == "Shipped":
-        within, key = shipped_between, "ship_date_key"
-        by = [f"ship_{name}" if f"ship_{name}" in ATTRIBUTES else name for name in by]
-    basis = role
-    if request.years:
-        lines = within(lines, date(request.years[0], 1, 1), date(request.years[-1], 12, 31))
-        lines = lines.where(F.expr(f"{key} div 10000").isin(request.years))
-        basis += f" in {', '.join(map(str, request.years))}"
-    rows = summarize(star, by, request.metrics, lines).toDF(*request.by, *request.metrics)
-    return rows.select(F.lit(basis).alias("basis"), "*") if len(request.roles) > 1 else rows
+def translate(star: Snapshot, question: str) -> str:
+    """Spark SQL over the star's views that answers a question. Raises UnclearQuestion if none does.
 
+    Rows come in the order of the ranking, else over time in time order, else by the first metric.
+    """
+    request = interpret(question)
+    filters = find_values(star, request.phrases)
+    if request.compares:
+        request = replace(request, by=list(dict.fromkeys([*request.by, *filters])))
+    text = "\nUNION ALL\n".join(_totals(request, filters, role) for role in request.roles)
+    if not request.by:
+        return text
+
+    basis = ["basis"] if len(request.roles) > 1 else []
+    columns = [*basis, *request.by, *request.metrics]
+    ranking, order = request.ranking, _order(request)
+    if ranking and ranking.within and ranking.limit:
+        place = f"row_number() OVER (PARTITION BY {_listed(ranking.within)} ORDER BY {order})"
+        text = _select(["*", f"{place} AS place"], _nested(text))
+        text = f"{_select(columns, _nested(text))}\nWHERE place <= {ranking.limit}"
+    if request.notes:
+        # Notes are joined after the totals, so that they cannot multiply them.
+        source = "dim_product_recommendations JOIN dim_product USING (product_key)"
+        notes = f"{_select([*PRODUCT, *map(latest_note, request.notes)], source)}\nGROUP BY ALL"
+        joined = f"{_nested(text)}\nLEFT JOIN {_nested(notes)} USING ({_listed(PRODUCT)})"
+        text = _select([*columns, *request.notes], joined)
+    text += f"\nORDER BY {_listed([*(ranking.within if ranking else []), order])}"
+    if ranking and ranking.limit and not ranking.within:
+        text += f"\nLIMIT {ranking.limit}"
+    return text
+
+
+def _order(request: Request) -> str:
+    if request.ranking:
+        metric, lowest_first = request.ranking.metric, request.ranking.lowest_first
+    elif {"year", "full_date"} & set(request.by):
+        return _listed(request.by)
+    else:
+        metric, lowest_first = request.metrics[0], request.losses == "groups"
+    return _listed([f"{metric} {'ASC' if lowest_first else 'DESC'} NULLS LAST", *request.by])
+
+
+def _totals(request: Request, filters: dict[str, list[str]], role: str) -> str:
+    """The metrics per breakdown, with periods and the calendar taken by order or by ship date."""
+    dimensions = {}
+    for key, _ in map(ATTRIBUTES.get, [*request.by, *filters]):
+        dimension = FACT_ORDER_LINES.references[key]
+        dimensions[_DATE_KEYS[role] if dimension is DIM_DATE else key] = dimension
+
+    columns = [*request.by, *(f"{METRICS[name]} AS {name}" for name in request.metrics)]
+    if len(request.roles) > 1:
+        basis = " in ".join([role, *(period.name for period in request.periods)])
+        columns.insert(0, f"'{basis}' AS basis")
+    clauses = [_select(columns, _nested(_lines(request, role, list(dimensions))))]
+    for key, dimension in dimensions.items():
+        on = f"ON date_key = {key}" if dimension is DIM_DATE else f"USING ({key})"
+        clauses.append(f"JOIN {dimension.name} {on}")
+    if filters:
+        tests = (f"lower({name}) IN ({_listed(map(_quoted, filters[name]))})" for name in filters)
+        clauses.append(f"WHERE {' AND '.join(tests)}")
+    if request.by:
+        clauses.append(f"GROUP BY {_listed(request.by)}")
+    if request.losses == "groups":
+        clauses.append("HAVING sum(profit) < 0")
+    return "\n".join(clauses)
+
+
+def _lines(request: Request, role: str, keys: list[str]) -> str:
+    """The fact rows that count.
+
+    Ahead of the join to one large dimension they are added up per key where the metrics allow, so
+    that the join meets neither the whole fact nor its very frequent keys.
+    """
+    tests = ["profit < 0"] if request.losses == "lines" else []
+    if periods := request.periods:
+        spans = (f"{_DATE_KEYS[role]} BETWEEN {key_of(a)} AND {key_of(b)}" for a, b, _ in periods)
+        tests.append(f"({' OR '.join(spans)})")
+        years = sorted({year for a, b, _ in periods for year in range(a.year, b.year + 1)})
+        tests += [f"order_year IN ({_listed(map(str, years))})"] if role == "Placed" else []
+    source = FACT_ORDER_LINES.name + (f"\nWHERE {' AND '.join(tests)}" if tests else "")
 
-def _with_notes(star: Snapshot, rows: DataFrame, kinds: list[str]) -> DataFrame:
-    """Add each product's latest notes, after the totals so that they cannot multiply them."""
-    notes = star.read(DIM_RECOMMENDATIONS).join(star.read(DIM_PRODUCT), "product_key")
-    latest = notes.groupBy(*PRODUCT).agg(*map(latest_note, kinds))
-    return rows.join(latest, list(PRODUCT), "left").select(*rows.columns, *kinds)
+    amounts = [name for name in columns_behind(request.metrics) if name not in ("lines", *keys)]
+    large_dimensions = sum(FACT_ORDER_LINES.references[key].grows for key in keys)
+    if large_dimensions != 1 or set(request.metrics) & set(DISTINCT_METRICS):
+        return _select([*keys, *amounts, "1 AS lines"], source)
+    sums = [f"sum({name}) AS {name}" for name in amounts]
+    return f"{_select([*keys, *sums, 'count(*) AS lines'], source)}\nGROUP BY ALL"
 
 
-def answer(star: Snapshot, request: Request) -> DataFrame:
-    """The requested metrics per breakdown: over time in time order, else by the first metric."""
-    filters = find_values(star, request.phrases)
-    lines = with_attributes(order_lines(star), star, list(filters))
-    for name, phrases in filters.items():
-        lines = lines.where(F.lower(name).isin(phrases))
-        if request.compares and name not in request.by:
-            request = replace(request, by=[*request.by, name])
-    rows = union_all(_answer_for_role(star, lines, request, role) for role in request.roles)
-    if request.only_losses:
-        rows = rows.where("total_profit < 0")
-    if request.notes:
-        rows = _with_notes(star, rows, request.notes)
-    return _sorted_and_cut(rows, request) if request.by else rows
+def _select(columns: Iterable[str], source: str) -> str:
+    return f"SELECT {_listed(columns)}\nFROM {source}"
+
+
+def _nested(query: str) -> str:
+    return f"(\n{indent(query, '  ')}\n)"
+
+
+def _listed(items: Iterable[str]) -> str:
+    return ", ".join(items)
 
 
-def _sorted_and_cut(rows: DataFrame, request: Request) -> DataFrame:
-    direction = F.asc_nulls_last if request.lowest_first or request.only_losses else F.desc
-    order = [direction(request.metrics[0]), *request.by]
-    if not request.limit:
-        return rows.orderBy(request.by if "year" in request.by else order)
-    if not request.within:
-        return rows.orderBy(order).limit(request.limit)
-    rank = F.row_number().over(Window.partitionBy(request.within).orderBy(order))
-    leaders = rows.withColumn("rank", rank).where(F.col("rank") <= request.limit)
-    return leaders.orderBy(*request.within, "rank").drop("rank")
+def _quoted(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def plain_language_question(
     spark: SparkSession, source: str, question: str = EXAMPLE_QUESTION
 ) -> DataFrame:
     """Answer a question such as "Which three states had the lowest margin in 2016?"."""
-    return answer(Warehouse.open(spark, source), interpret(question))
+    star = Warehouse.open(spark, source)
+    text = translate(star, question)
+    star.register_views()
+    return spark.sql(text)

@@ -9,9 +9,11 @@ import pytest
 from starmart.model import DIM_PRODUCT, DIM_RECOMMENDATIONS, FACT_ORDER_LINES, PRODUCT
 from starmart.reports import questions
 from starmart.reports.answer_verdicts import IN_ENGLISH, compare_answers, plain_language_verdicts
-from starmart.reports.plain_language import UnclearQuestion, plain_language_question
+from starmart.reports.glossary import UnclearQuestion
+from starmart.reports.plain_language import plain_language_question
 from starmart.reports.products import top_products_by_region
 from starmart.reports.question_suite import QUESTIONS, run_sql
+from starmart.reports.user_suite import user_question_suite
 from starmart.sources.tables import small_table
 from tests.comparing import STATEMENTS, duckdb_over, rows_of
 from tests.rows import JANUARY, MARCH, fact_row, write_source
@@ -56,7 +58,7 @@ def test_english_tells_placed_from_shipped(spark, sources):
 
 
 def test_english_ranks_within_groups(spark, sources):
-    question = "Which were the top 3 products in each region per year, by sales, units and profit?"
+    question = "Top 3 products in each region per year by sales, with units and profit?"
     in_english = plain_language_question(spark, sources["awkward"], question)
     expected = rows_of(top_products_by_region(spark, sources["awkward"], 3))
     assert as_returned(in_english) == [(*row[:2], *row[3:]) for row in expected]
@@ -134,6 +136,54 @@ def test_a_verdict_fails_on_a_changed_or_repeated_row(spark):
             "segment, count(*)",
             "WHERE ship_mode = 'Same Day' GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 2",
         ),
+        (
+            "Show the margin of the five best-selling products.",
+            f"{', '.join(PRODUCT)}, (100 * sum(profit) / sum(sales))::DECIMAL(20, 2), sum(sales)",
+            "GROUP BY 1, 2, 3 HAVING sum(sales) != 0 ORDER BY 5 DESC LIMIT 5",
+        ),
+        (
+            "Show the profit of the top 5 products by sales.",
+            f"{', '.join(PRODUCT)}, sum(profit), sum(sales)",
+            "GROUP BY 1, 2, 3 ORDER BY 5 DESC LIMIT 5",
+        ),
+        (
+            "What are the best-selling products?",
+            f"{', '.join(PRODUCT)}, sum(sales)",
+            "GROUP BY 1, 2, 3 ORDER BY 4 DESC, 1, 2, 3",
+        ),
+        (
+            "Which is the least profitable region?",
+            "region, sum(profit)",
+            "GROUP BY 1 ORDER BY 2 LIMIT 1",
+        ),
+        (
+            "Who are the top 2000 customers by sales?",
+            "customer_id, customer_name, sum(sales)",
+            "GROUP BY 1, 2 ORDER BY 3 DESC, 1 LIMIT 2000",
+        ),
+        *(
+            (f"What were sales {period}?", "sum(sales)", f"WHERE order_date_key BETWEEN {days}")
+            for period, days in {
+                "in 2015-2017": "20150101 AND 20171231",
+                "in 2015 to 2017": "20150101 AND 20171231",
+                "in March 2016": "20160301 AND 20160331",
+                "from November 2015 to Q1 2016": "20151101 AND 20160331",
+                "between February and April 2016": "20160201 AND 20160430",
+                "from 2016-02-29 through 2016-03-05": "20160229 AND 20160305",
+            }.items()
+        ),
+        ("Units sold in March", "sum(quantity)", "WHERE order_date_key // 100 % 100 = 3"),
+        ("Sales by country", "country, sum(sales)", "GROUP BY 1 ORDER BY 2 DESC"),
+        (
+            "How many lines lost money by category?",
+            "category, count(*)",
+            "WHERE profit < 0 GROUP BY 1 ORDER BY 2 DESC",
+        ),
+        (
+            "What is the average days to ship by ship mode?",
+            "ship_mode, avg(days_to_ship)::DECIMAL(22, 4)",
+            "GROUP BY 1 ORDER BY 2 DESC",
+        ),
     ],
 )
 def test_english_filters_and_ranks(spark, sources, question, columns, rest):
@@ -159,8 +209,62 @@ def test_english_filters_and_ranks(spark, sources, question, columns, rest):
         "How many orders had negative profit?",
         "Sales placed in 2015 and shipped in 2016",
         "Top 3 products in 2015 versus 2016",
+        "How many orders lost money in each region?",
+        "Which customers had sales over 2000?",
+        "Customers with sales of 2000",
+        "What is the total discount by region?",
+        "Top 3 products by profit and sales",
+        "Top 3 products by sales and profit",
+        "How many orders had discounts?",
+        "Sales by discount",
+        "Which products are profitable?",
+        "What were sales from 2015?",
+        "What were sales in January and March 2016?",
+        "What were sales from 2017 to 2015?",
+        "Which region has the best discount?",
+        "Top customers with 5 orders",
     ],
 )
 def test_a_question_that_is_not_fully_understood_is_refused(spark, sources, question):
     with pytest.raises(UnclearQuestion):
         plain_language_question(spark, sources["medium"], question)
+
+
+def test_the_order_of_the_shown_metrics_does_not_choose_the_ranked_rows(spark, sources):
+    def products(shown: str) -> list[tuple]:
+        question = f"Show {shown} of the top 5 products"
+        return as_returned(
+            plain_language_question(spark, sources["medium"], question).select(*PRODUCT)
+        )
+
+    by_sales = as_returned(questions.top_products(spark, sources["medium"]).select(*PRODUCT))
+    assert products("margin, units and profit") == products("profit, margin and units") == by_sales
+
+
+def test_a_users_suite_records_its_sql_and_fails_entries_one_by_one(spark, sources, tmp_path):
+    by_region = "FROM fact_order_lines JOIN dim_geography USING (geography_key) GROUP BY region"
+    checks = [
+        (
+            "Units and lines by region",
+            f"SELECT region, double(sum(quantity)), count(*) {by_region};",
+        ),
+        ("Units by region", f"SELECT region, count(*) {by_region}"),
+        ("Units by region", "SELECT nothing FROM nowhere"),
+        ("Units by region", "DROP VIEW dim_geography"),
+        ("Units", "SELECT 1 / (count(*) - count(*)) FROM fact_order_lines"),
+        ("Units by mood", "SELECT 1"),
+    ]
+    suite = tmp_path / "suite.toml"
+    suite.write_text("".join(f"[[entry]]\nquestion = '{q}'\ncheck = '{c}'\n" for q, c in checks))
+    values = user_question_suite(spark, sources["small"], str(suite), str(tmp_path / "run"))
+
+    verdicts = [(1, "PASS"), *((number, "FAIL") for number in range(2, 7))]
+    entries = spark.read.parquet(f"{tmp_path}/run/entries")
+    assert rows_of(entries, "question_no", "verdict") == verdicts
+    assert rows_of(values.select("question_no", "verdict").distinct()) == verdicts
+    assert ("East / units",) in rows_of(values, "label")
+    recorded = dict(rows_of(entries, "question_no", "sql"))
+    assert recorded[6] is None
+    assert rows_of(spark.sql(recorded[1])) == rows_of(
+        spark.read.parquet(f"{tmp_path}/run/answers/1")
+    )
