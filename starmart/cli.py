@@ -26,11 +26,16 @@ from starmart.plans.strict import (
     load_orders_strictly,
     load_recommendations_strictly,
 )
-from starmart.plans.upkeep import compact, copy_star
+from starmart.plans.upkeep import FILE_BYTES, CompactionError, compact, copy_star
+from starmart.plans.withdrawal import withdraw_batch
+from starmart.reports.glossary import UnclearQuestion
 from starmart.reports.inventory import column_inventory
-from starmart.reports.plain_language import UnclearQuestion, plain_language_question
+from starmart.reports.lookups import BUSINESS_KEYS, Lookup, find_lines
+from starmart.reports.plain_language import plain_language_question, translate
 from starmart.reports.question_suite import question_suite_reconcile, run_sql
 from starmart.reports.questions import COMPARED_YEAR
+from starmart.reports.restatement import restate_sales
+from starmart.reports.user_suite import user_question_suite
 from starmart.session import build_session
 from starmart.sources.scratch import save
 from starmart.sources.warehouse import ConcurrentLoadError, Warehouse
@@ -54,6 +59,7 @@ _STREAMS = {
     "lateness": follow_feed_lateness,
 }
 _EXPECTED_FAILURES = (
+    CompactionError,
     ConcurrentLoadError,
     ConstraintError,
     FileExistsError,
@@ -61,7 +67,12 @@ _EXPECTED_FAILURES = (
     PySparkException,
     UnclearQuestion,
 )
-_VERDICT_COLUMNS = ("passed", "accepted")
+# By column and type, the rows of a result that report a failure.
+_FAILURES = {
+    ("passed", "boolean"): "NOT passed",
+    ("accepted", "boolean"): "NOT accepted",
+    ("verdict", "string"): "verdict = 'FAIL'",
+}
 _SHOWN_ROWS = 100
 
 
@@ -105,10 +116,18 @@ def _release(args: argparse.Namespace) -> object:
     return release_held_lines(Warehouse.open(_spark(), args.warehouse))
 
 
+def _withdraw(args: argparse.Namespace) -> object:
+    """Take one batch of a loaded feed back out, given the star as it was before the feed."""
+    feed = _spark().read.schema(ORDER_FEED.schema).parquet(args.input)
+    original, warehouse = (Warehouse.open(_spark(), at) for at in (args.original, args.warehouse))
+    withdraw_batch(feed, args.batch_date, original, warehouse)
+    return f"The batch of {args.batch_date} is withdrawn."
+
+
 def _compact(args: argparse.Namespace) -> object:
     """Rewrite what loads have scattered into few, clustered files."""
     warehouse = Warehouse.open(_spark(), args.warehouse)
-    compact(warehouse, args.years)
+    compact(warehouse, args.years, args.file_bytes)
     return "\n".join(["Folders that are no longer in use:", *warehouse.retired_paths()])
 
 
@@ -131,9 +150,26 @@ def _sql(args: argparse.Namespace) -> object:
 
 def _ask(args: argparse.Namespace) -> object:
     """Answer a question in plain English."""
+    if args.show_sql:
+        return translate(Warehouse.open(_spark(), args.warehouse), args.text)
     return plain_language_question(_spark(), args.warehouse, args.text)
 
 
+def _suite(args: argparse.Namespace) -> object:
+    """Answer and check your own questions, saving the SQL, result and verdict of each."""
+    return user_question_suite(_spark(), args.warehouse, args.suite, args.answers)
+
+
+def _find(args: argparse.Namespace) -> object:
+    """Fetch the order lines of a customer, product, place or order by its business key."""
+    return find_lines(_spark(), args.warehouse, [Lookup(args.kind, args.key)]).drop("request_no")
+
+
+def _restate(args: argparse.Namespace) -> object:
+    """Explain how sales differ between the star before and after a load."""
+    return restate_sales(*(Warehouse.open(_spark(), at) for at in (args.before, args.after)))
+
+
 def _run(args: argparse.Namespace) -> object:
     """Run a report, check, model or load rehearsal by name."""
     return catalog.jobs()[args.job](_spark(), args.source)
@@ -173,14 +209,25 @@ def _parser() -> argparse.ArgumentParser:
     load_notes.add_argument("--mode", choices=_NOTE_LOADS, default="merge")
     command("release", _release, "warehouse")
     compaction = command("compact", _compact, "warehouse")
-    compaction.add_argument("--years", type=int, nargs="+", help="else those with several folders")
+    compaction.add_argument("--years", type=int, nargs="+", help="else all that are scattered")
+    compaction.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="the size to reach")
+    withdraw = command("withdraw", _withdraw, "warehouse", "input", "original")
+    withdraw.add_argument("batch_date", type=date.fromisoformat)
     follow = command("follow", _follow, "warehouse", "input")
     follow.add_argument("stream", choices=_STREAMS)
     follow.add_argument("--every", help="keep running at an interval such as '5 minutes'")
     questions = command("questions", _questions, "warehouse", "answers")
     questions.add_argument("--year", type=int, default=COMPARED_YEAR, help="for placed and shipped")
     command("sql", _sql, "warehouse", "text")
-    command("ask", _ask, "warehouse", "text")
+    ask = command("ask", _ask, "warehouse", "text")
+    ask.add_argument("--show-sql", action="store_true", help="print the SQL instead of running it")
+    command("suite", _suite, "warehouse", "suite", "answers")
+    find = command("find", _find, "warehouse")
+    find.add_argument("kind", choices=BUSINESS_KEYS)
+    find.add_argument(
+        "key", nargs="+", help="a product has ID and name, a place postal code and city"
+    )
+    command("restate", _restate, "before", "after")
     command("run", _run, "source").add_argument("job", choices=catalog.jobs(), metavar="job")
     command("list", _list)
     return parser
@@ -191,10 +238,10 @@ def _report(result: object, output: str | None) -> int:
     if not isinstance(result, DataFrame):
         print(result)
         return 0
-    verdicts = [name for name in _VERDICT_COLUMNS if (name, "boolean") in result.dtypes]
-    stored = save(result, output) if output or verdicts else result
+    failures = [test for column, test in _FAILURES.items() if column in result.dtypes]
+    stored = save(result, output) if output or failures else result
     stored.show(_SHOWN_ROWS, truncate=False)
-    return 0 if all(stored.where(f"NOT {name}").isEmpty() for name in verdicts) else 3
+    return 0 if all(stored.where(test).isEmpty() for test in failures) else 3
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -46,16 +46,27 @@ class Partitioning:
     column: str
     expression: str
 
+    @classmethod
+    def by_range_of(cls, key: str) -> Partitioning:
+        """Ranges of about a million keys, wrapping around so sparse keys need few folders."""
+        return cls("key_range", f"CAST(pmod(shiftright({key}, 20), 256) AS int)")
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A named, typed table and the way its files are laid out."""
+    """A named, typed table and the way its files are laid out.
+
+    A large table has a ``subdivision`` of its folders, so that a change rewrites only a small one.
+    ``lookup_columns`` get Bloom filters, with which a search for a value skips row groups.
+    """
 
     name: str
     description: str
     fields: tuple[StructField, ...]
     partitioning: Partitioning | None = None
+    subdivision: Partitioning | None = None
     sort_order: tuple[str, ...] = ()
+    lookup_columns: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -124,6 +135,7 @@ DIM_DATE = StarTable(
         column("year", SMALLINT, "Calendar year, not the year of the ISO week."),
         column("is_weekend", BOOLEAN, "True on Saturday and Sunday."),
     ),
+    sort_order=("date_key",),
     natural_key=("full_date",),
     generated_key=False,
     overwrites=False,
@@ -139,6 +151,8 @@ DIM_CUSTOMER = StarTable(
         column("customer_name", TEXT, "Not unique."),
         column("segment", TEXT, "The kind of buyer."),
     ),
+    subdivision=Partitioning.by_range_of("customer_key"),
+    sort_order=("customer_key",),
     natural_key=("customer_id",),
 )
 
@@ -152,6 +166,8 @@ DIM_PRODUCT = StarTable(
         column("category", TEXT, "Upper level of the category tree."),
         column("sub_category", TEXT, "Lower level of the category tree."),
     ),
+    subdivision=Partitioning.by_range_of("product_key"),
+    sort_order=("product_key",),
     natural_key=("product_id", "product_name"),
 )
 
@@ -166,6 +182,7 @@ DIM_GEOGRAPHY = StarTable(
         column("region", TEXT, "The sales region."),
         column("country", TEXT, "Top of the geography hierarchy."),
     ),
+    sort_order=("geography_key",),
     natural_key=("postal_code", "city"),
     grows=False,
 )
@@ -177,6 +194,7 @@ DIM_SHIP_MODE = StarTable(
         column("ship_mode_key", BIGINT, "Surrogate key."),
         column("ship_mode", TEXT, "Name of the shipping service."),
     ),
+    sort_order=("ship_mode_key",),
     natural_key=("ship_mode",),
     overwrites=False,
     grows=False,
@@ -202,7 +220,9 @@ FACT_ORDER_LINES = StarTable(
         column("days_to_ship", SMALLINT, "Ship date minus order date; can be negative."),
     ),
     partitioning=Partitioning("order_year", "CAST(floor(order_date_key / 10000) AS int)"),
+    subdivision=Partitioning("order_month", "CAST(pmod(floor(order_date_key / 100), 100) AS int)"),
     sort_order=("order_date_key", "order_line_key"),
+    lookup_columns=("customer_key", "product_key", "geography_key", "order_id"),
     natural_key=("source_row_id",),
     references={
         "order_date_key": DIM_DATE,
@@ -226,6 +246,7 @@ DIM_RECOMMENDATIONS = StarTable(
         column("recommendation_type", TEXT, "Which aspect of the product the note covers."),
         column("source_url", TEXT, "The page that the note was drawn from."),
     ),
+    subdivision=Partitioning.by_range_of("product_key"),
     sort_order=("product_key", "recommendation_key"),
     natural_key=("product_key", "recommendation_type", "source_url"),
     references={"product_key": DIM_PRODUCT},

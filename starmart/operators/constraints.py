@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model import StarTable
-from starmart.operators.joins import Extent, KeySet
 from starmart.operators.unions import union_all
 from starmart.sources.warehouse import Snapshot
 
@@ -62,40 +61,38 @@ def offered_keys(star: Snapshot, references: Mapping[str, StarTable]) -> DataFra
     )
 
 
-def enforce_values(star: Snapshot, table: StarTable, loaded: DataFrame) -> None:
-    """Raise ConstraintError if rows ``loaded`` into a table hold a null or an unknown reference.
+def missing_values(table: StarTable, loaded: DataFrame) -> DataFrame:
+    """Findings of nulls in rows ``loaded`` into a table; a null reference is an unresolved one."""
+    lacks = F.when(F.col("column_name").isin(*table.references), "unresolved").otherwise("null")
+    return null_counts(loaded).select(lacks, "column_name", "null_rows")
 
-    Stored values are not looked at, so that an old orphan does not block new data.
-    """
+
+def unknown_references(star: Snapshot, table: StarTable, loaded: DataFrame) -> list[DataFrame]:
+    """Findings of orphans among ``loaded`` rows alone, so that an old one cannot block new data."""
     references = {name: to for name, to in table.references.items() if name in loaded.columns}
-    lacks = F.when(F.col("column_name").isin(*references), "unresolved").otherwise("null")
-    findings = [null_counts(loaded).select(lacks, "column_name", "null_rows")]
-    if references:
-        parents = offered_keys(star, references)
-        orphans = used_keys(loaded, references).join(parents, parents.columns, "left_anti")
-        findings.append(orphans.select(F.lit("unknown"), "child_column", "child_rows"))
-    _raise_if_any(table, findings)
-
-
-def enforce_unique_keys(
-    written: DataFrame, table: StarTable, loaded: DataFrame, loaded_count: int, before: Extent
-) -> None:
-    """Raise ConstraintError if a key repeats in a table as it was ``written``.
-
-    In a table that was much larger ``before`` than the load, only the loaded keys are compared.
-    """
-    findings = []
-    for key in table.unique_keys.values():
-        rivals = written
-        if table.grows and key[0] in table.numeric_keys:
-            rivals = KeySet(loaded.select(key), loaded_count).narrow(written, before)
-        repeats = repeated_keys(rivals, key)
-        findings.append(repeats.select(F.lit("repeated"), F.lit(", ".join(key)), "copies"))
-    _raise_if_any(table, findings)
-
-
-def _raise_if_any(table: StarTable, findings: Sequence[DataFrame]) -> None:
-    """Add up findings, whose columns are those of ``Violation``, by rule and columns."""
+    if not references:
+        return []
+    parents = offered_keys(star, references)
+    orphans = used_keys(loaded, references).join(parents, parents.columns, "left_anti")
+    return [orphans.select(F.lit("unknown"), "child_column", "child_rows")]
+
+
+def repeated_values(
+    table: StarTable,
+    written: DataFrame,
+    narrow: Callable[[DataFrame, list[str]], DataFrame] = lambda rows, key: rows,
+) -> DataFrame:
+    """Findings of repeated keys in a table as ``written``, or in what ``narrow`` leaves."""
+    return union_all(
+        repeated_keys(narrow(written, key), key).selectExpr(
+            "'repeated' AS rule", f"'{', '.join(key)}' AS columns", "copies"
+        )
+        for key in table.unique_keys.values()
+    )
+
+
+def enforce(table: StarTable, *findings: DataFrame) -> None:
+    """Raise ConstraintError for any findings, whose columns are those of ``Violation``."""
     found = union_all(each.toDF(*Violation._fields) for each in findings).where("rows > 0")
     totals = found.groupBy("rule", "columns").sum("rows").collect()
     if totals:

@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.metrics import ADDITIVE_COLUMNS, DISTINCT_METRICS, METRICS
+from starmart.functions.metrics import DISTINCT_METRICS, METRICS
 from starmart.operators.star import subtotals
 from starmart.operators.unions import union_all
 
@@ -39,8 +39,9 @@ def cube(lines: DataFrame, axes: Sequence[str], names: Sequence[str]) -> DataFra
 def _totals(
     lines: DataFrame, axes: Sequence[str], levels: Sequence[Level], names: Sequence[str]
 ) -> DataFrame:
-    sums = subtotals(lines, axes).withColumn("cell", F.struct(*axes))
-    shares = [sums.selectExpr(f"inline({_rows_above_cell(axes, levels)})", *ADDITIVE_COLUMNS)]
+    sums = subtotals(lines, axes)
+    cells, amounts = sums.withColumn("cell", F.struct(*axes)), sums.columns[len(axes) :]
+    shares = [cells.selectExpr(f"inline({_rows_above_cell(axes, levels)})", *amounts)]
     shares += [
         _distinct_shares(lines, axes, levels, name) for name in names if name in DISTINCT_METRICS
     ]

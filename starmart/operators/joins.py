@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.concurrency import run_together
+from starmart.sources.tables import small_table
 
 # Up to this many 64-bit keys are sent to every executor, where they take about 200 MB.
 MAX_BROADCAST_KEYS = 4_000_000
@@ -17,6 +18,11 @@ MAX_BROADCAST_KEYS = 4_000_000
 # Filtering a table ahead of a join pays only if it has at least so many rows per wanted key.
 _MIN_ROWS_PER_KEY = 4
 
+# A frequent key is cut into shares of at most an eighth of a shuffle partition. To find such keys,
+# about this many rows per share are sampled.
+_SHARES_PER_PARTITION = 8
+_SAMPLED_PER_SHARE = 50
+
 
 @dataclass(frozen=True)
 class Extent:
@@ -35,16 +41,17 @@ class Extent:
 
 @dataclass(frozen=True)
 class KeySet:
-    """A single column of 64-bit keys, with an upper bound on their number.
+    """The columns of some keys, with an upper bound on their number.
 
-    A few keys are broadcast, so that a small batch filters a huge table while it is scanned.
+    A few keys are broadcast, so that a small batch filters a huge table while it is scanned. Text
+    and composite keys travel as a 64-bit hash.
     """
 
     keys: DataFrame
     size: int
 
     def remove_from(self, rows: DataFrame) -> DataFrame:
-        """The rows that have none of the keys. Too many keys to broadcast are shuffled."""
+        """The rows that have none of these 64-bit keys. Too many to broadcast are shuffled."""
         keys = F.broadcast(self.keys) if self.size <= MAX_BROADCAST_KEYS else self.keys
         return rows.join(keys, self.keys.columns, "left_anti") if self.size else rows
 
@@ -56,17 +63,28 @@ class KeySet:
         """
         if self.size <= MAX_BROADCAST_KEYS:
             return self._filter(rows, stored)
+        name, *others = self.keys.columns
+        if others or name not in stored.highest:
+            return self._distinct(self.keys)._filter(rows, stored)
         # Sources count their IDs up, so even a huge batch usually has few that can be stored ones.
-        (name,) = self.keys.columns
         is_old = F.col(name) <= stored.highest[name]
-        old_keys = self.keys.where(is_old).distinct()
-        old_rows = KeySet(old_keys, old_keys.count())._filter(rows.where(is_old), stored)
+        old_rows = self._distinct(self.keys.where(is_old))._filter(rows.where(is_old), stored)
         return old_rows.unionByName(rows.where(~is_old))
 
-    def _filter(self, rows: DataFrame, stored: Extent) -> DataFrame:
-        if self.size > min(MAX_BROADCAST_KEYS, stored.rows / _MIN_ROWS_PER_KEY):
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """If the keys can be broadcast, drop nearly all rows that have none of them."""
+        if self.size > MAX_BROADCAST_KEYS:
             return rows
-        return rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
+        hashed = F.xxhash64(*self.keys.columns)
+        wanted = F.broadcast(self.keys.select(hashed.alias("_wanted")))
+        return rows.join(wanted, hashed == F.col("_wanted"), "left_semi")
+
+    @classmethod
+    def _distinct(cls, keys: DataFrame) -> KeySet:
+        return cls(keys.distinct(), keys.distinct().count())
+
+    def _filter(self, rows: DataFrame, stored: Extent) -> DataFrame:
+        return self.prefilter(rows) if self.size * _MIN_ROWS_PER_KEY <= stored.rows else rows
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -84,3 +102,48 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     than there are moves no row, yet makes Spark forget that partitioning.
     """
     return aggregated.coalesce(2**31 - 1)
+
+
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
+    """The hash of each key that would crowd a shuffle partition, and into how many to cut it.
+
+    They are found in a sample, which affects a plan and never a result. Each has more than one
+    share of the rows, so their number is bounded by that of the partitions.
+    """
+    shares = _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed, total = F.xxhash64(*keys), max(rows.count(), 1)
+    fraction = min(1.0, shares * _SAMPLED_PER_SHARE / total)
+    sampled = rows.select(hashed.alias("_key")).sample(fraction, seed=0).groupBy("_key")
+    needed = F.ceil(F.count("*") / max(fraction * total / shares, 1)).alias("_salts")
+    return sampled.agg(needed).where("_salts > 1").collect()
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    frequent: Sequence[tuple[int, int]],
+    spread_by: str,
+) -> DataFrame:
+    """An inner or left join in which the ``frequent_keys`` of ``rows`` are salted by a column.
+
+    Only the few rows of ``lookup`` with such a key are copied, once per salt.
+    """
+    if not frequent:
+        return rows.join(lookup, list(keys), how)
+
+    salts = F.broadcast(small_table(rows.sparkSession, frequent, "_key bigint, _salts bigint"))
+    hashed, count = F.xxhash64(*keys), F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(salts, hashed == F.col("_key"), "left").select(*side.columns, salt)
+
+    salted = with_salt(rows, F.pmod(F.xxhash64(spread_by), count).alias("_salt"))
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), count - 1)).alias("_salt"))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def is_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether Spark broadcasts a table of this many bytes by itself."""
+    return size <= spark._jconf.autoBroadcastJoinThreshold()

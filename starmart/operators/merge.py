@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model import StarTable
-from starmart.operators.dedup import FIRST_ARRIVAL, VERSION, VERSION_FIELD
-from starmart.operators.joins import KeySet
-from starmart.operators.numbering import POSITION, RANGE, sort_into_ranges, sum_of_earlier_ranges
+from starmart.operators.dedup import FIRST_ARRIVAL, VERSION
+from starmart.operators.joins import Extent, KeySet
+from starmart.operators.numbering import number_counted_rows
 from starmart.sources.scratch import Scratch
+from starmart.sources.warehouse import FOLDER
 
 ACTION = "_action"
+IS_NEWER = "_is_newer"
 OLD_PARTITION = "_old_partition"
 
 
@@ -39,19 +41,24 @@ class MergeCounts:
 
 @dataclass(frozen=True)
 class Changes:
-    """The inserted and changed rows of a table, and the partitions that held the changed ones."""
+    """The inserted and changed ``rows`` of a table, and what else follows from a merge.
+
+    ``stale_folders`` held the changed rows, ``positions`` are the feed positions to remember, if
+    any, and ``extent`` is that of the table afterwards.
+    """
 
     table: StarTable
     rows: DataFrame
     counts: MergeCounts
-    stale_partitions: list[int]
+    stale_folders: set[int]
+    positions: DataFrame | None
+    extent: Extent
 
-    def applied_to(self, stored: DataFrame) -> DataFrame:
-        """These rows, together with the given stored rows that they do not replace."""
-        columns = [*self.table.columns, VERSION]
-        replaced = self.rows.where(f"{ACTION} = 'changed'").select(self.table.primary_key)
-        kept = KeySet(replaced, self.counts.changed).remove_from(stored)
-        return kept.selectExpr(*columns).union(self.rows.selectExpr(*columns))
+    @property
+    def replaced_keys(self) -> KeySet:
+        """The primary keys of the stored rows that are superseded."""
+        changed = self.rows.where(f"{ACTION} = 'changed'")
+        return KeySet(changed.select(self.table.primary_key), self.counts.changed)
 
 
 def compare(
@@ -62,19 +69,16 @@ def compare(
     ``incoming`` has one row per match key. If it lacks some of the table's attributes, it can only
     correct stored rows: they keep those attributes, and rows without a stored one are dropped.
 
-    Normally the incoming row wins. With ``out_of_order`` it wins only if its version is above the
-    one kept with the stored row, so that late and replayed deliveries undo nothing.
+    A row changes only if a value differs. With ``out_of_order`` it must also be marked ``IS_NEWER``
+    than all that came before it, so that late and replayed deliveries undo nothing.
     """
     key, layout = table.primary_key, table.partitioning
     supplied = [name for name in table.attributes if name in incoming.columns]
-    version = f"CAST(NULL AS {VERSION_FIELD.dataType.simpleString()})"
+    replaces = " OR ".join(f"new.{name} IS DISTINCT FROM old.{name}" for name in supplied)
     if not table.overwrites:
         replaces = "false"
     elif out_of_order:
-        replaces = f"old.{VERSION} IS NULL OR new.{VERSION} > old.{VERSION}"
-        version = f"new.{VERSION}"
-    else:
-        replaces = " OR ".join(f"new.{name} IS DISTINCT FROM old.{name}" for name in supplied)
+        replaces = f"{IS_NEWER} AND ({replaces})"
 
     same_key = F.expr(" AND ".join(f"new.{name} = old.{name}" for name in table.match_key))
     how = "left" if supplied == table.attributes else "inner"
@@ -83,8 +87,9 @@ def compare(
         .join(stored.alias("old"), same_key, how)
         .selectExpr(
             *(f"{'new' if name in incoming.columns else 'old'}.{name}" for name in table.columns),
-            f"{version} AS {VERSION}",
-            *([f"new.{FIRST_ARRIVAL}"] if table.generated_key else []),
+            *([VERSION, IS_NEWER] if table.overwrites else [f"false AS {IS_NEWER}"]),
+            *([FIRST_ARRIVAL] if table.generated_key else []),
+            FOLDER,
             f"int({f'old.{layout.column}' if layout else 'NULL'}) AS {OLD_PARTITION}",
             f"CASE WHEN old.{key} IS NULL THEN 'inserted' WHEN {replaces} THEN 'changed'"
             f" ELSE 'unchanged' END AS {ACTION}",
@@ -92,22 +97,31 @@ def compare(
     )
 
 
-def settle(compared: DataFrame, table: StarTable, highest_key: int, scratch: Scratch) -> Changes:
-    """Fix the outcome of ``compare``: write it once, key the new rows and count the actions.
+def settle(compared: DataFrame, table: StarTable, before: Extent, scratch: Scratch) -> Changes:
+    """Fix the outcome of ``compare``: write it once, count the actions and key the new rows.
 
-    New surrogate keys continue from ``highest_key``, without gaps, in order of first arrival.
+    New surrogate keys continue from the highest one, without gaps, in order of first arrival. Only
+    the new rows are sorted for that.
     """
-    key = table.primary_key
-    new_rows_first = [F.asc_nulls_first(key), FIRST_ARRIVAL] if table.generated_key else [key]
-    ranged = sort_into_ranges(compared, new_rows_first, scratch)
-    tally = ranged.groupBy(RANGE, ACTION, OLD_PARTITION).count().collect()
-
-    range_sizes, counts, stale = Counter(), Counter(), set()
-    for index, action, partition, rows in tally:
-        range_sizes[index] += rows
-        counts[action] += rows
-        if action == "changed" and partition is not None:
-            stale.add(partition)
-    new_key = highest_key + F.col(POSITION) + sum_of_earlier_ranges(range_sizes)
-    keyed = ranged.where(f"{ACTION} != 'unchanged'").withColumn(key, F.coalesce(key, new_key))
-    return Changes(table, keyed, MergeCounts(**counts), sorted(stale))
+    key, settled = table.primary_key, scratch.materialize(compared)
+    figures = ["count(*) AS rows", f"any({IS_NEWER}) AS is_newer"]
+    figures += [f"max({name}) AS {name}" for name in before.highest]
+    tally = settled.groupBy(ACTION, FOLDER).agg(*map(F.expr, figures)).collect()
+    counts = MergeCounts(**sum((Counter({row[ACTION]: row.rows}) for row in tally), Counter()))
+    highest = {
+        name: max([stored, *(row[name] for row in tally if row[name] is not None)])
+        for name, stored in before.highest.items()
+    }
+
+    rows = settled.where(f"{ACTION} != 'unchanged'")
+    if table.generated_key and counts.inserted:
+        new_rows = settled.where(f"{ACTION} = 'inserted'")
+        numbered = number_counted_rows(new_rows, counts.inserted, [FIRST_ARRIVAL], key, scratch)
+        keyed = numbered.withColumn(key, F.col(key) + before.highest[key])
+        rows = settled.where(f"{ACTION} = 'changed'").unionByName(keyed)
+        highest[key] = before.highest[key] + counts.inserted
+
+    positions = settled.where(IS_NEWER) if any(row.is_newer for row in tally) else None
+    stale = {row[FOLDER] for row in tally if row[ACTION] == "changed"}
+    after = Extent(before.rows + counts.inserted, highest)
+    return Changes(table, rows, counts, stale, positions, after)

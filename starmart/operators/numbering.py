@@ -15,28 +15,30 @@ from pyspark.sql import functions as F
 
 from starmart.sources.scratch import Scratch
 
-RANGE, POSITION = "_range", "_position"
+_RANGE, _POSITION = "_range", "_position"
 
 # monotonically_increasing_id() keeps a row's position within its partition in these low bits.
 _POSITION_MASK = (1 << 33) - 1
 
+# One task sorts this many rows sooner than Spark can sample and shuffle them.
+_ROWS_OF_ONE_RANGE = 200_000
 
-def sort_into_ranges(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
-    """Write rows with their ``RANGE`` of ``order``, from 0, and ``POSITION`` in it, from 1."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+def _with_places(ranges: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
+    """Sort each partition, and write the rows with its number and their position in it, from 1."""
     return scratch.materialize(
-        ranged.selectExpr(
+        ranges.sortWithinPartitions(*order).selectExpr(
             "*",
-            f"spark_partition_id() AS {RANGE}",
-            f"(monotonically_increasing_id() & {_POSITION_MASK}) + 1 AS {POSITION}",
+            f"spark_partition_id() AS {_RANGE}",
+            f"(monotonically_increasing_id() & {_POSITION_MASK}) + 1 AS {_POSITION}",
         )
     )
 
 
-def sum_of_earlier_ranges(totals: Mapping[int, int | Decimal]) -> Column:
+def _sum_of_earlier_ranges(totals: Mapping[int, int | Decimal]) -> Column:
     """For a row, the sum of the given totals of all ranges before its own."""
     ordered = (totals.get(index) or 0 for index in range(max(totals, default=0)))
-    return F.expr(f"array({', '.join(map(str, accumulate(ordered, initial=0)))})[{RANGE}]")
+    return F.expr(f"array({', '.join(map(str, accumulate(ordered, initial=0)))})[{_RANGE}]")
 
 
 def number_rows(
@@ -51,15 +53,25 @@ def number_rows(
     ``running_sums`` maps names of further result columns to the column that each accumulates.
     """
     running_sums = running_sums or {}
-    ranged = sort_into_ranges(rows, order, scratch)
+    ranged = _with_places(rows.repartitionByRange(*order), order, scratch)
     sums = [F.sum(source).alias(result) for result, source in running_sums.items()]
-    totals = ranged.groupBy(RANGE).agg(F.count("*").alias(name), *sums).collect()
+    totals = ranged.groupBy(_RANGE).agg(F.count("*").alias(name), *sums).collect()
 
     def offset(total: str) -> Column:
-        return sum_of_earlier_ranges({row[RANGE]: row[total] for row in totals})
+        return _sum_of_earlier_ranges({row[_RANGE]: row[total] for row in totals})
 
-    so_far = Window.partitionBy(RANGE).orderBy(POSITION)
-    added = {name: offset(name) + F.col(POSITION)}
+    so_far = Window.partitionBy(_RANGE).orderBy(_POSITION)
+    added = {name: offset(name) + F.col(_POSITION)}
     for result, source in running_sums.items():
         added[result] = offset(result) + F.sum(source).over(so_far)
-    return ranged.withColumns(added).drop(RANGE, POSITION)
+    return ranged.withColumns(added).drop(_RANGE, _POSITION)
+
+
+def number_counted_rows(
+    rows: DataFrame, count: int, order: Sequence[Column | str], name: str, scratch: Scratch
+) -> DataFrame:
+    """``number_rows`` for ``count`` rows. If they are few, they form a single range."""
+    if count > _ROWS_OF_ONE_RANGE:
+        return number_rows(rows, order, name, scratch)
+    placed = _with_places(rows.coalesce(1), order, scratch)
+    return placed.withColumn(name, F.col(_POSITION)).drop(_RANGE, _POSITION)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import key_of
 from starmart.functions.metrics import ADDITIVE_COLUMNS, DISTINCT_METRICS, metrics
-from starmart.model import FACT_ORDER_LINES
+from starmart.model import FACT_ORDER_LINES, StarTable
+from starmart.operators.joins import frequent_keys, is_broadcast, salted_join
 from starmart.sources.warehouse import Snapshot
 
 # Every attribute, with the fact column that leads to it and its name in the dimension. Calendar
@@ -51,29 +52,40 @@ def lines_with(lines: DataFrame, name: str, value: int | str) -> DataFrame:
     return lines.where(F.col(name) == value)
 
 
+def keys_to_salt(
+    lines: DataFrame, star: Snapshot, dimension: StarTable, keys: Sequence[str]
+) -> list[tuple[int, int]]:
+    """The ``frequent_keys`` of lines that are about to meet a dimension too large to broadcast."""
+    if is_broadcast(star.spark, star.size(dimension)):
+        return []
+    return frequent_keys(lines, keys)
+
+
 def with_attributes(
     lines: DataFrame, star: Snapshot, names: Collection[str], how: str = "inner"
 ) -> DataFrame:
     """Add dimension attributes, joining only the dimensions needed.
 
-    Spark broadcasts a dimension whose files are small enough. A larger one is shuffled, and
-    adaptive execution splits the partitions of its very frequent keys. The dimensions that grow
-    are joined first, while the rows are still narrow.
+    Spark broadcasts a dimension whose files are small enough. A larger one is shuffled, with its
+    very frequent keys salted by row ID; subtotals have none, and no frequent keys either. The
+    dimensions that grow are joined first, while the rows are still narrow.
     """
-    wanted = defaultdict(list)
+    wanted, joined, row_id = defaultdict(list), lines, "source_row_id"
     for name in names:
         key, stored_name = ATTRIBUTES[name]
         wanted[key].append(f"{stored_name} AS {name}")
     for key in sorted(wanted, key=lambda each: each not in _GROWING_KEYS):
         dimension = FACT_ORDER_LINES.references[key]
         rows = star.read(dimension).selectExpr(f"{dimension.primary_key} AS {key}", *wanted[key])
-        lines = lines.join(rows, key, how)
-    return lines
+        frequent = keys_to_salt(lines, star, dimension, [key]) if row_id in lines.columns else []
+        joined = salted_join(joined, rows, [key], how, frequent, row_id)
+    return joined
 
 
 def subtotals(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add lines up per group, under the same column names, so that metrics still apply."""
-    return lines.groupBy(*by).agg(*(F.expr(f"sum({name}) AS {name}") for name in ADDITIVE_COLUMNS))
+    amounts = [name for name in ADDITIVE_COLUMNS if name in lines.columns and name not in by]
+    return lines.groupBy(*by).agg(*(F.expr(f"sum({name}) AS {name}") for name in amounts))
 
 
 def summarize(

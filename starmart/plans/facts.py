@@ -21,7 +21,7 @@ from starmart.model import (
     Table,
     column,
 )
-from starmart.operators.dedup import ARRIVAL
+from starmart.operators.dedup import keep_last
 from starmart.operators.joins import KeySet
 from starmart.operators.merge import OLD_PARTITION, MergeCounts
 from starmart.plans.load import Load
@@ -70,8 +70,8 @@ def with_missing_keys(lines: DataFrame, star: Snapshot) -> DataFrame:
 def load_ready_lines(feed: DataFrame, warehouse: Warehouse) -> OrderLoadReport:
     """Merge the lines whose dimension rows all exist, and hold the others back.
 
-    This is the load for a warehouse whose dimensions someone else maintains. Merged rows keep their
-    feed position, so that a held line that is released later cannot undo a newer one.
+    This is the load for a warehouse whose dimensions someone else maintains. Loads note feed
+    positions, so that a held line that is released later cannot undo a newer one.
     """
     with Load(warehouse, out_of_order=True) as load:
         lines = screen_feed(load, feed)
@@ -98,15 +98,18 @@ def release_held_lines(warehouse: Warehouse) -> MergeCounts:
 def apply_corrections(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Correct the dates and amounts of stored lines; lines that are not stored are ignored.
 
-    Only years that hold a corrected line are rewritten, and a year that merely receives one gets
-    an extra folder. The calendar gains the feed's days, so that corrected dates find their row.
+    Only folders that hold a corrected line are rewritten, and a year that merely receives one gets
+    an extra folder. The calendar first gains those of the corrected dates that it lacks.
     Returns the number of corrected ``lines`` per ``from_year`` and ``to_year``.
     """
     with Load(warehouse) as load:
         lines = screen_feed(load, feed)
-        merge_dimensions(load, lines.valid, [DIM_DATE])
-        corrections = lines.valid.select("source_row_id", *CORRECTABLE, ARRIVAL)
-        changes = merge_fact(load, corrections, lines.row_ids)
+        fact, extent = load.draft.read(FACT_ORDER_LINES), load.extent(FACT_ORDER_LINES)
+        stored = lines.row_ids.narrow(fact, extent)
+        latest = keep_last(lines.valid, ["source_row_id"], [*CORRECTABLE, *ORDER_DATES])
+        corrections = load.scratch.materialize(latest.join(stored, "source_row_id", "left_semi"))
+        merge_dimensions(load, corrections, lines.valid_count, [DIM_DATE])
+        changes = load.merge(FACT_ORDER_LINES, corrections, lines.row_ids)
         moves = changes.rows.groupBy(
             F.col(OLD_PARTITION).alias("from_year"),
             F.expr(FACT_ORDER_LINES.partitioning.expression).alias("to_year"),

@@ -5,27 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.model import DIM_CUSTOMER, ORDER_FEED, StarTable
+from starmart.functions.calendar import date_key
+from starmart.model import DIM_CUSTOMER, FACT_ORDER_LINES, ORDER_FEED, StarTable
+from starmart.operators.dedup import ARRIVAL, keep_last
+from starmart.operators.joins import KeySet, frequent_keys, salted_join
+from starmart.operators.star import with_attributes
+from starmart.operators.unions import union_all
 from starmart.plans.screening import valid_lines
-from starmart.sources.scratch import save
+from starmart.sources.scratch import Scratch, save
 from starmart.sources.tables import read_table
 from starmart.sources.warehouse import Warehouse
 
 
+def _states(stored: DataFrame, lines: DataFrame, dimension: StarTable) -> DataFrame:
+    """Per natural key, its stored ``attributes`` and each batch's, ``valid_from`` its date."""
+    key, state = dimension.natural_key, F.struct(*dimension.attributes)
+    delivered = lines.groupBy(*key, F.col("batch_date").alias("valid_from")).agg(
+        F.min_by(state, "line_no").alias("attributes")
+    )
+    initial = stored.select(*key, state.alias("attributes"))
+    return delivered.unionByName(initial, allowMissingColumns=True)
+
+
 def dimension_history(stored: DataFrame, lines: DataFrame, dimension: StarTable) -> DataFrame:
     """Dated versions per natural key: the stored state, then each batch that changes it.
 
     ``valid_from`` is null for the stored state, and ``valid_to`` is exclusive. Lines are reduced to
     one state per batch first, so even the busiest key brings only that many rows into its window.
     """
-    key, state = dimension.natural_key, F.struct(*dimension.attributes)
-    delivered = lines.groupBy(*key, F.col("batch_date").alias("valid_from")).agg(
-        F.min_by(state, "line_no").alias("attributes")
-    )
-    initial = stored.select(*key, state.alias("attributes"))
+    key = dimension.natural_key
     in_order = Window.partitionBy(*key).orderBy(F.asc_nulls_first("valid_from"))
     return (
-        delivered.unionByName(initial, allowMissingColumns=True)
+        _states(stored, lines, dimension)
         .withColumn("previous", F.lag("attributes").over(in_order))
         .where("attributes IS DISTINCT FROM previous")
         .select(
@@ -44,3 +55,38 @@ def customer_history(spark: SparkSession, source: str, target: str | None = None
     stored = Warehouse.open(spark, source).read(DIM_CUSTOMER)
     lines = valid_lines(read_table(spark, source, ORDER_FEED))
     return save(dimension_history(stored, lines, DIM_CUSTOMER), target)
+
+
+def point_in_time_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Every line, after the feed, with its customer's segment on the order date and today.
+
+    A customer's states are gathered into one short timeline, so each line is joined only once.
+    """
+    star, values = Warehouse.open(spark, source), ["customer_id", "order_date_key", "sales"]
+    sent = valid_lines(read_table(spark, source, ORDER_FEED)).select(
+        "source_row_id", *values, *DIM_CUSTOMER.attributes, "batch_date", "line_no", ARRIVAL
+    )
+    with Scratch(spark) as scratch:
+        sent = scratch.materialize(sent)
+        resent = KeySet(sent.select("source_row_id"), sent.count())
+        kept = resent.remove_from(star.read(FACT_ORDER_LINES))
+        kept = with_attributes(kept, star, ["customer_id"], "left")
+        lines = union_all([kept, keep_last(sent, ["source_row_id"], values)])
+        lines = scratch.materialize(lines.select("source_row_id", *values))
+
+        state = F.struct("valid_from", date_key("valid_from").alias("since"), "attributes.segment")
+        states = _states(star.read(DIM_CUSTOMER), sent, DIM_CUSTOMER).groupBy("customer_id")
+        timelines = states.agg(F.sort_array(F.collect_list(state)).alias("timeline"))
+        frequent = frequent_keys(lines, ["customer_id"])
+        begun = "filter(timeline, state -> state.since IS NULL OR state.since <= order_date_key)"
+        described = (
+            salted_join(lines, timelines, ["customer_id"], "left", frequent, "source_row_id")
+            .withColumn("in_force", F.expr(f"try_element_at({begun}, -1)"))
+            .selectExpr(
+                *lines.columns,
+                "in_force.segment AS segment_then",
+                "in_force.valid_from AS state_from",
+                "try_element_at(timeline, -1).segment AS segment_now",
+            )
+        )
+        return save(described, target)

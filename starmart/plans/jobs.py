@@ -28,20 +28,26 @@ from starmart.model import (
     ORDER_FILES,
     ORDER_TABLES,
     PRODUCT_NOTES,
+    STAR_TABLES,
     StarTable,
 )
-from starmart.operators.star import lines_with, order_lines
+from starmart.operators.joins import narrowed
+from starmart.operators.star import lines_with, order_lines, with_attributes
 from starmart.operators.unions import union_all
 from starmart.plans.facts import apply_corrections, load_ready_lines, release_held_lines
+from starmart.plans.load import Load, is_large
 from starmart.plans.orders import load_dimensions, load_new_batches, load_order_exports, load_orders
 from starmart.plans.recommendations import load_note_exports, load_recommendations
 from starmart.plans.refresh import refresh
 from starmart.plans.strict import load_orders_strictly, load_recommendations_strictly
-from starmart.plans.upkeep import copy_star
+from starmart.plans.upkeep import FILE_BYTES, compact, copy_star, units
+from starmart.plans.withdrawal import withdraw_batch
 from starmart.reports.inventory import category_overview, column_inventory
+from starmart.reports.lookups import BUSINESS_KEYS, Lookup, find_lines
+from starmart.reports.restatement import restate_sales
 from starmart.sources.scratch import output_folder
 from starmart.sources.tables import read_for_parsing, read_table, small_table, table_path
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Warehouse, clustered
 
 log = logging.getLogger(__name__)
 
@@ -64,8 +70,12 @@ def _clone(spark: SparkSession, source: str, target: str | None) -> Warehouse:
 
 
 def _copy_of_fact(spark: SparkSession, source: str, target: str | None) -> Warehouse:
-    warehouse = Warehouse.create(spark, output_folder(spark, target))
-    copy_star(Warehouse.open(spark, source), warehouse, [FACT_ORDER_LINES])
+    """A clone that has written the fact in its own clustered layout."""
+    warehouse = _clone(spark, source, target)
+    with Load(warehouse) as load:
+        fact, rows = FACT_ORDER_LINES, warehouse.read(FACT_ORDER_LINES)
+        load.draft.replace(fact, clustered(fact, rows), is_large(rows.count()))
+        load.publish()
     return warehouse
 
 
@@ -122,6 +132,30 @@ def order_load_rerun(
     return union_all(runs)
 
 
+def order_batch_withdrawal(
+    spark: SparkSession, source: str, target: str | None = None, batch_date: date | None = None
+) -> DataFrame:
+    """Load all batches, then take one back out, by default the last but one; return the fact."""
+    original, feed = Warehouse.open(spark, source), read_for_parsing(spark, source, ORDER_FEED)
+    warehouse = original.clone(target)
+    load_orders(feed, warehouse)
+    last_two = feed.select("batch_date").distinct().orderBy(F.desc("batch_date")).take(2)
+    if last_two:
+        withdraw_batch(feed, batch_date or last_two[-1].batch_date, original, warehouse)
+    attributes = ["segment", "sub_category", "region"]
+    lines = with_attributes(warehouse.read(FACT_ORDER_LINES), warehouse, attributes, how="left")
+    return lines.select(*FACT_ORDER_LINES.columns, *attributes)
+
+
+def sales_restatement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load the order feed, and explain how it restates sales per year, region and category."""
+    warehouse = _clone(spark, source, target)
+    load_orders(read_for_parsing(spark, source, ORDER_FEED), warehouse)
+    return restate_sales(
+        Warehouse.open(spark, source), warehouse, f"{warehouse.location}/restatement"
+    )
+
+
 class _Interruption(Exception):
     """Stands in for a crash in the recovery drill."""
 
@@ -268,6 +302,78 @@ def fact_clustered_write(spark: SparkSession, source: str, target: str | None =
     )
 
 
+def order_line_lookup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the fact and fetch the lines of a customer, product, place and order for each batch.
+
+    They are those of the batch's first line that repeats a stored row ID, as when support looks
+    into a correction.
+    """
+    warehouse = _copy_of_fact(spark, source, target)
+    feed = read_table(spark, source, ORDER_FEED).withColumnRenamed("row_id", "source_row_id")
+    stored = narrowed(warehouse.read(FACT_ORDER_LINES), feed.select("source_row_id"))
+    keys = F.struct(*(F.struct(*names).alias(kind) for kind, names in BUSINESS_KEYS.items()))
+    firsts = feed.join(stored, "source_row_id", "left_semi").groupBy("batch_date")
+    requests = [
+        (day, Lookup(kind, tuple(line[kind])))
+        for day, line in firsts.agg(F.min_by(keys, "line_no")).collect()
+        for kind in BUSINESS_KEYS
+    ]
+    numbered = [(number, day, lookup.kind) for number, (day, lookup) in enumerate(requests)]
+    labels = small_table(spark, numbered, "request_no int, batch_date date, lookup string")
+    return (
+        find_lines(spark, warehouse.location, [lookup for _, lookup in requests])
+        .join(labels, "request_no")
+        .select("batch_date", "lookup", *FACT_ORDER_LINES.columns)
+    )
+
+
+def warehouse_compaction(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    loads: int = 8,
+    file_bytes: int = FILE_BYTES,
+) -> DataFrame:
+    """Scatter the star as several loads would, compact it, and report per year and table."""
+    star = Warehouse.open(spark, source)
+    warehouse = Warehouse.create(spark, output_folder(spark, target))
+    if any(warehouse.paths(table) for table in STAR_TABLES):
+        raise FileExistsError(f"{warehouse.location} is not empty")
+
+    def scatter(load: Load, table: StarTable) -> None:
+        rows = star.read(table)
+        for remainder in range(loads):
+            load.draft.append(table, rows.where(F.pmod(table.primary_key, loads) == remainder))
+
+    def file_counts() -> dict[tuple, int]:
+        found = (unit for table in STAR_TABLES for unit in units(warehouse, table))
+        return {(unit.table.name, unit.partition): unit.file_count for unit in found}
+
+    with Load(warehouse) as load:
+        load.together(*(partial(scatter, load, table) for table in STAR_TABLES))
+        load.publish()
+    before = file_counts()
+    compact(warehouse, file_bytes=file_bytes)
+    counts = [(*unit, before[unit], after) for unit, after in file_counts().items()]
+    schema = "name string, year int, files_before bigint, files_after bigint"
+    same_unit = F.expr("name = table_name AND year <=> order_year")
+    contents = union_all(_unit_contents(warehouse, table) for table in STAR_TABLES)
+    return contents.join(small_table(spark, counts, schema), same_unit).drop("name", "year")
+
+
+def _unit_contents(warehouse: Warehouse, table: StarTable) -> DataFrame:
+    rows, key = warehouse.scan(table), table.primary_key
+    if table is not FACT_ORDER_LINES:
+        rows = rows.selectExpr(key, "int(NULL) AS order_year", "NULL AS sales", "NULL AS profit")
+    return rows.groupBy(F.lit(table.name).alias("table_name"), "order_year").agg(
+        F.count("*").alias("row_count"),
+        F.min(key).alias("min_key"),
+        F.max(key).alias("max_key"),
+        F.sum(F.col(key).cast("decimal(38,0)")).alias("key_sum"),
+        *metrics("total_sales", "total_profit"),
+    )
+
+
 def recommendation_json_load(
     spark: SparkSession, source: str, target: str | None = None, load_date: date = ARCHIVE_LOAD_DATE
 ) -> DataFrame:

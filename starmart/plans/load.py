@@ -3,30 +3,40 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import Future, wait
+from dataclasses import asdict
 from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.model import StarTable, Table
+from starmart.operators import constraints
 from starmart.operators.concurrency import finish, run_together, start
-from starmart.operators.constraints import enforce_unique_keys, enforce_values
-from starmart.operators.dedup import VERSION, VERSION_FIELD
 from starmart.operators.joins import Extent, KeySet
 from starmart.operators.merge import Changes, MergeCounts, compare, settle
+from starmart.plans.positions import POSITIONS, mark_newer
 from starmart.sources.scratch import Scratch
 from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# From this many rows on, a table is written by month or key range. Smaller, that gives tiny files.
+SUBDIVIDE_FROM_ROWS = 2_000_000
+
+
+def is_large(rows: int) -> bool:
+    """Whether a table of this many rows is written in the folders of its subdivision."""
+    return rows >= SUBDIVIDE_FROM_ROWS
+
 
 class Load:
     """Work on a warehouse inside a ``with`` block. Nothing is visible until ``publish``.
 
-    ``draft`` shows the tables with the changes so far, and ``counts`` what each merge did. With
-    ``out_of_order``, merges keep each row's feed position and let no older one overwrite it.
+    ``draft`` shows the tables with the changes so far, and ``counts`` what each merge did. Merges
+    note the feed position of each dated row. With ``out_of_order``, no older one overwrites it.
 
     Constraint checks and quarantine writes run behind the merges, and ``publish`` waits for them.
     """
@@ -46,38 +56,90 @@ class Load:
         wait(self._pending)
         self.scratch.remove()
 
+    def extent(self, table: StarTable) -> Extent:
+        """The table's size and highest keys: as the last merge left them, or else measured."""
+        if notes := self.draft.notes(table):
+            return Extent(**notes)
+        if not self.draft.paths(table):
+            return Extent(0, dict.fromkeys(table.numeric_keys, 0))
+        return Extent.of(self.draft.read(table), table.numeric_keys)
+
     def merge(self, table: StarTable, incoming: DataFrame, keys: KeySet | None = None) -> Changes:
-        """Upsert ``incoming``, which has one row per key, rewriting as little as possible.
+        """Upsert ``incoming``, which has one row per key, rewriting only folders with a change.
 
         If the incoming ``keys`` are given, a small batch does not make a large table shuffle.
         """
-        stored = self.draft.scan(table, VERSION_FIELD)
-        extent = Extent.of(stored, table.numeric_keys)
-        candidates = keys.narrow(stored, extent) if keys else stored
-        compared = compare(candidates, incoming, table, self.out_of_order)
-        changes = settle(compared, table, extent.highest[table.primary_key], self.scratch)
-        if changes.counts.written or self.draft.borrows(table):
+        draft, before = self.draft, self.extent(table)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return keys.narrow(rows, before) if keys else rows
+
+        if positions := POSITIONS.get(table):
+            known = narrow(draft.read(positions)) if draft.paths(positions) else None
+            incoming = mark_newer(incoming, known, self.out_of_order)
+        compared = compare(narrow(draft.locate(table)), incoming, table, self.out_of_order)
+        changes = settle(compared, table, before, self.scratch)
+        if changes.positions is not None:
+            self.before_publishing(partial(draft.append, positions, changes.positions))
+        if changes.counts.written or draft.borrows(table):
+            stale, after = changes.stale_folders, changes.extent
+            self.rewrite(table, stale, changes.replaced_keys, changes.rows, after.rows)
+            draft.note(table, asdict(after))
             supplied = {table.primary_key, *incoming.columns}
             loaded = changes.rows.selectExpr(*(name for name in table.columns if name in supplied))
-            self.before_publishing(partial(enforce_values, self.draft, table, loaded))
-            self._write(stored, changes)
-            written, count = self.draft.read(table), changes.counts.written
-            self.before_publishing(
-                partial(enforce_unique_keys, written, table, loaded, count, extent)
-            )
+            self.check(table, loaded, changes.counts.written, before)
         self.counts[table.name] = changes.counts
         log.info("%s: %s", table.name, changes.counts)
         return changes
 
-    def _write(self, stored: DataFrame, changes: Changes) -> None:
-        table, stale = changes.table, changes.stale_partitions
-        if self.draft.borrows(table) or (changes.counts.changed and not table.partitioning):
-            self.draft.replace(table, changes.applied_to(stored))
-        elif stale:
-            affected = stored.where(stored[table.partitioning.column].isin(stale))
-            self.draft.replace_partitions(table, stale, changes.applied_to(affected))
+    def rewrite(
+        self,
+        table: StarTable,
+        folders: Collection[int],
+        removed: KeySet,
+        added: DataFrame,
+        size: int,
+    ) -> None:
+        """In a table of ``size`` rows, take some out of their ``folders`` and add others."""
+        draft, subdivide = self.draft, bool(table.subdivision) and is_large(size)
+
+        def gathered(rows: DataFrame) -> DataFrame:
+            """Unless its rows are brought together, every task writes a file into every folder."""
+            if not subdivide:
+                return rows
+            placed = rows.withColumn("subfolder", F.expr(table.subdivision.expression))
+            return placed.hint("rebalance", "subfolder").drop("subfolder")
+
+        added = added.select(table.columns)
+        if draft.borrows(table):
+            rows = removed.remove_from(draft.read(table)).unionByName(added)
+            draft.replace(table, gathered(rows), subdivide)
+        elif stale := draft.paths_of_folders(table, folders):
+            rows = removed.remove_from(draft.read(table, stale)).unionByName(gathered(added))
+            draft.replace_paths(table, stale, rows, subdivide)
         else:
-            self.draft.append(table, changes.rows.selectExpr(*table.columns, VERSION))
+            draft.append(table, gathered(added), subdivide)
+
+    def check(self, table: StarTable, loaded: DataFrame, count: int, before: Extent) -> None:
+        """Before publishing, make sure that the ``count`` rows just ``loaded`` break no constraint.
+
+        In a table that was much larger ``before``, only rows with a loaded key are compared.
+        """
+
+        def rivals(written: DataFrame, key: list[str]) -> DataFrame:
+            keys = KeySet(loaded.select(key), count)
+            return keys.narrow(written, before) if table.grows else written
+
+        def enforce() -> None:
+            constraints.enforce(
+                table,
+                constraints.missing_values(table, loaded),
+                constraints.repeated_values(table, self.draft.read(table), rivals),
+                *constraints.unknown_references(self.draft, table, loaded),
+            )
+
+        if count:
+            self.before_publishing(enforce)
 
     def record(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a log table such as a quarantine, except those that it already holds."""

@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +30,10 @@ from starmart.model import (
     Table,
     column,
 )
-from starmart.operators.dedup import first_sightings, keep_first_of_last_batch, keep_last
-from starmart.operators.joins import KeySet
+from starmart.operators.dedup import ARRIVAL, first_sightings, keep_first_of_last_batch, keep_last
+from starmart.operators.joins import KeySet, salted_join
 from starmart.operators.merge import Changes, MergeCounts
+from starmart.operators.star import keys_to_salt
 from starmart.plans.load import Load
 from starmart.plans.screening import ScreenedLines, screen, valid_lines
 from starmart.sources.order_csv import read_order_exports
@@ -53,7 +53,7 @@ REJECTED_LINES = Table(
     ),
 )
 
-_FINISHED_BATCHES = "finished_order_batches"
+_LOADED_BATCHES = "loaded_order_batches"
 
 
 @dataclass(frozen=True)
@@ -82,16 +82,25 @@ def dimension_rows(lines: DataFrame, dimension: StarTable) -> DataFrame:
     return keep_first_of_last_batch(lines, dimension.natural_key, dimension.attributes)
 
 
+def fact_rows(keyed: DataFrame) -> DataFrame:
+    """What lines with their dimension keys submit to the fact: the last one of each row ID."""
+    values = [name for name in FACT_ORDER_LINES.attributes if name in keyed.columns]
+    return keep_last(keyed, FACT_ORDER_LINES.natural_key, values)
+
+
 def with_dimension_keys(lines: DataFrame, star: Snapshot) -> DataFrame:
     """Look up each line's four surrogate keys by natural key; null where there is no row.
 
-    Spark broadcasts a dimension whose files are small enough. A larger one is shuffled, and
-    adaptive execution splits the partitions of its very frequent keys.
+    Spark broadcasts a dimension whose files are small enough. A larger one is shuffled, with its
+    very frequent keys salted.
     """
+    keyed = lines
     for dimension in KEYED_DIMENSIONS:
-        keys = star.read(dimension).select(dimension.primary_key, *dimension.natural_key)
-        lines = lines.join(keys, list(dimension.natural_key), "left")
-    return lines
+        key = dimension.natural_key
+        stored = star.read(dimension).select(dimension.primary_key, *key)
+        frequent = keys_to_salt(lines, star, dimension, key)
+        keyed = salted_join(keyed, stored, key, "left", frequent, ARRIVAL)
+    return keyed
 
 
 def screen_feed(load: Load, feed: DataFrame) -> ScreenedLines:
@@ -103,12 +112,13 @@ def screen_feed(load: Load, feed: DataFrame) -> ScreenedLines:
 
 
 def merge_dimensions(
-    load: Load, lines: DataFrame, dimensions: Sequence[StarTable] = DIMENSIONS
+    load: Load, lines: DataFrame, line_count: int, dimensions: Sequence[StarTable] = DIMENSIONS
 ) -> None:
-    """Merge valid lines into the dimensions, side by side."""
+    """Merge at most ``line_count`` valid lines into the dimensions, side by side."""
 
     def merge(dimension: StarTable) -> None:
-        load.merge(dimension, dimension_rows(lines, dimension))
+        keys = KeySet(lines.select(dimension.match_key), line_count) if dimension.grows else None
+        load.merge(dimension, dimension_rows(lines, dimension), keys)
 
     load.together(*(partial(merge, dimension) for dimension in dimensions))
 
@@ -119,9 +129,7 @@ def merge_fact(load: Load, keyed: DataFrame, row_ids: KeySet) -> Changes:
     A key that could not be looked up fails the load when it is published, with the number of rows
     that lack it.
     """
-    values = [name for name in FACT_ORDER_LINES.attributes if name in keyed.columns]
-    incoming = keep_last(keyed, FACT_ORDER_LINES.natural_key, values)
-    return load.merge(FACT_ORDER_LINES, incoming, row_ids)
+    return load.merge(FACT_ORDER_LINES, fact_rows(keyed), row_ids)
 
 
 def merge_lines(
@@ -131,7 +139,7 @@ def merge_lines(
     if not lines.valid_count:
         load.counts.update({table.name: MergeCounts() for table in ORDER_TABLES})
         return
-    merge_dimensions(load, lines.valid)
+    merge_dimensions(load, lines.valid, lines.valid_count)
     after_dimensions()
     merge_fact(load, with_dimension_keys(lines.valid, load.draft), lines.row_ids)
 
@@ -158,7 +166,7 @@ def load_dimensions(
         lines = valid_lines(feed)
         if len(dimensions) > 1:
             lines = load.scratch.materialize(lines.drop("order_id", *MEASURES))
-        merge_dimensions(load, lines, dimensions)
+        merge_dimensions(load, lines, feed.count(), dimensions)
         load.publish()
         return load.counts
 
@@ -182,18 +190,24 @@ def load_new_batches(
     products while the much larger fact is merged. Batches count as finished once the fact is
     published. If the job stops in between, another run finds the same keys and completes the fact.
 
-    A batch that lands after its successor was loaded overwrites none of the successor's values.
+    A finished batch is loaded again if its number of lines or its last ``line_no`` has changed. One
+    that lands after its successor was loaded overwrites none of the successor's values.
     """
-    finished = warehouse.progress.get(_FINISHED_BATCHES, [])
-    is_finished = F.col("batch_date").isin([date.fromisoformat(day) for day in finished])
+    landed = feed.groupBy("batch_date").agg(F.count("*"), F.max("line_no")).collect()
+    finished = warehouse.progress.get(_LOADED_BATCHES, {})
+    pending = {day: state for day, *state in landed if finished.get(str(day)) != state}
+    is_pending = F.col("batch_date").isin(*filter(None, pending))
+    is_pending |= F.isnull("batch_date") & F.lit(None in pending)
     with Load(warehouse, out_of_order=True) as load:
 
         def publish_dimensions() -> None:
             load.publish()
             after_dimensions()
 
-        lines = screen_feed(load, feed.where(~is_finished))
+        lines = screen_feed(load, feed.where(is_pending))
         merge_lines(load, lines, publish_dimensions)
-        load.draft.progress[_FINISHED_BATCHES] = sorted([*finished, *map(str, lines.batch_dates)])
+        load.draft.progress[_LOADED_BATCHES] = finished | {
+            str(day): pending[day] for day in pending
+        }
         load.publish()
         return OrderLoadReport.of(load, lines)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,8 @@ from starmart.model import (
     column,
 )
 from starmart.operators.dedup import arrival, keep_last
-from starmart.operators.merge import MergeCounts
+from starmart.operators.joins import KeySet
+from starmart.operators.merge import Changes, MergeCounts
 from starmart.plans.load import Load
 from starmart.sources.note_json import (
     land_note_files,
@@ -134,27 +134,26 @@ def screen_entries(load: Load, documents: DataFrame) -> DataFrame:
     return load.scratch.materialize(judged)
 
 
-def recommendation_rows(entries: DataFrame) -> DataFrame:
-    """What loadable entries submit: the last text and date per product, type and URL."""
+def merge_entries(load: Load, entries: DataFrame, count: int) -> Changes:
+    """Merge at most ``count`` loadable entries: the last one per product, type and URL."""
+    table = DIM_RECOMMENDATIONS
     rows = entries.where("reason IS NULL").select(
         F.col("resolved_key").alias("product_key"),
         F.col("run_date").alias("recommendation_date"),
         *(strip_white_space(name).alias(name) for name in ENTRY_FIELDS),
         arrival("run_date", "file_id", "note_no", "entry_no"),
     )
-    return keep_last(rows, DIM_RECOMMENDATIONS.natural_key, DIM_RECOMMENDATIONS.attributes)
+    incoming = keep_last(rows, table.natural_key, table.attributes)
+    return load.merge(table, incoming, KeySet(rows.select(table.match_key), count))
 
 
 def merge_documents(load: Load, documents: DataFrame) -> RecommendationLoadReport:
     """Merge the loadable entries of documents and put the others into quarantine."""
     entries = screen_entries(load, documents)
     load.record(REJECTED_ENTRIES, entries.where("reason IS NOT NULL"))
-    changes, tally = load.together(
-        partial(load.merge, DIM_RECOMMENDATIONS, recommendation_rows(entries)),
-        entries.groupBy("reason").count().collect,
-    )
-    skipped = dict(tally)
+    skipped = dict(entries.groupBy("reason").count().collect())
     submitted = skipped.pop(None, 0)
+    changes = merge_entries(load, entries, submitted)
     log.info("%d entries submitted, skipped: %s", submitted, skipped)
     return RecommendationLoadReport(submitted, skipped, changes.counts)
 

@@ -27,7 +27,7 @@ def refresh(
     """
     with Load(warehouse) as load:
         lines = screen_feed(load, feed)
-        merge_dimensions(load, lines.valid)
+        merge_dimensions(load, lines.valid, lines.valid_count)
         keyed = with_dimension_keys(lines.valid, load.draft)
         _, notes = load.together(
             partial(merge_fact, load, keyed, lines.row_ids),

@@ -7,7 +7,6 @@ numbers, and the measures and the days to ship fit their columns in the fact.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +91,6 @@ class ScreenedLines:
     rejected: DataFrame
     valid_count: int
     rejected_count: int
-    batch_dates: list[date]
 
     @property
     def row_ids(self) -> KeySet:
@@ -121,16 +119,15 @@ def screen(spark: SparkSession, feed: DataFrame, folder: str) -> ScreenedLines:
     )
     judged.write.partitionBy("status").parquet(folder)
     stored = spark.read.schema(judged.schema).parquet(folder)
-    tally = stored.groupBy("status", "batch_date").count().collect()
+    tally = dict(stored.groupBy("status").count().collect())
     original_cells = (f"{_TEXT_OF.get(name, name)} AS {name}" for name in ORDER_CELLS)
     return ScreenedLines(
         valid=as_loadable(stored.where("status = 'valid'")),
         rejected=stored.where("status = 'rejected'").selectExpr(
             *_ORIGIN, *original_cells, "reason", "column_name"
         ),
-        valid_count=sum(lines for status, _, lines in tally if status == "valid"),
-        rejected_count=sum(lines for status, _, lines in tally if status == "rejected"),
-        batch_dates=sorted({day for _, day, _ in tally if day}),
+        valid_count=tally.get("valid", 0),
+        rejected_count=tally.get("rejected", 0),
     )
 
 

@@ -31,7 +31,7 @@ from starmart.operators.merge import ACTION
 from starmart.operators.numbering import number_rows
 from starmart.plans.load import Load
 from starmart.plans.orders import merge_lines, screen_feed
-from starmart.plans.recommendations import REJECTED_ENTRIES, recommendation_rows, screen_entries
+from starmart.plans.recommendations import REJECTED_ENTRIES, merge_entries, screen_entries
 from starmart.plans.screening import ScreenedLines, first_fault, typed_lines
 from starmart.sources.order_csv import read_order_exports
 from starmart.sources.scratch import Scratch, save
@@ -126,7 +126,8 @@ def _fact_after_each_batch(
 def load_orders_strictly(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load only the batches with no invalid line and no repeated row ID.
 
-    Returns one row per batch with its verdict, and the fact's rows and sales after its turn.
+    Returns one row per batch with its verdict, and the fact's rows and sales after its turn. The
+    figures of the last turn must be those of the fact as written, or nothing is published.
     """
     before = warehouse.read(FACT_ORDER_LINES)
     with Load(warehouse) as load:
@@ -137,10 +138,18 @@ def load_orders_strictly(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
             lambda: save(_fact_after_each_batch(verdicts, lines, before, load.scratch))
         )
         merge_lines(load, lines)
+        _require_reported(report.result(), load.draft.read(FACT_ORDER_LINES))
         load.publish()
         return report.result()
 
 
+def _require_reported(report: DataFrame, fact: DataFrame) -> None:
+    last_turn = report.orderBy(F.desc("batch_date")).select("fact_rows", "fact_sales").first()
+    written = fact.agg(F.count("*"), money("sum(sales)")).first()
+    if last_turn and tuple(last_turn) != tuple(written):
+        raise RuntimeError(f"The fact has rows and sales of {tuple(written)}, not {last_turn}")
+
+
 def load_order_exports_strictly(
     spark: SparkSession, exports: str, location: str, multi_line: bool = True
 ) -> DataFrame:
@@ -179,7 +188,7 @@ def load_recommendations_strictly(documents: DataFrame, warehouse: Warehouse) ->
 
         accepted = entries.where(_accepted_days(verdicts, "run_date"))
         load.record(REJECTED_ENTRIES, accepted.where("reason IS NOT NULL"))
-        changes = load.merge(DIM_RECOMMENDATIONS, recommendation_rows(accepted))
+        changes = merge_entries(load, accepted, accepted.count())
 
         growth = (
             changes.rows.where(f"{ACTION} = 'inserted'")

@@ -2,59 +2,146 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from starmart.model import STAR_TABLES, StarTable, Table
-from starmart.operators.dedup import VERSION_FIELD
-from starmart.plans.load import Load
-from starmart.sources.warehouse import Snapshot, Warehouse, clustered
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.model import FACT_ORDER_LINES, STAR_TABLES, StarTable, Table
+from starmart.operators.constraints import enforce, missing_values, repeated_values
+from starmart.plans.load import Load, is_large
+from starmart.plans.positions import POSITIONS, latest
+from starmart.sources import files
+from starmart.sources.warehouse import Draft, Snapshot, Warehouse, clustered
+
+FILE_BYTES = 128 << 20
+
+
+class CompactionError(RuntimeError):
+    """The rewritten files do not hold what the old ones do. Nothing was published."""
+
+
+@dataclass(frozen=True)
+class Unit:
+    """What is compacted at once: one partition of a table, or a table that has none."""
+
+    table: Table
+    partition: int | None
+    paths: list[str]
+    file_count: int
+    size: int
 
 
 def copy_star(
     source: Snapshot, warehouse: Warehouse, tables: Sequence[StarTable] = STAR_TABLES
 ) -> None:
-    """Copy rows with their keys into the warehouse's own layout, skipping keys it already has."""
+    """Copy rows with their keys into the warehouse's own layout.
+
+    An empty table takes the source as it is. One in use skips the rows that it has under the same
+    primary and natural key. If any other row shares just one of the two with a stored row, or holds
+    a null, ConstraintError is raised and nothing is published.
+    """
 
     def copy(load: Load, table: StarTable) -> None:
-        rows = source.read(table)
-        if warehouse.paths(table):
-            stored = warehouse.read(table)
-            absent = rows.join(stored, table.primary_key, "left_anti")
-            if warehouse.borrows(table):
-                load.draft.replace(table, clustered(table, stored.unionByName(absent)))
-                return
-            rows = load.scratch.materialize(absent)
-        if not rows.isEmpty():
-            load.draft.append(table, clustered(table, rows))
+        rows, stored = source.read(table), warehouse.read(table)
+        is_in_use = bool(warehouse.paths(table))
+        if is_in_use:
+            both_keys = [table.primary_key, *table.natural_key]
+            rows = load.scratch.materialize(rows.join(stored, both_keys, "left_anti"))
+        if not (count := rows.count()):
+            return
+        subdivide = is_large(load.extent(table).rows + count)
+        if warehouse.borrows(table):
+            load.draft.replace(table, clustered(table, stored.unionByName(rows)), subdivide)
+        else:
+            load.draft.append(table, clustered(table, rows), subdivide)
+        if is_in_use:
+            enforce(
+                table, missing_values(table, rows), repeated_values(table, load.draft.read(table))
+            )
 
     with Load(warehouse) as load:
         load.together(*(partial(copy, load, table) for table in tables))
         load.publish()
 
 
-def compact(warehouse: Warehouse, years: Collection[int] | None = None) -> None:
-    """Rewrite what loads have spread over several folders into few, clustered files.
+def units(star: Snapshot, table: Table) -> list[Unit]:
+    """The units of a table that the warehouse has written itself, with their files and bytes."""
+    found = []
+    for partition, paths in star.paths_by_partition(table).items():
+        file_counts, sizes = zip(*(files.measure(star.spark, path) for path in paths))
+        found.append(Unit(table, partition, paths, sum(file_counts), sum(sizes)))
+    return found
+
+
+def compact(
+    warehouse: Warehouse, years: Collection[int] | None = None, file_bytes: int = FILE_BYTES
+) -> None:
+    """Rewrite what loads have scattered into clustered files of at least about ``file_bytes``.
 
     Loads never sort a table as a whole, so that their cost follows the batch; this job does it
-    from time to time. Of the fact it takes ``years``, by default those with several folders.
+    from time to time, of the fact for ``years`` or else for all. A unit that stems from one write
+    and has no more files than its size calls for is left alone, so a second run rewrites nothing.
+    Every rewritten unit is compared with the old one before anything is published.
     """
 
-    def rewrite(load: Load, table: Table) -> None:
-        hidden = [VERSION_FIELD] if table in STAR_TABLES else []
-        rows, layout = warehouse.scan(table, *hidden), table.partitioning
-        if warehouse.borrows(table):
-            load.draft.replace(table, clustered(table, rows))
-        elif layout:
-            folders = Counter(warehouse.partitions(table))
-            chosen = [year for year in folders if folders[year] > 1] if years is None else years
-            if chosen:
-                rows = rows.where(rows[layout.column].isin(*chosen))
-                load.draft.replace_partitions(table, chosen, clustered(table, rows))
-        elif len(warehouse.paths(table)) > 1:
-            load.draft.replace(table, clustered(table, rows))
+    def tidy(draft: Draft, table: Table) -> None:
+        if draft.borrows(table):
+            rows = draft.read(table)
+            draft.replace(table, clustered(table, rows))
+            _require_same(rows, draft.paths(table), table)
+        chosen = years if table is FACT_ORDER_LINES else None
+        while scattered := [
+            unit
+            for unit in units(draft, table)
+            if (chosen is None or unit.partition in chosen) and not _is_compact(unit, file_bytes)
+        ]:
+            for unit in scattered:
+                _rewrite(draft, unit, file_bytes)
 
     with Load(warehouse) as load:
-        load.together(*(partial(rewrite, load, table) for table in warehouse.tables()))
+        load.together(*(partial(tidy, load.draft, table) for table in warehouse.tables()))
         load.publish()
+
+
+def _files_needed(unit: Unit, file_bytes: int) -> int:
+    return max(1, -(-unit.size // file_bytes))
+
+
+def _is_compact(unit: Unit, file_bytes: int) -> bool:
+    writes = {path.rpartition("/write=")[2].partition("/")[0] for path in unit.paths}
+    return len(writes) == 1 and unit.file_count <= _files_needed(unit, file_bytes)
+
+
+def _rewrite(draft: Draft, unit: Unit, file_bytes: int) -> None:
+    table, rows = unit.table, draft.read(unit.table, unit.paths)
+    if table.name in {positions.name for positions in POSITIONS.values()}:
+        rows = latest(rows)
+    # Sorted rows compress better. With fewer files than allowed, the unit is compact even so.
+    file_count = max(1, _files_needed(unit, file_bytes) * 3 // 4)
+    order = list(table.sort_order or table.columns)
+    subdivide = False
+    if table.subdivision and file_count > 1:
+        subfolder = F.expr(table.subdivision.expression)
+        subfolders = rows.select(subfolder).distinct().count()
+        if subdivide := 0 < 2 * subfolders <= file_count:
+            # Each border between two subfolders can cut one more file in two.
+            file_count, order = file_count - subfolders + 1, [subfolder, *order]
+
+    before = set(draft.paths(table))
+    draft.replace_paths(table, unit.paths, rows.repartitionByRange(file_count, *order), subdivide)
+    _require_same(rows, sorted(set(draft.paths(table)) - before), table)
+
+
+def _require_same(rows: DataFrame, paths: Sequence[str], table: Table) -> None:
+    """Compare columns, types, the number of rows and the sum of a hash of each."""
+
+    def summary(frame: DataFrame) -> tuple:
+        checksum = F.sum(F.xxhash64(*frame.columns).cast("decimal(38,0)"))
+        return frame.dtypes, tuple(frame.agg(F.count("*"), checksum).first())
+
+    written = rows.sparkSession.read.parquet(*paths) if paths else rows.limit(0)
+    if summary(written) != summary(rows):
+        raise CompactionError(f"The rewritten files of {table.name} differ from the old ones")

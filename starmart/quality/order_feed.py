@@ -23,7 +23,7 @@ from starmart.operators.joins import narrowed
 from starmart.operators.star import with_attributes
 from starmart.operators.unions import union_all
 from starmart.plans.screening import first_fault, typed_lines, valid_lines
-from starmart.sources.scratch import save
+from starmart.sources.scratch import Scratch, save
 from starmart.sources.tables import read_table
 from starmart.sources.warehouse import Warehouse
 
@@ -72,17 +72,18 @@ def duplicate_row_id_check(spark: SparkSession, source: str) -> DataFrame:
     The repeats are found from the IDs alone, so that only their lines' cells have to be compared.
     """
     feed, key = read_table(spark, source, ORDER_FEED), ["batch_date", "row_id"]
-    repeated = save(repeated_keys(feed.where("row_id IS NOT NULL"), key))
-    return (
-        feed.join(repeated, key, "left_semi")
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct(F.struct(*ORDER_CELLS[1:])).alias("versions"),
-            F.min("line_no").alias("first_line_no"),
-            F.max("line_no").alias("last_line_no"),
+    with Scratch(spark) as scratch:
+        repeated = scratch.materialize(repeated_keys(feed.where("row_id IS NOT NULL"), key))
+        return save(
+            feed.join(repeated, key, "left_semi")
+            .groupBy(*key)
+            .agg(
+                F.count("*").alias("copies"),
+                F.count_distinct(F.struct(*ORDER_CELLS[1:])).alias("versions"),
+                F.min("line_no").alias("first_line_no"),
+                F.max("line_no").alias("last_line_no"),
+            )
         )
-    )
 
 
 def unresolved_key_check(spark: SparkSession, source: str) -> DataFrame:

@@ -9,7 +9,7 @@ from starmart.functions.metrics import metrics, money
 from starmart.model import DIM_CUSTOMER
 from starmart.operators.numbering import number_rows
 from starmart.operators.star import order_lines, subtotals, with_attributes
-from starmart.sources.scratch import Scratch
+from starmart.sources.scratch import Scratch, save
 from starmart.sources.warehouse import Warehouse
 
 
@@ -37,13 +37,10 @@ def customer_value_ranking(spark: SparkSession, source: str) -> DataFrame:
             "last_order_date_key",
         )
     )
-    return number_rows(
-        customers,
-        [F.desc("total_sales"), "customer_key"],
-        "sales_rank",
-        Scratch(spark),
-        running_sums={"cumulative_sales": "total_sales"},
-    ).withColumn("cumulative_sales", money("cumulative_sales"))
+    best_first, sums = [F.desc("total_sales"), "customer_key"], {"cumulative_sales": "total_sales"}
+    with Scratch(spark) as scratch:
+        ranked = number_rows(customers, best_first, "sales_rank", scratch, sums)
+        return save(ranked.withColumn("cumulative_sales", money("cumulative_sales")))
 
 
 def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:

@@ -5,24 +5,36 @@ Distinct orders and customers cannot be added up from a lower level, so each lev
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.metrics import columns_behind
 from starmart.model import CATEGORY_PATH
 from starmart.operators.grouping import cube, rollup
 from starmart.operators.star import order_lines, summarize, with_attributes
 from starmart.operators.unions import union_all
-from starmart.sources.scratch import save
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.scratch import Scratch, save
+from starmart.sources.warehouse import Snapshot, Warehouse
 
 GEOGRAPHY_PATH = ("country", "region", "state", "city", "postal_code")
 
 
+def _joined_once(
+    star: Snapshot, axes: Sequence[str], names: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """Just the columns for these axes and metrics. Sums and distinct counts each take a pass."""
+    lines = with_attributes(order_lines(star), star, axes)
+    return scratch.materialize(lines.select(*axes, *columns_behind(names)))
+
+
 def geography_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Lines, orders, sales and profit from the grand total down to each postal code."""
-    star = Warehouse.open(spark, source)
-    lines = with_attributes(order_lines(star), star, GEOGRAPHY_PATH)
-    return rollup(lines, GEOGRAPHY_PATH, ["lines", "orders", "total_sales", "total_profit"])
+    star, names = Warehouse.open(spark, source), ["lines", "orders", "total_sales", "total_profit"]
+    with Scratch(spark) as scratch:
+        lines = _joined_once(star, GEOGRAPHY_PATH, names, scratch)
+        return save(rollup(lines, GEOGRAPHY_PATH, names))
 
 
 def product_hierarchy_rollup(spark: SparkSession, source: str) -> DataFrame:
@@ -31,9 +43,16 @@ def product_hierarchy_rollup(spark: SparkSession, source: str) -> DataFrame:
     The category tree is small and the products are not, so they are totalled apart from it.
     """
     star, names = Warehouse.open(spark, source), ["orders", "units", "total_sales", "total_profit"]
-    lines = with_attributes(order_lines(star), star, CATEGORY_PATH)
-    tree = save(rollup(lines, CATEGORY_PATH, names))
     products = with_attributes(summarize(star, ["product_key"], names), star, CATEGORY_PATH)
+    with Scratch(spark) as scratch:
+        lines = _joined_once(star, CATEGORY_PATH, names, scratch)
+        tree = scratch.materialize(rollup(lines, CATEGORY_PATH, names))
+        return save(_with_shares_of_parents(tree, products, names))
+
+
+def _with_shares_of_parents(
+    tree: DataFrame, products: DataFrame, names: Sequence[str]
+) -> DataFrame:
     nodes = union_all([tree, products.withColumn("depth", F.lit(len(CATEGORY_PATH) + 1))])
     is_parent = F.expr("""
         parent.depth = node.depth - 1
@@ -58,5 +77,6 @@ def segment_region_category_cube(
     star, axes = Warehouse.open(spark, source), ["segment", "region", "category"]
     counts = ["lines", "orders", "customers"]
     amounts = ["total_sales", "total_profit", "avg_discount_pct", "profit_margin_pct"]
-    lines = with_attributes(order_lines(star), star, axes)
-    return save(cube(lines, axes, counts + amounts), target)
+    with Scratch(spark) as scratch:
+        lines = _joined_once(star, axes, counts + amounts, scratch)
+        return save(cube(lines, axes, counts + amounts), target)

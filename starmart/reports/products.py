@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.model import PRODUCT
 from starmart.operators.numbering import number_rows
 from starmart.operators.star import order_lines, summarize
-from starmart.sources.scratch import Scratch
+from starmart.sources.scratch import Scratch, save
 from starmart.sources.warehouse import Warehouse
 
 
@@ -41,16 +41,13 @@ def top_products_by_region(spark: SparkSession, source: str, count: int = 5) ->
 
 def unprofitable_best_sellers(spark: SparkSession, source: str) -> DataFrame:
     """Products that earn nothing or lose money, by their sales rank among all; ties share one."""
-    scratch = Scratch(spark)
     figures = ["total_sales", "total_profit", "avg_discount_pct"]
-    products = scratch.materialize(summarize(Warehouse.open(spark, source), PRODUCT, figures))
-    levels = products.groupBy("total_sales").agg(F.count("*").alias("tied"))
-    ranks = number_rows(
-        levels, [F.desc("total_sales")], "level", scratch, running_sums={"at_or_above": "tied"}
-    ).selectExpr("total_sales", "at_or_above - tied + 1 AS sales_rank")
-    return (
-        products.where("total_profit <= 0")
-        .join(ranks, "total_sales")
-        .select(*PRODUCT, "sales_rank", *figures)
-        .orderBy("sales_rank", *PRODUCT)
-    )
+    with Scratch(spark) as scratch:
+        products = scratch.materialize(summarize(Warehouse.open(spark, source), PRODUCT, figures))
+        levels = products.groupBy("total_sales").agg(F.count("*").alias("tied"))
+        ranks = number_rows(
+            levels, [F.desc("total_sales")], "level", scratch, running_sums={"at_or_above": "tied"}
+        ).selectExpr("total_sales", "at_or_above - tied + 1 AS sales_rank")
+        unprofitable = products.where("total_profit <= 0").join(ranks, "total_sales")
+        ranked = save(unprofitable.select(*PRODUCT, "sales_rank", *figures))
+    return ranked.orderBy("sales_rank", *PRODUCT)

@@ -60,7 +60,8 @@ _TEMPLATES = {
         SELECT 'Placed in ' || :year AS basis, {orders} AS orders, {units} AS units,
                {total_sales} AS total_sales, {total_profit} AS total_profit
         FROM fact_order_lines
-        WHERE order_date_key BETWEEN :year * 10000 + 101 AND :year * 10000 + 1231
+        WHERE order_year = :year
+          AND order_date_key BETWEEN :year * 10000 + 101 AND :year * 10000 + 1231
         UNION ALL
         SELECT 'Shipped in ' || :year, {orders}, {units}, {total_sales}, {total_profit}
         FROM fact_order_lines

@@ -9,6 +9,7 @@ from starmart.functions.metrics import money, percent_sql
 from starmart.model import MONEY_TOTAL
 from starmart.operators.star import order_lines, summarize, with_attributes
 from starmart.operators.unions import union_all
+from starmart.sources.scratch import Scratch, save
 from starmart.sources.warehouse import Warehouse
 
 
@@ -35,7 +36,14 @@ def rolling_sales(spark: SparkSession, source: str, days: int = 28) -> DataFrame
     """
     star = Warehouse.open(spark, source)
     lines = with_attributes(order_lines(star), star, ["region", "full_date"])
-    lines = lines.withColumnRenamed("full_date", "order_date")
+    lines = lines.selectExpr(
+        "region", "full_date AS order_date", "order_id", "customer_key", "sales"
+    )
+    with Scratch(spark) as scratch:
+        return save(_rolling_totals(scratch.materialize(lines), days))
+
+
+def _rolling_totals(lines: DataFrame, days: int) -> DataFrame:
     sales_steps = (
         lines.groupBy("region", "order_date")
         .agg(F.sum("sales").alias("sales"))

@@ -33,10 +33,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def measure(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or below a path, and their bytes."""
+    """The number of files at or below a path, not counting Spark's marker, and their bytes."""
     file_system, hadoop_path = _locate(spark, path)
     summary = file_system.getContentSummary(hadoop_path)
-    return summary.getFileCount(), summary.getLength()
+    return summary.getFileCount() - exists(spark, f"{path}/_SUCCESS"), summary.getLength()
 
 
 def read_text(spark: SparkSession, file: str) -> str:

@@ -6,6 +6,7 @@ ever adds folders, and then publishes a new manifest that names them::
     <location>/_manifests/000000000002.json
     <location>/dim_customer/write=<id>/...
     <location>/fact_order_lines/write=<id>/order_year=2016/...
+    <location>/fact_order_lines/write=<id>/order_year=2017/order_month=3/...
 
 Readers see all of a load or none of it, and a load that fails leaves nothing to undo.
 """
@@ -14,19 +15,25 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from starmart.model import INT, STAR_TABLES, Table, column
+from starmart.model import INT, STAR_TABLES, TEXT, Partitioning, Table, column
 from starmart.sources import files
 from starmart.sources.scratch import output_folder
 from starmart.sources.tables import small_table, table_path
 
+# A checksum of the name of the folder that a row is stored in.
+FOLDER = "_folder"
+
 _MANIFESTS = "_manifests"
 
 
@@ -36,16 +43,26 @@ class ConcurrentLoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Entry:
-    """A table's current folders: relative to its own root, or absolute if they are borrowed."""
+    """A table's current folders: relative to its own root, or absolute if they are borrowed.
+
+    ``notes`` are what a load knew of these very rows, such as the highest key. A write clears them.
+    """
 
     description: str
     schema: dict[str, Any]
     folders: list[str]
     borrowed: bool
+    partitioning: dict[str, str] | None = None
+    notes: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
     def of(cls, table: Table, folders: list[str], borrowed: bool = False) -> _Entry:
-        return cls(table.description, table.schema.jsonValue(), folders, borrowed)
+        layout = table.partitioning and asdict(table.partitioning)
+        return cls(table.description, table.schema.jsonValue(), folders, borrowed, layout)
+
+    def as_table(self, name: str) -> Table:
+        layout = self.partitioning and Partitioning(**self.partitioning)
+        return Table(name, self.description, tuple(StructType.fromJson(self.schema)), layout)
 
 
 @dataclass(eq=False)
@@ -58,23 +75,37 @@ class Snapshot:
     entries: dict[str, _Entry]
     progress: dict[str, Any]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's declared columns. A table that was never written is empty."""
-        rows = self.scan(table)
+    def read(self, table: Table, paths: Sequence[str] | None = None) -> DataFrame:
+        """The declared columns of the table, or of some of its ``paths``; empty if unwritten."""
+        paths = self.paths(table) if paths is None else paths
+        if not paths:
+            return small_table(self.spark, [], table.schema)
+        rows = self.spark.read.schema(table.schema).parquet(*paths)
         return rows.select(table.columns) if table.partitioning else rows
 
-    def scan(self, table: Table, *extra: StructField) -> DataFrame:
-        """Like ``read``, plus the partition column and any ``extra`` columns the files may hold."""
-        fields, layout = [*table.fields, *extra], table.partitioning
-        paths = self.paths(table)
-        if layout and paths and not self.borrows(table):
-            reader = self.spark.read.schema(StructType([*fields, column(layout.column, INT)]))
-            return reader.option("basePath", self._root(table)).parquet(*paths)
-        if paths:
-            rows = self.spark.read.schema(StructType(fields)).parquet(*paths)
-        else:
-            rows = small_table(self.spark, [], StructType(fields))
-        return rows.withColumn(layout.column, F.expr(layout.expression)) if layout else rows
+    def scan(self, table: Table) -> DataFrame:
+        """Like ``read``, plus the partition column, on which a filter skips whole folders."""
+        return self.locate(table).drop(FOLDER) if table.partitioning else self.read(table)
+
+    def locate(self, table: Table) -> DataFrame:
+        """Like ``scan``, plus each row's ``FOLDER``, which is null while the table is borrowed."""
+        layout = [table.partitioning] if table.partitioning else []
+        if self.borrows(table) or not self.paths(table):
+            derived = (f"{each.expression} AS {each.column}" for each in layout)
+            return self.read(table).selectExpr("*", *derived, f"bigint(NULL) AS {FOLDER}")
+
+        def scan(levels: tuple[str, ...], paths: list[str]) -> DataFrame:
+            named = (column(name, TEXT if name == "write" else INT) for name in levels)
+            reader = self.spark.read.schema(StructType([*table.fields, *named]))
+            folder = " || '/' || ".join(f"'{name}=' || {name}" for name in levels)
+            kept = *table.columns, *(each.column for each in layout), f"crc32({folder}) AS {FOLDER}"
+            return reader.option("basePath", self._root(table)).parquet(*paths).selectExpr(*kept)
+
+        # Spark cannot read folders with and without a subdivision in one scan.
+        by_levels = defaultdict(list)
+        for folder, path in zip(self._entry(table).folders, self.paths(table)):
+            by_levels[tuple(_levels(folder))].append(path)
+        return reduce(lambda rows, more: rows.union(more), map(scan, by_levels, by_levels.values()))
 
     def paths(self, table: Table) -> list[str]:
         """The folders that hold the table's current rows."""
@@ -83,9 +114,26 @@ class Snapshot:
             return folders
         return [f"{self._root(table)}/{folder}" for folder in folders]
 
-    def partitions(self, table: Table) -> list[int]:
-        """The partition value of each folder that this warehouse has written for the table."""
-        return [int(folder.rpartition("=")[2]) for folder in self._entry(table).folders]
+    def paths_by_partition(self, table: Table) -> dict[int | None, list[str]]:
+        """The paths that this warehouse has written for the table, by their partition if any."""
+        found = defaultdict(list)
+        for folder, path in zip(self._entry(table).folders, self.paths(table)):
+            partition = table.partitioning and int(_levels(folder)[table.partitioning.column])
+            found[partition].append(path)
+        return dict(found)
+
+    def paths_of_folders(self, table: Table, folders: Collection[int]) -> list[str]:
+        """The paths whose rows have one of these values of ``FOLDER``."""
+        named = zip(self._entry(table).folders, self.paths(table))
+        return [path for folder, path in named if crc32(folder.encode()) in folders]
+
+    def size(self, table: Table) -> int:
+        """The bytes of the table's current files."""
+        return sum(files.measure(self.spark, path)[1] for path in self.paths(table))
+
+    def notes(self, table: Table) -> dict[str, Any]:
+        """What was noted about the table's current rows."""
+        return self._entry(table).notes
 
     def borrows(self, table: Table) -> bool:
         """Whether the table is still read from the files that this warehouse was cloned from."""
@@ -97,16 +145,16 @@ class Snapshot:
 
     def tables(self) -> list[Table]:
         """The tables of the star, and the quarantines and monitors that loads have added."""
-        stored = {
-            name: Table(name, entry.description, tuple(StructType.fromJson(entry.schema)))
-            for name, entry in self.entries.items()
-        }
+        stored = {name: entry.as_table(name) for name, entry in self.entries.items()}
         return list((stored | {table.name: table for table in STAR_TABLES}).values())
 
     def register_views(self) -> None:
-        """Make all tables, as they are now, available to ``spark.sql`` by name."""
+        """Make all tables, as they are now, available to ``spark.sql`` by name.
+
+        The fact also shows ``order_year``, so that a query can skip the other years' folders.
+        """
         for table in self.tables():
-            self.read(table).createOrReplaceTempView(table.name)
+            self.scan(table).createOrReplaceTempView(table.name)
 
     def _entry(self, table: Table) -> _Entry:
         return self.entries.get(table.name) or _Entry.of(table, [])
@@ -172,16 +220,17 @@ class Warehouse(Snapshot):
 
         The library never deletes them: a running load, an older reader or a clone may need them.
         """
-        retired = []
-        for name, entry in self.entries.items():
-            root = f"{self.location}/{name}"
-            partitioned = {folder.partition("/")[0] for folder in entry.folders if "/" in folder}
-            for write in _subfolders(self.spark, root):
-                folders = [write]
-                if write in partitioned:
-                    folders = [f"{write}/{each}" for each in _subfolders(self.spark, root, write)]
-                retired += [f"{root}/{each}" for each in folders if each not in entry.folders]
-        return retired
+
+        def retired(parent: str, current: list[str]) -> list[str]:
+            found = []
+            for path in (f"{parent}/{name}" for name in _subfolders(self.spark, parent)):
+                if below := [each for each in current if each.startswith(f"{path}/")]:
+                    found += retired(path, below)
+                elif path not in current:
+                    found.append(path)
+            return found
+
+        return sum((retired(self._root(table), self.paths(table)) for table in self.tables()), [])
 
     def begin(self) -> Draft:
         """Start changes that stay invisible until they are passed to ``publish``."""
@@ -212,38 +261,52 @@ class Warehouse(Snapshot):
 class Draft(Snapshot):
     """Unpublished changes. Reading a draft shows the tables with them."""
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table."""
-        self.replace_partitions(table, (), rows)
+    def append(self, table: Table, rows: DataFrame, subdivide: bool = False) -> None:
+        """Add rows to a table; with ``subdivide``, in the folders of its subdivision."""
+        self.replace_paths(table, (), rows, subdivide)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, subdivide: bool = False) -> None:
         """Let ``rows`` be the whole table."""
-        self.entries[table.name] = _Entry.of(table, self._write(table, rows))
+        self.entries[table.name] = _Entry.of(table, self._write(table, rows, subdivide))
 
-    def replace_partitions(self, table: Table, values: Collection[int], rows: DataFrame) -> None:
-        """Drop the partitions with these values and add ``rows``, which may belong to any."""
+    def replace_paths(
+        self, table: Table, dropped: Collection[str], rows: DataFrame, subdivide: bool = False
+    ) -> None:
+        """Drop some of the table's paths and add ``rows``, which may belong to any partition."""
         if self.borrows(table):
             raise ValueError(f"{table.name} is borrowed and can only be replaced as a whole")
-        dropped = tuple(f"/{table.partitioning.column}={value}" for value in values)
-        kept = [folder for folder in self._entry(table).folders if not folder.endswith(dropped)]
-        self.entries[table.name] = _Entry.of(table, kept + self._write(table, rows))
+        named = zip(self._entry(table).folders, self.paths(table))
+        kept = [folder for folder, path in named if path not in dropped]
+        self.entries[table.name] = _Entry.of(table, kept + self._write(table, rows, subdivide))
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def note(self, table: Table, notes: dict[str, Any]) -> None:
+        """Keep facts about the table's rows until it is next written."""
+        self.entries[table.name] = replace(self._entry(table), notes=notes)
+
+    def _write(self, table: Table, rows: DataFrame, subdivide: bool) -> list[str]:
         """Write rows without a shuffle, each file in the table's sort order; return the folders."""
-        name, layout, order = f"write=w{uuid.uuid4().hex}", table.partitioning, table.sort_order
-        path = f"{self._root(table)}/{name}"
-        if not layout:
-            (rows.sortWithinPartitions(*order) if order else rows).write.parquet(path)
-            return [name]
-        rows = rows.withColumn(layout.column, F.expr(layout.expression))
-        rows = rows.sortWithinPartitions(layout.column, *order)
-        rows.write.partitionBy(layout.column).parquet(path)
-        return [f"{name}/{partition}" for partition in _subfolders(self.spark, path)]
-
-
-def _subfolders(spark: SparkSession, *path: str) -> list[str]:
+        layouts = filter(None, [table.partitioning, table.subdivision if subdivide else None])
+        levels = {layout.column: F.expr(layout.expression) for layout in layouts}
+        rows, order = rows.select(table.columns).withColumns(levels), [*levels, *table.sort_order]
+        filters = {f"parquet.bloom.filter.enabled#{name}": True for name in table.lookup_columns}
+        filters["parquet.bloom.filter.adaptive.enabled"] = True
+
+        root, folders = self._root(table), [f"write=w{uuid.uuid4().hex}"]
+        writer = (rows.sortWithinPartitions(*order) if order else rows).write.options(**filters)
+        writer.partitionBy(*levels).parquet(f"{root}/{folders[0]}")
+        for _ in levels:
+            listed = ((each, _subfolders(self.spark, f"{root}/{each}")) for each in folders)
+            folders = [f"{parent}/{name}" for parent, names in listed for name in names]
+        return folders
+
+
+def _levels(folder: str) -> dict[str, str]:
+    return dict(level.split("=") for level in folder.split("/"))
+
+
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
     """The ``name=value`` folders at a path, without the marker files beside them."""
-    return [name for name in files.list_names(spark, "/".join(path)) if "=" in name]
+    return [name for name in files.list_names(spark, path) if "=" in name]
 
 
 def clustered(table: Table, rows: DataFrame) -> DataFrame:

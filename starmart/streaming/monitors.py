@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,12 @@ from starmart.model import (
     ORDER_FEED,
     SMALLINT,
     TEXT,
+    Partitioning,
     Table,
     column,
 )
 from starmart.operators.dedup import ARRIVAL, VERSION, VERSION_FIELD, keep_last
-from starmart.operators.joins import narrowed
+from starmart.operators.joins import KeySet
 from starmart.plans.load import Load
 from starmart.plans.screening import valid_lines
 from starmart.sources.scratch import Scratch
@@ -56,6 +58,8 @@ COUNTED_LINES = Table(
         column("profit", MONEY),
         VERSION_FIELD,
     ),
+    partitioning=Partitioning.by_range_of("row_id"),
+    sort_order=("row_id",),
 )
 
 FEED_LATENESS = Table(
@@ -71,13 +75,21 @@ FEED_LATENESS = Table(
 )
 
 
+def counted_versions(warehouse: Warehouse, row_ids: DataFrame) -> DataFrame:
+    """At least the counted lines with these row IDs, from just the folders of their ranges."""
+    layout = COUNTED_LINES.partitioning
+    touched = dict(row_ids.groupBy(F.expr(layout.expression)).count().collect())
+    history = warehouse.scan(COUNTED_LINES).where(F.col(layout.column).isin(*touched))
+    return KeySet(row_ids, sum(touched.values())).prefilter(history)
+
+
 def _replacements(feed: DataFrame, warehouse: Warehouse, scratch: Scratch) -> DataFrame:
     """Per row ID with a ``new`` version in the feed, that and the ``old`` one counted so far."""
     values = COUNTED_LINES.columns[1:-1]
     line = F.struct(*values, VERSION)
     arrived = keep_last(valid_lines(feed), ["row_id"], values).select("row_id", line.alias("new"))
     arrived = scratch.materialize(arrived)
-    history = narrowed(warehouse.read(COUNTED_LINES), arrived.select("row_id"))
+    history = counted_versions(warehouse, arrived.select("row_id"))
     counted = keep_last(history.withColumnRenamed(VERSION, ARRIVAL), ["row_id"], values)
     paired = arrived.join(counted.select("row_id", line.alias("old")), "row_id", "left")
     return scratch.materialize(paired.where(f"old IS NULL OR new.{VERSION} > old.{VERSION}"))
@@ -141,8 +153,10 @@ def update_feed_lateness(feed: DataFrame, increment: int, warehouse: Warehouse)
                 F.max(F.datediff("batch_date", "order_date")).alias("max_delay_days"),
             )
         )
-        fact = warehouse.read(FACT_ORDER_LINES).select("source_row_id")
-        stored = narrowed(fact, per_row_id.select("source_row_id")).distinct()
+        fact, extent = warehouse.read(FACT_ORDER_LINES), load.extent(FACT_ORDER_LINES)
+        load.draft.note(FACT_ORDER_LINES, asdict(extent))
+        row_ids = KeySet(per_row_id.select("source_row_id"), per_row_id.count())
+        stored = row_ids.narrow(fact.select("source_row_id"), extent).distinct()
         monitor = (
             per_row_id.join(stored.selectExpr("*", "1 AS stored"), "source_row_id", "left")
             .withColumn("stored_lines", F.expr("lines * coalesce(stored, 0)"))

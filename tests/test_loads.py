@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from starmart import model
 from starmart.model import DIM_CUSTOMER, DIM_RECOMMENDATIONS, FACT_ORDER_LINES, ORDER_TABLES
-from starmart.operators import joins
+from starmart.operators import joins, numbering
 from starmart.operators.constraints import ConstraintError, Violation
 from starmart.operators.merge import MergeCounts
-from starmart.plans import facts, jobs, orders, strict
+from starmart.plans import facts, jobs, orders, strict, withdrawal
 from starmart.plans.load import Load
 from starmart.plans.recommendations import REJECTED_ENTRIES, load_recommendations
 from starmart.plans.refresh import refresh
@@ -98,6 +98,8 @@ def test_loading_in_steps_without_broadcasts_equals_one_pass(
     spark, sources, warehouse, like_a_cluster, monkeypatch
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(numbering, "_ROWS_OF_ONE_RANGE", 0)
+    monkeypatch.setattr("starmart.plans.load.SUBDIVIDE_FROM_ROWS", 0)
     source = sources["awkward"]
     copy_star(Warehouse.open(spark, source), warehouse)
     is_early = F.col("batch_date") <= FEBRUARY
@@ -110,7 +112,7 @@ def test_loading_in_steps_without_broadcasts_equals_one_pass(
 def test_an_unresolved_key_fails_the_load_with_its_count(spark, warehouse):
     with Load(warehouse) as load:
         lines = orders.screen_feed(load, feed(spark, line(1), line(2)))
-        orders.merge_dimensions(load, lines.valid, model.KEYED_DIMENSIONS[1:])
+        orders.merge_dimensions(load, lines.valid, 2, model.KEYED_DIMENSIONS[1:])
         orders.merge_fact(load, orders.with_dimension_keys(lines.valid, load.draft), lines.row_ids)
         with pytest.raises(ConstraintError, match="2 rows with unresolved customer_key") as failure:
             load.publish()
@@ -208,8 +210,11 @@ def test_corrections_rewrite_only_the_years_that_hold_a_corrected_line(spark, wa
     orders.load_orders(feed(spark, *stored), warehouse)
     before = year_folders(warehouse)
     moved, repriced = in_year(2, 2016, order_id="ignored"), in_year(4, 2017, sales="7")
-    facts.apply_corrections(feed(spark, moved, repriced, in_year(9, 2014)), warehouse)
+    repriced["ship_date"] = "6/9/2017"
+    unknown = in_year(9, 2014), in_year(10, 2010)
+    facts.apply_corrections(feed(spark, moved, repriced, *unknown), warehouse)
 
+    assert warehouse.read(model.DIM_DATE).count() == 9
     after = year_folders(warehouse)
     assert after[2014] == before[2014]
     assert 2015 not in after
@@ -262,3 +267,82 @@ def test_one_unknown_product_key_refuses_its_whole_run(spark, tmp_path):
     assert rows_of(verdicts) == [(JANUARY, 3, 2, False, 0), (FEBRUARY, 1, 0, True, 1)]
     assert rows_of(warehouse.read(DIM_RECOMMENDATIONS), "recommendation_text") == [("accepted",)]
     assert rows_of(warehouse.read(strict.ORPHAN_KEYS)) == [(JANUARY, 66, 2)]
+
+
+def test_a_line_that_lands_late_on_a_finished_day_is_loaded(spark, warehouse):
+    finished = [line(1), line(2, batch_date=FEBRUARY)]
+    orders.load_new_batches(feed(spark, *finished), warehouse)
+    report = orders.load_new_batches(feed(spark, *finished, line(3)), warehouse)
+    assert report.lines_read == 2
+    assert rows_of(warehouse.read(FACT_ORDER_LINES), "source_row_id") == [(1,), (2,), (3,)]
+
+
+def test_a_released_line_does_not_undo_its_correction_by_an_ordinary_load(spark, warehouse):
+    facts.load_ready_lines(feed(spark, line(7)), warehouse)
+    orders.load_orders(feed(spark, line(7, batch_date=FEBRUARY, sales="99")), warehouse)
+    facts.release_held_lines(warehouse)
+    assert rows_of(warehouse.read(FACT_ORDER_LINES), "source_row_id", "sales") == [(7, 99)]
+
+
+def test_in_a_large_star_a_correction_rewrites_one_month_and_one_key_range(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("starmart.plans.load.SUBDIVIDE_FROM_ROWS", 2)
+    customers = [(1, "C-1", "Ada Quill", "Consumer"), (5 << 20, "C-2", "Bo Reed", "Consumer")]
+    warehouse = Warehouse.open(spark, write_source(tmp_path, {DIM_CUSTOMER: customers})).clone()
+    stored = [line(month, order_date=f"{month}/1/2016") for month in (1, 2, 3)]
+    orders.load_orders(feed(spark, *stored), warehouse)
+    before = {path for table in ORDER_TABLES for path in warehouse.paths(table)}
+
+    orders.load_orders(feed(spark, stored[1] | {"sales": "7", "segment": "Corporate"}), warehouse)
+    rewritten = before - {path for table in ORDER_TABLES for path in warehouse.paths(table)}
+    assert sorted(path.rpartition("/")[2] for path in rewritten) == ["key_range=0", "order_month=2"]
+    assert set(warehouse.retired_paths()) == rewritten
+    fact = warehouse.scan(FACT_ORDER_LINES).where("order_year = 2016")
+    assert rows_of(fact, "source_row_id", "sales") == [(1, 10), (2, 7), (3, 10)]
+    assert rows_of(warehouse.read(DIM_CUSTOMER), "segment") == [("Consumer",), ("Corporate",)]
+
+
+def test_a_strict_load_writes_all_six_tables_for_just_its_accepted_batches(spark, warehouse):
+    new_everywhere = {
+        "customer_id": "C-9", "product_id": "P-9", "city": "Oakby", "ship_mode": "Air"
+    }
+    refused = line(2, batch_date=FEBRUARY, ship_date="2/2/2016", **new_everywhere)
+    accepted = [
+        line(1), line(1, batch_date=MARCH, sales="4", segment="A"), line(3, batch_date=MARCH)
+    ]
+    plain = warehouse.clone()
+    orders.load_orders(feed(spark, *accepted), plain)
+
+    verdicts = strict.load_orders_strictly(feed(spark, *accepted, refused, refused), warehouse)
+    assert rows_of(verdicts, "batch_date", "accepted", "fact_rows", "fact_sales") == [
+        (JANUARY, True, 1, 10),
+        (FEBRUARY, False, 1, 10),
+        (MARCH, True, 2, 14),
+    ]
+    assert contents(warehouse) == contents(plain)
+
+
+def test_a_strict_load_fails_if_the_written_fact_is_not_what_it_reports(
+    spark, warehouse, monkeypatch
+):
+    monkeypatch.setattr(strict, "merge_lines", lambda load, lines: None)
+    with pytest.raises(RuntimeError, match="rows and sales"):
+        strict.load_orders_strictly(feed(spark, line(1)), warehouse)
+
+
+def test_a_withdrawal_sets_rows_aside_frees_their_positions_and_can_be_repeated(spark, warehouse):
+    wrong = [line(row_id, batch_date=MARCH, sales="99", segment="Wrong") for row_id in (1, 2)]
+    lines, original = feed(spark, line(1), *wrong), warehouse.clone()
+    orders.load_orders(lines, warehouse)
+    withdrawal.withdraw_batch(lines, MARCH, original, warehouse)
+    assert rows_of(warehouse.read(FACT_ORDER_LINES), "order_line_key", "sales") == [(1, 10)]
+    assert rows_of(warehouse.read(DIM_CUSTOMER), "segment") == [("Consumer",)]
+    aside = rows_of(warehouse.read(withdrawal.WITHDRAWN_LINES), "source_row_id", "outcome", "sales")
+    assert aside == [(1, "replaced", 99), (2, "deleted", 99)]
+
+    version = warehouse.version
+    withdrawal.withdraw_batch(lines, MARCH, original, warehouse)
+    assert warehouse.version == version
+    facts.load_ready_lines(feed(spark, line(1, batch_date=FEBRUARY, sales="5")), warehouse)
+    assert rows_of(warehouse.read(FACT_ORDER_LINES), "sales") == [(5,)]

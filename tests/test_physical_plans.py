@@ -4,25 +4,31 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart import catalog
 from starmart.model import DIM_CUSTOMER, FACT_ORDER_LINES, ORDER_FEED, ORDER_FILES
 from starmart.operators import joins
+from starmart.operators.dedup import arrival
 from starmart.operators.joins import Extent, KeySet, splittable
 from starmart.operators.star import lines_with, order_lines, placed_between, with_attributes
+from starmart.plans.orders import with_dimension_keys
 from starmart.plans.recommendations import resolve_products
 from starmart.plans.screening import valid_lines
 from starmart.plans.upkeep import copy_star
-from starmart.reports.hierarchies import geography_rollup
+from starmart.reports.lookups import Lookup, find_lines
 from starmart.reports.products import top_products_by_region
+from starmart.reports.question_suite import QUESTIONS, run_sql
 from starmart.reports.questions import region_performance
 from starmart.sources.order_csv import parse_order_files
+from starmart.sources.scratch import shared_folder
 from starmart.sources.tables import read_for_parsing, read_table, table_path
 from starmart.sources.warehouse import Warehouse
-from tests.rows import as_csv, frame, line
+from tests.rows import as_csv, fact_row, frame, line
 
 
 @pytest.fixture
@@ -110,8 +116,84 @@ def test_regional_leaders_are_cut_down_before_the_shuffle(spark, sources, final_
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
-def test_a_rollup_does_not_multiply_the_lines(spark, sources, final_plan):
-    assert "Expand" not in final_plan(geography_rollup(spark, sources["small"]))
+@pytest.mark.parametrize(
+    "job", ["geography_rollup", "segment_region_category_cube", "rolling_sales"]
+)
+def test_subtotals_scan_the_fact_once_and_do_not_multiply_it(
+    spark, sources, final_plan, monkeypatch, job
+):
+    frame_class, plans = type(spark.range(0)), []
+    writer_of = frame_class.write.fget
+
+    def noting_the_plan(rows: DataFrame):
+        plans.append(final_plan(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_class, "write", property(noting_the_plan))
+    plans.append(final_plan(catalog.jobs()[job](spark, sources["small"])))
+    assert "".join(plans).count("fact_order_lines.parquet") == 1
+    assert "Expand" not in "".join(plans)
+
+
+def test_sql_for_a_year_skips_the_folders_of_the_others(spark, sources, warehouse, final_plan):
+    copy_star(Warehouse.open(spark, sources["small"]), warehouse, [FACT_ORDER_LINES])
+    placed = run_sql(spark, warehouse.location, QUESTIONS["placed_vs_shipped"], year=2016)
+    asked = catalog.jobs()["plain_language_question"](
+        spark, warehouse.location, "Sales in May 2016"
+    )
+    for query in (placed, asked):
+        assert re.search(r"PartitionFilters: \[[^]]*order_year#\d+ = 2016", final_plan(query))
+
+
+def test_a_lookup_skips_row_groups_whose_range_would_admit_its_key(spark, warehouse):
+    """Each of four files has keys from all over the range, and no value twice."""
+    template = frame(spark, FACT_ORDER_LINES, fact_row(0))
+    lines = template.withColumn("n", F.expr("explode(sequence(0L, 3999L))")).withColumns(
+        {
+            "customer_key": F.col("n"),
+            "order_id": F.expr("'O-' || n"),
+            "order_date_key": F.expr("20140101 + 10000 * (n % 4)"),
+        }
+    )
+    draft = warehouse.begin()
+    draft.append(FACT_ORDER_LINES, lines)
+    draft.append(DIM_CUSTOMER, frame(spark, DIM_CUSTOMER, (2001, "C-1", "Ada Quill", "Consumer")))
+    warehouse.publish(draft)
+
+    for request in (Lookup("customer", ("C-1",)), Lookup("order", ("O-2001",))):
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.enabled", "false")
+        found = find_lines(session, warehouse.location, [request])
+        assert [row.customer_key for row in found.collect()] == [2001]
+        leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+        (scan,) = (n for n in map(leaves.apply, range(leaves.size())) if "parquet" in n.nodeName())
+        assert scan.metrics().apply("numOutputRows").value() == 1000
+
+
+def test_text_keys_narrow_a_large_table_by_their_hash(spark, like_a_cluster, final_plan):
+    stored = spark.range(100).selectExpr("string(id) AS code", "string(id % 7) AS name")
+    narrowed = KeySet(stored.where("code = '12'"), 1).narrow(stored, Extent(100, {}))
+    assert "BroadcastHashJoin" in final_plan(narrowed)
+    assert narrowed.collect() == [("12", "5")]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "customer_value_ranking",
+        "unprofitable_best_sellers",
+        "product_hierarchy_rollup",
+        "customer_clusters",
+        "monthly_sales_forecast",
+        "duplicate_row_id_check",
+    ],
+)
+def test_a_finished_job_leaves_only_its_result_behind(spark, sources, job):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    result = catalog.jobs()[job](spark, sources["small"])
+    (left,) = set(shared.iterdir()) - before
+    assert all(left.name in file for file in result.inputFiles())
 
 
 def test_keys_are_broadcast_only_while_they_are_few(spark, like_a_cluster, final_plan, monkeypatch):
@@ -145,6 +227,18 @@ def test_a_hot_customer_is_split_if_the_dimension_is_shuffled(spark, sources, ho
     assert "skew=true" in final_plan(with_attributes(lines, star, ["segment"]))
 
 
+def test_the_key_lookup_salts_a_hot_customer_without_adaptive_execution(
+    spark, sources, hot_keys, settings, monkeypatch
+):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr("starmart.plans.orders.KEYED_DIMENSIONS", [DIM_CUSTOMER])
+    position = arrival("date'2020-01-01'", "0", "xxhash64(text)")
+    lines = hot_keys.select(F.expr("string(key) AS customer_id"), position)
+    sizes = rows_per_task(with_dimension_keys(lines, Warehouse.open(spark, sources["small"])))
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
 def test_a_hot_product_name_is_split_when_documents_are_resolved(spark, hot_keys, final_plan):
     documents = hot_keys.selectExpr(
         "nullif(key, key) AS product_key", "string(key) AS product_name", "text"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,7 @@ from starmart.model import (
     DIM_RECOMMENDATIONS,
     FACT_ORDER_LINES,
     ORDER_FEED,
+    STAR_TABLES,
     StarTable,
 )
 from starmart.plans import jobs
@@ -51,6 +53,7 @@ def test_late_and_replayed_increments_undo_nothing(spark, warehouse):
         load_orders(feed(spark, *lines), warehouse, out_of_order=True)
 
     deliver(line(1, batch_date=JANUARY))
+    written_once = [warehouse.paths(table) for table in STAR_TABLES]
     confirmed = [line(1, batch_date=MARCH), line(2, batch_date=MARCH, sales="")]
     deliver(*confirmed)
     version = warehouse.version
@@ -58,6 +61,7 @@ def test_late_and_replayed_increments_undo_nothing(spark, warehouse):
     deliver(*confirmed)
 
     assert warehouse.version == version
+    assert [warehouse.paths(table) for table in STAR_TABLES] == written_once
     assert rows_of(warehouse.read(FACT_ORDER_LINES), "order_line_key", "sales") == [(1, 10)]
     assert rows_of(warehouse.read(DIM_CUSTOMER), "segment") == [("Consumer",)]
     assert warehouse.read(REJECTED_LINES).count() == 1
@@ -94,3 +98,14 @@ def test_a_crash_after_publishing_does_not_count_an_increment_twice(spark, wareh
 
     monitor = Warehouse.open(spark, warehouse.location).read(monitors.FEED_LATENESS)
     assert rows_of(monitor) == [(JANUARY, date(2016, 1, 1), 3, 0, 1454)]
+
+
+def test_an_increment_reads_only_the_history_of_its_own_row_id_ranges(spark, warehouse):
+    monitors.update_daily_region_sales(feed(spark, line(1), line(3 << 20)), warehouse)
+    (other_range,) = warehouse.paths_by_partition(monitors.COUNTED_LINES)[3]
+    # Damaged on purpose for the test: opening one of these files would fail the update.
+    for file in Path(other_range.removeprefix("file:")).glob("*.parquet"):
+        file.write_bytes(b"not Parquet at all")
+
+    monitors.update_daily_region_sales(feed(spark, line(1, batch_date=MARCH, sales="4")), warehouse)
+    assert rows_of(warehouse.read(monitors.DAILY_REGION_SALES), "lines", "total_sales") == [(2, 14)]

@@ -6,12 +6,16 @@ import shutil
 from collections.abc import Iterable
 from pathlib import Path
 
+import pytest
+
 from starmart.model import DIM_CUSTOMER, FACT_ORDER_LINES, STAR_TABLES
+from starmart.operators.constraints import ConstraintError
+from starmart.plans.jobs import warehouse_compaction
 from starmart.plans.orders import REJECTED_LINES, load_orders
-from starmart.plans.upkeep import compact
-from starmart.sources.warehouse import Warehouse
-from tests.comparing import rows_of
-from tests.rows import FEBRUARY, MARCH, fact_row, feed, in_year, line, write_source
+from starmart.plans.upkeep import CompactionError, compact, copy_star, units
+from starmart.sources.warehouse import Draft, Warehouse
+from tests.comparing import duckdb_over, in_order, rows_of
+from tests.rows import FEBRUARY, MARCH, fact_row, feed, frame, in_year, line, write_source
 
 
 def files_in(folders: Iterable[str]) -> set[Path]:
@@ -27,11 +31,11 @@ def test_compaction_gathers_scattered_years_and_keeps_rows_and_versions(spark, w
     deliver(in_year(3, 2016, customer_id="C-2"), line(9, sales=""))
     tables = [*STAR_TABLES, REJECTED_LINES]
     before = {table: rows_of(warehouse.read(table)) for table in tables}
-    folders = {path for table in tables for path in warehouse.paths(table)}
+    folders = {path for table in warehouse.tables() for path in warehouse.paths(table)}
     compact(warehouse)
 
-    kept = {path for table in tables for path in warehouse.paths(table)} & folders
-    assert sorted(warehouse.partitions(FACT_ORDER_LINES)) == [2015, 2016]
+    kept = {path for table in warehouse.tables() for path in warehouse.paths(table)} & folders
+    assert sorted(path[-4:] for path in warehouse.paths(FACT_ORDER_LINES)) == ["2015", "2016"]
     assert len(warehouse.paths(DIM_CUSTOMER)) == len(warehouse.paths(REJECTED_LINES)) == 1
     assert [path[-4:] for path in kept if "order_year" in path] == ["2015"]
     assert files_in(warehouse.retired_paths()) == files_in(folders - kept) != set()
@@ -52,3 +56,64 @@ def test_compaction_makes_a_clone_independent_of_its_origin(spark, tmp_path):
     compact(clone)
     assert not any(clone.borrows(table) for table in STAR_TABLES)
     assert rows_of(clone.read(FACT_ORDER_LINES)) == before
+
+
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+def test_a_scattered_star_ends_as_one_file_per_unit_with_the_same_figures(spark, sources, data):
+    expected = []
+    for table in STAR_TABLES:
+        key, is_fact = table.primary_key, table is FACT_ORDER_LINES
+        year = "floor(order_date_key / 10000)::INTEGER" if is_fact else "NULL::INTEGER"
+        sums = "sum(sales), sum(profit)" if is_fact else "NULL, NULL"
+        figures = f"count(*), min({key}), max({key}), sum({key}), {sums}, 1"
+        text = f"SELECT '{table.name}', {year}, {figures} FROM {table.name} GROUP BY 2"
+        expected += duckdb_over(sources[data]).sql(text).fetchall()
+
+    report = warehouse_compaction(spark, sources[data], loads=3)
+    assert rows_of(report.drop("files_before")) == in_order(expected)
+    assert report.where("files_before > 1").isEmpty() == (data == "empty")
+
+
+def test_a_large_year_is_compacted_into_month_folders_of_full_files(spark, sources, warehouse):
+    fact = Warehouse.open(spark, sources["large"]).scan(FACT_ORDER_LINES).where("order_year = 2016")
+    draft = warehouse.begin()
+    for remainder in range(2):
+        draft.append(FACT_ORDER_LINES, fact.where(f"order_line_key % 2 = {remainder}"))
+    warehouse.publish(draft)
+    file_bytes = units(warehouse, FACT_ORDER_LINES)[0].size // 33
+    compact(warehouse, file_bytes=file_bytes)
+
+    (year,), version = units(warehouse, FACT_ORDER_LINES), warehouse.version
+    assert len(year.paths) == 12 and year.file_count <= 34
+    compact(warehouse, file_bytes=file_bytes)
+    assert warehouse.version == version
+
+
+def test_a_compaction_that_loses_a_row_publishes_nothing(spark, warehouse, monkeypatch):
+    draft, write = warehouse.begin(), Draft.replace_paths
+    for key in (1, 2):
+        draft.append(FACT_ORDER_LINES, frame(spark, FACT_ORDER_LINES, fact_row(key)))
+    warehouse.publish(draft)
+
+    def write_too_little(self, table, dropped, rows, subdivide) -> None:
+        write(self, table, dropped, rows.limit(1), subdivide)
+
+    monkeypatch.setattr(Draft, "replace_paths", write_too_little)
+    with pytest.raises(CompactionError):
+        compact(warehouse)
+    assert Warehouse.open(spark, warehouse.location).read(FACT_ORDER_LINES).count() == 2
+
+
+@pytest.mark.parametrize("rival", [(1, "C-2"), (2, "C-1")])
+def test_a_copy_that_conflicts_with_stored_keys_publishes_nothing(
+    spark, warehouse, tmp_path, rival
+):
+    def star(name: str, *keys: tuple) -> Warehouse:
+        customers = [(*key, "Ada Quill", "Consumer") for key in keys]
+        return Warehouse.open(spark, write_source(tmp_path / name, {DIM_CUSTOMER: customers}))
+
+    copy_star(star("first", (1, "C-1")), warehouse, [DIM_CUSTOMER])
+    with pytest.raises(ConstraintError, match="repeated"):
+        copy_star(star("second", rival, (3, "C-3")), warehouse, [DIM_CUSTOMER])
+    published = Warehouse.open(spark, warehouse.location).read(DIM_CUSTOMER)
+    assert rows_of(published, "customer_key", "customer_id") == [(1, "C-1")]
