@@ -24,8 +24,6 @@ MAX_BROADCAST_IDS = 1_000_000
 _LAST_ID = 2**63 - 1
 _WITHOUT_ID = 2**62
 
-_SALTS = 4096
-
 
 @dataclass(frozen=True)
 class Corpus:
@@ -105,9 +103,10 @@ def exact_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1000)
 
 
-def salt(*columns: str) -> Column:
-    """A number that spreads the rows of one group evenly, if they differ in these columns."""
-    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS))
+def with_salt(rows: DataFrame, *columns: str) -> DataFrame:
+    """Add a ``salt`` that spreads a group over all partitions, as far as ``columns`` differ."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*columns), F.lit(partitions)))
 
 
 def totals_by_salt(rows: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
@@ -126,5 +125,5 @@ def totals_by_salt(rows: DataFrame, keys: Sequence[str], totals: Totals) -> Data
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
     """Rows that have a ``KEY``, each with the totals of its group. ``keys`` must not be null."""
-    salted = rows.withColumn("salt", salt(*KEY))
+    salted = with_salt(rows, *KEY)
     return salted.join(totals_by_salt(salted, keys, totals), [*keys, "salt"]).drop("salt")

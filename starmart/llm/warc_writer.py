@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import salt, text_of, totals_by_salt
+from starmart.llm.corpus import text_of, totals_by_salt, with_salt
 from starmart.llm.storage import locate
 from starmart.llm.tasks import Columns, map_batches, sliced
 from starmart.llm.warc_records import Capture, format_index_line, format_record
@@ -55,7 +55,8 @@ def write_packages(
         F.struct(F.col("page_id").cast("bigint").alias("page_id"), "url").alias("page"),
         F.sha1(payload).alias("digest"),
         payload.alias("payload"),
-    ).withColumn("salt", salt("page"))
+    )
+    rows = with_salt(rows, "page")
     large = rows.where(F.length("payload") >= min_revisit_bytes)
     totals = {"original": (F.max, F.col("page")), "copies": (F.sum, F.lit(1))}
     repeated = totals_by_salt(large, ["digest"], totals).where("copies > 1")
