@@ -164,11 +164,10 @@ def _hubs(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     A bucket is named after its lowest set, and then merged into that set's own lowest hub. Related
     buckets so become one, while the single step keeps chance links from forming a giant group.
     """
-    distinct = sketches.dropDuplicates(["print_high", "print_low"])
-    banded = distinct.select("print_high", F.explode("buckets").alias("bucket"))
-    lowest, count = F.min("print_high").alias("hub"), F.count("*").alias("sets")
-    shared = banded.groupBy("bucket").agg(lowest, count).where("sets > 1")
-    members = banded.join(splittable(shared), "bucket").select("hub", "print_high")
+    banded = sketches.select("print_high", F.explode("buckets").alias("bucket"))
+    ends = F.min("print_high").alias("hub"), F.max("print_high").alias("highest")
+    shared = banded.groupBy("bucket").agg(*ends).where("hub < highest").drop("highest")
+    members = banded.join(scratch.materialize(shared), "bucket").select("hub", "print_high")
     members = scratch.materialize(members.distinct())
     merged = members.groupBy("print_high").agg(F.min("hub")).toDF("hub", "into")
     moved = members.join(splittable(merged), "hub")
