@@ -151,6 +151,11 @@ def test_a_verdict_fails_on_a_changed_or_repeated_row(spark):
             f"{', '.join(PRODUCT)}, sum(sales)",
             "GROUP BY 1, 2, 3 ORDER BY 4 DESC, 1, 2, 3",
         ),
+        (
+            "What are the top 5 selling products?",
+            f"{', '.join(PRODUCT)}, sum(sales)",
+            "GROUP BY 1, 2, 3 ORDER BY 4 DESC LIMIT 5",
+        ),
         (
             "Which is the least profitable region?",
             "region, sum(profit)",
@@ -173,6 +178,11 @@ def test_a_verdict_fails_on_a_changed_or_repeated_row(spark):
             }.items()
         ),
         ("Units sold in March", "sum(quantity)", "WHERE order_date_key // 100 % 100 = 3"),
+        (
+            "Sales of Furniture products in all regions",
+            "sum(sales)",
+            "WHERE category = 'Furniture'",
+        ),
         ("Sales by country", "country, sum(sales)", "GROUP BY 1 ORDER BY 2 DESC"),
         (
             "How many lines lost money by category?",
@@ -223,6 +233,9 @@ def test_english_filters_and_ranks(spark, sources, question, columns, rest):
         "What were sales from 2017 to 2015?",
         "Which region has the best discount?",
         "Top customers with 5 orders",
+        "What were sales in 2016 for the top 5 products in 2015?",
+        "What was the profit of the top 5 products in total?",
+        "Top 3 customers for orders shipped in 2016",
     ],
 )
 def test_a_question_that_is_not_fully_understood_is_refused(spark, sources, question):
