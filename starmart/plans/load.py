@@ -105,10 +105,10 @@ class Load:
 
         def gathered(rows: DataFrame) -> DataFrame:
             """Unless its rows are brought together, every task writes a file into every folder."""
-            if not subdivide:
+            if not (layout := table.subdivision if subdivide else table.partitioning):
                 return rows
-            placed = rows.withColumn("subfolder", F.expr(table.subdivision.expression))
-            return placed.hint("rebalance", "subfolder").drop("subfolder")
+            placed = rows.withColumn("folder", F.expr(layout.expression))
+            return placed.hint("rebalance", "folder").drop("folder")
 
         added = added.select(table.columns)
         if draft.borrows(table):

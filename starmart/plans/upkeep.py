@@ -52,11 +52,7 @@ def copy_star(
             rows = load.scratch.materialize(rows.join(stored, both_keys, "left_anti"))
         if not (count := rows.count()):
             return
-        subdivide = is_large(load.extent(table).rows + count)
-        if warehouse.borrows(table):
-            load.draft.replace(table, clustered(table, stored.unionByName(rows)), subdivide)
-        else:
-            load.draft.append(table, clustered(table, rows), subdivide)
+        load.draft.append(table, clustered(table, rows), is_large(load.extent(table).rows + count))
         if is_in_use:
             enforce(
                 table, missing_values(table, rows), repeated_values(table, load.draft.read(table))

@@ -203,14 +203,18 @@ class Warehouse(Snapshot):
     def clone(self, target: str | None = None) -> Warehouse:
         """A new warehouse with the same star, for loads that must leave this one as it is.
 
-        Nothing is copied yet: each table is read in place until a load first writes it.
+        Nothing is copied yet: each table is read in place until a load first writes it. Side tables
+        named after one of the star's, such as its feed positions, come along.
         """
         location = files.qualify(self.spark, output_folder(self.spark, target))
         if files.list_names(self.spark, location):
             raise FileExistsError(f"{location} is not empty")
         clone = Warehouse(self.spark, location, 0, {}, {})
+        star = tuple(table.name for table in STAR_TABLES)
         entries = {
-            table.name: _Entry.of(table, self.paths(table), borrowed=True) for table in STAR_TABLES
+            table.name: _Entry.of(table, self.paths(table), borrowed=True)
+            for table in self.tables()
+            if table.name.startswith(star)
         }
         clone._publish(entries, {})
         return clone
@@ -262,8 +266,14 @@ class Draft(Snapshot):
     """Unpublished changes. Reading a draft shows the tables with them."""
 
     def append(self, table: Table, rows: DataFrame, subdivide: bool = False) -> None:
-        """Add rows to a table; with ``subdivide``, in the folders of its subdivision."""
-        self.replace_paths(table, (), rows, subdivide)
+        """Add rows to a table; with ``subdivide``, in the folders of its subdivision.
+
+        A borrowed table is copied along with them.
+        """
+        if self.borrows(table):
+            self.replace(table, self.read(table).union(rows.select(table.columns)), subdivide)
+        else:
+            self.replace_paths(table, (), rows, subdivide)
 
     def replace(self, table: Table, rows: DataFrame, subdivide: bool = False) -> None:
         """Let ``rows`` be the whole table."""

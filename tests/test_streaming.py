@@ -16,7 +16,7 @@ from starmart.model import (
     StarTable,
 )
 from starmart.plans import jobs
-from starmart.plans.orders import REJECTED_LINES, load_orders
+from starmart.plans.orders import REJECTED_LINES, load_dimensions, load_orders
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import loads, monitors
 from starmart.streaming.inbox import Inbox
@@ -67,6 +67,14 @@ def test_late_and_replayed_increments_undo_nothing(spark, warehouse):
     assert warehouse.read(REJECTED_LINES).count() == 1
 
 
+def test_a_clone_keeps_the_feed_positions_of_its_origin(spark, warehouse):
+    load_dimensions(feed(spark, line(1, batch_date=MARCH)), warehouse, [DIM_CUSTOMER])
+    clone = warehouse.clone()
+    late = [line(1, segment="Corporate"), line(2, customer_id="C-2")]
+    load_orders(feed(spark, *late), clone, out_of_order=True)
+    assert rows_of(clone.read(DIM_CUSTOMER), "segment") == [("Consumer",)] * 2
+
+
 def test_a_correction_moves_a_line_between_daily_totals(spark, warehouse, tmp_path):
     inbox = Inbox(str(tmp_path / "inbox"))
 
