@@ -50,7 +50,7 @@ def test_creating_twice_copies_the_rows_once(spark, sources, tmp_path, data):
         for number, (name, kind) in enumerate(frame.dtypes, start=1)
     )
     for table, frame in stored.items():
-        assert rows_of(spark.table(table.name)) == rows_of(frame)
+        assert rows_of(spark.table(table.name).drop("order_year")) == rows_of(frame)
 
 
 def test_fact_files_lie_in_year_folders_and_in_date_order(spark, sources, tmp_path, like_a_cluster):
