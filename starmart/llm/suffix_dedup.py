@@ -80,7 +80,8 @@ def remove_repeats(
     with workspace(docs.sparkSession) as scratch:
         shared = _runs_in_shared_buckets(corpus, length, gram, scratch)
         with_text = corpus.rows.join(shared, list(KEY))
-        pieces = map_batches(with_text, _cut_pieces, _PIECE, length)
+        # Written first, so that the shuffle of the texts is freed before that of the pieces.
+        pieces = scratch.materialize(map_batches(with_text, _cut_pieces, _PIECE, length))
         pieces = _in_small_buckets(pieces, length, gram, scratch)
         firsts = map_batches(
             grouped(pieces, "bucket"), _first_occurrences, f"{_PLACE}, count int", length
