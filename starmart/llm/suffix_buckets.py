@@ -19,20 +19,24 @@ _HASHED_AT_ONCE = 1 << 14
 
 
 class Runs(NamedTuple):
-    """Runs of ``count`` consecutive windows, from byte ``start`` of ``text``, in one ``bucket``."""
+    """Runs of ``count`` consecutive windows, from byte ``start`` of ``text``, in one ``bucket``.
+
+    ``grams`` counts the places of the bucket's q-gram that the run's windows chose. With just one,
+    no two of them are equal, because each has it at another offset.
+    """
 
     text: np.ndarray
     start: np.ndarray
     count: np.ndarray
     bucket: np.ndarray
+    grams: np.ndarray
 
 
 def bucket_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> Runs:
     """Put every window of ``length`` bytes into the bucket of its lowest-hashing ``gram`` bytes.
 
     The bucket depends on the window alone, so equal windows share one. Neighbouring windows mostly
-    pick the same q-gram, so they travel as one run. No two windows of a run are equal, because each
-    has its first copy of that q-gram in another place.
+    pick the same q-gram, so they travel as one run. A run spans under three windows' bytes.
     """
     cuts, buckets = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for start in range(0, len(data) - length + 1, _HASHED_AT_ONCE):
@@ -55,7 +59,12 @@ def bucket_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -
     starts = np.maximum(bounds[run], first_window[text])
     counts = np.minimum(bounds[run + 1], stop[text]) - starts
     bucket = mix(np.concatenate(buckets)[run]).view(np.int64)
-    return Runs(text, starts - first_window[text], counts, bucket)
+    starts -= first_window[text]
+
+    # Periodic text picks the same q-gram again and again, and would else give a run per period.
+    first = np.flatnonzero(run_heads(text, bucket, starts // length))
+    counts, grams = np.add.reduceat(counts, first), np.diff(first, append=len(text))
+    return Runs(text[first], starts[first], counts, bucket[first], grams)
 
 
 def later_copies(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:

@@ -4,7 +4,7 @@ A suffix array over a whole corpus would be many times its size. Only the order
 ``length`` bytes of each suffix, its *window*, matters here, so:
 
 1. Windows go into initial buckets by a q-gram, as runs of a few numbers without their text.
-2. A bucket with one run is finished. Only the others fetch their text, as *pieces*.
+2. A bucket whose q-gram was seen once is finished. Only the others fetch their text, as *pieces*.
 3. Equal pieces are reduced to the earliest, and a crowded bucket is cut again by a longer q-gram.
 4. Tasks refine the buckets and report the first occurrence of each window.
 
@@ -46,13 +46,12 @@ from starmart.llm.tasks import (
     sliced,
     whole_groups,
 )
-from starmart.operators.joins import splittable
 from starmart.operators.unions import union_all
 from starmart.sources.scratch import Scratch, save
 
 _PLACE = "id bigint, variant bigint, start int"
-_RUN = f"{_PLACE}, count int, bucket bigint"
-_PIECE = f"{_PLACE}, bucket bigint, content binary"
+_RUN = f"{_PLACE}, count int, bucket bigint, grams int"
+_PIECE = f"{_PLACE}, bucket bigint, grams int, content binary"
 
 _MAX_LENGTH = 100_000
 _REFINED_AT_ONCE = 1 << 16
@@ -103,13 +102,14 @@ def _listed(*fields: str) -> Column:
 
 
 def _runs_in_shared_buckets(corpus: Corpus, length: int, gram: int, scratch: Scratch) -> DataFrame:
-    """Per document, its ``runs`` whose bucket holds another run too."""
+    """Per document, its ``runs`` whose q-gram was also chosen in another place."""
     with Scratch(scratch.spark) as own:
         runs = map_batches(corpus.rows, _list_runs, _RUN, length, gram)
         runs = own.materialize(runs if corpus.has_unique_ids else runs.distinct())
-        buckets = runs.groupBy("bucket").count().where("count > 1").select("bucket")
-        shared = runs.join(splittable(buckets), "bucket", "left_semi").groupBy(*KEY)
-        return scratch.materialize(shared.agg(_listed("start", "count", "bucket").alias("runs")))
+        sightings = runs.groupBy("bucket").agg(F.sum("grams").alias("grams"))
+        buckets = own.materialize(sightings.where("grams > 1").select("bucket"))
+        shared = runs.join(buckets, "bucket", "left_semi").groupBy(*KEY)
+        return scratch.materialize(shared.agg(_listed(*Runs._fields[1:]).alias("runs")))
 
 
 def _in_small_buckets(pieces: DataFrame, length: int, gram: int, scratch: Scratch) -> DataFrame:
@@ -120,7 +120,7 @@ def _in_small_buckets(pieces: DataFrame, length: int, gram: int, scratch: Scratc
     most_pieces = MAX_REFINED_BYTES // (4 * length)
     settled = []
     while True:
-        earliest = F.min(F.struct(*KEY, "start")).alias("place")
+        earliest = F.min(F.struct(*KEY, "start", "grams")).alias("place")
         distinct = pieces.groupBy("bucket", "content").agg(earliest)
         pieces = scratch.materialize(distinct.select("place.*", "bucket", "content"))
         crowded = scratch.materialize(
@@ -141,7 +141,7 @@ def _places(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray) -> dict
 def _list_runs(batches: Iterable[pa.RecordBatch], length: int, gram: int) -> Iterator[Columns]:
     for batch in sliced(batches, "content"):
         runs = bucket_runs(*bytes_of(batch["content"]), length, gram)
-        yield _places(batch, runs.text, runs.start) | {"count": runs.count, "bucket": runs.bucket}
+        yield runs._asdict() | _places(batch, runs.text, runs.start)
 
 
 def _cut_pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[Columns]:
@@ -164,6 +164,7 @@ def _pieces(batch: pa.RecordBatch, runs: Runs, bases: np.ndarray, length: int) -
         content = data[ranges(offsets[text] + start, sizes[part])]
         yield _places(batch, text, bases[text] + start) | {
             "bucket": runs.bucket[part],
+            "grams": runs.grams[part],
             "content": as_blobs(content, offsets_of(sizes[part])),
         }
 
@@ -171,7 +172,7 @@ def _pieces(batch: pa.RecordBatch, runs: Runs, bases: np.ndarray, length: int) -
 def _first_occurrences(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[Columns]:
     for batch in whole_groups(batches, "bucket"):
         piece_counts = np.diff(group_offsets(batch, "bucket"))
-        is_alone = np.repeat(piece_counts == 1, piece_counts)
+        is_alone = np.repeat(piece_counts == 1, piece_counts) & (batch["grams"].to_numpy() == 1)
         alone, contested = batch.filter(is_alone), batch.filter(~is_alone)
         windows = np.diff(bytes_of(alone["content"])[1]) - length + 1
         yield {name: alone[name] for name in (*KEY, "start")} | {"count": windows}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import suffix_dedup
 from starmart.llm.arrays import offsets_of
-from starmart.llm.suffix_buckets import later_copies
+from starmart.llm.suffix_buckets import bucket_runs, later_copies
 from starmart.llm.suffix_dedup import remove_repeats
 from tests.llm.texts import ODD_TEXTS, edited, in_order, numbered, prose, table
 
@@ -62,6 +62,11 @@ def test_repeated_rows_are_one_document_and_missing_ids_come_last(spark):
     assert sorted(kept, key=str) == [(7, 6), (7, 6), (9, 1), (9, 7), (None, 0)]
 
 
+def test_periodic_text_gives_few_runs():
+    runs = bucket_runs(np.zeros(100_000, np.uint8), np.array([0, 100_000]), 100, 34)
+    assert (len(runs.start), runs.count.sum()) == (1000, 99_901)
+
+
 def test_no_rows_give_none(spark):
     assert remove_repeats(numbered(spark, [])).collect() == []
 
