@@ -45,12 +45,14 @@ def test_lines_of_every_size_near_the_threshold(spark):
     assert results(remove_similar_lines(docs)) == by_all_pairs(texts, Fraction(4, 5))
 
 
-@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(2, 3)])
-def test_crowded_and_salted_lists_miss_no_match(spark, monkeypatch, like_a_cluster, threshold):
+@pytest.mark.parametrize(("threshold", "words"), [(Fraction(4, 5), 50), (Fraction(2, 3), 58)])
+def test_crowded_and_salted_lists_miss_no_match(
+    spark, monkeypatch, like_a_cluster, threshold, words
+):
     monkeypatch.setattr(line_dedup, "_LIST_POSTINGS", 40)
     monkeypatch.setattr(line_dedup, "_FIRST_REACH", 4)
     rng = random.Random(2)
-    vocabulary = [f"w{number}" for number in range(round(130 - 100 * threshold))]
+    vocabulary = [f"w{number}" for number in range(words)]
     texts = [" ".join(rng.sample(vocabulary, rng.randint(36, 42))) for _ in range(250)]
     found = remove_similar_lines(numbered(spark, texts), threshold=threshold, frequency_slots=50)
     expected = by_all_pairs(texts, threshold)
