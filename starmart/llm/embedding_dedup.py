@@ -92,7 +92,7 @@ def find_similar_vectors(
         index = map_batches(usable.join(originals, list(KEY)), _encode, _INDEX, search)
         index = scratch.materialize(index)
 
-        tiles = _tiles(index, 2 * bucket_rows, scratch)
+        tiles = _tiles(index, bucket_rows, scratch)
         in_doubt = map_batches(grouped(tiles, *_TILE), _screen, _SEAT, search)
         in_doubt = in_doubt.join(index, list(KEY))
         schema = f"node {KEY_TYPE}, lower {KEY_TYPE}, links bigint"
@@ -122,7 +122,7 @@ def _tiles(index: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
     """Codes by bucket. A crowded bucket has several blocks, and a tile for every two of them."""
     codes = index.select(*KEY, *Codes._fields, F.posexplode("buckets").alias("table", "bucket"))
     sizes = codes.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    codes = codes.join(scratch.materialize(sizes.where("blocks > 1")), "bucket", "left")
+    codes = codes.join(scratch.materialize(sizes.where("blocks > 2")), "bucket", "left")
     blocks = F.coalesce("blocks", F.lit(1))
     return (
         codes.withColumn("block", F.pmod(F.xxhash64(*KEY), blocks))
