@@ -7,7 +7,8 @@
 4. The rest fetch their full vectors, and the pairs still in doubt are recomputed exactly.
 
 A crowded bucket is cut into tiles of bounded size. Tiles return counts and a spanning forest, never
-their pairs, and a pair is counted only in the first table in which it meets.
+their pairs, and a pair is counted only in the first table in which it meets. Vectors within half
+the threshold's angle of a crowd's centre form a *clique*: all are linked, so none need be compared.
 """
 
 from __future__ import annotations
@@ -28,16 +29,19 @@ from starmart.llm.corpus import KEY, KEY_TYPE, Corpus, with_group_totals
 from starmart.llm.storage import workspace
 from starmart.llm.tasks import Columns, each_group, grouped, map_batches, numbers, sliced
 from starmart.operators.components import lowest_connected
+from starmart.operators.joins import splittable
 from starmart.sources.scratch import Scratch, save
+from starmart.sources.tables import small_table
 
 _TILE = ("bucket", "low", "high")
-_SEAT = "bucket bigint, low bigint, high bigint, block bigint, table int, id bigint, variant bigint"
-_SEAT_COLUMNS = (*_TILE, "block", "table", *KEY)
+_SEAT_COLUMNS = (*_TILE, "block", "table", "clique", *KEY)
+_SEAT = ", ".join(f"{name} bigint" for name in _SEAT_COLUMNS)
 _INDEX = (
     "id bigint, variant bigint, weight bigint, content array<double>, buckets array<bigint>, "
     "signs binary, factor float, levels binary, step float"
 )
 
+_NO_CLIQUE = 0
 _NUMBERS_AT_ONCE = 1 << 18
 
 
@@ -92,11 +96,13 @@ def find_similar_vectors(
         index = map_batches(usable.join(originals, list(KEY)), _encode, _INDEX, search)
         index = scratch.materialize(index)
 
-        tiles = _tiles(index, bucket_rows, scratch)
+        cliques = _cliques(index, threshold, 4 * bucket_rows, scratch)
+        tiles = _tiles(index, cliques, bucket_rows, scratch)
         in_doubt = map_batches(grouped(tiles, *_TILE), _screen, _SEAT, search)
         in_doubt = in_doubt.join(index, list(KEY))
         schema = f"node {KEY_TYPE}, lower {KEY_TYPE}, links bigint"
-        found = scratch.materialize(map_batches(grouped(in_doubt, *_TILE), _link, schema, search))
+        found = map_batches(grouped(in_doubt, *_TILE), _link, schema, search)
+        found = scratch.materialize(found.unionByName(cliques.select(found.columns)))
 
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         roots = lowest_connected(found.where("lower < node").select("node", "lower"), scratch)
@@ -118,15 +124,71 @@ def _tables_for(threshold: float, bits: int, recall: float) -> int:
     return math.ceil(math.log1p(-recall) / math.log1p(-together)) if bits else 1
 
 
-def _tiles(index: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Codes by bucket. A crowded bucket has several blocks, and a tile for every two of them."""
-    codes = index.select(*KEY, *Codes._fields, F.posexplode("buckets").alias("table", "bucket"))
-    sizes = codes.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    codes = codes.join(scratch.materialize(sizes.where("blocks > 2")), "bucket", "left")
-    blocks = F.coalesce("blocks", F.lit(1))
+def _cliques(index: DataFrame, threshold: float, crowd_rows: int, scratch: Scratch) -> DataFrame:
+    """Each ``node`` in a ``clique``, with its ``links`` there and the clique's first as ``lower``.
+
+    A vector's home is its most crowded bucket. Each home then follows the commonest home of those
+    who sit in it, so that one group of near copies gathers around one centre.
+    """
+    seats = index.select(*KEY, F.explode("buckets").alias("bucket"))
+    crowds = scratch.materialize(seats.groupBy("bucket").count().where(F.col("count") > crowd_rows))
+    if crowds.isEmpty():
+        schema = f"node {KEY_TYPE}, clique bigint, lower {KEY_TYPE}, links bigint"
+        return small_table(scratch.spark, [], schema)
+    seats = seats.join(crowds, "bucket")
+    homes = seats.groupBy(*KEY).agg(F.expr("max(struct(count, bucket)).bucket AS home"))
+    votes = seats.join(homes, list(KEY)).groupBy("bucket", "home").count().groupBy("bucket")
+    followed = votes.agg(F.expr("max(struct(count, home)).home")).toDF("home", "clique")
+    members = homes.join(splittable(followed), "home").join(index, list(KEY))
+    members = scratch.materialize(members.select(*KEY, "clique", "weight", "content"))
+
+    # Whole numbers add up alike in any order, so that every run finds the same centre.
+    axes = members.select("clique", F.posexplode("content")).groupBy("clique", "pos")
+    sums = axes.agg(F.expr("double(sum(bigint(col * 1e6))) AS total")).groupBy("clique")
+    centres = sums.agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS centre"))
+    lengths = F.sqrt(_dot("content", "content") * _dot("centre", "centre"))
+    is_inside = _dot("content", "centre") > (math.cos(math.acos(threshold) / 2) + 1e-9) * lengths
+    inside = members.join(splittable(centres), "clique").where(is_inside).drop("content", "centre")
+    totals = {"lower": (F.min, F.struct(*KEY)), "size": (F.sum, F.col("weight"))}
+    cliques = with_group_totals(scratch.materialize(inside), ["clique"], totals)
+    columns = "struct(id, variant) AS node", "clique", "lower", "size - weight AS links"
+    return scratch.materialize(cliques.selectExpr(*columns))
+
+
+def _dot(first: str, second: str) -> Column:
+    return F.aggregate(
+        F.zip_with(first, second, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
+    )
+
+
+def _tiles(index: DataFrame, cliques: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
+    """Codes by bucket. A crowded bucket has several blocks, and a tile for every two of them.
+
+    Its largest clique, the ``core``, has further blocks of its own, which meet only the others.
+    """
+    codes = index.join(cliques.select("node.*", "clique"), list(KEY), "left").select(
+        *KEY,
+        *Codes._fields,
+        F.coalesce("clique", F.lit(_NO_CLIQUE)).alias("clique"),
+        F.posexplode("buckets").alias("table", "bucket"),
+    )
+    largest = F.expr(f"max(struct(count, clique)) FILTER (WHERE clique != {_NO_CLIQUE}) AS largest")
+    sizes = codes.groupBy("bucket", "clique").count().groupBy("bucket")
+    crowded = sizes.agg(F.expr("sum(count) AS rows"), largest).where(f"rows > {2 * block_rows}")
+    plans = crowded.selectExpr(
+        "bucket",
+        "largest.clique AS core",
+        f"ceil(nvl(largest.count, 0) / {block_rows}) AS core_blocks",
+        f"ceil((rows - nvl(largest.count, 0)) / {block_rows}) AS blocks",
+    )
+    draw = "xxhash64(id, variant)"
+    block = F.expr(f"if(clique = core, blocks + pmod({draw}, core_blocks), pmod({draw}, blocks))")
     return (
-        codes.withColumn("block", F.pmod(F.xxhash64(*KEY), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        codes.join(scratch.materialize(plans), "bucket", "left")
+        .fillna({"blocks": 1, "core_blocks": 0})
+        .withColumns({"block": block, "met": F.expr("blocks + if(clique = core, 0, core_blocks)")})
+        .where("met > 0")
+        .withColumn("other", F.expr("explode(sequence(0, met - 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select(*_SEAT_COLUMNS, *Codes._fields)
     )
@@ -137,10 +199,13 @@ def _encode(batches: Iterable[pa.RecordBatch], search: _Search) -> Iterator[Colu
         lengths = batch["content"].value_lengths().to_numpy()
         for dimension in np.unique(lengths):
             rows = batch.filter(lengths == dimension)
-            units = _matrix(rows)
-            units /= np.linalg.norm(units, axis=1, keepdims=True)
+            # Scaled by a power of two, a vector loses nothing and its square cannot overflow.
+            values = _matrix(rows)
+            values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
+            units = values / np.linalg.norm(values, axis=1, keepdims=True)
             codes, each_row = Codes.of(units, search.seed), np.arange(len(rows) + 1)
             yield dict(zip(rows.schema.names, rows.columns)) | {
+                "content": as_lists(values.ravel(), dimension * each_row),
                 "buckets": as_lists(_buckets(units, search).ravel(), search.tables * each_row),
                 "signs": as_blobs(codes.signs, each_row),
                 "factor": codes.factor,
@@ -166,18 +231,17 @@ def _hyperplanes(dimension: int, search: _Search) -> np.ndarray:
 
 
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:
-    """Equally long vectors, each scaled by a power of two so that its square cannot overflow."""
-    values = rows["content"].flatten().to_numpy().reshape(len(rows), -1)
-    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
+    return rows["content"].flatten().to_numpy().reshape(len(rows), -1)
 
 
 def _pairs_in_doubt(tile: pa.RecordBatch, search: _Search) -> np.ndarray:
     """For each two rows, whether this tile must recompute their cosine."""
     signs, levels = (bytes_of(tile[name])[0].reshape(len(tile), -1) for name in ("signs", "levels"))
-    factor, step, low, high, block = numbers(tile, "factor", "step", "low", "high", "block")
+    factor, step, block, clique = numbers(tile, "factor", "step", "block", "clique")
     codes = Codes(signs, factor, levels.view(np.int8), step)
-    sides = np.arange(len(tile)) if low[0] == high[0] else block
-    return codes.may_reach(search.threshold, search.deviations) & (sides[:, None] != sides)
+    sides = np.arange(len(tile)) if tile["low"][0] == tile["high"][0] else block
+    is_open = (sides[:, None] != sides) & ((clique[:, None] != clique) | (clique == _NO_CLIQUE))
+    return is_open & codes.may_reach(search.threshold, search.deviations)
 
 
 def _screen(batches: Iterable[pa.RecordBatch], search: _Search) -> Iterator[Columns]:

@@ -42,7 +42,8 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
 
 def test_tiled_groups_and_copies_count_every_link_once(spark, like_a_cluster):
     random = np.random.default_rng(2)
-    crowd = at_cosine(random, np.tile(unit(random.normal(size=20)), (150, 1)), 0.93)
+    centre = np.tile(unit(random.normal(size=20)), (80, 1))
+    crowd = np.concatenate([at_cosine(random, centre, 0.99), at_cosine(random, centre, 0.91)])
     vectors = random.permutation(np.concatenate([crowd, crowd[:9], crowd[:3], 3 * crowd[:2]]))
     is_link = unit(vectors) @ unit(vectors).T >= 0.9
     roots = lowest_reachable(len(vectors), zip(*np.nonzero(is_link)))
@@ -51,6 +52,14 @@ def test_tiled_groups_and_copies_count_every_link_once(spark, like_a_cluster):
     assert [(row.n_links, row.component_id, row.kept) for row in found] == expected
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_its_pairs(spark):
+    """Its 20,000 vectors have two hundred million links."""
+    random = np.random.default_rng(4)
+    crowd = at_cosine(random, np.tile(unit(random.normal(size=32)), (20_000, 1)), 0.98)
+    found = search(spark, np.concatenate([crowd, -crowd[:1]]))
+    assert {(row.n_links, row.component_id) for row in found} == {(19_999, 0), (0, 20_000)}
+
+
 def test_odd_vectors_ids_and_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 0.0, 0.0]), (21, [1e300, 0.0]), (22, [1e-300, 0.0])]
