@@ -11,7 +11,7 @@ import hashlib
 import json
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,12 +24,13 @@ from starmart.llm.arrays import as_lists, bytes_of
 from starmart.llm.bpe_merges import Merges
 from starmart.llm.bpe_splitter import NORMALIZERS, PRE_TOKENIZERS, Splitter
 from starmart.llm.corpus import text_of
-from starmart.llm.storage import MappedArrays
+from starmart.llm.storage import MappedArrays, workspace
 from starmart.llm.tasks import Columns, annotate, map_batches, sliced
 from starmart.llm.transducer import Transducer
 
 # Longer words are always merged, which bounds the lexicon's size together with its word count.
 _LEXICON_WORD_BYTES = 48
+_LEVELS_PER_DOUBLING = 4
 
 # Each distinct word of a slice is translated once, so wider slices save work.
 _SLICE_BYTES = 1 << 20
@@ -152,9 +153,16 @@ def _require_supported(definition: Mapping) -> None:
 
 
 def _frequent_words(texts: DataFrame, splitter: Splitter, count: int) -> pa.Array:
+    """A histogram of the counts first rules out most words, so that few meet in the last task."""
     uses = map_batches(texts, _count_words, "word binary, uses bigint", splitter)
-    totals = uses.groupBy("word").agg(F.sum("uses").alias("uses"))
-    return totals.orderBy(F.desc("uses"), "word").limit(count).toArrow()["word"].combine_chunks()
+    with workspace(texts.sparkSession) as scratch:
+        totals = scratch.materialize(uses.groupBy("word").agg(F.sum("uses").alias("uses")))
+        level = F.floor(_LEVELS_PER_DOUBLING * F.log2("uses"))
+        histogram = sorted(totals.groupBy(level).count().collect(), reverse=True)
+        reached = zip(histogram, accumulate(words for _, words in histogram))
+        lowest = next((value for (value, _), words in reached if words >= count), 0)
+        frequent = totals.where(level >= lowest).orderBy(F.desc("uses"), "word").limit(count)
+        return frequent.toArrow()["word"].combine_chunks()
 
 
 def _count_words(batches: Iterable[pa.RecordBatch], splitter: Splitter) -> Iterator[Columns]:
