@@ -69,12 +69,13 @@ def describe_lines(
     widths = 64 << tier_of(sizes)
     bit_offsets = offsets_of(widths)
     bits = bit_offsets[line] + (tokens.view(np.int64) & (widths - 1)[line])
-    parities = np.bincount(bits, minlength=bit_offsets[-1]).astype(np.uint8) & 1
+    tallies = np.zeros(bit_offsets[-1], np.uint8)
+    np.add.at(tallies, bits, np.uint8(1))
     return text, set_fingerprints(tokens, offsets) | {
         "line": lines_before[0] - lines_before[1],
         "size": sizes,
         "prefix": as_blobs(prefixes, offsets_of(prefix_sizes)),
-        "bitmap": as_blobs(np.packbits(parities), bit_offsets // 8),
+        "bitmap": as_blobs(np.packbits(tallies & 1), bit_offsets // 8),
     }
 
 
