@@ -26,7 +26,7 @@ from starmart.llm.pii_features import Candidates, suspect_passages
 from starmart.llm.pii_patterns import KINDS, Span, pattern_spans
 from starmart.llm.semi_crf import IMPOSSIBLE, OUTSIDE, Lattice
 from starmart.llm.tasks import Columns, annotate
-from starmart.llm.training import Adagrad
+from starmart.llm.training import Adagrad, draw
 from starmart.llm.words import as_strings
 
 _LABELS = (None, *KINDS)
@@ -57,11 +57,11 @@ class PiiModel:
         The documents are drawn by the hash of their text. With none, a few English words serve.
         """
         text = text_of(text_column)
-        draw = F.xxhash64(text)
-        start = F.pmod(draw, F.greatest(F.length(text) - _CARRIER_CHARACTERS, F.lit(1))) + 1
+        key = F.xxhash64(text)
+        start = F.pmod(key, F.greatest(F.length(text) - _CARRIER_CHARACTERS, F.lit(1))) + 1
         excerpt = F.substring(text, start.cast("int"), F.lit(_CARRIER_CHARACTERS))
-        excerpts = docs.select(draw.alias("draw"), excerpt.alias("excerpt"))
-        sample = excerpts.orderBy("draw").limit(sample_rows).toArrow()["excerpt"].combine_chunks()
+        excerpts = docs.select(key.alias("key"), excerpt.alias("excerpt"))
+        sample = draw(excerpts, F.col("key"), sample_rows).toArrow()["excerpt"].combine_chunks()
         return cls.fit(planted_examples(sorted(set(as_strings(sample))), sample_rows))
 
     @classmethod

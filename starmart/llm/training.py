@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import MAX_BROADCAST_IDS, text_of
 
 
+def draw(rows: DataFrame, key: Column, count: int) -> DataFrame:
+    """At most ``count`` distinct rows, those with the lowest 64-bit hash ``key``.
+
+    Rows whose hash is far too high to be drawn are dropped where they are read, so the task that
+    picks the lowest gets about twice ``count``, however many partitions there are.
+    """
+    share = min(1.0, (2 * count + 100) / max(rows.count(), 1))
+    likely = rows.where(key.cast("double") <= (2 * share - 1) * 2.0**63)
+    return likely.distinct().orderBy(key, *rows.columns).limit(count)
+
+
 def sample_texts(
     docs: DataFrame, chosen: DataFrame, rows: int, id_column: str, text_column: str
 ) -> DataFrame:
@@ -20,8 +31,8 @@ def sample_texts(
     """
     if not 1 <= rows <= MAX_BROADCAST_IDS:
         raise ValueError(f"A training sample has from 1 to {MAX_BROADCAST_IDS} rows")
-    chosen = chosen.toDF("id", *chosen.columns[1:]).dropna().distinct()
-    drawn = chosen.orderBy(F.xxhash64("id"), *chosen.columns).limit(rows)
+    chosen = chosen.toDF("id", *chosen.columns[1:]).dropna()
+    drawn = draw(chosen, F.xxhash64("id"), rows)
     texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
     found = texts.join(F.broadcast(drawn), "id")
     return found.groupBy(*chosen.columns).agg(F.min("text").alias("text"))
