@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.tasks import unused_name
+from starmart.operators.joins import frequent_keys, salted_join
 
 KEY = ("id", "variant")
 KEY_TYPE = "struct<id: bigint, variant: bigint>"
@@ -103,6 +104,16 @@ def exact_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1000)
 
 
+def spread_join(
+    rows: DataFrame, groups: DataFrame, key: str, how: str = "inner", by: Sequence[str] = KEY
+) -> DataFrame:
+    """Join rows to their group's row. A large group is salted, as far as the columns ``by`` differ.
+
+    ``rows`` are read an extra time to find those groups, so they should come from a written table.
+    """
+    return salted_join(rows, groups, [key], how, frequent_keys(rows, [key]), F.struct(*by))
+
+
 def with_salt(rows: DataFrame, *columns: str) -> DataFrame:
     """Add a ``salt`` that spreads a group over all partitions, as far as ``columns`` differ."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

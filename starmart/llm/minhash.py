@@ -33,12 +33,19 @@ from starmart.llm.arrays import (
     run_heads,
     set_fingerprints,
 )
-from starmart.llm.corpus import KEY, KEY_TYPE, Corpus, exact_ratio, text_of, with_group_totals
+from starmart.llm.corpus import (
+    KEY,
+    KEY_TYPE,
+    Corpus,
+    exact_ratio,
+    spread_join,
+    text_of,
+    with_group_totals,
+)
 from starmart.llm.storage import workspace
 from starmart.llm.tasks import Columns, annotate, each_group, grouped, map_batches, numbers
 from starmart.llm.words import AT_WHITE_SPACE, Words, distinct_per_text
 from starmart.operators.components import lowest_connected
-from starmart.operators.joins import splittable
 from starmart.sources.scratch import Scratch, save
 
 # Shingles are hashed into this many positions, which the two permutations act on.
@@ -102,7 +109,7 @@ def find_near_duplicates(
         members = scratch.materialize(_hubs(sketches, scratch).join(originals, "print_high"))
         members = scratch.materialize(members.join(corpus.documents(members), list(KEY)))
         roots = _components(members, verify, scratch)
-        classes = copies.join(roots, "node", "left")
+        classes = spread_join(copies, roots, "node", "left")
         classes = save(classes.select(*KEY, "n_shingles", F.coalesce("root", "node").alias("root")))
     return corpus.with_components(classes, "n_shingles")
 
@@ -164,22 +171,21 @@ def _hubs(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     A bucket is named after its lowest set, and then merged into that set's own lowest hub. Related
     buckets so become one, while the single step keeps chance links from forming a giant group.
     """
-    banded = sketches.select("print_high", F.explode("buckets").alias("bucket"))
+    banded = sketches.select(*KEY, "print_high", F.explode("buckets").alias("bucket"))
     ends = F.min("print_high").alias("hub"), F.max("print_high").alias("highest")
     shared = banded.groupBy("bucket").agg(*ends).where("hub < highest").drop("highest")
-    members = banded.join(scratch.materialize(shared), "bucket").select("hub", "print_high")
-    members = scratch.materialize(members.distinct())
+    members = spread_join(banded, scratch.materialize(shared), "bucket")
+    members = scratch.materialize(members.select("hub", "print_high").distinct())
     merged = members.groupBy("print_high").agg(F.min("hub")).toDF("hub", "into")
-    moved = members.join(splittable(merged), "hub")
+    moved = spread_join(members, merged, "hub", by=["print_high"])
     return moved.select(F.col("into").alias("hub"), "print_high").distinct()
 
 
 def _components(members: DataFrame, verify: partial, scratch: Scratch) -> DataFrame:
     """The ``root`` of every ``node`` that verified links connect to a lower one."""
-    sizes = members.groupBy("hub").agg(
-        _block_count().alias("blocks"), F.min("print_high").alias("lowest")
-    )
-    members = members.join(scratch.materialize(sizes), "hub")
+    figures = _block_count().alias("blocks"), F.min("print_high").alias("lowest")
+    sizes = scratch.materialize(members.groupBy("hub").agg(*figures))
+    members = spread_join(members, sizes, "hub")
     is_pivot = F.pmod("print_high", F.col("blocks") * _PIVOT_SHARE) == 0
     is_pivot |= F.col("print_high") == F.col("lowest")
     blocks = F.when(is_pivot, _all_of("blocks")).otherwise(F.array(_one_of("blocks")))
@@ -187,13 +193,13 @@ def _components(members: DataFrame, verify: partial, scratch: Scratch) -> DataFr
     both_sides = {"lane": F.lit(0), "asks": F.lit(True), "answers": F.lit(True)}
     roots = lowest_connected(verify(in_blocks.withColumns(both_sides)), scratch)
 
-    divided = members.where("blocks > 1")
-    if divided.isEmpty():
+    if sizes.where("blocks > 1").isEmpty():
         return roots
-    divided = divided.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
+    divided = members.where("blocks > 1").join(roots, "node", "left")
+    divided = divided.withColumn("node", F.coalesce("root", "node"))
     tiles = _outsiders_against_blocks(scratch.materialize(divided), scratch)
     higher = lowest_connected(verify(tiles), scratch)
-    followed = roots.join(higher.toDF("root", "above"), "root", "left")
+    followed = spread_join(roots, higher.toDF("root", "above"), "root", "left", by=["node"])
     return followed.select("node", F.coalesce("above", "root").alias("root")).unionByName(higher)
 
 
@@ -201,12 +207,11 @@ def _outsiders_against_blocks(members: DataFrame, scratch: Scratch) -> DataFrame
     """Deal the sets outside each hub's largest component into lanes, and pair those with blocks."""
     sizes = members.groupBy("hub", "node").count()
     mains = sizes.groupBy("hub").agg(F.max(F.struct("count", "node"))["node"].alias("main"))
-    outsiders = members.join(splittable(mains), "hub").where("node != main")
-    outsiders = scratch.materialize(outsiders)
-    lanes = splittable(outsiders.groupBy("hub").agg(_block_count().alias("lanes")))
+    outsiders = scratch.materialize(spread_join(members, mains, "hub").where("node != main"))
+    lanes = scratch.materialize(outsiders.groupBy("hub").agg(_block_count().alias("lanes")))
 
     def side(rows: DataFrame, lane: Column, block: Column, asks: bool) -> DataFrame:
-        placed = rows.join(lanes, "hub").select(
+        placed = spread_join(rows, lanes, "hub").select(
             "hub", "node", "content", lane.alias("lane"), block.alias("block")
         )
         return placed.withColumns({"asks": F.lit(asks), "answers": F.lit(not asks)})
