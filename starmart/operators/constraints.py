@@ -91,9 +91,13 @@ def repeated_values(
     )
 
 
-def enforce(table: StarTable, *findings: DataFrame) -> None:
-    """Raise ConstraintError for any findings, whose columns are those of ``Violation``."""
+def violations(*findings: DataFrame) -> list[Violation]:
+    """The totals of findings, whose columns are those of ``Violation``."""
     found = union_all(each.toDF(*Violation._fields) for each in findings).where("rows > 0")
-    totals = found.groupBy("rule", "columns").sum("rows").collect()
-    if totals:
-        raise ConstraintError(table, sorted(Violation(*total) for total in totals))
+    return [Violation(*total) for total in found.groupBy("rule", "columns").sum("rows").collect()]
+
+
+def enforce(table: StarTable, *findings: DataFrame, known: Sequence[Violation] = ()) -> None:
+    """Raise ConstraintError if there are any findings, or violations that are ``known`` already."""
+    if found := sorted([*known, *violations(*findings)]):
+        raise ConstraintError(table, found)

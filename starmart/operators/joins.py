@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.concurrency import run_together
+from starmart.operators.unions import union_all
 from starmart.sources.tables import small_table
 
 # Up to this many 64-bit keys are sent to every executor, where they take about 200 MB.
@@ -38,6 +39,17 @@ class Extent:
         rows, *highest = table.selectExpr("count(*)", *maxima).first()
         return cls(rows, dict(zip(columns, highest)))
 
+    @classmethod
+    def of_each(cls, tables: Mapping[str, DataFrame]) -> dict[str, Extent]:
+        """Measure all columns of several tables in one pass. An empty table is left out."""
+        named = union_all(rows.withColumn("_table", F.lit(name)) for name, rows in tables.items())
+        maxima = (f"nvl(max({name}), 0) AS {name}" for name in named.columns if name != "_table")
+        found = named.groupBy("_table").agg(F.expr("count(*) AS _rows"), *map(F.expr, maxima))
+        return {
+            row._table: cls(row._rows, {name: row[name] for name in tables[row._table].columns})
+            for row in found.collect()
+        }
+
 
 @dataclass(frozen=True)
 class KeySet:
@@ -124,9 +136,9 @@ def salted_join(
     keys: Sequence[str],
     how: str,
     frequent: Sequence[tuple[int, int]],
-    spread_by: str,
+    spread_by: Column | str,
 ) -> DataFrame:
-    """An inner or left join in which the ``frequent_keys`` of ``rows`` are salted by a column.
+    """An inner, left, semi or anti join that salts the ``frequent_keys`` of ``rows``.
 
     Only the few rows of ``lookup`` with such a key are copied, once per salt.
     """

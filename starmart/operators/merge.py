@@ -54,6 +54,11 @@ class Changes:
     positions: DataFrame | None
     extent: Extent
 
+    @property
+    def inserted_rows(self) -> DataFrame:
+        """The new rows, with their keys."""
+        return self.rows.where(f"{ACTION} = 'inserted'")
+
     @property
     def replaced_keys(self) -> KeySet:
         """The primary keys of the stored rows that are superseded."""

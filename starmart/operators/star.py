@@ -26,6 +26,9 @@ ATTRIBUTES = {
 # References to the dimensions that grow with the business and can be too large to broadcast.
 _GROWING_KEYS = [key for key, dimension in FACT_ORDER_LINES.references.items() if dimension.grows]
 
+# A generous size for a dimension row that is not in the table's files yet.
+_BYTES_PER_ROW = 200
+
 
 def order_lines(star: Snapshot) -> DataFrame:
     """The fact rows, with their partition column and the line counters that metrics add up."""
@@ -53,10 +56,10 @@ def lines_with(lines: DataFrame, name: str, value: int | str) -> DataFrame:
 
 
 def keys_to_salt(
-    lines: DataFrame, star: Snapshot, dimension: StarTable, keys: Sequence[str]
+    lines: DataFrame, star: Snapshot, dimension: StarTable, keys: Sequence[str], new_rows: int = 0
 ) -> list[tuple[int, int]]:
     """The ``frequent_keys`` of lines that are about to meet a dimension too large to broadcast."""
-    if is_broadcast(star.spark, star.size(dimension)):
+    if is_broadcast(star.spark, star.size(dimension) + new_rows * _BYTES_PER_ROW):
         return []
     return frequent_keys(lines, keys)
 

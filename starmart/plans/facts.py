@@ -8,22 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import names_where
-from starmart.model import (
-    BIGINT,
-    DATE,
-    DIM_DATE,
-    FACT_ORDER_LINES,
-    LINE_ORIGIN_FIELDS,
-    MEASURES,
-    ORDER_CELLS,
-    ORDER_DATES,
-    TEXT,
-    Table,
-    column,
-)
+from starmart.model import DIM_DATE, FACT_ORDER_LINES, MEASURES, ORDER_DATES
 from starmart.operators.dedup import keep_last
 from starmart.operators.joins import KeySet
 from starmart.operators.merge import OLD_PARTITION, MergeCounts
+from starmart.plans.held import HELD_LINES
 from starmart.plans.load import Load
 from starmart.plans.orders import (
     OrderLoadReport,
@@ -36,22 +25,6 @@ from starmart.plans.screening import as_loadable
 from starmart.sources.scratch import save
 from starmart.sources.warehouse import Snapshot, Warehouse
 
-_CELL_TYPES = {
-    "row_id": BIGINT,
-    **dict.fromkeys(ORDER_DATES, DATE),
-    **{name: FACT_ORDER_LINES.schema[name].dataType for name in (*MEASURES, "days_to_ship")},
-}
-
-HELD_LINES = Table(
-    "held_order_lines",
-    "Valid order lines, typed, that wait for dimension rows to arrive.",
-    (
-        *LINE_ORIGIN_FIELDS,
-        *(column(name, _CELL_TYPES.get(name, TEXT)) for name in (*ORDER_CELLS, "days_to_ship")),
-        column("missing_keys", TEXT, "The fact's references that found no row, joined by commas."),
-    ),
-)
-
 CORRECTABLE = ("order_date_key", "ship_date_key", *MEASURES, "days_to_ship")
 
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import Future, wait
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any, Self
 
@@ -32,6 +32,15 @@ def is_large(rows: int) -> bool:
     return rows >= SUBDIVIDE_FROM_ROWS
 
 
+@dataclass(frozen=True)
+class Upsert:
+    """A merge that is decided and not yet written, with the columns that its batch supplied."""
+
+    changes: Changes
+    supplied: list[str]
+    before: Extent
+
+
 class Load:
     """Work on a warehouse inside a ``with`` block. Nothing is visible until ``publish``.
 
@@ -48,6 +57,7 @@ class Load:
         self.scratch = Scratch(warehouse.spark)
         self.counts: dict[str, MergeCounts] = {}
         self._pending: list[Future] = []
+        self._extents_by_paths: dict[tuple[str, ...], Extent] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -62,13 +72,28 @@ class Load:
             return Extent(**notes)
         if not self.draft.paths(table):
             return Extent(0, dict.fromkeys(table.numeric_keys, 0))
-        return Extent.of(self.draft.read(table), table.numeric_keys)
+        measured = self._extents_by_paths.get(tuple(self.draft.paths(table)))
+        return measured or Extent.of(self.draft.read(table), table.numeric_keys)
+
+    def measure(self, tables: Iterable[StarTable]) -> None:
+        """Find in one pass the extents that would otherwise be measured table by table."""
+        draft = self.draft
+        unknown = {t.name: t for t in tables if draft.paths(t) and not draft.notes(t)}
+        if not unknown:
+            return
+        keys = {name: draft.read(t).select(*t.numeric_keys) for name, t in unknown.items()}
+        for name, extent in Extent.of_each(keys).items():
+            self._extents_by_paths[tuple(draft.paths(unknown[name]))] = extent
 
     def merge(self, table: StarTable, incoming: DataFrame, keys: KeySet | None = None) -> Changes:
         """Upsert ``incoming``, which has one row per key, rewriting only folders with a change.
 
         If the incoming ``keys`` are given, a small batch does not make a large table shuffle.
         """
+        return self.apply(self.decide(table, incoming, keys))
+
+    def decide(self, table: StarTable, incoming: DataFrame, keys: KeySet | None = None) -> Upsert:
+        """The first half of ``merge``: fix the changes and new keys, leaving the draft as it is."""
         draft, before = self.draft, self.extent(table)
 
         def narrow(rows: DataFrame) -> DataFrame:
@@ -78,16 +103,25 @@ class Load:
             known = narrow(draft.read(positions)) if draft.paths(positions) else None
             incoming = mark_newer(incoming, known, self.out_of_order)
         compared = compare(narrow(draft.locate(table)), incoming, table, self.out_of_order)
-        changes = settle(compared, table, before, self.scratch)
-        if changes.positions is not None:
-            self.before_publishing(partial(draft.append, positions, changes.positions))
-        if changes.counts.written or draft.borrows(table):
+        supplied = [n for n in table.columns if n == table.primary_key or n in incoming.columns]
+        return Upsert(settle(compared, table, before, self.scratch), supplied, before)
+
+    def apply(self, upsert: Upsert) -> Changes:
+        """The second half of ``merge``: write the changes to the draft, and have them checked."""
+        draft, changes, table = self.draft, upsert.changes, upsert.changes.table
+
+        def write() -> None:
             stale, after = changes.stale_folders, changes.extent
             self.rewrite(table, stale, changes.replaced_keys, changes.rows, after.rows)
             draft.note(table, asdict(after))
-            supplied = {table.primary_key, *incoming.columns}
-            loaded = changes.rows.selectExpr(*(name for name in table.columns if name in supplied))
-            self.check(table, loaded, changes.counts.written, before)
+
+        if changes.positions is not None:
+            self.before_publishing(partial(draft.append, POSITIONS[table], changes.positions))
+        if changes.counts.written or draft.borrows(table):
+            writing = self.before_publishing(write)
+            loaded = changes.rows.selectExpr(*upsert.supplied)
+            self.check(table, loaded, changes.counts.written, upsert.before, writing)
+            writing.result()
         self.counts[table.name] = changes.counts
         log.info("%s: %s", table.name, changes.counts)
         return changes
@@ -120,10 +154,18 @@ class Load:
         else:
             draft.append(table, gathered(added), subdivide)
 
-    def check(self, table: StarTable, loaded: DataFrame, count: int, before: Extent) -> None:
+    def check(
+        self,
+        table: StarTable,
+        loaded: DataFrame,
+        count: int,
+        before: Extent,
+        writing: Future | None = None,
+    ) -> None:
         """Before publishing, make sure that the ``count`` rows just ``loaded`` break no constraint.
 
-        In a table that was much larger ``before``, only rows with a loaded key are compared.
+        In a table that was much larger ``before``, only rows with a loaded key are compared. If the
+        load is still ``writing`` them, their references are checked meanwhile.
         """
 
         def rivals(written: DataFrame, key: list[str]) -> DataFrame:
@@ -131,12 +173,13 @@ class Load:
             return keys.narrow(written, before) if table.grows else written
 
         def enforce() -> None:
-            constraints.enforce(
-                table,
-                constraints.missing_values(table, loaded),
-                constraints.repeated_values(table, self.draft.read(table), rivals),
-                *constraints.unknown_references(self.draft, table, loaded),
-            )
+            nulls = constraints.missing_values(table, loaded)
+            references = constraints.unknown_references(self.draft, table, loaded)
+            orphans = constraints.violations(*references) if references else []
+            if writing:
+                writing.result()
+            repeats = constraints.repeated_values(table, self.draft.read(table), rivals)
+            constraints.enforce(table, nulls, repeats, known=orphans)
 
         if count:
             self.before_publishing(enforce)

@@ -8,7 +8,7 @@ row from its last line, and new surrogate keys follow the order of first arrival
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -34,7 +34,8 @@ from starmart.operators.dedup import ARRIVAL, first_sightings, keep_first_of_las
 from starmart.operators.joins import KeySet, salted_join
 from starmart.operators.merge import Changes, MergeCounts
 from starmart.operators.star import keys_to_salt
-from starmart.plans.load import Load
+from starmart.plans.held import drop_superseded
+from starmart.plans.load import Load, Upsert
 from starmart.plans.screening import ScreenedLines, screen, valid_lines
 from starmart.sources.order_csv import read_order_exports
 from starmart.sources.scratch import Scratch
@@ -88,17 +89,22 @@ def fact_rows(keyed: DataFrame) -> DataFrame:
     return keep_last(keyed, FACT_ORDER_LINES.natural_key, values)
 
 
-def with_dimension_keys(lines: DataFrame, star: Snapshot) -> DataFrame:
+def with_dimension_keys(
+    lines: DataFrame, star: Snapshot, unwritten: Iterable[Changes] = ()
+) -> DataFrame:
     """Look up each line's four surrogate keys by natural key; null where there is no row.
 
-    Spark broadcasts a dimension whose files are small enough. A larger one is shuffled, with its
-    very frequent keys salted.
+    Rows that ``unwritten`` changes insert are found too. Spark broadcasts a dimension whose files
+    are small enough. A larger one is shuffled, with its very frequent keys salted.
     """
-    keyed = lines
+    keyed, growing = lines, {each.table: each for each in unwritten if each.counts.inserted}
     for dimension in KEYED_DIMENSIONS:
-        key = dimension.natural_key
+        key, new_rows = dimension.natural_key, 0
         stored = star.read(dimension).select(dimension.primary_key, *key)
-        frequent = keys_to_salt(lines, star, dimension, key)
+        if changes := growing.get(dimension):
+            stored = stored.union(changes.inserted_rows.select(dimension.primary_key, *key))
+            new_rows = changes.counts.inserted
+        frequent = keys_to_salt(lines, star, dimension, key, new_rows)
         keyed = salted_join(keyed, stored, key, "left", frequent, ARRIVAL)
     return keyed
 
@@ -115,12 +121,21 @@ def merge_dimensions(
     load: Load, lines: DataFrame, line_count: int, dimensions: Sequence[StarTable] = DIMENSIONS
 ) -> None:
     """Merge at most ``line_count`` valid lines into the dimensions, side by side."""
+    _apply_all(load, _decide_dimensions(load, lines, line_count, dimensions))
 
-    def merge(dimension: StarTable) -> None:
+
+def _decide_dimensions(
+    load: Load, lines: DataFrame, line_count: int, dimensions: Sequence[StarTable]
+) -> list[Upsert]:
+    def decide(dimension: StarTable) -> Upsert:
         keys = KeySet(lines.select(dimension.match_key), line_count) if dimension.grows else None
-        load.merge(dimension, dimension_rows(lines, dimension), keys)
+        return load.decide(dimension, dimension_rows(lines, dimension), keys)
+
+    return load.together(*(partial(decide, dimension) for dimension in dimensions))
 
-    load.together(*(partial(merge, dimension) for dimension in dimensions))
+
+def _apply_all(load: Load, upserts: Sequence[Upsert]) -> None:
+    load.together(*(partial(load.apply, upsert) for upsert in upserts))
 
 
 def merge_fact(load: Load, keyed: DataFrame, row_ids: KeySet) -> Changes:
@@ -135,13 +150,27 @@ def merge_fact(load: Load, keyed: DataFrame, row_ids: KeySet) -> Changes:
 def merge_lines(
     load: Load, lines: ScreenedLines, after_dimensions: Callable[[], object] = lambda: None
 ) -> None:
-    """Merge valid lines into the dimensions and then the fact. Without any, no table is read."""
+    """Merge valid lines into the dimensions and then the fact. Without any, no table is read.
+
+    Surrogate keys never change, so the fact's changes are decided while the dimensions are written.
+    """
     if not lines.valid_count:
         load.counts.update({table.name: MergeCounts() for table in ORDER_TABLES})
         return
-    merge_dimensions(load, lines.valid, lines.valid_count)
-    after_dimensions()
-    merge_fact(load, with_dimension_keys(lines.valid, load.draft), lines.row_ids)
+    load.measure(ORDER_TABLES)
+    dimensions = _decide_dimensions(load, lines.valid, lines.valid_count, DIMENSIONS)
+    keyed = with_dimension_keys(lines.valid, load.draft, (each.changes for each in dimensions))
+
+    def write_dimensions() -> None:
+        _apply_all(load, dimensions)
+        after_dimensions()
+
+    def decide_fact() -> Upsert:
+        return load.decide(FACT_ORDER_LINES, fact_rows(keyed), lines.row_ids)
+
+    _, fact = load.together(write_dimensions, decide_fact)
+    load.apply(fact)
+    drop_superseded(load, lines.valid)
 
 
 def load_orders(

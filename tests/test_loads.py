@@ -27,6 +27,7 @@ from tests.rows import (
     FEBRUARY,
     JANUARY,
     MARCH,
+    as_csv,
     entry,
     fact_row,
     feed,
@@ -284,6 +285,25 @@ def test_a_released_line_does_not_undo_its_correction_by_an_ordinary_load(spark,
     assert rows_of(warehouse.read(FACT_ORDER_LINES), "source_row_id", "sales") == [(7, 99)]
 
 
+def test_a_released_line_does_not_undo_its_correction_by_a_csv_export(spark, warehouse, tmp_path):
+    facts.load_ready_lines(feed(spark, line(7), line(8)), warehouse)
+    (tmp_path / "export.csv").write_bytes(as_csv(line(7, sales="99")))
+    orders.load_order_exports(spark, str(tmp_path / "export.csv"), warehouse.location)
+
+    corrected = Warehouse.open(spark, warehouse.location)
+    facts.release_held_lines(corrected)
+    assert rows_of(corrected.read(FACT_ORDER_LINES), "source_row_id", "sales") == [(7, 99), (8, 10)]
+    assert corrected.read(facts.HELD_LINES).isEmpty()
+
+
+def test_tables_measured_together_have_the_extents_of_each_alone(spark, sources):
+    for source in ("awkward", "empty"):
+        with Load(Warehouse.open(spark, sources[source])) as load:
+            alone = [load.extent(table) for table in ORDER_TABLES]
+            load.measure(ORDER_TABLES)
+            assert [load.extent(table) for table in ORDER_TABLES] == alone
+
+
 def test_in_a_large_star_a_correction_rewrites_one_month_and_one_key_range(
     spark, tmp_path, monkeypatch
 ):
