@@ -40,6 +40,7 @@ def annotate(
     arrow_schema = to_arrow_schema(fields)
 
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _reuse_freed_memory()
         for values in batches:
             for part in slices(_sizes(values), slice_bytes):
                 yield _record_batch(compute(values[part]), arrow_schema).to_struct_array()
@@ -59,6 +60,7 @@ def map_batches(
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _reuse_freed_memory()
         for columns in compute(batches, *arguments):
             yield _record_batch(columns, arrow_schema)
 
@@ -119,6 +121,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def _reuse_freed_memory() -> None:
+    """Let each slice's temporaries take the pages of the last one's, instead of faulting in new.
+
+    Once glibc has freed a block of just under 32 MB, it serves smaller ones from its heap and keeps
+    up to twice that much free: see the dynamic threshold in mallopt(3). The block is never touched.
+    """
+    np.empty(31 << 20, np.uint8)
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     """Roughly the bytes that each value takes."""
     if pa.types.is_struct(values.type):
