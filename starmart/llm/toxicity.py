@@ -3,34 +3,37 @@
 A text is a set of terms: its words, their stems, a second term for each of those that it repeats,
 and marks of its length. Every term has a weight, and a short vector of factors whose inner products
 weigh the pairs of terms. So the model can learn that a word is harmless alone and abusive beside
-the name of a group, which no sum of weights can express.
+the name of a group, which no sum of weights can express. Terms are hashed into a table of fixed
+size, so there is no vocabulary that could fill up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import KeyTable, as_lists, offsets_of, owners, ranges, segment_sums
+from starmart.llm.arrays import as_blobs, offsets_of, ranges, segment_sums
 from starmart.llm.corpus import text_of
 from starmart.llm.storage import workspace
-from starmart.llm.tasks import Columns, annotate, map_batches, sliced
-from starmart.llm.training import Adagrad, sample_texts, sigmoid
+from starmart.llm.tasks import Columns, annotate
+from starmart.llm.training import Adagrad, SparseAdagrad, sample_texts, sigmoid
 from starmart.llm.words import AT_PUNCTUATION, Words, distinct_per_text, sorted_per_text
 
+_SLOTS = 1 << 20
+
 # The first bytes of a word stand in for its stem, in any language.
 _STEM_BYTES = (4, 5, 6)
 
-# Term n marks a text of at least 2**n words, in which a stray word means less.
-_LENGTH_TERMS = np.arange(32, dtype=np.uint64)
+# Slot n marks a text of at least 2**n words, in which a stray word means less.
+_LENGTH_SLOTS = 32
 
-# Any other term gets parameters if its G statistic against the label reaches this: p = 0.001.
-_MIN_EVIDENCE = 10.83
+# A term counts about half if its G statistic against the label is this: p = 0.001.
+_HALF_EVIDENCE = 10.83
 
 # Training hides this share of the terms, so that each learns to count without those it comes with.
 _DROPOUT = 0.25
@@ -40,9 +43,8 @@ _WEIGHT_L1, _FACTOR_L2 = 0.2, 10.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the known terms, with a weight and a row of factors for each."""
+    """A weight and a row of factors for each slot that terms are hashed to."""
 
-    terms: KeyTable
     weights: np.ndarray
     factors: np.ndarray
     bias: float
@@ -54,67 +56,82 @@ class ToxicityModel:
         labels: DataFrame,
         *,
         sample_rows: int = 20_000,
-        max_terms: int = 4096,
         rank: int = 8,
         id_column: str = "doc_id",
         text_column: str = "text",
         label_column: str = "toxic",
     ) -> ToxicityModel:
-        """Learn from at most ``sample_rows`` documents that ``labels`` marks with 1 or 0.
+        """Learn from at most ``sample_rows`` distinct texts that ``labels`` marks with 1 or 0.
 
-        The ``max_terms`` terms that say most about the label are kept, which with the sample bounds
-        the memory for fitting. Rows without an ID or a label are not learnt from, and a repeated
-        row counts once. Without any labelled text, every score is 0.
+        Equal texts count once per label, and are reduced before the sample is drawn. Fitting holds
+        four bytes for each term of each sampled text. Rows without an ID or a label are not learnt
+        from. Without any labelled text, every score is 0.
         """
-        marked = labels.select(id_column, (F.col(label_column).cast("int") == 1).alias("toxic"))
-        sample = sample_texts(docs, marked, sample_rows, id_column, text_column)
-        with workspace(docs.sparkSession) as scratch:
-            sample = scratch.materialize(sample)
-            terms = KeyTable.of(np.union1d(_telling_terms(sample, max_terms), _LENGTH_TERMS))
 
-            def compute(texts: pa.Array) -> Columns:
-                return {"terms": as_lists(*_known_terms(texts, terms))}
+        def compute(texts: pa.Array) -> Columns:
+            return {"slots": as_blobs(*_term_slots(texts))}
 
-            listed = annotate(sample, F.col("text"), compute, "terms array<int>").drop("text")
-            rows = listed.toArrow().sort_by([("id", "ascending"), ("toxic", "ascending")])
-        return cls.fit(terms, rows["terms"].combine_chunks(), rows["toxic"].to_numpy(), rank)
+        doc, text = F.col(id_column).alias("doc"), text_of(text_column)
+        texts = docs.select(doc, F.xxhash64(text).alias("key"), text.alias("text"))
+        marks = labels.select(doc, (F.col(label_column).cast("int") == 1).alias("toxic")).distinct()
+        with workspace(docs.sparkSession) as scratch:
+            marked = texts.select("doc", "key").join(marks, "doc").select("key", "toxic").distinct()
+            sample = sample_texts(texts, scratch.materialize(marked), sample_rows, "key", "text")
+            listed = annotate(sample, F.col("text"), compute, "slots binary").drop("text")
+            rows = sorted(scratch.materialize(listed).toLocalIterator())
+        slots = [np.frombuffer(row.slots, np.int32) for row in rows]
+        return cls.fit(slots, np.array([row.toxic for row in rows], bool), rank)
 
     @classmethod
-    def fit(
-        cls, terms: KeyTable, rows: pa.ListArray, toxic: np.ndarray, rank: int
-    ) -> ToxicityModel:
-        """Minimise the logistic loss on ``rows``, which list positions in ``terms``."""
-        random, count = np.random.default_rng(0), len(terms.keys)
-        weights, bias = np.zeros(count, np.float32), np.zeros(1, np.float32)
-        factors = random.normal(0, 0.01, (count, rank)).astype(np.float32)
+    def fit(cls, rows: Sequence[np.ndarray], toxic: np.ndarray, rank: int) -> ToxicityModel:
+        """Minimise the logistic loss on ``rows``, which list the distinct slots of each text."""
+        weights, bias = np.zeros(_SLOTS, np.float32), np.zeros(1, np.float32)
+        factors = np.zeros((_SLOTS, rank), np.float32)
         if not len(rows):
-            return cls(terms, weights, factors, -np.inf)
-
-        listed, offsets = rows.values.to_numpy(), rows.offsets.to_numpy()
-        for_bias, for_weights = Adagrad(bias, 1.0), Adagrad(weights, 1.0, initial_square=1e-4)
-        for_factors = Adagrad(factors, 0.05, initial_square=1e-4)
+            return cls(weights, factors, -np.inf)
+
+        uses = np.zeros((2, _SLOTS), np.int32)
+        for row, label in zip(rows, toxic):
+            uses[int(label), row] += 1
+        random, seen = np.random.default_rng(0), np.flatnonzero(uses.any(axis=0))
+        factors[seen] = 0.01 * random.standard_normal((len(seen), rank), np.float32)
+        trust = np.ones(_SLOTS, np.float32)
+        words = seen[seen >= _LENGTH_SLOTS]
+        trust[words] = _trust(*uses[:, words], toxic)
+        chances, places = (1 - _DROPOUT) * trust, np.zeros(_SLOTS, np.int64)
+
+        for_bias = Adagrad(bias, 1.0)
+        for_weights = SparseAdagrad(weights[:, None], 1.0, initial_square=1e-4)
+        for_factors = SparseAdagrad(factors, 0.05, initial_square=1e-4)
         for _ in range(_STEPS):
             batch = random.choice(len(rows), min(_BATCH_ROWS, len(rows)), replace=False)
-            sizes = offsets[batch + 1] - offsets[batch]
-            is_shown = random.random(sizes.sum()) >= _DROPOUT
-            has = np.zeros((len(batch), count), np.float32)
-            has[owners(sizes), listed[ranges(offsets[batch], sizes)]] = is_shown
-
-            summed = has @ factors
-            logits = bias + has @ _own_parts(weights, factors) + (summed**2).sum(axis=1) / 2
-            errors = (sigmoid(logits) - toxic[batch]) / len(batch)
-            term_errors = errors @ has
-            slopes = has.T @ (errors[:, None] * summed) - term_errors[:, None] * factors
-            for_factors.step(slopes + _FACTOR_L2 * factors / len(rows))
-            for_weights.step(term_errors, l1=_WEIGHT_L1 / len(rows))
+            listed = np.concatenate([rows[n] for n in batch])
+            shown = np.flatnonzero(random.random(len(listed), np.float32) < chances.take(listed))
+            offsets = np.searchsorted(shown, offsets_of([len(rows[n]) for n in batch]))
+            slots, slot = _distinct(listed[shown], places)
+            sizes, own = np.diff(offsets), factors.take(slots, axis=0)
+
+            summed = np.stack([segment_sums(each.take(slot), offsets) for each in own.T.copy()])
+            singles = segment_sums(_own_parts(weights[slots], own)[slot], offsets)
+            logits = bias + singles + (summed**2).sum(axis=0) / 2
+            errors = (sigmoid(logits) - toxic[batch]).astype(np.float64) / len(batch)
+            totals = [np.bincount(slot, each.repeat(sizes)) for each in (errors, *errors * summed)]
+            slot_errors, slopes = totals[0][:, None], np.column_stack(totals[1:])
+            for_factors.step(slots, slopes - slot_errors * own, l2=_FACTOR_L2 / len(rows))
+            # A full penalty would hold the weight of a seldom shown term at zero.
+            for_weights.step(slots, slot_errors, l1=_WEIGHT_L1 / len(rows) * trust[slots, None])
             for_bias.step(errors.sum())
-        return cls(terms, weights, factors, float(bias[0]))
+
+        # Scoring shows every term, so each is scaled by how often training showed it.
+        weights *= trust
+        factors *= trust[:, None]
+        return cls(weights, factors, float(bias[0]))
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic, in time linear in its terms."""
-        known, offsets = _known_terms(texts, self.terms)
-        factors = self.factors[known].astype(np.float64)
-        singles = segment_sums(_own_parts(self.weights[known], factors), offsets)
+        slots, offsets = _term_slots(texts)
+        factors = self.factors.take(slots, axis=0).astype(np.float64)
+        singles = segment_sums(_own_parts(self.weights[slots], factors), offsets)
         pairs = sum(segment_sums(factor, offsets) ** 2 for factor in factors.T) / 2
         return sigmoid(self.bias + singles + pairs)
 
@@ -133,48 +150,44 @@ class ToxicityModel:
 
 def _own_parts(weights: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """Each term's weight, less its pair with itself, which squaring the summed factors adds."""
-    return weights - (factors**2).sum(axis=1) / 2
+    return weights - np.einsum("ij,ij->i", factors, factors) / 2
 
 
-def _term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct terms of each text, and the offsets of the texts among them."""
+def _term_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct slots of each text's terms, and the offsets of the texts among them."""
     words = Words.of(texts, AT_PUNCTUATION)
     forms = [words.hashes(), *(words.hashes(size) + 2 * size for size in _STEM_BYTES)]
     offsets = len(forms) * words.offsets
     terms, is_first = sorted_per_text(np.column_stack(forms).ravel(), offsets)
-    terms, offsets = distinct_per_text(terms + ~is_first, offsets)
+    slots = _LENGTH_SLOTS + (terms + ~is_first) % (_SLOTS - _LENGTH_SLOTS)
+    slots, offsets = distinct_per_text(slots.astype(np.int32), offsets)
     marks = np.frexp(words.counts)[1]
-    terms = np.insert(terms, np.repeat(offsets[:-1], marks), _LENGTH_TERMS[ranges(0, marks)])
-    return terms, offsets + offsets_of(marks)
-
+    slots = np.insert(slots, np.repeat(offsets[:-1], marks), ranges(0, marks))
+    return slots, offsets + offsets_of(marks)
 
-def _known_terms(texts: pa.Array, terms: KeyTable) -> tuple[np.ndarray, np.ndarray]:
-    hashes, offsets = _term_hashes(texts)
-    positions = terms.find(hashes)
-    known = np.flatnonzero(positions >= 0)
-    return positions[known], np.searchsorted(known, offsets)
 
+def _distinct(slots: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct slots, unsorted, and where each slot is among them. Overwrites ``places``."""
+    slots, numbers = slots.astype(np.int64), np.arange(len(slots))
+    places[slots] = numbers
+    distinct = slots[places.take(slots) == numbers]
+    places[distinct] = numbers[: len(distinct)]
+    return distinct, places.take(slots)
 
-def _telling_terms(sample: DataFrame, count: int) -> np.ndarray:
-    """The hashes of the terms whose presence depends most clearly on the label."""
-    tally = F.count("*").alias("texts"), F.count_if("toxic").alias("toxic")
-    total, toxic_total = sample.agg(*tally).first()
-    uses = map_batches(sample, _list_terms, "term bigint, toxic boolean")
-    texts, toxic = F.col("texts"), F.col("toxic")
-    apart = _log_likelihood(toxic, texts) + _log_likelihood(toxic_total - toxic, total - texts)
-    evidence = 2 * (apart - _log_likelihood(F.lit(toxic_total), F.lit(total)))
-    telling = uses.groupBy("term").agg(*tally).where(evidence >= _MIN_EVIDENCE)
-    best = telling.orderBy(F.desc(evidence), "term").limit(count)
-    return best.toArrow()["term"].to_numpy().view(np.uint64)
 
+def _trust(clean_uses: np.ndarray, toxic_uses: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """How much each term counts: never 0, and nearer 1 the more clearly it depends on the label.
 
-def _log_likelihood(hits: Column, trials: Column) -> Column:
-    outcomes = (hits, trials - hits)
-    return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0) for count in outcomes)
+    A sample has far more terms than texts. If all counted alike, its texts would be learnt by heart
+    from their rare words, so training hides a term more often the less it is trusted.
+    """
+    clean_total, toxic_total = len(toxic) - toxic.sum(), toxic.sum()
+    apart = _log_likelihood(clean_uses, toxic_uses)
+    apart += _log_likelihood(clean_total - clean_uses, toxic_total - toxic_uses)
+    evidence = 2 * (apart - _log_likelihood(clean_total, toxic_total))
+    return (evidence**2 + 1) / (evidence**2 + _HALF_EVIDENCE**2)
 
 
-def _list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in sliced(batches, "text"):
-        hashes, offsets = _term_hashes(batch["text"])
-        toxic = batch["toxic"].take(owners(np.diff(offsets)))
-        yield {"term": hashes.view(np.int64), "toxic": toxic}
+def _log_likelihood(*counts: np.ndarray) -> np.ndarray:
+    total = np.maximum(sum(counts), 1)
+    return sum(count * np.log(np.maximum(count, 1) / total) for count in counts)

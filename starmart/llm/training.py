@@ -56,3 +56,31 @@ class Adagrad:
         rates = self.rate / np.sqrt(self._squares)
         self.values -= rates * gradient
         self.values -= self.values.clip(-l1 * rates, l1 * rates)
+
+
+class SparseAdagrad:
+    """Adagrad on a few rows of a large table at a time, with L1 and L2 penalties.
+
+    A row pays the penalties of the steps that passed it by when it is next moved.
+    """
+
+    def __init__(self, values: np.ndarray, rate: float, initial_square: float):
+        self.values, self.rate = values, rate
+        self._squares = np.full_like(values, initial_square)
+        self._steps, self._last_moved = 0, np.zeros(len(values), np.int32)
+
+    def step(
+        self, rows: np.ndarray, gradient: np.ndarray, l1: np.ndarray | float = 0.0, l2: float = 0.0
+    ) -> None:
+        """Move the distinct ``rows`` against ``gradient``, which has a row for each."""
+        self._steps += 1
+        elapsed = (self._steps - self._last_moved[rows, None]).astype(self.values.dtype)
+        values = self.values.take(rows, axis=0)
+        gradient = gradient.astype(values.dtype) + l2 * values
+        squares = self._squares.take(rows, axis=0) + gradient**2
+        rates = self.rate / np.sqrt(squares)
+        values = (values - rates * gradient) / (1 + l2 * (elapsed - 1) * rates)
+        if np.any(l1):
+            values -= values.clip(-l1 * elapsed * rates, l1 * elapsed * rates)
+        self.values[rows], self._squares[rows] = values, squares
+        self._last_moved[rows] = self._steps

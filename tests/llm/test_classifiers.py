@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,44 @@ def test_toxicity_learns_pairs_that_no_sum_of_weights_can(spark):
     assert sum((row.score >= 0.5) == pairs.get(phrases[row.doc_id], 0) for row in scored) >= 392
 
 
+def rare_words(rng: random.Random, count: int) -> list[str]:
+    """Strings of letters, made up for the tests to stand for insults or for harmless words."""
+    return ["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(count)]
+
+
+def trained_on(spark, marked: list[tuple[str, int]], **options) -> ToxicityModel:
+    texts, labels = zip(*marked)
+    docs = numbered(spark, texts)
+    return ToxicityModel.train(docs, table(spark, enumerate(labels), LABELS), **options)
+
+
+@pytest.mark.parametrize("ending", ["", " page {}"], ids=["exact", "near"])
+def test_copies_of_a_long_clean_text_do_not_crowd_out_insults(spark, ending):
+    rng = random.Random(4)
+    insults, long_text = rare_words(rng, 20), " ".join(rare_words(rng, 1200))
+    toxic = [f"{prose(rng, 20)} {insults[n % 20]}" for n in range(300)]
+    clean = [prose(rng, 21) for _ in range(700)]
+    marked = [(text, 1) for text in toxic[100:]] + [(text, 0) for text in clean[100:]]
+    model = trained_on(spark, marked + [(long_text + ending.format(n), 0) for n in range(400)])
+    assert np.mean(model.predict(pa.array(toxic[:100])) >= 0.5) >= 0.95
+    assert np.mean(model.predict(pa.array(clean[:100])) >= 0.5) <= 0.02
+
+
+def test_copies_take_one_place_in_the_toxicity_sample(spark):
+    marked = [(word, n % 2) for n, word in enumerate(rare_words(random.Random(5), 40))]
+    texts = pa.array([text for text, _ in marked])
+    once = trained_on(spark, marked, sample_rows=40).predict(texts)
+    copied = trained_on(spark, marked + marked[:1] * 2000, sample_rows=40).predict(texts)
+    assert copied.tolist() == once.tolist()
+
+
+def test_terms_with_little_evidence_still_count(spark):
+    words = rare_words(random.Random(6), 40)
+    model = trained_on(spark, [(word, n % 2) for n, word in enumerate(words)])
+    scores = model.predict(pa.array(words))
+    assert scores[1::2].min() > scores[::2].max()
+
+
 @pytest.mark.parametrize("kind", [QualityModel, ToxicityModel])
 def test_odd_rows_are_scored_and_partitioning_changes_nothing(spark, kind):
     rows = [
