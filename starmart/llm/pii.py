@@ -105,20 +105,19 @@ class PiiModel:
 
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text."""
-        passages = [(n, *found) for n, text in enumerate(texts) for found in suspect_passages(text)]
-        passages.sort(key=lambda passage: passage[2] - passage[1])
+        passages = [(n, found) for n, text in enumerate(texts) for found in suspect_passages(text)]
+        passages.sort(key=lambda each: each[1].stop - each[1].start)
         learned: list[list[Span]] = [[] for _ in texts]
         for batch in _batched(passages):
-            candidates = Candidates.of([texts[n][start:stop] for n, start, stop in batch])
+            candidates = Candidates.of([texts[n][each.start : each.stop] for n, each in batch])
             lattice = self._lattice(candidates, self._rows(candidates))
             for sequence, first, end, label in lattice.best_entities():
-                (n, start, stop), tokens = batch[sequence], candidates.tokens[sequence]
-                span = Span(
-                    _LABELS[label], start + tokens[first][0], start + tokens[end - 1][1], True
-                )
-                # At the edge of a passage a token may be cut; the next passage has it whole.
-                if not (span.start == start > 0 or span.end == stop < len(texts[n])):
-                    learned[n].append(span)
+                (n, passage), tokens = batch[sequence], candidates.tokens[sequence]
+                # Where passages overlap an entity may be cut; the other passage has it whole.
+                if passage.shares_start and first == 0 or passage.shares_end and end == len(tokens):
+                    continue
+                start, stop = passage.start + tokens[first][0], passage.start + tokens[end - 1][1]
+                learned[n].append(Span(_LABELS[label], start, stop, True))
         return [_merged(pattern_spans(text), own) for text, own in zip(texts, learned)]
 
     def _rows(self, candidates: Candidates) -> np.ndarray:

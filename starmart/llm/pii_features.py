@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -16,14 +17,31 @@ from starmart.llm.semi_crf import Segments
 
 MAX_ENTITY_TOKENS = 16
 
+# Letters with case, in any script. Unicode has none beyond its first two planes.
+_UPPER = "".join(filter(str.isupper, map(chr, range(0x20000))))
+_LOWER = "".join(filter(str.islower, map(chr, range(0x20000))))
+
+# A class is matched by table only within the first plane, so this one admits all of the second.
+_MAYBE_UPPER = "".join(each for each in _UPPER if each <= "￿") + "\U00010000-\U0001ffff"
+
 # Every kind of entity has or follows one of these: a digit, one of "@=:", a bracketed "at", or two
 # capitalised words in a row. Text far from all of them holds no candidate.
 _SIGN = re.compile(
-    r"[0-9@=:\[(A-ZÀ-Þ]"
-    r"(?:(?<=[0-9@=:])|(?<=[\[(])at[\])]|(?<=\w)[a-zß-ÿ]++ [A-ZÀ-Þ][a-zß-ÿ.])"
+    rf"[0-9@=:\[({_MAYBE_UPPER}]"
+    r"(?:(?<=[0-9])\w*+|(?<=[@=:])|(?<=[\[(])(?i:at)[\])]"
+    rf"|(?<=[{_UPPER}])[{_LOWER}̀-ͯ]++[^\S\n]++(?=[{_UPPER}][{_LOWER}̀-ͯ.]))"
 )
-_CONTEXT_CHARACTERS = 48
-_PASSAGE_CHARACTERS, _PASSAGE_OVERLAP = 1024, 256
+
+# A window reaches this far to each side of a sign: 48 characters and the rest of the word there, or
+# the longest entity and the two tokens beside it, whichever is more.
+_REACHES = (
+    re.compile(r"(?s).{0,48}\w*+"),
+    re.compile(rf"(?:[^\S\n]*+(?:\w++|\S)){{0,{MAX_ENTITY_TOKENS + 2}}}"),
+)
+_PASSAGE_TOKENS, _OVERLAP_TOKENS = 384, 96
+
+# The tokens of a longer passage may be huge, and are not kept in the cache.
+_CACHED_CHARACTERS = 4096
 
 _TOKEN = re.compile(r"\w+|\n|\S")
 _BORDER = "\n"
@@ -38,22 +56,47 @@ _SORTS = ("9", "a", "A", "Aa", "mixed", "at", "dot", *"@.-:+(/\n", "other")
 _WORD_SORTS = (1 << _SORTS.index("@")) - 1
 
 
-def suspect_passages(text: str) -> Iterator[tuple[int, int]]:
+class Passage(NamedTuple):
+    """A range of whole tokens, and whether another passage overlaps its start and its end."""
+
+    start: int
+    stop: int
+    shares_start: bool = False
+    shares_end: bool = False
+
+
+def suspect_passages(text: str) -> Iterator[Passage]:
     """The ranges of a text that can hold an entity. Long ones are cut into overlapping passages."""
-    start = stop = 0
+    for start, stop in _windows(text):
+        shares_start, starts = False, []
+        for token in _TOKEN.finditer(text, start, stop) if stop - start > _PASSAGE_TOKENS else ():
+            starts.append(token.start())
+            if len(starts) == _PASSAGE_TOKENS and token.end() < stop:
+                yield Passage(start, token.end(), shares_start, True)
+                starts = starts[-_OVERLAP_TOKENS:]
+                start, shares_start = starts[0], True
+        yield Passage(start, stop, shares_start)
+
+
+def _windows(text: str) -> Iterator[tuple[int, int]]:
+    """The surroundings of the signs, joined where they meet."""
+    backwards, start, stop = text[::-1], 0, 0
     for sign in _SIGN.finditer(text):
-        if sign.start() - _CONTEXT_CHARACTERS > stop:
-            if stop:
-                yield start, stop
-            start = sign.start() - _CONTEXT_CHARACTERS
-        stop = min(len(text), sign.end() + _CONTEXT_CHARACTERS)
-        while stop - start > _PASSAGE_CHARACTERS:
-            yield start, start + _PASSAGE_CHARACTERS
-            start += _PASSAGE_CHARACTERS - _PASSAGE_OVERLAP
+        if sign.start() > stop:
+            first = len(text) - _reach(backwards, len(text) - sign.start())
+            if first > stop:
+                if stop:
+                    yield start, stop
+                start = first
+        stop = max(stop, _reach(text, sign.end()))
     if stop:
         yield start, stop
 
 
+def _reach(text: str, position: int) -> int:
+    return max(pattern.match(text, position).end() for pattern in _REACHES)
+
+
 @dataclass(frozen=True)
 class Candidates:
     """The segments of some passages: every single token, and every run that could be an entity.
@@ -79,7 +122,8 @@ class Candidates:
         for passage in passages:
             matches = list(_TOKEN.finditer(passage))
             ends = {match.end() for match in matches}
-            rows += [(*_describe(match[0]), match.start() in ends) for match in matches] + border
+            describe = _describe if len(passage) <= _CACHED_CHARACTERS else _describe.__wrapped__
+            rows += [(*describe(match[0]), match.start() in ends) for match in matches] + border
             tokens.append([match.span() for match in matches])
 
         lengths = np.array([len(own) for own in tokens])

@@ -118,6 +118,20 @@ def test_long_dense_texts_are_searched_to_the_end(model):
     assert [span[:3] for span in spans] == [("phone", 38 * n + 19, 38 * n + 33) for n in range(400)]
 
 
+@pytest.mark.parametrize("name", ["Paweł Nowak", "Łucja Żak", "Иван Петров", "Νίκος Παππάς"])
+def test_names_are_found_in_any_script_with_capitals(model, name):
+    (spans,) = model.spans([f"write to Dr. {name} about it"])
+    assert spans == [("name", 13, 13 + len(name), True)]
+
+
+@pytest.mark.parametrize("letters", [48, 60, 400, 6000])
+@pytest.mark.parametrize("filler", ["and so on ", "and 7 more "], ids=["sparse", "dense"])
+def test_long_secrets_are_found_whole_in_the_middle_of_a_text(model, letters, filler):
+    heads = [f"{filler * count}password=" for count in range(120, 132)]
+    found = model.spans([f"{head}{'qXzK' * (letters // 4)} {filler * 60}" for head in heads])
+    assert found == [[("secret", len(head), len(head) + letters, True)] for head in heads]
+
+
 def test_odd_rows_and_empty_tables(spark, model):
     rows = [*enumerate([*ODD_TEXTS, prose(random.Random(5), 5000)]), *[(None, "at 10.0.0.1")] * 2]
     found = in_order(model.find(table(spark, rows).withColumn("spans", F.lit(0))))
