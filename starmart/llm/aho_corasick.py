@@ -41,15 +41,19 @@ class Automaton(NamedTuple):
                 _edge_keys(parents, labels), return_index=True, return_inverse=True
             )
             reached[growing] = state_count + edge
-            levels.append((state_count + np.arange(len(edges)), parents[first], labels[first]))
+            levels.append((state_count, parents[first].astype(np.int32)))
             keys.append(edges)
             state_count += len(edges)
 
+        # Indexing the edges takes the most memory, so it comes before the arrays of the states.
+        keys = np.concatenate(keys)
+        table, by_state = KeyTable.of(keys), np.argsort(reached)
         endings = np.bincount(reached, minlength=state_count)
         depth, failure, report = np.zeros((3, state_count), np.int32)
-        table, by_state = KeyTable.of(np.concatenate(keys)), np.argsort(reached)
         automaton = cls(*table, depth, failure, report, offsets_of(endings), by_state)
-        for level, (states, parents, labels) in enumerate(levels):
+        for level, (first_state, parents) in enumerate(levels):
+            states = first_state + np.arange(len(parents))
+            labels = keys[states - 1] - _edge_keys(parents, np.uint64(0))
             depth[states] = level + 1
             failure[states] = automaton._step(failure[parents], labels) if level else _ROOT
             report[states] = np.where(endings[states] > 0, states, report[failure[states]])

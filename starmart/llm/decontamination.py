@@ -1,13 +1,14 @@
-"""Finding benchmark passages in a corpus with one scan of each text.
+"""Finding benchmark passages in a corpus with one scan of each text per automaton.
 
 Texts are normalised to their words: A-Z is lower-cased, and every ASCII character but a letter or
 a digit separates. All windows of consecutive words of the benchmark's questions and answers go into
-one Aho-Corasick automaton, which tasks memory-map. The corpus is neither shuffled nor joined.
+an Aho-Corasick automaton, one for each part of a large benchmark. Tasks compile and memory-map the
+automata. The corpus is neither shuffled nor joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -19,8 +20,10 @@ from starmart.llm.aho_corasick import Automaton
 from starmart.llm.arrays import as_lists, owners, ranges, segment_sums, true_runs
 from starmart.llm.corpus import text_of
 from starmart.llm.storage import MappedArrays
-from starmart.llm.tasks import Columns, annotate
+from starmart.llm.tasks import Columns, annotate, each_group, grouped, map_batches
 from starmart.llm.words import AT_PUNCTUATION, Words
+from starmart.sources.files import qualify
+from starmart.sources.scratch import shared_folder
 
 _SCHEMA = (
     "n_words bigint, n_hit bigint, items array<string>, spans array<struct<start: int, end: int>>"
@@ -39,7 +42,7 @@ def find_contamination(
     text_column: str = "text",
     item_id_column: str = "item_id",
     item_columns: Sequence[str] = ("text",),
-    automaton_bytes: int = 2 << 20,
+    automaton_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Add to each row what its text shares with the benchmark.
 
@@ -55,7 +58,8 @@ def find_contamination(
     Null and empty texts have no words, on either side. An item without an ID hits words but is not
     listed. Rows are judged one by one and whole, so repeated rows get the same result, and no rows
     give none. A benchmark of over ``automaton_bytes`` of text is compiled in parts of about that
-    size, which bounds memory and changes no result.
+    size, which bounds a task's memory and changes no result. Each text is then read and split into
+    words once, and its words are scanned once per part.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
@@ -66,22 +70,31 @@ def find_contamination(
     text_bytes = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     part_count = -(-text_bytes // automaton_bytes)
     part_of_item = F.pmod(F.xxhash64("item", "text"), F.lit(part_count))
-    parts = [_compile(items.where(part_of_item == n), window_words) for n in range(part_count)]
+    by_part = grouped(items.withColumn("part", part_of_item), "part")
+    spark = benchmark.sparkSession
+    folder = qualify(spark, shared_folder(spark))
+    written = map_batches(by_part, _compile_parts, "path string", window_words, folder)
+    parts = [MappedArrays(row.path).distribute(spark) for row in written.collect()]
 
     found = annotate(docs, text_of(text_column), partial(_scan, parts), _SCHEMA, _SLICE_BYTES)
     hits, words = F.col("n_hit"), F.col("n_words")
     return found.withColumn("contaminated", (hits > 0) & (100 * hits >= min_hit_percent * words))
 
 
-def _compile(items: DataFrame, window_words: int) -> MappedArrays:
-    table = items.toArrow()
-    words = Words.of(table["text"].combine_chunks(), AT_PUNCTUATION)
+def _compile_parts(
+    batches: Iterable[pa.RecordBatch], window_words: int, folder: str
+) -> Iterator[Columns]:
+    for items in each_group(batches, "part"):
+        yield {"path": [MappedArrays.write(folder, _compile(items, window_words)).path]}
+
+
+def _compile(items: pa.RecordBatch, window_words: int) -> Columns:
+    words = Words.of(items["text"], AT_PUNCTUATION)
     sizes = np.minimum(words.counts, window_words)
     windows = np.where(sizes > 0, words.counts - sizes + 1, 0)
     item = owners(windows)
     automaton = Automaton.of(words.hashes(), ranges(words.offsets[:-1], windows), sizes[item])
-    names = {"window_items": item, "item_ids": table["item"].combine_chunks()}
-    return MappedArrays.publish(items.sparkSession, automaton._asdict() | names)
+    return automaton._asdict() | {"window_items": item, "item_ids": items["item"]}
 
 
 def _scan(parts: Sequence[MappedArrays], texts: pa.Array) -> Columns:

@@ -54,18 +54,28 @@ class MappedArrays:
         cls, spark: SparkSession, arrays: Mapping[str, np.ndarray | pa.Array]
     ) -> MappedArrays:
         """Write arrays to the shared folder. Unless that is mounted, executors get a copy."""
-        row = pa.record_batch(
-            {name: as_lists(array, np.array([0, len(array)])) for name, array in arrays.items()}
-        )
         content = pa.BufferOutputStream()
-        with pa.ipc.new_file(content, row.schema) as writer:
-            writer.write(row)
-        path = files.qualify(spark, f"{shared_folder(spark)}/model-{uuid.uuid4().hex}.arrow")
+        _write_arrays(content, arrays)
+        path = files.qualify(spark, _new_model_path(shared_folder(spark)))
         files.create_file(spark, path, content.getvalue().to_pybytes())
-        if not path.startswith("file:"):
-            spark.sparkContext.addFile(path)
+        return cls(path).distribute(spark)
+
+    @classmethod
+    def write(cls, folder: str, arrays: Mapping[str, np.ndarray | pa.Array]) -> MappedArrays:
+        """In a task, write arrays to a new file in a qualified folder, to ``distribute`` later."""
+        path = _new_model_path(folder)
+        file_system, file = locate(path)
+        file_system.create_dir(file.rpartition("/")[0])
+        with file_system.open_output_stream(file) as stream:
+            _write_arrays(stream, arrays)
         return cls(path)
 
+    def distribute(self, spark: SparkSession) -> MappedArrays:
+        """Have executors fetch a copy of the file, unless its folder is mounted."""
+        if not self.path.startswith("file:"):
+            spark.sparkContext.addFile(self.path)
+        return self
+
     def open(self) -> dict[str, np.ndarray | pa.Array]:
         """Map the file. Numbers come as NumPy arrays and strings as Arrow arrays, uncopied."""
         if self.path.startswith("file:"):
@@ -78,3 +88,15 @@ class MappedArrays:
             name: array.to_numpy() if pa.types.is_primitive(array.type) else array
             for name, array in arrays.items()
         }
+
+
+def _new_model_path(folder: str) -> str:
+    return f"{folder}/model-{uuid.uuid4().hex}.arrow"
+
+
+def _write_arrays(stream: pa.NativeFile, arrays: Mapping[str, np.ndarray | pa.Array]) -> None:
+    row = pa.record_batch(
+        {name: as_lists(array, np.array([0, len(array)])) for name, array in arrays.items()}
+    )
+    with pa.ipc.new_file(stream, row.schema) as writer:
+        writer.write(row)

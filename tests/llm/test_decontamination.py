@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm.aho_corasick import Automaton
 from starmart.llm.decontamination import find_contamination
 from tests.llm.texts import ODD_TEXTS, in_order, numbered, prose, table
 
@@ -52,6 +53,18 @@ def test_planted_passages_are_found_however_the_benchmark_is_divided(spark, auto
     assert results(found) == [searched(text, items, 13) for text in texts]
 
 
+def test_automata_are_compiled_in_tasks(spark, monkeypatch):
+    # Tasks run in other processes, which import the class as it is.
+    monkeypatch.setattr(Automaton, "of", lambda *_: pytest.fail("compiled outside a task"))
+    rng = random.Random(3)
+    items = [(number, prose(rng, 30)) for number in range(20)]
+    texts = [f"before {item} after" for _, item in items]
+    found = find_contamination(
+        numbered(spark, texts), table(spark, items, ITEMS), automaton_bytes=900
+    )
+    assert results(found) == [searched(text, items, 13) for text in texts]
+
+
 def test_windows_that_overlap_and_contain_each_other_are_all_found(spark):
     rng = random.Random(2)
     items = [(n, " ".join(rng.choices("abc", k=rng.randint(3, 9)))) for n in range(15)]
