@@ -159,3 +159,8 @@ def salted_join(
 def is_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether Spark broadcasts a table of this many bytes by itself."""
     return size <= spark._jconf.autoBroadcastJoinThreshold()
+
+
+def may_broadcast(spark: SparkSession, keys: int) -> bool:
+    """Whether rows as large as this many keys may be broadcast; never if the session forbids it."""
+    return keys <= MAX_BROADCAST_KEYS and is_broadcast(spark, 0)

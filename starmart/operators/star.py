@@ -55,13 +55,16 @@ def lines_with(lines: DataFrame, name: str, value: int | str) -> DataFrame:
     return lines.where(F.col(name) == value)
 
 
+def is_small(star: Snapshot, dimension: StarTable, new_rows: int = 0) -> bool:
+    """Whether Spark broadcasts a dimension by itself, even with some rows added."""
+    return is_broadcast(star.spark, star.size(dimension) + new_rows * _BYTES_PER_ROW)
+
+
 def keys_to_salt(
     lines: DataFrame, star: Snapshot, dimension: StarTable, keys: Sequence[str], new_rows: int = 0
 ) -> list[tuple[int, int]]:
     """The ``frequent_keys`` of lines that are about to meet a dimension too large to broadcast."""
-    if is_broadcast(star.spark, star.size(dimension) + new_rows * _BYTES_PER_ROW):
-        return []
-    return frequent_keys(lines, keys)
+    return [] if is_small(star, dimension, new_rows) else frequent_keys(lines, keys)
 
 
 def with_attributes(

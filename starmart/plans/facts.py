@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,13 @@ from starmart.functions.text import names_where
 from starmart.model import DIM_DATE, FACT_ORDER_LINES, MEASURES, ORDER_DATES
 from starmart.operators.dedup import keep_last
 from starmart.operators.joins import KeySet
+from starmart.operators.lookup import KeyLookup, with_looked_up_keys
 from starmart.operators.merge import OLD_PARTITION, MergeCounts
 from starmart.plans.held import HELD_LINES
 from starmart.plans.load import Load
 from starmart.plans.orders import (
     OrderLoadReport,
+    key_lookups,
     merge_dimensions,
     merge_fact,
     screen_feed,
@@ -28,16 +31,33 @@ from starmart.sources.warehouse import Snapshot, Warehouse
 CORRECTABLE = ("order_date_key", "ship_date_key", *MEASURES, "days_to_ship")
 
 
-def with_missing_keys(lines: DataFrame, star: Snapshot) -> DataFrame:
-    """Look up all six references, and name in ``missing_keys`` those that have no row."""
-    lines = with_dimension_keys(lines, star)
-    found = {name: name for name in FACT_ORDER_LINES.references}
+def with_missing_keys(
+    lines: DataFrame, star: Snapshot, deferred: Sequence[KeyLookup] = ()
+) -> DataFrame:
+    """Look up all six references, and name in ``missing_keys`` those that have no row.
+
+    The ``deferred`` lookups only tell whether there is a row, and add no key yet.
+    """
+    lines = with_dimension_keys(lines, star, deferred=deferred)
+    missing = {name: F.isnull(name) for name in FACT_ORDER_LINES.references}
     for name in ("order_date_key", "ship_date_key"):
-        found[name] = f"has_{name}"
-        days = star.read(DIM_DATE).selectExpr(f"date_key AS {name}", f"true AS {found[name]}")
-        lines = lines.join(days, name, "left")
-    missing = names_where({name: F.isnull(flag) for name, flag in found.items()})
-    return lines.withColumn("missing_keys", missing)
+        days = star.read(DIM_DATE).selectExpr(f"date_key AS {name}", f"true AS has_{name}")
+        lines, missing[name] = lines.join(F.broadcast(days), name, "left"), F.isnull(f"has_{name}")
+    for lookup in deferred:
+        name = lookup.dimension.primary_key
+        lines, missing[name] = lookup.flag_missing(lines, f"no_{name}"), F.isnotnull(f"no_{name}")
+    return lines.withColumn("missing_keys", names_where(missing))
+
+
+def _ready_and_waiting(load: Load, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that have all their keys, with those keys, and the others with what they lack.
+
+    Waiting lines keep all their cells, so they meet only the missing keys of a large dimension.
+    """
+    lookups = key_lookups(load, lines)
+    judged = with_missing_keys(lines, load.draft, lookups)
+    ready = with_looked_up_keys(judged.where("missing_keys = ''"), lookups)
+    return ready, judged.where("missing_keys != ''").selectExpr(*HELD_LINES.columns)
 
 
 def load_ready_lines(feed: DataFrame, warehouse: Warehouse) -> OrderLoadReport:
@@ -48,9 +68,9 @@ def load_ready_lines(feed: DataFrame, warehouse: Warehouse) -> OrderLoadReport:
     """
     with Load(warehouse, out_of_order=True) as load:
         lines = screen_feed(load, feed)
-        keyed = with_missing_keys(lines.valid, load.draft)
-        load.record(HELD_LINES, keyed.where("missing_keys != ''"))
-        merge_fact(load, keyed.where("missing_keys = ''"), lines.row_ids)
+        ready, waiting = _ready_and_waiting(load, lines.valid)
+        load.record(HELD_LINES, waiting)
+        merge_fact(load, ready, lines.row_ids)
         load.publish()
         return OrderLoadReport.of(load, lines)
 
@@ -59,11 +79,10 @@ def release_held_lines(warehouse: Warehouse) -> MergeCounts:
     """Move the held lines whose dimension rows have arrived into the fact; the others wait on."""
     held = warehouse.read(HELD_LINES)
     with Load(warehouse, out_of_order=True) as load:
-        keyed = with_missing_keys(as_loadable(held), load.draft)
-        waiting = keyed.where("missing_keys != ''").selectExpr(*HELD_LINES.columns)
+        ready, waiting = _ready_and_waiting(load, as_loadable(held))
         load.before_publishing(partial(load.draft.replace, HELD_LINES, waiting))
         row_ids = KeySet(held.selectExpr("row_id AS source_row_id"), held.count())
-        changes = merge_fact(load, keyed.where("missing_keys = ''"), row_ids)
+        changes = merge_fact(load, ready, row_ids)
         load.publish()
         return changes.counts
 

@@ -22,8 +22,8 @@ from starmart.model import (
     FACT_ORDER_LINES,
     KEYED_DIMENSIONS,
     LINE_ORIGIN_FIELDS,
-    MEASURES,
     ORDER_CELL_FIELDS,
+    ORDER_DATES,
     ORDER_TABLES,
     TEXT,
     StarTable,
@@ -32,8 +32,9 @@ from starmart.model import (
 )
 from starmart.operators.dedup import ARRIVAL, first_sightings, keep_first_of_last_batch, keep_last
 from starmart.operators.joins import KeySet, salted_join
+from starmart.operators.lookup import KeyLookup
 from starmart.operators.merge import Changes, MergeCounts
-from starmart.operators.star import keys_to_salt
+from starmart.operators.star import is_small, keys_to_salt
 from starmart.plans.held import drop_superseded
 from starmart.plans.load import Load, Upsert
 from starmart.plans.screening import ScreenedLines, screen, valid_lines
@@ -90,15 +91,21 @@ def fact_rows(keyed: DataFrame) -> DataFrame:
 
 
 def with_dimension_keys(
-    lines: DataFrame, star: Snapshot, unwritten: Iterable[Changes] = ()
+    lines: DataFrame,
+    star: Snapshot,
+    unwritten: Iterable[Changes] = (),
+    deferred: Sequence[KeyLookup] = (),
 ) -> DataFrame:
     """Look up each line's four surrogate keys by natural key; null where there is no row.
 
     Rows that ``unwritten`` changes insert are found too. Spark broadcasts a dimension whose files
-    are small enough. A larger one is shuffled, with its very frequent keys salted.
+    are small enough. A larger one is shuffled, with its very frequent keys salted, unless it is
+    left to one of the ``deferred`` lookups.
     """
     keyed, growing = lines, {each.table: each for each in unwritten if each.counts.inserted}
     for dimension in KEYED_DIMENSIONS:
+        if any(each.dimension is dimension for each in deferred):
+            continue
         key, new_rows = dimension.natural_key, 0
         stored = star.read(dimension).select(dimension.primary_key, *key)
         if changes := growing.get(dimension):
@@ -109,6 +116,19 @@ def with_dimension_keys(
     return keyed
 
 
+def key_lookups(load: Load, lines: DataFrame) -> list[KeyLookup]:
+    """Lookups for the keys of ``lines`` in the dimensions that Spark would shuffle them for."""
+
+    def prepare(dimension: StarTable) -> KeyLookup | None:
+        if is_small(load.draft, dimension):
+            return None
+        key = dimension.match_key
+        used = lines.select(key).distinct().join(load.draft.read(dimension), key, "left")
+        return KeyLookup.of(dimension, used, load.scratch)
+
+    return list(filter(None, load.together(*(partial(prepare, each) for each in KEYED_DIMENSIONS))))
+
+
 def screen_feed(load: Load, feed: DataFrame) -> ScreenedLines:
     """Parse a raw feed once for all steps of a load, and put its invalid lines into quarantine."""
     lines = screen(load.warehouse.spark, feed, load.scratch.new_path())
@@ -194,7 +214,8 @@ def load_dimensions(
     with Load(warehouse) as load:
         lines = valid_lines(feed)
         if len(dimensions) > 1:
-            lines = load.scratch.materialize(lines.drop("order_id", *MEASURES))
+            cells = (name for each in KEYED_DIMENSIONS for name in each.columns[1:])
+            lines = load.scratch.materialize(lines.select(*cells, *ORDER_DATES, ARRIVAL))
         merge_dimensions(load, lines, feed.count(), dimensions)
         load.publish()
         return load.counts

@@ -7,7 +7,7 @@ import pytest
 
 from starmart.session import build_session
 from starmart.sources.warehouse import Warehouse
-from tests import awkward, rows
+from tests import awkward, rows, traffic
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +68,24 @@ def sources(tmp_path_factory) -> dict[str, str]:
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse."""
     return Warehouse.create(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def outgrown_star(tmp_path, settings) -> str:
+    """A tiny star whose dimensions all count as too large for Spark to broadcast by itself."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    return traffic.tiny_star(tmp_path / "source")
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plan of everything that is written during the test."""
+    frame_class, plans = type(spark.range(0)), []
+    writer_of = frame_class.write.fget
+
+    def noting_the_plan(frame):
+        plans.append(traffic.plan_of(frame))
+        return writer_of(frame)
+
+    monkeypatch.setattr(frame_class, "write", property(noting_the_plan))
+    return plans
