@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators import bitsets
 from starmart.operators.concurrency import run_together
 from starmart.operators.unions import union_all
 from starmart.sources.tables import small_table
@@ -56,7 +57,7 @@ class KeySet:
     """The columns of some keys, with an upper bound on their number.
 
     A few keys are broadcast, so that a small batch filters a huge table while it is scanned. Text
-    and composite keys travel as a 64-bit hash.
+    and composite keys travel as a 64-bit hash, and many 64-bit keys as a bit set if that is small.
     """
 
     keys: DataFrame
@@ -64,6 +65,8 @@ class KeySet:
 
     def remove_from(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of these 64-bit keys. Too many to broadcast are shuffled."""
+        if self.size > MAX_BROADCAST_KEYS and self._words is not None:
+            return self._sift(rows, members=False)
         keys = F.broadcast(self.keys) if self.size <= MAX_BROADCAST_KEYS else self.keys
         return rows.join(keys, self.keys.columns, "left_anti") if self.size else rows
 
@@ -73,6 +76,9 @@ class KeySet:
         Some or all such rows may stay, so what follows must not rely on the filter. ``stored``
         describes the table as it was before these keys arrived.
         """
+        are_many = self.size > min(MAX_BROADCAST_KEYS, stored.rows / _MIN_ROWS_PER_KEY)
+        if are_many and bitsets.is_worth_packing(stored.rows) and self._words is not None:
+            return self._sift(rows, members=True)
         if self.size <= MAX_BROADCAST_KEYS:
             return self._filter(rows, stored)
         name, *others = self.keys.columns
@@ -86,11 +92,23 @@ class KeySet:
     def prefilter(self, rows: DataFrame) -> DataFrame:
         """If the keys can be broadcast, drop nearly all rows that have none of them."""
         if self.size > MAX_BROADCAST_KEYS:
-            return rows
+            return rows if self._words is None else self._sift(rows, members=True)
         hashed = F.xxhash64(*self.keys.columns)
         wanted = F.broadcast(self.keys.select(hashed.alias("_wanted")))
         return rows.join(wanted, hashed == F.col("_wanted"), "left_semi")
 
+    @cached_property
+    def _words(self) -> DataFrame | None:
+        """The keys as a bit set, if they are one 64-bit column and the set may be broadcast."""
+        (name, kind), *others = self.keys.dtypes
+        if others or kind != "bigint":
+            return None
+        words = bitsets.packed(self.keys, name)
+        return words if may_broadcast(words.sparkSession, words.count()) else None
+
+    def _sift(self, rows: DataFrame, members: bool) -> DataFrame:
+        return bitsets.sift(rows, self.keys.columns[0], self._words, members)
+
     @classmethod
     def _distinct(cls, keys: DataFrame) -> KeySet:
         return cls(keys.distinct(), keys.distinct().count())

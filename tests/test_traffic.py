@@ -9,9 +9,10 @@ from starmart import model
 from starmart.operators import joins, lookup
 from starmart.plans import jobs
 from starmart.sources.scratch import Scratch
+from starmart.sources.tables import small_table
 from tests.comparing import rows_of
 from tests.rows import frame
-from tests.traffic import shuffles
+from tests.traffic import plan_of, shuffles
 
 KEYS = ("order_line_key", "source_row_id", "customer_key", "product_key", "sales")
 LOADED = [(1, 1, 1, 1, 7), (2, 3, 2, 1, 10), (3, 2, 1, 2, 10)]
@@ -31,3 +32,17 @@ def test_keys_that_share_a_hash_are_not_looked_up_by_it(spark, monkeypatch):
     used = frame(spark, model.DIM_CUSTOMER, (1, "C-1"), (None, "C-2"))
     with Scratch(spark) as scratch:
         assert lookup.KeyLookup.of(model.DIM_CUSTOMER, used, scratch) is None
+
+
+def test_many_neighbouring_keys_filter_a_table_without_shuffling_it(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 20)
+    ids = [-(2**63), 2**63 - 1, None, *range(-200, 200)]
+    wanted = {-(2**63), 2**63 - 1, *range(-199, 200, 3)}
+    table = small_table(spark, list(enumerate(ids)), "n int, id bigint")
+    keys = joins.KeySet(small_table(spark, [(key,) for key in (*wanted, None)], "id bigint"), 200)
+
+    kept, others = keys.narrow(table, joins.Extent(10**6, {"id": 199})), keys.remove_from(table)
+    assert rows_of(kept) == [row for row in enumerate(ids) if row[1] in wanted]
+    assert rows_of(others) == [row for row in enumerate(ids) if row[1] not in wanted]
+    assert not shuffles([plan_of(kept), plan_of(others)], "n")
