@@ -17,6 +17,9 @@ from starmart.sources.tables import small_table
 # Up to this many 64-bit keys are sent to every executor, where they take about 200 MB.
 MAX_BROADCAST_KEYS = 4_000_000
 
+# What one of those keys takes, and so the unit in which wider rows count against that bound.
+_BYTES_PER_KEY = 50
+
 # Filtering a table ahead of a join pays only if it has at least so many rows per wanted key.
 _MIN_ROWS_PER_KEY = 4
 
@@ -182,3 +185,11 @@ def is_broadcast(spark: SparkSession, size: int) -> bool:
 def may_broadcast(spark: SparkSession, keys: int) -> bool:
     """Whether rows as large as this many keys may be broadcast; never if the session forbids it."""
     return keys <= MAX_BROADCAST_KEYS and is_broadcast(spark, 0)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows of a 64-bit key and some values may be broadcast, going by their real size."""
+    texts = [f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    width = " + ".join([f"{_BYTES_PER_KEY + 8 * len(rows.columns)}L", *texts])
+    (size,) = rows.selectExpr(f"nvl(sum({width}), 0)").first()
+    return may_broadcast(rows.sparkSession, size // _BYTES_PER_KEY)

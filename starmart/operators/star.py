@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import key_of
 from starmart.functions.metrics import ADDITIVE_COLUMNS, DISTINCT_METRICS, metrics
 from starmart.model import FACT_ORDER_LINES, StarTable
-from starmart.operators.joins import frequent_keys, is_broadcast, salted_join
+from starmart.operators.joins import fits_broadcast, frequent_keys, is_broadcast, salted_join
 from starmart.sources.warehouse import Snapshot
 
 # Every attribute, with the fact column that leads to it and its name in the dimension. Calendar
@@ -68,13 +68,20 @@ def keys_to_salt(
 
 
 def with_attributes(
-    lines: DataFrame, star: Snapshot, names: Collection[str], how: str = "inner"
+    lines: DataFrame,
+    star: Snapshot,
+    names: Collection[str],
+    how: str = "inner",
+    measure: bool = False,
 ) -> DataFrame:
     """Add dimension attributes, joining only the dimensions needed.
 
     Spark broadcasts a dimension whose files are small enough. A larger one is shuffled, with its
     very frequent keys salted by row ID; subtotals have none, and no frequent keys either. The
     dimensions that grow are joined first, while the rows are still narrow.
+
+    Where shuffling the lines is costly, ``measure`` spends a pass over the wanted columns of a
+    larger dimension, and broadcasts them if they alone are small enough.
     """
     wanted, joined, row_id = defaultdict(list), lines, "source_row_id"
     for name in names:
@@ -83,6 +90,9 @@ def with_attributes(
     for key in sorted(wanted, key=lambda each: each not in _GROWING_KEYS):
         dimension = FACT_ORDER_LINES.references[key]
         rows = star.read(dimension).selectExpr(f"{dimension.primary_key} AS {key}", *wanted[key])
+        if measure and not is_small(star, dimension) and fits_broadcast(rows):
+            joined = joined.join(F.broadcast(rows), key, how)
+            continue
         frequent = keys_to_salt(lines, star, dimension, [key]) if row_id in lines.columns else []
         joined = salted_join(joined, rows, [key], how, frequent, row_id)
     return joined

@@ -142,8 +142,8 @@ def order_batch_withdrawal(
     last_two = feed.select("batch_date").distinct().orderBy(F.desc("batch_date")).take(2)
     if last_two:
         withdraw_batch(feed, batch_date or last_two[-1].batch_date, original, warehouse)
-    attributes = ["segment", "sub_category", "region"]
-    lines = with_attributes(warehouse.read(FACT_ORDER_LINES), warehouse, attributes, how="left")
+    fact, attributes = warehouse.read(FACT_ORDER_LINES), ["segment", "sub_category", "region"]
+    lines = with_attributes(fact, warehouse, attributes, how="left", measure=True)
     return lines.select(*FACT_ORDER_LINES.columns, *attributes)
 
 

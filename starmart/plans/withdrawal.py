@@ -8,7 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import DATE, FACT_ORDER_LINES, ORDER_TABLES, TEXT, StarTable, Table, column
+from starmart.model import (
+    DATE,
+    FACT_ORDER_LINES,
+    KEYED_DIMENSIONS,
+    ORDER_TABLES,
+    TEXT,
+    StarTable,
+    Table,
+    column,
+)
 from starmart.operators.dedup import VERSION
 from starmart.operators.joins import KeySet
 from starmart.plans.load import Load
@@ -48,15 +57,19 @@ def withdraw_batch(
 def _undo(load: Load, table: StarTable, lines: DataFrame, day: date, original: Snapshot) -> None:
     key, values, is_wrong = table.match_key, F.struct(*table.attributes), F.col("batch_date") == day
     touched = load.scratch.materialize(lines.where(is_wrong).select(key).distinct())
-    others = lines.where(~is_wrong).join(touched, key, "left_semi")
+    keys = KeySet(touched, touched.count())
+    others = keys.prefilter(lines.where(~is_wrong))
     if table is FACT_ORDER_LINES:
+        unused = (name for dimension in KEYED_DIMENSIONS for name in dimension.attributes)
+        others = load.scratch.materialize(others.drop(*unused).join(touched, key, "left_semi"))
         resent = fact_rows(with_dimension_keys(others, load.warehouse))
     else:
-        resent = dimension_rows(others, table)
+        # Most lines share a dimension row with the batch, so they are reduced before the join.
+        resent = dimension_rows(others, table).join(touched, key, "left_semi")
     resent = load.scratch.materialize(resent.select(*key, VERSION, values.alias("resent")))
     _forget_positions(load, POSITIONS[table], day, resent)
 
-    narrow = partial(KeySet(touched, touched.count()).narrow, stored=load.extent(table))
+    narrow = partial(keys.narrow, stored=load.extent(table))
     outgoing = (
         narrow(load.draft.locate(table))
         .join(touched, key, "left_semi")

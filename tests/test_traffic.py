@@ -46,3 +46,12 @@ def test_many_neighbouring_keys_filter_a_table_without_shuffling_it(spark, setti
     assert rows_of(kept) == [row for row in enumerate(ids) if row[1] in wanted]
     assert rows_of(others) == [row for row in enumerate(ids) if row[1] not in wanted]
     assert not shuffles([plan_of(kept), plan_of(others)], "n")
+
+
+def test_a_withdrawal_shuffles_only_reduced_lines_and_not_its_result(
+    spark, outgrown_star, written_plans
+):
+    fact = jobs.order_batch_withdrawal(spark, outgrown_star)
+    assert rows_of(fact, *KEYS) == [(1, 1, 1, 1, 5), *LOADED[1:]]
+    assert not shuffles(written_plans, "customer_name", "_arrival")
+    assert not shuffles([plan_of(fact)])
