@@ -44,7 +44,8 @@ class Changes:
     """The inserted and changed ``rows`` of a table, and what else follows from a merge.
 
     ``stale_folders`` held the changed rows, ``positions`` are the feed positions to remember, if
-    any, and ``extent`` is that of the table afterwards.
+    any, and ``extent`` is that of the table afterwards. ``keys`` holds the primary and match key of
+    every submitted row, changed or not.
     """
 
     table: StarTable
@@ -53,6 +54,7 @@ class Changes:
     stale_folders: set[int]
     positions: DataFrame | None
     extent: Extent
+    keys: DataFrame
 
     @property
     def inserted_rows(self) -> DataFrame:
@@ -129,4 +131,5 @@ def settle(compared: DataFrame, table: StarTable, before: Extent, scratch: Scrat
     positions = settled.where(IS_NEWER) if any(row.is_newer for row in tally) else None
     stale = {row[FOLDER] for row in tally if row[ACTION] == "changed"}
     after = Extent(before.rows + counts.inserted, highest)
-    return Changes(table, rows, counts, stale, positions, after)
+    keys = settled.where(f"{ACTION} = 'unchanged'").unionByName(rows).select(key, *table.match_key)
+    return Changes(table, rows, counts, stale, positions, after, keys)

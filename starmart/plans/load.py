@@ -54,7 +54,7 @@ class Load:
         self.warehouse = warehouse
         self.out_of_order = out_of_order
         self.draft = warehouse.begin()
-        self.scratch = Scratch(warehouse.spark)
+        self.scratch = Scratch(warehouse.spark, compact=True)
         self.counts: dict[str, MergeCounts] = {}
         self._pending: list[Future] = []
         self._extents_by_paths: dict[tuple[str, ...], Extent] = {}

@@ -32,7 +32,7 @@ from starmart.model import (
 )
 from starmart.operators.dedup import ARRIVAL, first_sightings, keep_first_of_last_batch, keep_last
 from starmart.operators.joins import KeySet, salted_join
-from starmart.operators.lookup import KeyLookup
+from starmart.operators.lookup import KeyLookup, with_looked_up_keys
 from starmart.operators.merge import Changes, MergeCounts
 from starmart.operators.star import is_small, keys_to_salt
 from starmart.plans.held import drop_superseded
@@ -116,12 +116,19 @@ def with_dimension_keys(
     return keyed
 
 
-def key_lookups(load: Load, lines: DataFrame) -> list[KeyLookup]:
-    """Lookups for the keys of ``lines`` in the dimensions that Spark would shuffle them for."""
+def key_lookups(load: Load, lines: DataFrame, merged: Iterable[Changes] = ()) -> list[KeyLookup]:
+    """Lookups for the keys of ``lines`` in the dimensions that Spark would shuffle them for.
+
+    Where these very lines were ``merged`` into a dimension, their keys are matched already.
+    """
+    matched = {each.table: each for each in merged}
 
     def prepare(dimension: StarTable) -> KeyLookup | None:
-        if is_small(load.draft, dimension):
+        changes = matched.get(dimension)
+        if is_small(load.draft, dimension, changes.counts.inserted if changes else 0):
             return None
+        if changes:
+            return KeyLookup.of(dimension, changes.keys, load.scratch)
         key = dimension.match_key
         used = lines.select(key).distinct().join(load.draft.read(dimension), key, "left")
         return KeyLookup.of(dimension, used, load.scratch)
@@ -179,7 +186,10 @@ def merge_lines(
         return
     load.measure(ORDER_TABLES)
     dimensions = _decide_dimensions(load, lines.valid, lines.valid_count, DIMENSIONS)
-    keyed = with_dimension_keys(lines.valid, load.draft, (each.changes for each in dimensions))
+    unwritten = [each.changes for each in dimensions]
+    lookups = key_lookups(load, lines.valid, unwritten)
+    keyed = with_dimension_keys(lines.valid, load.draft, unwritten, lookups)
+    keyed = with_looked_up_keys(keyed, lookups)
 
     def write_dimensions() -> None:
         _apply_all(load, dimensions)

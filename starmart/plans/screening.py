@@ -25,7 +25,7 @@ from starmart.model import (
 )
 from starmart.operators.dedup import ARRIVAL, arrival
 from starmart.operators.joins import KeySet
-from starmart.sources.scratch import output_folder
+from starmart.sources.scratch import COMPACT, output_folder
 from starmart.sources.tables import read_for_parsing, read_table
 
 # The cells that change their type, and the columns that keep their original text.
@@ -117,7 +117,7 @@ def screen(spark: SparkSession, feed: DataFrame, folder: str) -> ScreenedLines:
             "if(fault IS NULL, 'valid', 'rejected') AS status",
         )
     )
-    judged.write.partitionBy("status").parquet(folder)
+    judged.write.options(**COMPACT).partitionBy("status").parquet(folder)
     stored = spark.read.schema(judged.schema).parquet(folder)
     tally = dict(stored.groupBy("status").count().collect())
     original_cells = (f"{_TEXT_OF.get(name, name)} AS {name}" for name in ORDER_CELLS)

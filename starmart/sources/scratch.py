@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.files import OwnFolder
 
+# Writer options for tables as large as a whole feed: smaller than Snappy, and nearly as fast.
+COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -53,8 +56,9 @@ class Scratch(OwnFolder):
     it without one, and leaves it to the retention rules of the shared folder.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, compact: bool = False):
         super().__init__(spark, shared_folder(spark), "scratch")
+        self._options = COMPACT if compact else {}
 
     def __enter__(self) -> Self:
         return self
@@ -73,5 +77,5 @@ class Scratch(OwnFolder):
         joins are planned on facts and not on estimates.
         """
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.options(**self._options).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from starmart.model import INT, STAR_TABLES, TEXT, Partitioning, Table, column
 from starmart.sources import files
-from starmart.sources.scratch import output_folder
+from starmart.sources.scratch import COMPACT, output_folder
 from starmart.sources.tables import small_table, table_path
 
 # A checksum of the name of the folder that a row is stored in.
@@ -303,7 +303,7 @@ class Draft(Snapshot):
 
         root, folders = self._root(table), [f"write=w{uuid.uuid4().hex}"]
         writer = (rows.sortWithinPartitions(*order) if order else rows).write.options(**filters)
-        writer.partitionBy(*levels).parquet(f"{root}/{folders[0]}")
+        writer.options(**COMPACT).partitionBy(*levels).parquet(f"{root}/{folders[0]}")
         for _ in levels:
             listed = ((each, _subfolders(self.spark, f"{root}/{each}")) for each in folders)
             folders = [f"{parent}/{name}" for parent, names in listed for name in names]

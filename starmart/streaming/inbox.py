@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model import Table
-from starmart.sources.scratch import Scratch
+from starmart.sources.scratch import COMPACT, Scratch
 from starmart.sources.warehouse import Warehouse
 
 
@@ -72,6 +72,7 @@ def replay(
     with Scratch(spark) as scratch:
         inbox = Inbox(scratch.new_path())
         for beyond_start, beyond_end in pairwise(beyond):
-            archive.where(beyond_start & ~beyond_end).write.mode("append").parquet(inbox.folder)
+            delivery = archive.where(beyond_start & ~beyond_end)
+            delivery.write.options(**COMPACT).mode("append").parquet(inbox.folder)
             follow(inbox, warehouse).awaitTermination()
     return Warehouse.open(spark, warehouse.location)

@@ -45,7 +45,7 @@ def stream_order_load(spark: SparkSession, source: str, target: str | None = Non
     goods = ["product_id", "product_name", "sub_category"]
     delivery = ["postal_code", "city", "region", "ship_mode"]
     attributes = [*buyer, *goods, *delivery]
-    lines = with_attributes(order_lines(star), star, attributes, how="left")
+    lines = with_attributes(order_lines(star), star, attributes, how="left", measure=True)
     return lines.select(*keys, *attributes, *MEASURES)
 
 

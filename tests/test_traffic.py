@@ -10,6 +10,7 @@ from starmart.operators import joins, lookup
 from starmart.plans import jobs
 from starmart.sources.scratch import Scratch
 from starmart.sources.tables import small_table
+from starmart.streaming.loads import stream_order_load
 from tests.comparing import rows_of
 from tests.rows import frame
 from tests.traffic import plan_of, shuffles
@@ -55,3 +56,16 @@ def test_a_withdrawal_shuffles_only_reduced_lines_and_not_its_result(
     assert rows_of(fact, *KEYS) == [(1, 1, 1, 1, 5), *LOADED[1:]]
     assert not shuffles(written_plans, "customer_name", "_arrival")
     assert not shuffles([plan_of(fact)])
+
+
+def test_streamed_lines_are_not_shuffled_to_meet_their_dimensions(
+    spark, outgrown_star, written_plans
+):
+    fact = stream_order_load(spark, outgrown_star)
+    assert rows_of(fact, "source_row_id", "customer_id", "product_name", "sales") == [
+        (1, "C-1", "Desk", 7),
+        (2, "C-1", "Shelf", 10),
+        (3, "C-2", "Desk", 10),
+    ]
+    assert not shuffles(written_plans, "sales", "product_name")
+    assert not shuffles([plan_of(fact)])
