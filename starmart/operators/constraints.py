@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model import StarTable
+from starmart.operators import bitsets
 from starmart.operators.unions import union_all
 from starmart.sources.warehouse import Snapshot
 
@@ -67,12 +68,28 @@ def missing_values(table: StarTable, loaded: DataFrame) -> DataFrame:
     return null_counts(loaded).select(lacks, "column_name", "null_rows")
 
 
-def unknown_references(star: Snapshot, table: StarTable, loaded: DataFrame) -> list[DataFrame]:
-    """Findings of orphans among ``loaded`` rows alone, so that an old one cannot block new data."""
+def _are_all_offered(child: DataFrame, columns: Iterable[str], parents: DataFrame) -> bool:
+    """Whether every non-null key in ``columns`` is among the ``offered_keys`` of its parent."""
+    cells = child.unpivot([], list(columns), "child_column", "key")
+    used, offered = (bitsets.packed(keys, "key", ["child_column"]) for keys in (cells, parents))
+    same_word = ["child_column", bitsets.WORD]
+    both = used.join(offered.selectExpr(*same_word, f"{bitsets.BITS} AS known"), same_word, "left")
+    return both.where(f"({bitsets.BITS} & ~nvl(known, 0)) != 0").isEmpty()
+
+
+def unknown_references(
+    star: Snapshot, table: StarTable, loaded: DataFrame, count: int = 0
+) -> list[DataFrame]:
+    """Findings of orphans among ``loaded`` rows alone, so that an old one cannot block new data.
+
+    A large ``count`` of rows is first compared as bit sets, and key by key only if that finds one.
+    """
     references = {name: to for name, to in table.references.items() if name in loaded.columns}
     if not references:
         return []
     parents = offered_keys(star, references)
+    if bitsets.is_worth_packing(count) and _are_all_offered(loaded, references, parents):
+        return []
     orphans = used_keys(loaded, references).join(parents, parents.columns, "left_anti")
     return [orphans.select(F.lit("unknown"), "child_column", "child_rows")]
 

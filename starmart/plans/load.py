@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model import StarTable, Table
-from starmart.operators import constraints
+from starmart.operators import bitsets, constraints
 from starmart.operators.concurrency import finish, run_together, start
 from starmart.operators.joins import Extent, KeySet
 from starmart.operators.merge import Changes, MergeCounts, compare, settle
@@ -165,16 +165,20 @@ class Load:
         """Before publishing, make sure that the ``count`` rows just ``loaded`` break no constraint.
 
         In a table that was much larger ``before``, only rows with a loaded key are compared. If the
-        load is still ``writing`` them, their references are checked meanwhile.
+        load is still ``writing`` them, their references are checked meanwhile. Many 64-bit keys are
+        counted one by one only if their bit set shows that one repeats.
         """
 
         def rivals(written: DataFrame, key: list[str]) -> DataFrame:
             keys = KeySet(loaded.select(key), count)
-            return keys.narrow(written, before) if table.grows else written
+            rows = keys.narrow(written, before) if table.grows else written
+            if bitsets.is_worth_packing(count) and len(key) == 1 and key[0] in table.numeric_keys:
+                return rows.limit(0) if bitsets.are_distinct(rows, key[0]) else rows
+            return rows
 
         def enforce() -> None:
             nulls = constraints.missing_values(table, loaded)
-            references = constraints.unknown_references(self.draft, table, loaded)
+            references = constraints.unknown_references(self.draft, table, loaded, count)
             orphans = constraints.violations(*references) if references else []
             if writing:
                 writing.result()

@@ -98,11 +98,12 @@ class ScreenedLines:
         return KeySet(self.valid.select("source_row_id"), self.valid_count)
 
 
-def screen(spark: SparkSession, feed: DataFrame, folder: str) -> ScreenedLines:
-    """Parse a feed once, into the subfolders ``status=valid`` and ``status=rejected``.
+def screen(spark: SparkSession, feed: DataFrame, folder: str, split: bool = False) -> ScreenedLines:
+    """Parse a feed once, and write each line with the ``status`` valid or rejected.
 
     Valid lines are stored typed. Rejected lines keep their original cells, and get a ``reason`` and
-    the ``column_name`` at fault.
+    the ``column_name`` at fault. With ``split`` they go into the subfolders ``status=valid`` and
+    ``status=rejected``, for which Spark has to sort the whole feed.
     """
     judged = (
         typed_lines(feed)
@@ -117,7 +118,7 @@ def screen(spark: SparkSession, feed: DataFrame, folder: str) -> ScreenedLines:
             "if(fault IS NULL, 'valid', 'rejected') AS status",
         )
     )
-    judged.write.options(**COMPACT).partitionBy("status").parquet(folder)
+    judged.write.options(**COMPACT).partitionBy(["status"] if split else []).parquet(folder)
     stored = spark.read.schema(judged.schema).parquet(folder)
     tally = dict(stored.groupBy("status").count().collect())
     original_cells = (f"{_TEXT_OF.get(name, name)} AS {name}" for name in ORDER_CELLS)
@@ -144,7 +145,8 @@ def order_feed_typing(spark: SparkSession, source: str) -> DataFrame:
 
 def order_feed_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the feed split into valid and rejected lines; return each reject's first fault."""
-    lines = screen(spark, read_for_parsing(spark, source, ORDER_FEED), output_folder(spark, target))
+    feed = read_for_parsing(spark, source, ORDER_FEED)
+    lines = screen(spark, feed, output_folder(spark, target), split=True)
     read = read_table(spark, source, ORDER_FEED).count()
     written = lines.valid_count + lines.rejected_count
     if written != read:

@@ -6,13 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import model
-from starmart.operators import joins, lookup
+from starmart.operators import bitsets, joins, lookup
+from starmart.operators.constraints import ConstraintError, Violation
 from starmart.plans import jobs
+from starmart.plans.load import Load
+from starmart.plans.screening import screen
 from starmart.sources.scratch import Scratch
 from starmart.sources.tables import small_table
+from starmart.sources.warehouse import Warehouse
 from starmart.streaming.loads import stream_order_load
 from tests.comparing import rows_of
-from tests.rows import frame
+from tests.rows import fact_row, feed, frame, line
 from tests.traffic import plan_of, shuffles
 
 KEYS = ("order_line_key", "source_row_id", "customer_key", "product_key", "sales")
@@ -69,3 +73,25 @@ def test_streamed_lines_are_not_shuffled_to_meet_their_dimensions(
     ]
     assert not shuffles(written_plans, "sales", "product_name")
     assert not shuffles([plan_of(fact)])
+
+
+def test_a_load_does_not_sort_its_feed_into_folders(spark, tmp_path):
+    lines = screen(spark, feed(spark, line(1), line(2, sales="")), str(tmp_path / "lines"))
+    assert (rows_of(lines.valid, "row_id"), rows_of(lines.rejected, "row_id")) == ([(1,)], [(2,)])
+    assert not any(path.is_dir() for path in (tmp_path / "lines").iterdir())
+
+
+def test_checks_by_bit_set_miss_no_repeat_and_no_orphan(spark, outgrown_star, monkeypatch):
+    monkeypatch.setattr(bitsets, "PACK_ABOVE_ROWS", 0)
+    fact = model.FACT_ORDER_LINES
+    rows = frame(spark, fact, fact_row(2, source_row_id=1), fact_row(3, customer_key=2))
+    with Load(Warehouse.open(spark, outgrown_star).clone()) as load:
+        before = load.extent(fact)
+        load.draft.append(fact, rows)
+        load.check(fact, rows, 2, before)
+        with pytest.raises(ConstraintError) as failure:
+            load.publish()
+    assert failure.value.violations == [
+        Violation("repeated", "source_row_id", 2),
+        Violation("unknown", "customer_key", 1),
+    ]
