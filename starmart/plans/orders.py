@@ -146,9 +146,9 @@ def screen_feed(load: Load, feed: DataFrame) -> ScreenedLines:
 
 def merge_dimensions(
     load: Load, lines: DataFrame, line_count: int, dimensions: Sequence[StarTable] = DIMENSIONS
-) -> None:
+) -> list[Changes]:
     """Merge at most ``line_count`` valid lines into the dimensions, side by side."""
-    _apply_all(load, _decide_dimensions(load, lines, line_count, dimensions))
+    return _apply_all(load, _decide_dimensions(load, lines, line_count, dimensions))
 
 
 def _decide_dimensions(
@@ -161,8 +161,8 @@ def _decide_dimensions(
     return load.together(*(partial(decide, dimension) for dimension in dimensions))
 
 
-def _apply_all(load: Load, upserts: Sequence[Upsert]) -> None:
-    load.together(*(partial(load.apply, upsert) for upsert in upserts))
+def _apply_all(load: Load, upserts: Sequence[Upsert]) -> list[Changes]:
+    return load.together(*(partial(load.apply, upsert) for upsert in upserts))
 
 
 def merge_fact(load: Load, keyed: DataFrame, row_ids: KeySet) -> Changes:

@@ -6,9 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from starmart.operators.lookup import with_looked_up_keys
 from starmart.plans.load import Load
 from starmart.plans.orders import (
     OrderLoadReport,
+    key_lookups,
     merge_dimensions,
     merge_fact,
     screen_feed,
@@ -27,8 +29,10 @@ def refresh(
     """
     with Load(warehouse) as load:
         lines = screen_feed(load, feed)
-        merge_dimensions(load, lines.valid, lines.valid_count)
-        keyed = with_dimension_keys(lines.valid, load.draft)
+        merged = merge_dimensions(load, lines.valid, lines.valid_count)
+        lookups = key_lookups(load, lines.valid, merged)
+        keyed = with_dimension_keys(lines.valid, load.draft, deferred=lookups)
+        keyed = with_looked_up_keys(keyed, lookups)
         _, notes = load.together(
             partial(merge_fact, load, keyed, lines.row_ids),
             partial(merge_documents, load, documents),

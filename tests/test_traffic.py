@@ -95,3 +95,9 @@ def test_checks_by_bit_set_miss_no_repeat_and_no_orphan(spark, outgrown_star, mo
         Violation("repeated", "source_row_id", 2),
         Violation("unknown", "customer_key", 1),
     ]
+
+
+def test_a_refresh_does_not_shuffle_the_text_of_its_lines(spark, outgrown_star, written_plans):
+    overview = jobs.warehouse_refresh(spark, outgrown_star)
+    assert rows_of(overview, "products", "lines", "total_sales") == [(2, 3, 27)]
+    assert not shuffles(written_plans, "sales", "product_name")
