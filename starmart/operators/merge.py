@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.model import StarTable
 from starmart.operators.dedup import FIRST_ARRIVAL, VERSION
 from starmart.operators.joins import Extent, KeySet
-from starmart.operators.numbering import number_counted_rows
+from starmart.operators.numbering import number_arrivals
 from starmart.sources.scratch import Scratch
 from starmart.sources.warehouse import FOLDER
 
@@ -108,7 +108,7 @@ def settle(compared: DataFrame, table: StarTable, before: Extent, scratch: Scrat
     """Fix the outcome of ``compare``: write it once, count the actions and key the new rows.
 
     New surrogate keys continue from the highest one, without gaps, in order of first arrival. Only
-    the new rows are sorted for that.
+    the new rows are ranked for that.
     """
     key, settled = table.primary_key, scratch.materialize(compared)
     figures = ["count(*) AS rows", f"any({IS_NEWER}) AS is_newer"]
@@ -123,7 +123,7 @@ def settle(compared: DataFrame, table: StarTable, before: Extent, scratch: Scrat
     rows = settled.where(f"{ACTION} != 'unchanged'")
     if table.generated_key and counts.inserted:
         new_rows = settled.where(f"{ACTION} = 'inserted'")
-        numbered = number_counted_rows(new_rows, counts.inserted, [FIRST_ARRIVAL], key, scratch)
+        numbered = number_arrivals(new_rows, counts.inserted, FIRST_ARRIVAL, key, scratch)
         keyed = numbered.withColumn(key, F.col(key) + before.highest[key])
         rows = settled.where(f"{ACTION} = 'changed'").unionByName(keyed)
         highest[key] = before.highest[key] + counts.inserted

@@ -13,6 +13,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators import bitsets
+from starmart.operators.bitsets import BITS, ROWS, WORD
+from starmart.operators.joins import may_broadcast
 from starmart.sources.scratch import Scratch
 
 _RANGE, _POSITION = "_range", "_position"
@@ -23,6 +26,12 @@ _POSITION_MASK = (1 << 33) - 1
 # One task sorts this many rows sooner than Spark can sample and shuffle them.
 _ROWS_OF_ONE_RANGE = 200_000
 
+# Sorting the words of a bit set in place of the rows pays only with this many rows per word.
+_MIN_ROWS_PER_WORD = 4
+
+# With its batch, file and offset, a broadcast word takes the room of this many keys.
+_KEYS_PER_WORD = 3
+
 
 def _with_places(ranges: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
     """Sort each partition, and write the rows with its number and their position in it, from 1."""
@@ -75,3 +84,31 @@ def number_counted_rows(
         return number_rows(rows, order, name, scratch)
     placed = _with_places(rows.coalesce(1), order, scratch)
     return placed.withColumn(name, F.col(_POSITION)).drop(_RANGE, _POSITION)
+
+
+def number_arrivals(
+    rows: DataFrame, count: int, arrival: str, name: str, scratch: Scratch
+) -> DataFrame:
+    """Number ``count`` rows from 1 by their position in the feed, if possible without moving them.
+
+    Their record numbers are packed into a bit set, and only its words are sorted. A row's number is
+    that of the bits up to its own. Rows that share a record, or lie far apart, are sorted instead.
+    """
+    if not bitsets.is_worth_packing(count):
+        return number_counted_rows(rows, count, [arrival], name, scratch)
+    source = {"_batch": F.col(arrival)["batch"], "_file": F.col(arrival)["file"]}
+    record, place, located = f"{arrival}.record", [*source, WORD], rows.withColumns(source)
+    words = scratch.materialize(bitsets.packed(located, record, list(source)))
+    size, records = words.agg(F.count("*"), F.sum(F.bit_count(BITS))).first()
+    is_dense = records == count and size * _MIN_ROWS_PER_WORD <= count
+    if not (is_dense and may_broadcast(rows.sparkSession, size * _KEYS_PER_WORD)):
+        return number_counted_rows(rows, count, [arrival], name, scratch)
+
+    summed = number_rows(words, place, "_word_no", scratch, {"_through": ROWS})
+    offsets = scratch.materialize(summed.selectExpr(*place, BITS, f"_through - {ROWS} AS _before"))
+    return (
+        located.withColumn(WORD, bitsets.word(record))
+        .join(F.broadcast(offsets), place, "left")
+        .withColumn(name, F.col("_before") + bitsets.rank_in_word(record))
+        .drop(*offsets.columns)
+    )

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import model
-from starmart.operators import bitsets, joins, lookup
+from starmart.operators import bitsets, joins, lookup, numbering
 from starmart.operators.constraints import ConstraintError, Violation
+from starmart.operators.dedup import ARRIVAL, arrival
 from starmart.plans import jobs
 from starmart.plans.load import Load
 from starmart.plans.screening import screen
@@ -16,7 +17,7 @@ from starmart.sources.tables import small_table
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.loads import stream_order_load
 from tests.comparing import rows_of
-from tests.rows import fact_row, feed, frame, line
+from tests.rows import JANUARY, MARCH, fact_row, feed, frame, line
 from tests.traffic import plan_of, shuffles
 
 KEYS = ("order_line_key", "source_row_id", "customer_key", "product_key", "sales")
@@ -101,3 +102,20 @@ def test_a_refresh_does_not_shuffle_the_text_of_its_lines(spark, outgrown_star,
     overview = jobs.warehouse_refresh(spark, outgrown_star)
     assert rows_of(overview, "products", "lines", "total_sales") == [(2, 3, 27)]
     assert not shuffles(written_plans, "sales", "product_name")
+
+
+@pytest.mark.parametrize("step, entries, moved", [(3, 1, False), (1000, 1, True), (3, 2, True)])
+def test_new_rows_are_numbered_in_place_if_their_records_lie_close(
+    spark, written_plans, monkeypatch, step, entries, moved
+):
+    monkeypatch.setattr(bitsets, "PACK_ABOVE_ROWS", 0)
+    monkeypatch.setattr(numbering, "_ROWS_OF_ONE_RANGE", 0)
+    records = [-(2**63), *range(-90 * step, 90 * step, step), 2**63 - 1]
+    files = [(JANUARY, 1), (JANUARY, 2), (MARCH, 1)]
+    places = [(*file, record, n) for file in files for record in records for n in range(entries)]
+    rows = small_table(spark, places[::-1], "day date, file_id long, line_no long, entry_no long")
+    arrived = rows.select("*", arrival(*rows.columns))
+    with Scratch(spark) as scratch:
+        numbered = numbering.number_arrivals(arrived, len(places), ARRIVAL, "n", scratch)
+        assert rows_of(numbered, "n", *rows.columns) == [(n, *p) for n, p in enumerate(places, 1)]
+    assert bool(shuffles(written_plans, "line_no")) == moved
