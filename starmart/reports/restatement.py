@@ -9,10 +9,9 @@ from starmart.functions.metrics import money
 from starmart.model import FACT_ORDER_LINES
 from starmart.operators.star import order_lines, with_attributes
 from starmart.operators.unions import union_all
-from starmart.sources.scratch import Scratch, save
+from starmart.sources.scratch import save
 from starmart.sources.warehouse import Snapshot
 
-_KEYS = ("order_year", "geography_key", "product_key")
 _ATTRIBUTES = ("region", "category")
 
 
@@ -21,31 +20,28 @@ def restate_sales(before: Snapshot, after: Snapshot, target: str | None = None)
 
     ``reclassified`` is what the old lines move by under the new attributes, ``corrected`` what
     their own changes add to that, and ``added`` the sales of new lines. A load keys new lines above
-    all stored ones, so the two facts need no join: each is scanned once and reduced to subtotals.
+    all stored ones, so the two facts need no join. Lines get their attributes before they are added
+    up, because subtotals by product and place would be nearly as many as the lines.
     """
-    key, sales = F.col(FACT_ORDER_LINES.primary_key), F.sum("sales").alias("sales")
-    with Scratch(before.spark) as scratch:
-        old = order_lines(before).groupBy(*_KEYS).agg(sales, F.max(key).alias("highest"))
-        old = scratch.materialize(old)
-        (highest,) = old.agg(F.max("highest")).first()
-        is_added = F.lit(True) if highest is None else key > highest
-        new = order_lines(after).groupBy(*_KEYS, is_added.alias("is_added")).agg(sales)
-
-        def state(lines: DataFrame, star: Snapshot, *amounts: str) -> DataFrame:
-            described = with_attributes(lines, star, _ATTRIBUTES, how="left")
-            return described.selectExpr("order_year", *_ATTRIBUTES, *amounts)
-
-        states = [
-            state(old, before, "sales AS sales_before", "-sales AS reclassified"),
-            state(old, after, "sales AS reclassified", "-sales AS corrected"),
-            state(
-                new,
-                after,
-                "if(is_added, NULL, sales) AS corrected",
-                "if(is_added, sales, NULL) AS added",
-                "sales AS sales_after",
-            ),
-        ]
-        steps = ("sales_before", "reclassified", "corrected", "added", "sales_after")
-        totals = (money(f"sum({name})").alias(name) for name in steps)
-        return save(union_all(states).groupBy("order_year", *_ATTRIBUTES).agg(*totals), target)
+    key, old = F.col(FACT_ORDER_LINES.primary_key), order_lines(before)
+    (highest,) = old.agg(F.max(key)).first()
+    is_added = F.lit(True) if highest is None else key > highest
+
+    def state(lines: DataFrame, star: Snapshot, *amounts: str) -> DataFrame:
+        described = with_attributes(lines, star, _ATTRIBUTES, how="left", measure=True)
+        return described.selectExpr("order_year", *_ATTRIBUTES, *amounts)
+
+    states = [
+        state(old, before, "sales AS sales_before", "-sales AS reclassified"),
+        state(old, after, "sales AS reclassified", "-sales AS corrected"),
+        state(
+            order_lines(after).withColumn("is_added", is_added),
+            after,
+            "if(is_added, NULL, sales) AS corrected",
+            "if(is_added, sales, NULL) AS added",
+            "sales AS sales_after",
+        ),
+    ]
+    steps = ("sales_before", "reclassified", "corrected", "added", "sales_after")
+    totals = (money(f"sum({name})").alias(name) for name in steps)
+    return save(union_all(states).groupBy("order_year", *_ATTRIBUTES).agg(*totals), target)

@@ -119,3 +119,10 @@ def test_new_rows_are_numbered_in_place_if_their_records_lie_close(
         numbered = numbering.number_arrivals(arrived, len(places), ARRIVAL, "n", scratch)
         assert rows_of(numbered, "n", *rows.columns) == [(n, *p) for n, p in enumerate(places, 1)]
     assert bool(shuffles(written_plans, "line_no")) == moved
+
+
+def test_a_restatement_shuffles_only_its_totals(spark, outgrown_star, written_plans):
+    restated = jobs.sales_restatement(spark, outgrown_star)
+    assert rows_of(restated) == [(2016, "East", "Furniture", 10, 0, -3, 20, 27)]
+    assert shuffles(written_plans[-1:], "category")
+    assert not shuffles(written_plans[-1:], "product_key")
