@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.model import STAR_TABLES
+from starmart.operators.joins import Extent
 from starmart.operators.unions import union_all
 from starmart.sources.tables import small_table
 from starmart.sources.warehouse import Warehouse
@@ -20,6 +24,9 @@ _AS_NUMBER = {
 }
 _COLUMN = ["table_name", "column_name"]
 
+# This many cells may always share an aggregation, so that a small star needs only one.
+_SHARED_CELLS = 2_000_000
+
 
 def _cells(rows: DataFrame, table_name: str) -> DataFrame:
     """One row per cell, with its value as a ``number`` or as ``text``, from a single scan."""
@@ -40,15 +47,23 @@ def _as_text(value: str) -> str:
     return f"CASE kind {' '.join(cases)} ELSE {value}.text END"
 
 
-def star_column_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Per column of the star, its exact distinct values, its range and its most frequent value.
+def _column_groups(row_counts: Mapping[str, int]) -> Iterator[dict[str, list[str]]]:
+    """All columns by table, in groups with no more cells than one column of the largest table."""
+    limit, group, cells = max([_SHARED_CELLS, *row_counts.values()]), defaultdict(list), 0
+    for table in STAR_TABLES:
+        rows = row_counts.get(table.name, 0)
+        for name in table.columns:
+            if cells + rows > limit:
+                yield group
+                group, cells = defaultdict(list), 0
+            group[table.name].append(name)
+            cells += rows
+    yield group
 
-    Values compare by their own type and are returned as text. A tie for most frequent goes to the
-    lowest value, and the columns of an empty table are listed too.
-    """
-    star = Warehouse.open(spark, source)
-    figures = (
-        union_all(_cells(star.read(table), table.name) for table in STAR_TABLES)
+
+def _figures(tables: Mapping[str, DataFrame], group: Mapping[str, list[str]]) -> DataFrame:
+    return (
+        union_all(_cells(tables[table].select(names), table) for table, names in group.items())
         .groupBy(*_COLUMN, "number", "text")
         .count()
         .groupBy(_COLUMN)
@@ -60,6 +75,22 @@ def star_column_profile(spark: SparkSession, source: str) -> DataFrame:
             F.expr("min(struct(-count AS rarity, number, text)) AS top"),
         )
     )
+
+
+def star_column_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Per column of the star, its exact distinct values, its range and its most frequent value.
+
+    Values compare by their own type and are returned as text. A tie for most frequent goes to the
+    lowest value, and the columns of an empty table are listed too.
+
+    A task keeps every distinct value that it meets, so the columns of a large table are read and
+    counted apart.
+    """
+    star = Warehouse.open(spark, source)
+    tables = {table.name: star.read(table) for table in STAR_TABLES}
+    extents = Extent.of_each({name: rows.select() for name, rows in tables.items()})
+    groups = _column_groups({name: extent.rows for name, extent in extents.items()})
+    figures = union_all(_figures(tables, group) for group in groups)
     declared = [
         (t.name, each.name, each.dataType.typeName()) for t in STAR_TABLES for each in t.fields
     ]

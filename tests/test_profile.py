@@ -10,6 +10,7 @@ from starmart.model import STAR_TABLES
 from starmart.quality.profile import star_column_profile
 from tests.comparing import rows_of
 from tests.rows import read_rows
+from tests.traffic import plan_of, shuffles, tiny_star
 
 
 def profile(values: list) -> tuple:
@@ -31,3 +32,14 @@ def test_every_column_is_profiled_by_its_own_type(spark, sources, data):
         for table, rows in stored.items()
         for name in table.columns
     )
+
+
+def test_the_columns_of_large_tables_are_counted_apart(spark, tmp_path, monkeypatch):
+    """The star has 55 cells, which make six groups of at most ten."""
+    source = tiny_star(tmp_path)
+    together = star_column_profile(spark, source)
+    monkeypatch.setattr("starmart.quality.profile._SHARED_CELLS", 10)
+    apart = star_column_profile(spark, source)
+    assert len(shuffles([plan_of(together)], "number", "text")) == 1
+    assert len(shuffles([plan_of(apart)], "number", "text")) == 6
+    assert rows_of(apart) == rows_of(together)
