@@ -40,17 +40,22 @@ def star_wide_export(spark: SparkSession, source: str, target: str | None = None
 
 
 def order_summary(spark: SparkSession, source: str) -> DataFrame:
-    """One row per order. Customer and order date are those of its line with the lowest row ID."""
-    return (
-        order_lines(Warehouse.open(spark, source))
-        .groupBy("order_id")
-        .agg(
-            F.min_by("customer_key", "source_row_id").alias("customer_key"),
-            F.min_by("order_date_key", "source_row_id").alias("order_date_key"),
-            F.max("ship_date_key").alias("last_ship_date_key"),
-            F.count_distinct("ship_date_key").alias("shipments"),
-            *metrics("lines"),
-            F.count_distinct("product_key").alias("products"),
-            *metrics("units", "total_sales", "total_profit"),
-        )
+    """One row per order. Customer and order date are those of its line with the lowest row ID.
+
+    Products are counted apart. For two distinct counts in one aggregation, Spark would triple the
+    lines and keep room for all the totals with each of them.
+    """
+    orders = order_lines(Warehouse.open(spark, source)).groupBy("order_id")
+    amounts = ["units", "total_sales", "total_profit"]
+    details = {
+        "customer_key": F.min_by("customer_key", "source_row_id"),
+        "order_date_key": F.min_by("order_date_key", "source_row_id"),
+        "last_ship_date_key": F.max("ship_date_key"),
+        "shipments": F.count_distinct("ship_date_key"),
+    }
+    named = (value.alias(name) for name, value in details.items())
+    totals = orders.agg(*named, *metrics("lines", *amounts))
+    products = orders.agg(F.count_distinct("product_key")).toDF("counted_id", "products")
+    return totals.join(products, F.expr("order_id <=> counted_id")).select(
+        "order_id", *details, "lines", "products", *amounts
     )

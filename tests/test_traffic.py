@@ -12,12 +12,13 @@ from starmart.operators.dedup import ARRIVAL, arrival
 from starmart.plans import jobs
 from starmart.plans.load import Load
 from starmart.plans.screening import screen
+from starmart.reports.orders import order_summary
 from starmart.sources.scratch import Scratch
 from starmart.sources.tables import small_table
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.loads import stream_order_load
 from tests.comparing import rows_of
-from tests.rows import JANUARY, MARCH, fact_row, feed, frame, line
+from tests.rows import JANUARY, MARCH, fact_row, feed, frame, line, write_source
 from tests.traffic import plan_of, shuffles
 
 KEYS = ("order_line_key", "source_row_id", "customer_key", "product_key", "sales")
@@ -126,3 +127,18 @@ def test_a_restatement_shuffles_only_its_totals(spark, outgrown_star, written_pl
     assert rows_of(restated) == [(2016, "East", "Furniture", 10, 0, -3, 20, 27)]
     assert shuffles(written_plans[-1:], "category")
     assert not shuffles(written_plans[-1:], "product_key")
+
+
+def test_an_order_summary_does_not_multiply_the_lines(spark, tmp_path):
+    fact = [
+        fact_row(3, order_id="A", product_key=2),
+        fact_row(2, order_id="A", ship_date_key=20160111),
+        fact_row(1, order_id="A", customer_key=9),
+        fact_row(4, order_id=None, product_key=None),
+    ]
+    summary = order_summary(spark, write_source(tmp_path, {model.FACT_ORDER_LINES: fact}))
+    assert "Expand" not in plan_of(summary)
+    assert summary.orderBy("order_id").collect() == [
+        (None, 1, 20160108, 20160110, 1, 1, 0, 1, 10, 2),
+        ("A", 9, 20160108, 20160111, 2, 3, 2, 3, 30, 6),
+    ]
