@@ -184,7 +184,10 @@ def attribute_conflicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def fact_change_preview(spark: SparkSession, source: str) -> DataFrame:
-    """Per row ID, whether a load would insert, update or leave it, and how sales would move."""
+    """Per row ID, whether a load would insert, update or leave it, and how sales would move.
+
+    Stored rows get their natural keys before they meet the feed, whose lines are shuffled once.
+    """
     star = Warehouse.open(spark, source)
     aspects = {
         "order_id": ["order_id"],
@@ -195,6 +198,7 @@ def fact_change_preview(spark: SparkSession, source: str) -> DataFrame:
     compared = [name for names in aspects.values() for name in names]
     feed = read_table(spark, source, ORDER_FEED)
     stored = narrowed(star.read(FACT_ORDER_LINES), feed.selectExpr("row_id AS source_row_id"))
+    stored = with_attributes(stored, star, _NATURAL_KEY_COLUMNS, how="left")
     paired = (
         keep_last(valid_lines(feed), ["source_row_id"], compared)
         .select("source_row_id", F.struct(*compared).alias("new"))
@@ -206,14 +210,10 @@ def fact_change_preview(spark: SparkSession, source: str) -> DataFrame:
             for aspect, names in aspects.items()
         }
     )
-    return (
-        with_attributes(paired, star, _NATURAL_KEY_COLUMNS, how="left")
-        .withColumn("differences", differences)
-        .selectExpr(
-            "source_row_id AS row_id",
-            "CASE WHEN order_line_key IS NULL THEN 'insert' WHEN differences != '' THEN 'update'"
-            " ELSE 'unchanged' END AS change_type",
-            "nvl2(order_line_key, differences, '') AS changed_columns",
-            "CAST(new.sales - coalesce(sales, 0) AS decimal(13,4)) AS sales_delta",
-        )
+    return paired.withColumn("differences", differences).selectExpr(
+        "source_row_id AS row_id",
+        "CASE WHEN order_line_key IS NULL THEN 'insert' WHEN differences != '' THEN 'update'"
+        " ELSE 'unchanged' END AS change_type",
+        "nvl2(order_line_key, differences, '') AS changed_columns",
+        "CAST(new.sales - coalesce(sales, 0) AS decimal(13,4)) AS sales_delta",
     )

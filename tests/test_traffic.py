@@ -12,6 +12,7 @@ from starmart.operators.dedup import ARRIVAL, arrival
 from starmart.plans import jobs
 from starmart.plans.load import Load
 from starmart.plans.screening import screen
+from starmart.quality.order_feed import fact_change_preview
 from starmart.reports.orders import order_summary
 from starmart.sources.scratch import Scratch
 from starmart.sources.tables import small_table
@@ -142,3 +143,13 @@ def test_an_order_summary_does_not_multiply_the_lines(spark, tmp_path):
         (None, 1, 20160108, 20160110, 1, 1, 0, 1, 10, 2),
         ("A", 9, 20160108, 20160111, 2, 3, 2, 3, 30, 6),
     ]
+
+
+def test_a_preview_does_not_shuffle_the_feed_for_each_dimension(spark, outgrown_star):
+    preview = fact_change_preview(spark, outgrown_star)
+    assert not shuffles([plan_of(preview)], "new", "product_key")
+    assert rows_of(preview) == [
+        (1, "update", "sales", -3),
+        (2, "insert", "", 10),
+        (3, "insert", "", 10),
+    ]
